@@ -1,0 +1,133 @@
+"""Parquet tables that a job changes together, once per numbered epoch.
+
+An epoch's files are written under a temporary name and published by one rename, as
+``<folder>/epoch=N/table=NAME``. So a crash leaves either all of an epoch or nothing, and an epoch
+that is delivered again is recognised by its folder. Like Spark's own streaming checkpoints, this
+needs a file system that renames atomically, and one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from trisketch.plans.combine import add_up, stack
+from trisketch.sources import filesystem
+from trisketch.sources.tables import no_rows
+
+_MANIFEST = "_manifest.json"
+_MAX_UNMERGED_PARTS = 32
+_CHEAP_REWRITE_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class Table:
+    """How a table takes an epoch's rows: by default, they are appended.
+
+    With ``merge``, which reduces rows to one per key, they are upserted. A large table is rewritten
+    only once the pending changes are as large as itself or very many; until then reads merge them.
+    With ``replace``, each epoch brings the whole table.
+    """
+
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    replace: bool = False
+    partition_by: tuple[str, ...] = ()
+
+
+def summed(schema: str, keys: Sequence[str]) -> Table:
+    """A table whose other columns add up per key."""
+    return Table(schema, merge=lambda rows: add_up(keys, rows))
+
+
+def compacted(schema: str) -> Table:
+    """An append-only table that is read in every epoch, and so must not scatter into many parts."""
+    return Table(schema, merge=lambda rows: rows)
+
+
+class TableStore:
+    """The tables of one job, together with a small dictionary of its ``progress``."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]) -> None:
+        self._spark, self._folder, self._tables = spark, folder, tables
+        names = (name.partition("=") for name in filesystem.list_names(spark, folder))
+        self.epoch = max((int(n) for kind, _, n in names if kind == "epoch"), default=-1)
+        self._first_own_epoch = self.epoch + 1
+        self._parts: dict[str, list[int]] = {name: [] for name in tables}
+        self._outdated: list[str] = []
+        self.progress: dict = {}
+        if self.epoch >= 0:
+            manifest = filesystem.read_json(spark, f"{self._path(self.epoch)}/{_MANIFEST}")
+            self._parts, self.progress = manifest["parts"], manifest["progress"]
+
+    def read(self, name: str) -> DataFrame:
+        """The table as of the last epoch."""
+        rows, merge = self.unmerged(name), self._tables[name].merge
+        return merge(rows) if merge and len(self._parts[name]) > 1 else rows
+
+    def unmerged(self, name: str) -> DataFrame:
+        """The table's rows with pending changes as rows of their own, to filter before merging."""
+        return self._scan(name, self._paths(name))
+
+    def newest(self, name: str) -> DataFrame:
+        """The rows that were appended last."""
+        return self._scan(name, self._paths(name)[-1:])
+
+    def commit(self, epoch: int, changes: Mapping[str, DataFrame], progress: Mapping) -> None:
+        """Apply the changes to the named tables and update ``progress``, all or nothing."""
+        if epoch <= self.epoch:
+            raise ValueError(f"epoch {epoch} does not follow epoch {self.epoch}")
+        pending = f"{self._folder}/_pending-{uuid.uuid4().hex}"
+        parts, frames, outdated = dict(self._parts), {}, []
+        for name, frame in changes.items():
+            table = self._tables[name]
+            rewrite = table.merge is not None and self._due_for_rewrite(name)
+            frames[name] = table.merge(stack(self.unmerged(name), frame)) if rewrite else frame
+            if rewrite or table.replace:
+                outdated += self._paths(name, since=self._first_own_epoch)
+                parts[name] = []
+            parts[name] = [*parts[name], epoch]
+        self._write(frames, pending)
+        manifest = {"parts": parts, "progress": {**self.progress, **progress}}
+        filesystem.write_json(self._spark, f"{pending}/{_MANIFEST}", manifest)
+        filesystem.publish(self._spark, pending, self._path(epoch))
+        self.epoch, self._parts, self.progress = epoch, parts, manifest["progress"]
+        # Replaced files of this run go one epoch later, so that a running read can finish.
+        for path in self._outdated:
+            filesystem.remove_own(self._spark, path)
+        self._outdated = outdated
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        schema = self._tables[name].schema
+        if not paths:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder)
+        return reader.parquet(*paths).select(*StructType.fromDDL(schema).names)
+
+    def _write(self, frames: Mapping[str, DataFrame], folder: str) -> None:
+        @inheritable_thread_target(self._spark)
+        def write(name: str) -> None:
+            frame, columns = frames[name], self._tables[name].partition_by
+            if columns:
+                frame = frame.hint("rebalance", *columns)
+            frame.write.parquet(f"{folder}/table={name}", partitionBy=list(columns))
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(write, frames))
+
+    def _due_for_rewrite(self, name: str) -> bool:
+        sizes = [filesystem.size_in_bytes(self._spark, path) for path in self._paths(name)]
+        if not sizes:
+            return False
+        merged, pending = sizes[0], sum(sizes[1:])
+        return len(sizes) > _MAX_UNMERGED_PARTS or merged <= max(pending, _CHEAP_REWRITE_BYTES)
+
+    def _paths(self, name: str, since: int = 0) -> list[str]:
+        return [f"{self._path(epoch)}/table={name}" for epoch in self._parts[name] if epoch >= since]
+
+    def _path(self, epoch: int) -> str:
+        return f"{self._folder}/epoch={epoch}"
