@@ -1,11 +1,10 @@
-"""Compare a DataFrame with a DuckDB statement over the same Parquet tables."""
+"""Compare a result with a DuckDB statement over the same Parquet tables."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -18,9 +17,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Names, types and rows must be equal, in any row order; doubles may differ by rounding."""
-    actual, expected = frame.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
+    expected = connect(data_dir).sql(statement).to_arrow_table()
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
     order = [

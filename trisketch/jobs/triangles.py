@@ -24,7 +24,12 @@ from trisketch.operators.graph.triangles import graph_profile, list_triangles, t
 from trisketch.plans.combine import add_up, side_by_side
 from trisketch.plans.joins import Sized, lookup
 from trisketch.plans.scratch import materialize
-from trisketch.sources.edge_files import GOOD_LINE, parse_edge_lines, read_edge_lines
+from trisketch.sources.edge_files import (
+    GOOD_LINE,
+    parse_edge_lines,
+    read_edge_lines,
+    write_edge_table,
+)
 from trisketch.sources.tables import write_table
 
 # The values of a request's flag.
@@ -39,7 +44,7 @@ def load_edge_files(
     """Write the good lines as a typed table divided by dataset, and the bad ones unchanged."""
     parsed = parse_edge_lines(read_edge_lines(spark, input_path))
     write_table(parsed.where(f"NOT ({GOOD_LINE})").select("dataset", "line"), quarantine_path)
-    return write_table(parsed.where(GOOD_LINE).drop("line"), edges_path, "dataset")
+    return write_edge_table(parsed.where(GOOD_LINE).drop("line"), edges_path)
 
 
 def profile_edge_lines(lines: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Writing a result cuts its lineage, lets it outlive any executor, and tells its e
 what a join needs to know before it may broadcast.
 """
 
-import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +21,8 @@ from trisketch.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+_own_folders_lock = threading.Lock()
 _open_scope: ContextVar[list["Stored"] | None] = ContextVar("open_scope", default=None)
 
 
@@ -39,10 +41,12 @@ class Stored(Sized):
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _default_shared_folder(spark)
-    folder = _own_folder(shared.rstrip("/"))
-    if not filesystem.exists(spark, folder):
-        filesystem.make_temporary_folder(spark, folder)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    with _own_folders_lock:
+        if shared not in _own_folders:
+            folder = f"{shared.rstrip('/')}/trisketch-{uuid.uuid4().hex}"
+            filesystem.make_temporary_folder(spark, folder)
+            _own_folders[shared] = folder
+    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str, **metrics: str) -> Stored:
@@ -82,8 +86,3 @@ def _default_shared_folder(spark: SparkSession) -> str:
     if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-
-
-@functools.cache
-def _own_folder(shared: str) -> str:
-    return f"{shared}/trisketch-{uuid.uuid4().hex}"

@@ -9,23 +9,31 @@ from pyspark.sql import functions as F
 
 from trisketch.functions import parsing
 from trisketch.sources import filesystem
+from trisketch.sources.tables import write_table
 
 GOOD_LINE = "src IS NOT NULL AND dst IS NOT NULL"
 
+# Spark reads an empty folder value back as null.
+_DATASET_FROM_FOLDER = "coalesce(dataset, '') AS dataset"
+
 
 def write_edge_archive(lines: DataFrame, path: str) -> None:
     """Write ``(dataset, line)`` rows as a new archive. Nothing is shuffled."""
     lines.select("dataset", "line").write.partitionBy("dataset").text(path)
 
 
+def write_edge_table(edges: DataFrame, path: str) -> DataFrame:
+    """Write ``(dataset, src, dst)`` as a new Parquet table divided by dataset, and return it."""
+    return write_table(edges, path, "dataset").selectExpr(_DATASET_FROM_FOLDER, "src", "dst")
+
+
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines at a path as ``(dataset, line)``; a single graph is named by the path itself."""
     if not filesystem.matches(spark, path):
         raise FileNotFoundError(f"no edge files at {path}")
     if filesystem.matches(spark, f"{path}/dataset=*"):
         archive = spark.read.schema("value STRING, dataset STRING").text(path)
-        # Spark reads an empty folder value back as null.
-        return archive.selectExpr("coalesce(dataset, '') AS dataset", "value AS line")
+        return archive.selectExpr(_DATASET_FROM_FOLDER, "value AS line")
     return spark.read.text(path).select(F.lit(path).alias("dataset"), F.expr("value AS line"))
 
 

@@ -10,7 +10,7 @@ from trisketch.operators.graph.edges import ordered_ends
 from trisketch.operators.graph.estimators import color_sample, single_colored
 from trisketch.operators.graph.pairs import PairSearch
 from trisketch.operators.graph.triangles import triangle_count
-from trisketch.plans.combine import add_up
+from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize, scratch_scope
 from trisketch.streaming.job import OrderedJob, StreamJob, Update
@@ -144,6 +144,11 @@ class SampledTriangles(StreamJob):
         super().__init__(spark, folder, budget, seed)
         self.budget, self.seed = budget, seed
 
+    @property
+    def rate(self) -> float:
+        """The chance that an edge is in the sample."""
+        return 2 ** (-self.store.progress.get("bar", 0) / _STEPS_PER_HALVING)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         uniform = f"(shiftrightunsigned(xxhash64({self.seed}L, src, dst), 11) + 1) / {2**53}D"
         return ordered_ends(stream).selectExpr(
@@ -165,30 +170,34 @@ class SampledTriangles(StreamJob):
 
     def result(self) -> DataFrame:
         """One row ``(budget, estimate)``."""
-        scale = 2 ** (3 * self.store.progress.get("bar", 0) / _STEPS_PER_HALVING)
         return triangle_count(self.store.read("sample")).selectExpr(
-            f"{self.budget}L AS budget", f"triangles * {scale}D AS estimate"
+            f"{self.budget}L AS budget", f"triangles / {self.rate**3}D AS estimate"
         )
 
 
 def _grow(store: TableStore, rows: DataFrame) -> tuple[Stored, Sized]:
-    """The edges that the rows bring for the first time, and the graph with them added."""
+    """The edges that the rows bring for the first time, and the graph with them added.
+
+    In that graph only the new edges have a ``batch_id``.
+    """
     offered = ordered_ends(rows, ["batch_id"]).groupBy(*_EDGE)
     new = materialize(offered.agg(F.expr("min(batch_id) AS batch_id")), "offered")
     known, n_known = store.read("edges"), store.progress.get("edges", 0)
     if n_known:
         new = materialize(new.frame.join(rows_matching(known, new, _EDGE), _EDGE, "left_anti"), "new")
-    return new, Sized(known.unionByName(new.frame), n_known + new.rows)
+    return new, Sized(stack(known.drop("batch_id"), new.frame), n_known + new.rows)
 
 
 def _closed_triangles(new: Sized, graph: Sized) -> DataFrame:
     """``(src, dst, neighbor, batch_id)``: each new triangle once, at the last of its edges.
 
-    Edges of one batch are ordered by their ends, so there the last is opposite the least corner.
+    Known edges come before all new ones. Among the new edges of one batch, the last is taken to
+    be the one opposite the least corner.
     """
 
     def is_earlier(end: str, opposite: str) -> str:
-        return f"({end}_batch_id < batch_id OR {end}_batch_id = batch_id AND neighbor < {opposite})"
+        other = f"{end}_batch_id"
+        return f"if({other} = batch_id, neighbor < {opposite}, coalesce({other} < batch_id, true))"
 
     search = PairSearch(new, graph, labels=["batch_id"])
     return search.common_neighbors(is_earlier("near", "far")).where(is_earlier("far", "near"))
