@@ -3,93 +3,71 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph.clustering import edge_support, triangle_sides
-from trisketch.operators.graph.edges import canonical_edges
-from trisketch.operators.graph.levels import settle_levels
+from trisketch.operators.graph.clustering import edge_support
+from trisketch.operators.graph.edges import arcs, canonical_edges, degrees
+from trisketch.operators.graph.levels import Seating, settle_levels
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
-from trisketch.plans.combine import add_up
+from trisketch.plans.combine import stack
 from trisketch.plans.joins import HotKeys, Sized, lookup
-from trisketch.plans.scratch import Stored, materialize
+from trisketch.plans.scratch import materialize
 
-_EDGE = ("src", "dst")
-_SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
+_ENDS = Seating(member=("vertex",), seats=(("src",), ("dst",)))
+_SIDES = Seating(member=("src", "dst"), seats=(("u", "v"), ("u", "w"), ("v", "w")))
+
+# Two vertices are close if they share two neighbours or more, and this share of either one's.
+_CLOSE_SHARE = 1 / 8
+_HOME_RADIUS = 3
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours."""
-    levels = settle_levels(canonical_edges(edges), [("src",), ("dst",)], ["vertex"])
-    return levels.selectExpr("vertex", "int(level) AS core")
+    settled = settle_levels(canonical_edges(edges), _ENDS)
+    return _ENDS.rows(settled, "level").groupBy("vertex").agg(F.expr("int(max(level)) AS core"))
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the greatest k of a set that gives each of its edges k - 2 triangles."""
     graph = OrientedGraph(edges)
-    levels = add_up(_EDGE, graph.edges(), settle_levels(graph.triangles(), _SIDES, _EDGE))
-    return levels.selectExpr(*_EDGE, "int(level + 2) AS truss")
+    settled = settle_levels(graph.triangles(), _SIDES, _locate_edges)
+    return (
+        stack(graph.edges(), _SIDES.rows(settled, "level"))
+        .groupBy("src", "dst")
+        .agg(F.expr("int(coalesce(max(level), 0) + 2) AS truss"))
+    )
 
 
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
-    """``(src, dst, support)``: the largest edge set in which each edge has k - 2 triangles or more.
-
-    Triangles are listed once. Edges with too few are peeled off with their triangles, which
-    weakens other edges, until nothing changes.
-    """
+    """``(src, dst, support)``: the largest edge set in which each edge has k - 2 triangles or more."""
     if k < 2:
         raise ValueError(f"k must be 2 or more, not {k}")
     if k == 2:
         return edge_support(edges)
-    triangles = materialize(list_triangles(edges), "triangles")
-    while True:
-        support = materialize(
-            add_up(_EDGE, triangle_sides(triangles.frame, "1L AS support")),
-            "support",
-            weak=f"count_if(support < {k - 2})",
-        )
-        if not support.metrics["weak"]:
-            triangles.discard()
-            return support.frame
-        crowded = HotKeys(support.frame, _EDGE, load="support")
-        spare = support.select(*_EDGE, f"support - {k - 2} AS spare")
-        graded = materialize(_at_sides(triangles.frame, spare, "spare", crowded), "graded")
-        for used in (triangles, support):
-            used.discard()
-        triangles = _peel(graded)
-        graded.discard()
+    settled = settle_levels(list_triangles(edges), _SIDES, _locate_edges, needed=k - 2)
+    sides = _SIDES.rows(settled.where("floor > 0"))
+    return sides.groupBy("src", "dst").agg(F.expr("count(*) AS support"))
 
 
-def _peel(graded: Stored) -> Stored:
-    """The triangles that are left once the weak edges have dragged down all they can.
+def _locate_edges(edges: Sized) -> DataFrame:
+    """Add a ``home`` to ``(src, dst, load)`` that the edges of a close-knit group tend to share.
 
-    ``graded`` tells how many triangles each side can spare. A step only scans it against the edges
-    that have failed since. When those outgrow a broadcast, the caller has to count afresh.
+    A vertex's home is the least hash within a few steps between close vertices, so a hub does not
+    tie groups together. Homes decide only how soon a result is reached.
     """
-    weak = "least(spare_uv, spare_uw, spare_vw) < 0"
-    sides = ", ".join(f"struct({a} AS src, {b} AS dst, spare_{a}{b} AS spare)" for a, b in _SIDES)
-    marked, lost, failed = graded.frame, weak, None
-    while True:
-        failing = materialize(
-            marked.where(lost)
-            .selectExpr(f"inline(array({sides}))")
-            .where("spare >= 0")
-            .groupBy(*_EDGE)
-            .agg(F.expr("count(*) > max(spare) AS failed"))
-            .where("failed"),
-            "failed",
-        )
-        if not failing.small or failing.rows == (failed.rows if failed else 0):
-            break
-        if failed:
-            failed.discard()
-        failed = failing
-        marked = _at_sides(graded.frame, failed, "failed")
-        lost = f"{weak} OR coalesce(failed_uv, failed_uw, failed_vw, false)"
-    return materialize(marked.where(f"NOT ({lost})").select("u", "v", "w"), "triangles")
+    degree = materialize(degrees(edges.frame), "degrees")
+    hubs = HotKeys(degree.frame, ["vertex"], load="degree")
+    close = _ENDS.attach(edges.frame.where("load >= 2"), degree, hubs, degree="degree").where(
+        f"load >= {_CLOSE_SHARE}D * greatest(degree_0, degree_1)"
+    )
+    steps = arcs(materialize(close.select("src", "dst"), "close").frame)
+    reached = steps.selectExpr("vertex", "least(xxhash64(vertex), xxhash64(neighbor)) AS home")
+    for _ in range(_HOME_RADIUS - 1):
+        known = Sized(_least_home(reached), degree.rows).select("vertex AS neighbor", "home")
+        reached = steps.join(known.broadcast_if_small(), "neighbor")
+    homes = materialize(_least_home(reached), "homes")
+    return _ENDS.attach(edges.frame, homes, hubs, home="home").selectExpr(
+        "src", "dst", "load", "coalesce(least(home_0, home_1), xxhash64(src, dst)) AS home"
+    )
 
 
-def _at_sides(
-    triangles: DataFrame, table: Sized, value: str, crowded: HotKeys | None = None
-) -> DataFrame:
-    for a, b in _SIDES:
-        side = table.select(f"src AS {a}", f"dst AS {b}", f"{value} AS {value}_{a}{b}")
-        triangles = lookup(triangles, side, [a, b], crowded)
-    return triangles
+def _least_home(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("vertex").agg(F.expr("min(home) AS home"))

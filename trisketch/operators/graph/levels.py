@@ -1,116 +1,215 @@
-"""The fixed point behind core and truss numbers.
+"""The fixed point behind cores and trusses.
 
 Both ask the same of *members* that sit in small *groups*: vertices in edges, or edges in
 triangles. A member's level is the greatest k for which k of its groups have all their members at
-level k or above. Levels start at each member's number of groups and are lowered to the h-index of
-those groups' lowest levels until none changes (Sariyuce, Seshadhri and Pinar, 2018).
-
-Few levels change in the later sweeps. So the groups are stored with their members' levels, and the
-changes since are kept in a small overlay: such a sweep scans the groups without shuffling or
-rewriting them, and recounts only the members that have just lost a group.
+level k or above. Levels start at each member's number of groups, its *load*. Each sweep lowers them
+to the h-index of their groups' lowest levels, the *floors*, until none changes (Sariyuce, Seshadhri
+and Pinar, 2018). A level is never below the truth, so the order of the updates does not matter.
+
+Three things keep the sweeps few and cheap:
+
+* Late sweeps change little. The groups are stored with their members' levels, and later changes
+  go into a small overlay. Such a sweep scans the groups without shuffling or rewriting them, and
+  recounts only the members that have just lost a group.
+* Members that lie close together can be given a common *home*. A sweep then settles each home
+  inside a task, instead of advancing one step.
+* A collapse that creeps along a chain is finished at once, as a connected component.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.plans.joins import HotKeys, Sized, lookup
+from trisketch.operators.graph.components import connected_components
+from trisketch.operators.graph.local_levels import settle_homes
+from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize
 
 # The overlay is written into the groups when it covers more than this share of the members.
-_OVERLAY_SHARE = 0.1
+OVERLAY_SHARE = 0.15
 
+# Looking for chains costs about as much as ten sweeps, so it is done only this often.
+SWEEPS_PER_CHAIN_SEARCH = 32
 
-def settle_levels(
-    groups: DataFrame, seats: Sequence[Sequence[str]], member: Sequence[str]
-) -> DataFrame:
-    """``(*member, level)`` for every member of the distinct ``groups``.
 
-    ``seats`` lists, for each member of a group, the group's columns that identify it.
+@dataclass(frozen=True)
+class Seating:
+    """The columns that name a member, and for each seat of a group the columns that name its own.
+
+    A group keeps a value ``x`` of the member in seat i as the column ``x_i``.
     """
-    return _Levels(seats, member).settle(groups)
-
-
-class _Levels:
-    def __init__(self, seats: Sequence[Sequence[str]], member: Sequence[str]) -> None:
-        self.seats, self.member = seats, list(member)
-        self.ids = list(dict.fromkeys(column for seat in seats for column in seat))
-        self.levels = [f"level_{i}" for i in range(len(seats))]
-
-    def settle(self, groups: DataFrame) -> DataFrame:
-        unknown = (f"bigint(NULL) AS {level}" for level in self.levels)
-        base = materialize(groups.selectExpr(*self.ids, *unknown), "groups")
-        loads = self.seated(base.frame).groupBy(*self.member).agg(F.expr("count(*) AS level"))
-        overlay = start = materialize(loads.selectExpr("*", "level AS before"), "loads")
-        hot = HotKeys(start.frame, self.member, load="level")
-        while True:
-            current = self.overlaid(base.frame, overlay, hot)
-            spent = [] if overlay is start else [overlay]
-            if overlay.small and overlay.rows <= _OVERLAY_SHARE * start.rows:
-                carried = overlay.frame
-            else:
-                spent.append(base)
-                base, carried = materialize(current, "groups"), None
-                current = base.frame
-            seated = self.seated(current, "floor", "floor_before")
-            if overlay is not start:
-                seated = self.of_losers(seated, overlay.metrics["reach"], base.rows)
-            overlay = self.lowered(seated, carried)
-            if not overlay.metrics["reach"]:
-                return self.seated(current).distinct()
-            for table in spent:
-                table.discard()
-
-    def overlaid(self, groups: DataFrame, overlay: Sized, hot: HotKeys) -> DataFrame:
-        """The groups at their present levels, with their lowest level now and a sweep ago."""
+
+    member: tuple[str, ...]
+    seats: tuple[tuple[str, ...], ...]
+
+    def each(self, template: str) -> list[str]:
+        """The template once per seat, with ``{i}`` as the seat's number."""
+        return [template.format(i=i) for i in range(len(self.seats))]
+
+    def attach(self, groups: DataFrame, table: Sized, hot: HotKeys, **values: str) -> DataFrame:
+        """Look up values from a table of members for every seat of every group."""
         for i, seat in enumerate(self.seats):
             ids = (f"{name} AS {column}" for name, column in zip(self.member, seat, strict=True))
-            changes = overlay.select(*ids, f"level AS now_{i}", f"before AS before_{i}")
-            groups = lookup(groups, changes, seat, hot)
-        now = [f"coalesce(now_{i}, {level})" for i, level in enumerate(self.levels)]
-        before = [f"coalesce(before_{i}, {level})" for i, level in enumerate(self.levels)]
-        return groups.selectExpr(
-            *self.ids,
-            *(f"{value} AS {level}" for value, level in zip(now, self.levels, strict=True)),
-            f"least({', '.join(now)}) AS floor",
-            f"least({', '.join(before)}) AS floor_before",
-        )
+            wanted = (f"{value} AS {name}_{i}" for name, value in values.items())
+            groups = lookup(groups, table.select(*ids, *wanted), seat, hot)
+        return groups
 
-    def seated(self, groups: DataFrame, *keep: str) -> DataFrame:
-        """One row ``(*member, level)`` for each seat of each group."""
+    def rows(self, groups: DataFrame, *values: str, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per seat: its member, that member's ``values`` and the group's columns to keep."""
         structs = []
-        for seat, level in zip(self.seats, self.levels, strict=True):
+        for i, seat in enumerate(self.seats):
             ids = (f"{column} AS {name}" for name, column in zip(self.member, seat, strict=True))
-            structs.append(f"struct({', '.join(ids)}, {level} AS level)")
+            structs.append(f"struct({', '.join([*ids, *(f'{x}_{i} AS {x}' for x in values)])})")
         return groups.selectExpr(f"inline(array({', '.join(structs)}))", *keep)
 
-    def of_losers(self, seated: DataFrame, changed_groups: int, all_groups: int) -> DataFrame:
-        """Only the seats of members that have just lost a group, if those are few."""
-        losers = Sized(
-            seated.where("floor < level AND level <= floor_before").select(*self.member),
-            changed_groups * (len(self.seats) - 1),
+
+def settle_levels(
+    groups: DataFrame,
+    seating: Seating,
+    locate: Callable[[Sized], DataFrame] | None = None,
+    needed: int | None = None,
+) -> DataFrame:
+    """The distinct ``groups`` with the final ``level`` of each seat and their ``floor``.
+
+    ``locate`` adds a ``home`` to the table ``(*member, load)``. With ``needed``, the only levels
+    told apart are that one and 0, which saves settling those above and below it.
+    """
+    listed = materialize(groups, "groups")
+    loads = seating.rows(listed.frame).groupBy(*seating.member).agg(F.expr("count(*) AS load"))
+    members = materialize(loads, "members")
+    hot = HotKeys(members.frame, seating.member, load="load")
+    sweeps = _Sweeps(seating, hot, needed, by_home=locate is not None)
+    base = sweeps.start(listed, Sized(locate(members), members.rows) if locate else members)
+    listed.discard()
+
+    current, overlay, moved_seats = base.frame, None, None
+    for sweep in itertools.count(1):
+        changes = sweeps.lower(current, overlay, moved_seats)
+        if not (moved_seats := changes.metrics["moved_seats"]):
+            return current
+        if overlay:
+            overlay.discard()
+        current, overlay = sweeps.overlaid(base.frame, changes), changes
+        if sweep % SWEEPS_PER_CHAIN_SEARCH == 0:
+            current, moved_seats = sweeps.overlaid(current, sweeps.break_chains(current)), None
+        if moved_seats is None or not overlay.small or overlay.rows > OVERLAY_SHARE * members.rows:
+            outdated, base = base, materialize(current, "groups")
+            outdated.discard()
+            overlay.discard()
+            current, overlay = base.frame, None
+
+
+@dataclass(frozen=True)
+class _Sweeps:
+    """The steps of ``settle_levels``. A change is a row ``(*member, level, before)``."""
+
+    seating: Seating
+    hot: HotKeys
+    needed: int | None
+    by_home: bool
+
+    def start(self, groups: Sized, members: Sized) -> Stored:
+        """The groups with every member at the level of its load."""
+        values = {"load": "load", "home": "home"} if self.by_home else {}
+        seated = self.seating.attach(
+            groups.frame, members, self.hot, level=self._told_apart("load"), **values
+        )
+        floor = _least(self.seating.each("level_{i}"))
+        return materialize(seated.selectExpr("*", f"{floor} AS floor"), "groups")
+
+    def overlaid(self, groups: DataFrame, changes: Sized) -> DataFrame:
+        """The groups at their present levels, with their ``floor`` and ``floor_before`` a sweep."""
+        levels = self.seating.each("level_{i}")
+        now = self.seating.each("coalesce(now_{i}, level_{i})")
+        before = self.seating.each("coalesce(before_{i}, level_{i})")
+        return self.seating.attach(groups, changes, self.hot, now="level", before="before").selectExpr(
+            *(name for name in groups.columns if name not in (*levels, "floor", "floor_before")),
+            *(f"{value} AS {level}" for value, level in zip(now, levels, strict=True)),
+            f"{_least(now)} AS floor",
+            f"{_least(before)} AS floor_before",
+        )
+
+    def lower(self, groups: DataFrame, overlay: Sized | None, moved_seats: int | None) -> Stored:
+        """One sweep: the overlay so far together with the new changes.
+
+        ``moved_seats`` counts the seats of the members that fell in the last sweep, or is ``None``
+        to recount all members. The result has the same figure for this sweep among its metrics.
+        """
+        member = self.seating.member
+        tally = (
+            self._seats_to_recount(groups, moved_seats)
+            .groupBy(*member, "level", "floor")
+            .agg(F.expr("sum(n) AS n"))
         )
-        if not losers.small or losers.rows > all_groups:
-            return seated
-        return seated.join(F.broadcast(losers.frame), self.member, "left_semi")
-
-    def lowered(self, seated: DataFrame, carried: DataFrame | None) -> Stored:
-        """The next overlay. Its metric ``reach`` counts the seats of the members that just fell."""
-        member = ", ".join(self.member)
-        tally = seated.groupBy(*self.member, "level", "floor").agg(F.expr("count(*) AS n"))
-        if carried is not None:
-            tally = tally.union(carried.selectExpr(*self.member, "level", "NULL", "NULL"))
-        at_least = f"sum(n) OVER (PARTITION BY {member} ORDER BY floor DESC)"
+        if overlay:
+            tally = tally.union(overlay.frame.selectExpr(*member, "level", "NULL", "NULL"))
+        at_least = f"sum(n) OVER (PARTITION BY {', '.join(member)} ORDER BY floor DESC)"
         changes = (
             tally.selectExpr("*", f"if(n > 0, least(floor, {at_least}), NULL) AS held")
-            .groupBy(*self.member)
+            .groupBy(*member)
             .agg(
-                F.expr("coalesce(max(held), max(level)) AS level"),
+                F.expr(f"{self._told_apart('coalesce(max(held), max(level))')} AS level"),
                 F.expr("max(level) AS before"),
                 F.expr("sum(n) AS seats"),
-                F.expr("any(n IS NULL) AS carried"),
+                F.expr("any(n IS NULL) AS in_overlay"),
             )
-            .where("carried OR level < before")
+            .where("in_overlay OR level < before")
+        )
+        return materialize(changes, "changes", moved_seats="sum(if(level < before, seats, 0))")
+
+    def break_chains(self, groups: DataFrame) -> Stored:
+        """The changes that follow from members with no group to spare.
+
+        Such a member falls as soon as another of its level falls with whom it shares a group that
+        counts for both. So one that is already short takes its whole component of them along.
+        """
+        member, short = self.seating.member, -1
+        tight = materialize(
+            self.seating.rows(groups, "level", keep=["floor"])
+            .groupBy(*member, "level")
+            .agg(F.expr("count_if(floor = level) AS held"))
+            .where("held <= level")
+            .selectExpr("*", f"if(held < level, {short}, monotonically_increasing_id()) AS node"),
+            "tight",
+        )
+        nodes = self.seating.each("if(level_{i} = floor, node_{i}, NULL)")
+        links = self.seating.attach(groups, tight, self.hot, node="node").selectExpr(
+            f"{_least(nodes)} AS src", f"explode(array({', '.join(nodes)})) AS dst"
         )
-        return materialize(changes, "overlay", reach="sum(if(level < before, seats, 0))")
+        doomed = connected_components(links).where(f"component = {short} AND vertex <> {short}")
+        falling = tight.frame.where(f"node <> {short}").join(doomed.toDF("node", "cause"), "node")
+        return materialize(
+            falling.selectExpr(
+                *member, f"{self._told_apart('level - 1')} AS level", "level AS before"
+            ),
+            "changes",
+        )
+
+    def _seats_to_recount(self, groups: DataFrame, moved_seats: int | None) -> DataFrame:
+        """``(*member, level, floor, n)`` for all seats of every member whose level is in doubt."""
+        seating = self.seating
+        if self.by_home:
+            unit = ["home"]
+            whole_group = [*dict.fromkeys(itertools.chain(*seating.seats)), *seating.each("level_{i}")]
+            values, keep = ("level", "load", "home"), ["floor", *whole_group]
+        else:
+            unit, values, keep = seating.member, ("level",), ["floor"]
+        seats = seating.rows(groups, *values, keep=keep).where(f"level > {0 if self.needed else 1}")
+        if moved_seats is not None:
+            losses = seating.rows(groups, *values, keep=["floor", "floor_before"]).where(
+                "floor < floor_before AND floor < level AND level <= floor_before"
+            )
+            seats = rows_matching(seats, Sized(losses, moved_seats * (len(seating.seats) - 1)), unit)
+        if self.by_home:
+            return settle_homes(seats, seating.member, seating.seats)
+        return seats.withColumn("n", F.lit(1))
+
+    def _told_apart(self, level: str) -> str:
+        return f"if({level} >= {self.needed}, {self.needed}L, 0L)" if self.needed else level
+
+
+def _least(values: Sequence[str]) -> str:
+    return f"least({', '.join(values)})"
