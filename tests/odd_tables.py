@@ -23,8 +23,9 @@ SCHEMAS = {
 }
 
 _BATCHES = [LOWEST, -3, 0, 1, 7, 8, 10**12, HIGHEST]
-_NOT_INTEGERS = ["", " ", "\t", "x", "1.0", "1e3", "1_0", "+-1", "-", "４２", "1 2", '"1"', "1 "]
-_NOT_INTEGERS += ["\x0b1", "1\x00", "1L", "﻿1", str(HIGHEST + 1), str(LOWEST - 1), "9" * 3000]
+_NOT_INTEGERS = ["", " ", "\t", "x", "1.0", "1e3", "1_0", "+-1", "-", "４２", "1 2", '"1"', "1L"]
+_NOT_INTEGERS += ["\x0b1", "1\x00", "1\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}1"]
+_NOT_INTEGERS += [str(HIGHEST + 1), str(LOWEST - 1), "9" * 3000]
 _ITEMS = [-1_000_001, -1_000_000, -6000, -1, 0, 1, 6001, 4_000_000_000, 4_000_000_001]
 _ITEMS += [LOWEST, HIGHEST, HIGHEST - 1, None]
 
@@ -69,7 +70,7 @@ def write_odd_tables(folder):
     values += [int(rng.paretovariate(0.4)) % 50_000 * 30 for _ in range(250)]
     pairs = [(rng.choice(vertices), rng.choice(vertices)) for _ in range(150)]
     pairs += [(9000, 9001), (9001, 9000), (5, 5), (123_456, 654_321)] * 20
-    lines = [f"{pad}{value:+05}{pad}" for value in values if value is not None for pad in ("", " \t")]
+    lines = [f"{pad}{n:+05}{pad}" for n in values if n is not None for pad in ("", " \t")]
     _write(
         folder,
         edge_lines=_edge_lines(edges),

@@ -134,7 +134,8 @@ def compare_estimators(result, truth):
 
 @check
 def compare_estimators_job(result, truth):
-    found = tuples(result, "dataset n_edges bad_lines colors runs color_estimate partition_estimate")
+    columns = "dataset n_edges bad_lines colors runs color_estimate partition_estimate"
+    found = tuples(result, columns)
     lines = truth.fetch(edge_files.READ_EDGES_SQL)
     counts = sorted(truth.fetch(edge_files.EXACT_TRIANGLE_JOB_SQL))
     for row, (name, good, bad, triangles) in zip(sorted(found), counts, strict=True):
@@ -190,7 +191,7 @@ def predict_pair_links(result, truth):
 
 def _area_under_roc(scores, labels):
     low, high = (sorted(scores[p] for p in labels if labels[p] == label) for label in (0, 1))
-    return sum(bisect_left(low, x) + bisect_right(low, x) for x in high) / (2 * len(low) * len(high))
+    return fmean(bisect_left(low, x) + bisect_right(low, x) for x in high) / (2 * len(low))
 
 
 @check

@@ -37,7 +37,7 @@ def test_larger_item_wins_a_tie(freqs):
 
 def test_sketch_counters(freqs):
     dense = [[0] * 4 for _ in range(3)]
-    for row, bucket, counter in rows(sketch.count_sketch(freqs, SketchShape(3, 4), weight="freq")):
+    for row, bucket, counter in rows(sketch.sketch_of(freqs, SketchShape(3, 4))):
         dense[row][bucket] = counter
     assert dense == [[0, 5, -4, 1], [-4, 0, -6, 0], [0, 1, -4, 5]]
 
@@ -48,13 +48,15 @@ def test_sketch_counters(freqs):
 )
 def test_report_with_odd_and_even_depth(spark, freqs, depth, estimates, error, f2_est):
     shape = SketchShape(depth, 4)
-    assert [row[-1] for row in rows(accuracy.top_k_estimates(freqs, shape, 3))] == estimates
+    top = accuracy.top_k_estimates(freqs, sketch.sketch_of(freqs, shape), shape, 3)
+    assert [row[-1] for row in rows(top)] == estimates
     report = accuracy.frequency_report(items(spark, STREAM), shape, WANTED, 3)
     assert rows(report) == [(12, 10, 5, approx(error), 0.24, f2_est)]
 
 
 def test_report_of_a_range_without_items(spark):
-    report = accuracy.frequency_report(items(spark, STREAM), SketchShape(3, 4), ItemRange(50, 60), 3)
+    unused = ItemRange(100, 200)
+    report = accuracy.frequency_report(items(spark, STREAM), SketchShape(3, 4), unused, 3)
     assert rows(report) == [(12, 0, 0, None, None, None)]
 
 
@@ -62,7 +64,7 @@ def test_second_moment_beyond_64_bits(spark):
     huge = frame(spark, [(1, 10**15 + 1), (2, 10**15)], "item, freq")
     f2 = (10**15 + 1) ** 2 + 10**30
     assert rows(histogram.moments(huge)) == [(2 * 10**15 + 1, 2, f2)]
-    counters = sketch.count_sketch(huge, SketchShape(1, 5), weight="freq")
+    counters = sketch.sketch_of(huge, SketchShape(1, 5))
     assert rows(sketch.sketch_second_moment(counters)) == [(float(f2),)]
 
 

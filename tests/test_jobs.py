@@ -4,7 +4,6 @@ The malformed lines in this file are made up for the tests.
 """
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.frames import clique, frame, rows
 from trisketch import ItemRange, SketchShape
@@ -51,7 +50,7 @@ def test_loaded_and_quarantined_lines_add_up(spark, tmp_path):
 
 def test_existing_report_is_never_replaced(spark, tmp_path, k5_file):
     kept = text_file(tmp_path / "report" / "keep.txt", ["mine"])
-    with pytest.raises((AnalysisException, FileExistsError)):
+    with pytest.raises(FileExistsError):
         exact_triangle_job(spark, k5_file, f"{tmp_path}/report")
     assert rows(spark.read.text(kept)) == [("mine",)]
 
@@ -65,7 +64,8 @@ def test_bad_arguments_are_refused_before_the_input_is_read(spark, arguments):
 def test_port_report(spark, tmp_path):
     log = [(1, None if item == "oops" else item) for item in STREAM] + [(2, 5)]
     arrivals, path = frame(spark, log, "port, item"), f"{tmp_path}/report"
-    assert rows(port_report_job(arrivals, SketchShape(3, 4), ItemRange(1, 6), 3, 1, path)) == [REPORT]
+    report = port_report_job(arrivals, SketchShape(3, 4), ItemRange(1, 6), 3, 1, path)
+    assert rows(report) == [REPORT]
 
 
 def test_live_job_stops_by_itself_and_takes_nothing_more(spark, tmp_path):

@@ -69,8 +69,8 @@ def test_intermediates_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch_scope():
         inside = materialize(spark.range(5), "inside", top="max(id)")
         assert (inside.rows, inside.metrics["top"]) == (5, 4)
-        assert Path(inside.path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert not Path(inside.path).exists()
+        assert Path(inside.folder.path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not Path(inside.folder.path).exists()
     assert outside.frame.count() == 3
 
 
@@ -88,7 +88,8 @@ def test_range_and_columns_reach_the_scan(spark, sample_dir, capsys):
 
 def test_top_items_are_pruned_before_their_shuffle(spark, sample_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(frequencies.top_k(spark, sample_dir), capsys)
-    assert "row_number(), 10, Partial" in plan_of(frequencies.top_k_by_port(spark, sample_dir), capsys)
+    per_port = plan_of(frequencies.top_k_by_port(spark, sample_dir), capsys)
+    assert "row_number(), 10, Partial" in per_port
 
 
 @pytest.mark.parametrize(

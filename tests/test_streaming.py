@@ -58,7 +58,8 @@ class Inbox:
     def __init__(self, spark, folder, like):
         folder.mkdir(parents=True)
         self._folder = folder
-        self.stream = spark.readStream.schema(spark.createDataFrame(like).schema).parquet(str(folder))
+        schema = spark.createDataFrame(like).schema
+        self.stream = spark.readStream.schema(schema).parquet(str(folder))
 
     def deliver(self, part):
         pq.write_table(part, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
@@ -117,7 +118,7 @@ def test_whole_batches_are_accepted_until_the_threshold(spark, tmp_path, thresho
     job = log.feed(ItemIngest(spark, str(tmp_path), WANTED, threshold))
     assert rows(job.result())[0][:4] == (threshold, batches, batches - 1, 4 * batches)
     assert job.finished == (threshold < 100)
-    assert log.deliver_next() == (threshold == 4)
+    assert log.undelivered == (1 if threshold == 4 else 0)
     assert spark.streams.active == []
 
 

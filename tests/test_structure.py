@@ -93,4 +93,5 @@ def test_giant_basket_is_not_expanded(spark):
     n = 200_000
     lines = spark.range(n).selectExpr("0L AS basket", "id AS item")
     lines = lines.union(frame(spark, [(1, -1), (1, 0), (1, 1)], "basket, item"))
-    assert rows(baskets.basket_graph_counts(lines)) == [(n + 1, comb(n, 2) + 2, comb(n, 3) + 1)]
+    found = baskets.copurchase_triangles(lines, Coloring(1, ColorHash(1, 0)))
+    assert rows(found) == [(n + 1, comb(n, 2) + 2, comb(n, 3) + 1, comb(n, 3) + 1)]

@@ -14,6 +14,7 @@ from trisketch.jobs.triangles import ESTIMATE, EXACT, compare_estimators_job, tr
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries.catalog import all_queries
 from trisketch.sources.edge_files import read_edge_lines, validate_edge_lines
+from trisketch.sources.filesystem import require_unused
 from trisketch.sources.item_streams import open_feed
 from trisketch.sources.tables import write_table
 
@@ -26,8 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("trisketch").getOrCreate()
     started = time.monotonic()
+    output = args.output or scratch_path(spark, "output")
     try:
-        tables = args.command(spark, args, args.output or scratch_path(spark, "output"))
+        require_unused(spark, output)
+        tables = args.command(spark, args, output)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.error(str(refusal))
     for table in tables:

@@ -4,6 +4,7 @@ Ids that are equal modulo 8191 share a colour under every hash, and at most 8191
 """
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ from trisketch.arguments import require_positive
 # The prime modulus of the colour hash.
 PRIME = 8191
 
+# More colour tests than this would make one generated method too large, so they run as a loop.
+_MAX_COMPILED_TESTS = 16
+
 
 @dataclass(frozen=True)
 class ColorHash:
@@ -41,7 +45,7 @@ class Coloring:
 
     def of(self, vertex: str) -> Column:
         """The colour of the named vertex column."""
-        return F.expr(_color(vertex, self.hash.a, self.hash.b, self.colors))
+        return F.expr(f"int({_color(vertex, self.hash.a, self.hash.b, self.colors)})")
 
 
 # Every triangle is single-coloured under this colouring, so its "estimate" is the exact count.
@@ -65,25 +69,42 @@ def colorings_of(color_counts: Iterable[int], hashes: Sequence[ColorHash]) -> li
 
 def coloring_array(colorings: Iterable[Coloring]) -> Column:
     """The colourings as a constant array of structs ``(colors, run, a, b)``."""
-    structs = ", ".join(
-        f"struct({c.colors} AS colors, {c.hash.run}L AS run, {c.hash.a}L AS a, {c.hash.b}L AS b)"
-        for c in colorings
-    )
-    return F.expr(f"array({structs})")
+    return F.expr(_array(colorings))
 
 
 def share_color(*vertices: str) -> Column:
     """True where the vertices have one colour under the row's own ``a``, ``b`` and ``colors``."""
-    first, *others = (_color(vertex, "a", "b", "colors") for vertex in vertices)
-    return F.expr(" AND ".join(f"{first} = {other}" for other in others))
+    return F.expr(_alike(vertices, "a", "b", "colors"))
+
+
+def share_color_in_any(colorings: Sequence[Coloring], *vertices: str) -> Column:
+    """True where the vertices have one colour under at least one of the colourings."""
+    counts = defaultdict(set)
+    for coloring in colorings:
+        counts[coloring.hash].add(coloring.colors)
+    # What shares a colour among C colours also does so among any divisor of C.
+    needed = [
+        c for c in colorings if not any(n < c.colors and c.colors % n == 0 for n in counts[c.hash])
+    ]
+    if len(needed) > _MAX_COMPILED_TESTS:
+        alike = _alike(vertices, "c.a", "c.b", "c.colors")
+        return F.expr(f"exists({_array(needed)}, c -> {alike})")
+    return F.expr(" OR ".join(_alike(vertices, c.hash.a, c.hash.b, c.colors) for c in needed))
+
+
+def _array(colorings: Iterable[Coloring]) -> str:
+    structs = ", ".join(
+        f"struct({c.colors} AS colors, {c.hash.run}L AS run, {c.hash.a}L AS a, {c.hash.b}L AS b)"
+        for c in colorings
+    )
+    return f"array({structs})"
 
 
-def share_color_in_any(colorings: str, u: str, v: str) -> Column:
-    """True where two vertices have one colour under some element of a ``coloring_array`` column."""
-    of_u, of_v = (_color(vertex, "c.a", "c.b", "c.colors") for vertex in (u, v))
-    return F.expr(f"exists({colorings}, c -> {of_u} = {of_v})")
+def _alike(vertices: Sequence[str], a: int | str, b: int | str, colors: int | str) -> str:
+    first, *others = (_color(vertex, a, b, colors) for vertex in vertices)
+    return " AND ".join(f"{first} = {other}" for other in others)
 
 
 def _color(vertex: str, a: int | str, b: int | str, colors: int | str) -> str:
     # Reducing the id first keeps the product inside 64 bits.
-    return f"int(({a} * pmod({vertex}, {PRIME}) + {b}) % {PRIME} % {colors})"
+    return f"({a} * pmod({vertex}, {PRIME}) + {b}) % {PRIME} % {colors}"

@@ -12,10 +12,11 @@ from trisketch.operators.frequency.accuracy import (
     top_k_estimates,
 )
 from trisketch.operators.frequency.histogram import item_frequencies
-from trisketch.operators.frequency.sketch import count_sketch, with_estimates
+from trisketch.operators.frequency.sketch import sketch_of, with_estimates
 from trisketch.plans.joins import lookup, rows_matching
 from trisketch.plans.scratch import materialize
 from trisketch.sources.tables import write_table
+from trisketch.streaming.frequencies import SKETCH
 from trisketch.streaming.ingest import LineIngest
 
 # By default a stream is reported on once this many items have come.
@@ -25,7 +26,12 @@ _ARGUMENTS = ["port", "depth", "width", "range_left", "range_right", "top_k"]
 
 
 class FrequencyJob(LineIngest):
-    """Follows a text stream of integers up to a threshold, then compares a sketch with the truth."""
+    """Follows a text stream of integers up to a threshold, then compares a sketch with the truth.
+
+    Total, histogram and sketch change in one commit, so they always cover the same batches.
+    """
+
+    TABLES = {**LineIngest.TABLES, "sketch": SKETCH}
 
     def __init__(
         self,
@@ -37,22 +43,31 @@ class FrequencyJob(LineIngest):
         threshold: int | None = STREAM_LENGTH,
     ) -> None:
         require_top_k_fits(k, wanted)
-        super().__init__(spark, folder, wanted, threshold)
+        super().__init__(spark, folder, wanted, threshold, shape)
         self.shape, self.k = shape, k
 
+    def changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
+        changes = super().changes(accepted)
+        freqs = materialize(changes["histogram"], "histogram").frame
+        return {**changes, "histogram": freqs, "sketch": sketch_of(freqs, self.shape)}
+
+    def sketch(self) -> DataFrame:
+        """``(row_id, bucket, counter)`` of the accepted items in range."""
+        return self.store.read("sketch")
+
     def write_report(self, path: str) -> DataFrame:
         """Write the one-row ``histogram_report`` of the accepted batches."""
-        return write_table(histogram_report(self.histogram(), self.totals(), self.shape, self.k), path)
+        state = self.totals(), self.histogram(), self.sketch()
+        return write_table(histogram_report(*state, self.shape, self.k), path)
 
     def write_top_items(self, path: str) -> DataFrame:
         """Write ``(rank, item, freq, est_freq)`` for the ``k`` most frequent items."""
-        return write_table(top_k_estimates(self.histogram(), self.shape, self.k), path)
+        top_items = top_k_estimates(self.histogram(), self.sketch(), self.shape, self.k)
+        return write_table(top_items, path)
 
     def item_estimates(self) -> DataFrame:
         """``(item, freq, est_freq, total_items)`` for every item in range."""
-        freqs = self.histogram()
-        sketch = count_sketch(freqs, self.shape, weight="freq")
-        estimated = with_estimates(sketch, freqs, self.shape)
+        estimated = with_estimates(self.sketch(), self.histogram(), self.shape)
         return estimated.selectExpr("*", f"{self.total_items}L AS total_items")
 
 
@@ -85,6 +100,8 @@ def sketch_requests_job(requests: DataFrame, arrivals: DataFrame, report_path: s
     freqs = materialize(kept.select(*task, "item", "freq"), "histograms").frame
     lengths = streams.groupBy("port").agg(F.expr("count(*) AS total_items"))
     totals = tasks.frame.join(lengths, "port", "left").select(*task, "total_items")
-    figures = histogram_report(freqs, totals, SketchShape("depth", "width"), "top_k", task)
-    report = checked.join(tasks.frame.join(figures, task), _ARGUMENTS, "left")
-    return write_table(report.select("request_id", "valid", *figures.drop(*task).columns), report_path)
+    shape = SketchShape("depth", "width")
+    figures = histogram_report(totals, freqs, sketch_of(freqs, shape, task), shape, "top_k", task)
+    answered = checked.join(tasks.frame.join(figures, task), _ARGUMENTS, "left")
+    report = answered.select("request_id", "valid", *figures.drop(*task).columns)
+    return write_table(report, report_path)

@@ -30,6 +30,7 @@ from trisketch.sources.edge_files import (
     read_edge_lines,
     write_edge_table,
 )
+from trisketch.sources.filesystem import require_unused
 from trisketch.sources.tables import write_table
 
 # The values of a request's flag.
@@ -42,7 +43,7 @@ def load_edge_files(
     spark: SparkSession, input_path: str, edges_path: str, quarantine_path: str
 ) -> DataFrame:
     """Write the good lines as a typed table divided by dataset, and the bad ones unchanged."""
-    parsed = parse_edge_lines(read_edge_lines(spark, input_path))
+    parsed = parse_edge_lines(_open(spark, input_path, edges_path, quarantine_path))
     write_table(parsed.where(f"NOT ({GOOD_LINE})").select("dataset", "line"), quarantine_path)
     return write_edge_table(parsed.where(GOOD_LINE).drop("line"), edges_path)
 
@@ -62,7 +63,7 @@ def compare_estimators_job(
 ) -> DataFrame:
     """Report each graph's median colouring estimate beside its edge-splitting estimate."""
     require_positive(colors=colors, runs=len(hashes))
-    status, edges = _sound_graphs(read_edge_lines(spark, input_path))
+    status, edges = _sound_graphs(_open(spark, input_path, report_path))
     figures = compare_estimators(edges, colors, hashes, seed, _DATASET)
     estimates = figures.select("dataset", "color_estimate", "partition_estimate")
     report = side_by_side(_DATASET, _with_arguments(status, colors, hashes), estimates)
@@ -74,7 +75,7 @@ def approx_triangle_job(
 ) -> DataFrame:
     """Report each graph's median colouring estimate."""
     require_positive(colors=colors, runs=len(hashes))
-    status, edges = _sound_graphs(read_edge_lines(spark, input_path))
+    status, edges = _sound_graphs(_open(spark, input_path, report_path))
     estimates = median_color_estimate(edges, colors, hashes, _DATASET)
     report = side_by_side(_DATASET, _with_arguments(status, colors, hashes), estimates)
     return write_table(report, report_path)
@@ -82,7 +83,7 @@ def approx_triangle_job(
 
 def exact_triangle_job(spark: SparkSession, input_path: str, report_path: str) -> DataFrame:
     """Report each graph's exact number of triangles."""
-    status, edges = _sound_graphs(read_edge_lines(spark, input_path))
+    status, edges = _sound_graphs(_open(spark, input_path, report_path))
     counts = triangle_count_by(edges, _DATASET).drop("edges")
     return write_table(side_by_side(_DATASET, status, counts), report_path)
 
@@ -96,7 +97,7 @@ def triangle_job(
     report_path: str,
     seed: int | None = None,
 ) -> DataFrame:
-    """The entry point for one request: the ``ESTIMATE`` from fresh hashes or the ``EXACT`` count."""
+    """The entry point for one request: an ``ESTIMATE`` from new hashes, or the ``EXACT`` count."""
     require_positive(colors=colors, runs=runs)
     if flag == ESTIMATE:
         return approx_triangle_job(spark, input_path, report_path, colors, draw_hashes(runs, seed))
@@ -114,7 +115,7 @@ def triangle_requests_job(
     triangles)``, and the status is ``invalid`` for bad arguments, ``not_found`` for an unknown
     dataset, ``bad_input`` for one with a malformed line, or else ``ok``.
     """
-    spark = requests.sparkSession
+    lines = _open(requests.sparkSession, input_path, report_path)
     sound_arguments = (
         "colors >= 1 AND runs >= 1 AND dataset IS NOT NULL "
         f"AND (flag = {EXACT} OR flag = {ESTIMATE} AND runs <= {len(hashes)})"
@@ -122,8 +123,7 @@ def triangle_requests_job(
     checked = requests.withColumn("valid", F.expr(f"coalesce({sound_arguments}, false)"))
     runs = _runs_of(checked.where("valid"), hashes)
     samples = materialize(runs.drop("request_id").distinct(), "samples")
-    lines = lookup(read_edge_lines(spark, input_path), samples, _DATASET, how="left_semi")
-    status, edges = _sound_graphs(lines)
+    status, edges = _sound_graphs(lookup(lines, samples, _DATASET, how="left_semi"))
     answers = (
         runs.join(_sampled_triangles(edges, samples), samples.frame.columns)
         .groupBy("request_id")
@@ -167,13 +167,19 @@ def _sampled_triangles(edges: DataFrame, samples: Sized) -> DataFrame:
     return add_up(sample, samples.frame, found.selectExpr(*sample, "1L AS triangles"))
 
 
+def _open(spark: SparkSession, input_path: str, *output_paths: str) -> DataFrame:
+    """The input's lines, once it is clear that they exist and that the outputs do not."""
+    require_unused(spark, *output_paths)
+    return read_edge_lines(spark, input_path)
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     """``(dataset, src, dst)`` for every line, stored so that the text is parsed only once."""
     return materialize(parse_edge_lines(lines).drop("line"), "typed-lines").frame
 
 
 def _sound_graphs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(dataset, n_edges, bad_lines)`` for all datasets, and the edges of those with no bad line."""
+    """``(dataset, n_edges, bad_lines)`` for all datasets, and the edges of the faultless ones."""
     typed = _typed(lines)
     status = materialize(
         typed.groupBy("dataset").agg(

@@ -10,9 +10,9 @@ from trisketch.functions.numeric import over_square, relative_error
 from trisketch.functions.sketching import SketchShape
 from trisketch.operators.frequency.histogram import filter_range, item_frequencies, moments, top_k
 from trisketch.operators.frequency.sketch import (
-    count_sketch,
     estimate_frequencies,
     sketch_cells,
+    sketch_of,
     sketch_second_moment,
     with_estimates,
 )
@@ -30,23 +30,27 @@ def require_top_k_fits(k: int, wanted: ItemRange) -> None:
 
 
 def top_k_estimates(
-    freqs: DataFrame, shape: SketchShape, k: int | str, keys: Sequence[str] = ()
+    freqs: DataFrame, sketch: DataFrame, shape: SketchShape, k: int | str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """The true top ``k`` as ``(rank, item, freq)``, each with its ``est_freq`` from the sketch."""
-    sketch = count_sketch(freqs, shape, keys, weight="freq")
     return estimate_frequencies(sketch, top_k(freqs, k, keys), shape, keys)
 
 
 def histogram_report(
-    freqs: DataFrame, totals: DataFrame, shape: SketchShape, k: int | str, keys: Sequence[str] = ()
+    totals: DataFrame,
+    freqs: DataFrame,
+    sketch: DataFrame,
+    shape: SketchShape,
+    k: int | str,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Exact against sketched statistics for every row ``(*keys, total_items)`` of ``totals``.
 
     ``avg_rel_err`` is over the true top ``k``. Both second moments are divided by the exact
     ``f1^2``. The three ratios are null for an empty histogram.
     """
-    f2_est = sketch_second_moment(count_sketch(freqs, shape, keys, weight="freq"), keys)
-    errors = _mean_error(top_k_estimates(freqs, shape, k, keys), keys)
+    f2_est = sketch_second_moment(sketch, keys)
+    errors = _mean_error(top_k_estimates(freqs, sketch, shape, k, keys), keys)
     return side_by_side(keys, totals, moments(freqs, keys), f2_est, errors).select(
         *keys,
         *(F.expr(f"coalesce({n}, 0) AS {n}") for n in ("total_items", "f1", "distinct_items")),
@@ -60,7 +64,8 @@ def frequency_report(items: DataFrame, shape: SketchShape, wanted: ItemRange, k:
     """The one-row ``histogram_report`` of the items in range; ``total_items`` counts all rows."""
     require_top_k_fits(k, wanted)
     freqs = materialize(item_frequencies(filter_range(items, wanted)), "histogram").frame
-    return histogram_report(freqs, items.selectExpr("count(*) AS total_items"), shape, k)
+    totals = items.selectExpr("count(*) AS total_items")
+    return histogram_report(totals, freqs, sketch_of(freqs, shape), shape, k)
 
 
 def top_k_error(freqs: DataFrame, shape: SketchShape, ks: Sequence[int]) -> DataFrame:
@@ -68,7 +73,7 @@ def top_k_error(freqs: DataFrame, shape: SketchShape, ks: Sequence[int]) -> Data
     require_positive(k=min(ks, default=0))
     every_k = F.explode(F.lit(sorted(set(ks)))).alias("k")
     errors = (
-        top_k_estimates(freqs, shape, max(ks))
+        top_k_estimates(freqs, sketch_of(freqs, shape), shape, max(ks))
         .select(every_k, "rank", relative_error("est_freq", "freq").alias("error"))
         .where("rank <= k")
     )
@@ -85,7 +90,7 @@ def top_k_error(freqs: DataFrame, shape: SketchShape, ks: Sequence[int]) -> Data
 
 def sketch_error_by_frequency(freqs: DataFrame, shape: SketchShape) -> DataFrame:
     """The error on every item, by frequency band; a band runs from one power of two to the next."""
-    estimated = with_estimates(count_sketch(freqs, shape, weight="freq"), freqs, shape)
+    estimated = with_estimates(sketch_of(freqs, shape), freqs, shape)
     return estimated.groupBy(F.expr("shiftleft(1L, length(bin(freq)) - 1) AS band_start")).agg(
         F.expr("count(*) AS n_items"),
         F.expr("count_if(est_freq = freq) AS exact_items"),
@@ -112,7 +117,7 @@ def sketch_size_sweep(
     freqs = materialize(freqs, "histogram").frame
     deepest = SketchShape(max(depths), "width", seed)
     sketches = (
-        count_sketch(freqs.select("*", every_width), deepest, ["width"], weight="freq")
+        sketch_of(freqs.select("*", every_width), deepest, ["width"])
         .select("*", every_depth)
         .where("row_id < depth")
     )

@@ -11,6 +11,7 @@ from trisketch.operators.frequency.sketch import (
     CELL,
     count_sketch,
     estimate_frequencies,
+    sketch_of,
     sketch_second_moment,
     with_estimates,
 )
@@ -36,7 +37,7 @@ def sketch_join_size(freqs: DataFrame, shape: SketchShape, key: str) -> DataFram
 
     freqs = materialize(freqs, "histogram").frame
     exact = meet(freqs, ["item"], "freq").groupBy(*pair).agg(sum_of_products("a", "b").alias("n"))
-    sketches = materialize(count_sketch(freqs, shape, [key], weight="freq"), "sketches").frame
+    sketches = materialize(sketch_of(freqs, shape, [key]), "sketches").frame
     # An empty extra cell in each row lets two streams meet even where they share no bucket.
     empty = sketches.selectExpr(key, "row_id", "-1 AS bucket", "0L AS counter").distinct()
     estimated = (
@@ -94,9 +95,8 @@ def learned_heavy_item_sketch(
         .join(heavy.broadcast_if_small(), "item", "left")
         .selectExpr("item", "rank IS NOT NULL AS heavy", "late_freq AS freq")
     )
-    of_all = count_sketch(late, shape, weight="freq")
-    of_light = count_sketch(late.where("NOT heavy"), shape, weight="freq")
-    both = with_estimates(of_light, with_estimates(of_all, late, shape, "plain_est"), shape)
+    plain = with_estimates(sketch_of(late, shape), late, shape, "plain_est")
+    both = with_estimates(sketch_of(late.where("NOT heavy"), shape), plain, shape)
     return both.selectExpr(
         "item", "heavy", "freq", "plain_est", "if(heavy, double(freq), est_freq) AS learned_est"
     )
@@ -109,7 +109,7 @@ def degree_sketch_wedges(edges: DataFrame, shape: SketchShape) -> DataFrame:
     ``(f2 - f1) / 2``.
     """
     freqs = degrees(canonical_edges(edges)).toDF("item", "freq")
-    f2_est = sketch_second_moment(count_sketch(freqs, shape, weight="freq"))
+    f2_est = sketch_second_moment(sketch_of(freqs, shape))
     return side_by_side((), moments(freqs), f2_est).selectExpr(
         "f1 DIV 2 AS edges",
         "(f2 - f1) DIV 2 AS wedges",

@@ -22,10 +22,15 @@ def sketch_cells(items: DataFrame, shape: SketchShape) -> DataFrame:
 def count_sketch(
     items: DataFrame, shape: SketchShape, keys: Sequence[str] = (), weight: str = "1L"
 ) -> DataFrame:
-    """The sketch of the non-null items, each row counting ``weight`` times. Works on streams too."""
+    """The sketch of the non-null items, each counting ``weight`` times. Works on streams too."""
     return _cell_sums(items, shape, keys, weight).drop("weight")
 
 
+def sketch_of(freqs: DataFrame, shape: SketchShape, keys: Sequence[str] = ()) -> DataFrame:
+    """The sketch of a histogram, which equals that of the occurrences it counts."""
+    return count_sketch(freqs, shape, keys, weight="freq")
+
+
 def estimate_frequencies(
     sketch: DataFrame, probes: DataFrame, shape: SketchShape, keys: Sequence[str] = ()
 ) -> DataFrame:

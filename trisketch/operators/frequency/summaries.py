@@ -11,12 +11,12 @@ from trisketch.plans.joins import salt_count
 def distinct_summaries(
     items: DataFrame, keys: Sequence[str], log2_registers: int = 15
 ) -> DataFrame:
-    """``(*keys, summary)``: a HyperLogLog per stream, by default 32 KiB with 0.6% standard error."""
+    """``(*keys, summary)``: a HyperLogLog per stream, by default with 0.6% standard error."""
     return items.groupBy(*keys).agg(F.hll_sketch_agg("item", log2_registers).alias("summary"))
 
 
 def estimate_distinct_items(summaries: DataFrame) -> DataFrame:
-    """Replace each ``summary`` by its ``own_distinct`` items and ``all_distinct`` of all streams."""
+    """Replace each ``summary`` by its ``own_distinct`` items and the overall ``all_distinct``."""
     overall = summaries.selectExpr("hll_sketch_estimate(hll_union_agg(summary))").scalar()
     return summaries.withColumns(
         {"own_distinct": F.hll_sketch_estimate("summary"), "all_distinct": overall}

@@ -8,123 +8,144 @@ and their triangles are counted by formula. Only the other, *explicit* edges are
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.coloring import Coloring
 from trisketch.operators.graph.triangles import OrientedGraph
 from trisketch.plans.combine import add_up
-from trisketch.plans.joins import HotKeys, Sized, lookup
+from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import materialize
 
 # A mask has room for this many giant baskets; any further ones are expanded like the rest.
 _MASK_BITS = 64
 
+# The whole graph and each colour class are counted together, as values of a ``scope`` column.
+_WHOLE_GRAPH = -1
 
-def basket_edges(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """A raw edge row ``(*keys, src, dst)`` for every two distinct ``(basket, item)`` rows of a basket.
 
-    The output is quadratic in a basket's size; ``basket_graph_counts`` avoids that.
+def copurchase_triangles(lines: DataFrame, coloring: Coloring, giant_size: int = 256) -> DataFrame:
+    """One row ``(vertices, edges, triangles, estimate)`` for rows ``(basket, item)``.
+
+    The three counts are exact, and the estimate is that of the colouring.
     """
-    on = [*keys, "basket"]
-    low, high = (members.selectExpr(*on, f"item AS {end}") for end in ("src", "dst"))
-    return low.join(high, on).where("src < dst").drop("basket")
-
-
-def basket_graph_counts(
-    lines: DataFrame, keys: Sequence[str] = (), giant_size: int = 256
-) -> DataFrame:
-    """``(*keys, vertices, edges, triangles)``, exactly, of the graph of ``(basket, item)`` rows."""
-    on = [*keys, "basket"]
-    rows = lines.selectExpr(*on, "bigint(item) AS item").dropna(subset=["basket", "item"])
-    members = materialize(rows.distinct(), "members").frame
-    sizes = members.groupBy(*on).agg(F.expr("count(*) AS size")).where(f"size > {giant_size}")
-    giants = materialize(top_rows(sizes, _MASK_BITS, ["size", *on]), "giants")
-    if not giants.rows:
-        graph = OrientedGraph(basket_edges(members, keys), keys)
-        return add_up(keys, _vertices(keys, _ends(graph)), graph.counts())
-
-    bits = F.broadcast(giants.frame.selectExpr(*on, "shiftleft(1L, rank - 1) AS bit"))
-    masks = materialize(
-        members.join(bits, on).groupBy(*keys, "item").agg(F.expr("bit_or(bit) AS mask")), "masks"
+    rows = lines.selectExpr("basket", "bigint(item) AS item").dropna()
+    large = materialize(rows.groupBy("basket").count().where(f"count > {giant_size}"), "large")
+    if large.rows:
+        counts = _count_with_giants(rows, large, coloring)
+    else:
+        graph = OrientedGraph(_scoped_edges(_pairs_in_small(rows), coloring), ["scope"])
+        counts = add_up(["scope"], _vertices(_ends(graph)), graph.counts())
+    whole = f"scope = {_WHOLE_GRAPH}"
+    figures = counts.selectExpr(
+        *(f"if({whole}, {n}, 0) AS {n}" for n in ("vertices", "edges", "triangles")),
+        f"if({whole}, 0, triangles * {coloring.colors**2}) AS estimate",
     )
-    explicit = _explicit_edges(members.join(bits, on, "left_anti"), masks, keys)
-    graph = OrientedGraph(explicit, keys)
+    return add_up((), figures)
+
+
+def _count_with_giants(rows: DataFrame, large: Sized, coloring: Coloring) -> DataFrame:
+    edges, masks = _explicit_edges_and_masks(rows, large)
+    edges = _scoped_edges(edges, coloring)
+    masks = masks.withColumn("scope", _scopes("item", coloring))
+    graph = OrientedGraph(edges, ["scope"])
     return add_up(
-        keys,
-        _vertices(keys, _ends(graph).union(masks.frame.drop("mask"))),
+        ["scope"],
+        _vertices(_ends(graph).unionByName(masks.drop("mask"))),
         graph.counts(),
-        _with_one_implicit_side(explicit, keys),
-        _with_implicit_apex(explicit, masks.frame, keys),
+        _with_one_implicit_side(edges),
+        _with_implicit_apex(edges, masks),
     )
 
 
-def copurchase_triangles(lines: DataFrame, coloring: Coloring, giant_size: int = 256) -> DataFrame:
-    """One row ``(vertices, edges, triangles, estimate)``: exact counts and a colouring estimate."""
-    whole = -1
-    scopes = F.explode(F.array(F.lit(whole), coloring.of("item")))
-    counts = basket_graph_counts(lines.withColumn("scope", scopes), ["scope"], giant_size)
-    figures = counts.selectExpr(
-        *(f"if(scope = {whole}, {n}, 0) AS {n}" for n in ("vertices", "edges", "triangles")),
-        f"if(scope = {whole}, 0, triangles * {coloring.colors**2}) AS estimate",
+def _explicit_edges_and_masks(rows: DataFrame, large: Sized) -> tuple[DataFrame, DataFrame]:
+    """The edges that no giant implies, with their ends' masks, and the table ``(item, mask)``."""
+    crowded = HotKeys(large.frame, ["basket"], load="count")
+    in_small = lookup(rows, large, ["basket"], crowded, how="left_anti")
+    in_large = lookup(rows, large, ["basket"], crowded, how="left_semi")
+    members = materialize(in_large.distinct(), "members").frame
+    sizes = members.groupBy("basket").count().where("count > 1")
+    giants = top_rows(sizes, _MASK_BITS, ["count", "basket"])
+    bits = F.broadcast(giants.selectExpr("basket", "shiftleft(1L, rank - 1) AS bit"))
+    masks = materialize(
+        members.join(bits, "basket").groupBy("item").agg(F.expr("bit_or(bit) AS mask")), "masks"
     )
-    return add_up((), figures)
+    without_bit = members.join(bits, "basket", "left_anti")
+    edges = _pairs_in_small(in_small).union(_pairs_in_large(without_bit)).distinct()
+    popular = HotKeys(rows, ["item"])
+    for end in ("src", "dst"):
+        edges = lookup(edges, masks.select(f"item AS {end}", f"mask AS {end}_mask"), [end], popular)
+    edges = edges.fillna(0, ["src_mask", "dst_mask"]).where("src_mask & dst_mask = 0")
+    return materialize(edges, "explicit").frame, masks.frame
 
 
-def _ends(graph: OrientedGraph) -> DataFrame:
-    return graph.edges().selectExpr(*graph.keys, "explode(array(src, dst)) AS item")
+def _pairs_in_small(rows: DataFrame) -> DataFrame:
+    """The edges of baskets that are known to have at most ``giant_size`` rows."""
+    baskets = rows.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items"))
+    stored = materialize(baskets.select("items"), "baskets").frame
+    return stored.selectExpr("items", "posexplode(items) AS (i, src)").selectExpr(
+        "src", "explode(slice(items, i + 2, size(items))) AS dst"
+    )
 
 
-def _vertices(keys: Sequence[str], items: DataFrame) -> DataFrame:
-    return items.distinct().selectExpr(*keys, "1L AS vertices")
+def _pairs_in_large(members: DataFrame) -> DataFrame:
+    """The edges of baskets of any size, each basket spread over many tasks."""
+    low, high = (members.selectExpr("basket", f"item AS {end}") for end in ("src", "dst"))
+    return salted_join(low, high, ["basket"], hot_left="true").where("src < dst").drop("basket")
 
 
-def _explicit_edges(members: DataFrame, masks: Sized, keys: Sequence[str]) -> DataFrame:
-    """The edges that no giant basket implies, with ``src_mask`` and ``dst_mask``."""
-    edges = basket_edges(members, keys).distinct()
-    popular = HotKeys(members, ["item"])
-    for end in ("src", "dst"):
-        mask = masks.select(*keys, f"item AS {end}", f"mask AS {end}_mask")
-        edges = lookup(edges, mask, [end, *keys], popular)
-    edges = edges.fillna(0, ["src_mask", "dst_mask"]).where("src_mask & dst_mask = 0")
-    return materialize(edges, "explicit").frame
+def _scopes(item: str, coloring: Coloring) -> Column:
+    return F.explode(F.array(F.lit(_WHOLE_GRAPH), coloring.of(item)))
+
+
+def _scoped_edges(edges: DataFrame, coloring: Coloring) -> DataFrame:
+    scoped = edges.withColumn("scope", _scopes("src", coloring))
+    return scoped.where(F.col("scope").isin(F.lit(_WHOLE_GRAPH), coloring.of("dst")))
+
+
+def _ends(graph: OrientedGraph) -> DataFrame:
+    return graph.edges().selectExpr("scope", "explode(array(src, dst)) AS item")
+
+
+def _vertices(items: DataFrame) -> DataFrame:
+    return items.distinct().selectExpr("scope", "1L AS vertices")
 
 
-def _with_one_implicit_side(explicit: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_one_implicit_side(explicit: DataFrame) -> DataFrame:
     """Triangles of a vertex and two explicit neighbours whose masks meet."""
     around = "struct(src AS vertex, dst_mask AS mask), struct(dst AS vertex, src_mask AS mask)"
     classes = (
-        explicit.selectExpr(*keys, f"inline(array({around}))")
+        explicit.selectExpr("scope", f"inline(array({around}))")
         .where("mask <> 0")
-        .groupBy(*keys, "vertex", "mask")
+        .groupBy("scope", "vertex", "mask")
         .agg(F.expr("count(*) AS n"))
     )
-    meeting = _meeting_classes(classes, [*keys, "vertex"]).where("mask <= other")
-    return meeting.selectExpr(*keys, "pairs AS triangles")
+    meeting = _meeting_classes(classes, ["scope", "vertex"]).where("mask <= other")
+    return meeting.selectExpr("scope", "pairs AS triangles")
 
 
-def _with_implicit_apex(explicit: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The implicit edges, and the triangles of an edge and a vertex implicitly next to both ends."""
-    classes = masks.groupBy(*keys, "mask").agg(F.expr("count(*) AS n"))
-    meeting = materialize(_meeting_classes(classes, keys), "classes")
-    kind = [*keys, "mask", "other"]
+def _with_implicit_apex(explicit: DataFrame, masks: DataFrame) -> DataFrame:
+    """The implicit edges, and the triangles with two or three implicit sides."""
+    classes = masks.groupBy("scope", "mask").agg(F.expr("count(*) AS n"))
+    meeting = materialize(_meeting_classes(classes, ["scope"]), "classes")
+    kind = ["scope", "mask", "other"]
     bases = add_up(
         kind,
         meeting.frame.where("mask <= other").selectExpr(*kind, "pairs AS implied"),
         explicit.where("src_mask <> 0 AND dst_mask <> 0").selectExpr(
-            *keys, "src_mask AS mask", "dst_mask AS other", "1L AS listed"
+            "scope", "src_mask AS mask", "dst_mask AS other", "1L AS listed"
         ),
     )
-    apexes = meeting.select(*keys, "mask", "other AS apex", "other_n")
+    apexes = meeting.select("scope", "mask", "other AS apex", "other_n")
     reached = (
-        lookup(bases, apexes, ["mask", *keys], how="inner", where=F.expr("apex & other <> 0"))
+        lookup(bases, apexes, ["mask", "scope"], how="inner", where=F.expr("apex & other <> 0"))
         .groupBy(*kind, "implied", "listed")
         .agg(F.expr("sum(other_n) AS apexes"))
     )
     # An implicit edge finds its own two ends among the apexes, and each such triangle three times.
     all_implicit = "sum(cast(implied AS DECIMAL(19,0)) * (apexes - 2)) DIV 3"
-    return reached.groupBy(*keys).agg(
+    return reached.groupBy("scope").agg(
         F.expr("sum(implied) AS edges"),
         F.expr(f"sum(listed * apexes) + {all_implicit} AS triangles"),
     )

@@ -26,7 +26,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
-    """``(src, dst, truss)``: the greatest k of a set that gives each of its edges k - 2 triangles."""
+    """``(src, dst, truss)``: the greatest k for which an edge lies in the ``k_truss``."""
     graph = OrientedGraph(edges)
     settled = settle_levels(graph.triangles(), _SIDES, _locate_edges)
     return (
@@ -37,7 +37,7 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
 
 
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
-    """``(src, dst, support)``: the largest edge set in which each edge has k - 2 triangles or more."""
+    """``(src, dst, support)``: the largest edge set that gives each edge k - 2 triangles."""
     if k < 2:
         raise ValueError(f"k must be 2 or more, not {k}")
     if k == 2:

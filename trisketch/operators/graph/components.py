@@ -102,7 +102,8 @@ def _label_components(links: DataFrame) -> Sized:
         )
         merges.append(merge)
         for end in ("src", "dst"):
-            links = lookup(links, merge.select(f"vertex AS {end}", f"label AS new_{end}"), [end], hubs)
+            renamed = merge.select(f"vertex AS {end}", f"label AS new_{end}")
+            links = lookup(links, renamed, [end], hubs)
         earlier = contracted
         contracted = materialize(
             canonical_edges(links.selectExpr("new_src AS src", "new_dst AS dst")), "contracted"

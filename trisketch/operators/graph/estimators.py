@@ -36,12 +36,11 @@ def color_sample(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
     """
     if any(coloring.colors == 1 for coloring in colorings):
         return edges
-    offered = edges.withColumn("colorings", coloring_array(colorings))
-    return offered.where(share_color_in_any("colorings", "src", "dst")).drop("colorings")
+    return edges.where(share_color_in_any(colorings, "src", "dst"))
 
 
 def single_colored(rows: DataFrame, colorings: Sequence[Coloring], *vertices: str) -> DataFrame:
-    """Each row, with ``colors`` and ``run``, for every colouring that keeps its vertices together."""
+    """Each row, with ``colors`` and ``run``, per colouring that gives its vertices one colour."""
     under_each = rows.select("*", F.inline(coloring_array(colorings)))
     return under_each.where(share_color(*vertices)).drop("a", "b")
 

@@ -45,6 +45,11 @@ class Seating:
     member: tuple[str, ...]
     seats: tuple[tuple[str, ...], ...]
 
+    @property
+    def group(self) -> list[str]:
+        """The columns that name a group."""
+        return list(dict.fromkeys(itertools.chain(*self.seats)))
+
     def each(self, template: str) -> list[str]:
         """The template once per seat, with ``{i}`` as the seat's number."""
         return [template.format(i=i) for i in range(len(self.seats))]
@@ -58,7 +63,7 @@ class Seating:
         return groups
 
     def rows(self, groups: DataFrame, *values: str, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per seat: its member, that member's ``values`` and the group's columns to keep."""
+        """One row per seat: its member with its ``values``, and the group's columns to keep."""
         structs = []
         for i, seat in enumerate(self.seats):
             ids = (f"{column} AS {name}" for name, column in zip(self.member, seat, strict=True))
@@ -121,11 +126,12 @@ class _Sweeps:
         return materialize(seated.selectExpr("*", f"{floor} AS floor"), "groups")
 
     def overlaid(self, groups: DataFrame, changes: Sized) -> DataFrame:
-        """The groups at their present levels, with their ``floor`` and ``floor_before`` a sweep."""
+        """The groups at their present levels, with their ``floor`` and the ``floor_before``."""
         levels = self.seating.each("level_{i}")
         now = self.seating.each("coalesce(now_{i}, level_{i})")
         before = self.seating.each("coalesce(before_{i}, level_{i})")
-        return self.seating.attach(groups, changes, self.hot, now="level", before="before").selectExpr(
+        changed = self.seating.attach(groups, changes, self.hot, now="level", before="before")
+        return changed.selectExpr(
             *(name for name in groups.columns if name not in (*levels, "floor", "floor_before")),
             *(f"{value} AS {level}" for value, level in zip(now, levels, strict=True)),
             f"{_least(now)} AS floor",
@@ -192,9 +198,8 @@ class _Sweeps:
         """``(*member, level, floor, n)`` for all seats of every member whose level is in doubt."""
         seating = self.seating
         if self.by_home:
-            unit = ["home"]
-            whole_group = [*dict.fromkeys(itertools.chain(*seating.seats)), *seating.each("level_{i}")]
-            values, keep = ("level", "load", "home"), ["floor", *whole_group]
+            unit, values = ["home"], ("level", "load", "home")
+            keep = ["floor", *seating.group, *seating.each("level_{i}")]
         else:
             unit, values, keep = seating.member, ("level",), ["floor"]
         seats = seating.rows(groups, *values, keep=keep).where(f"level > {0 if self.needed else 1}")
@@ -202,7 +207,8 @@ class _Sweeps:
             losses = seating.rows(groups, *values, keep=["floor", "floor_before"]).where(
                 "floor < floor_before AND floor < level AND level <= floor_before"
             )
-            seats = rows_matching(seats, Sized(losses, moved_seats * (len(seating.seats) - 1)), unit)
+            at_most = moved_seats * (len(seating.seats) - 1)
+            seats = rows_matching(seats, Sized(losses, at_most), unit)
         if self.by_home:
             return settle_homes(seats, seating.member, seating.seats)
         return seats.withColumn("n", F.lit(1))

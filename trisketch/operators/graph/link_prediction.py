@@ -44,7 +44,7 @@ def predict_pair_links(
 def train_link_model(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to ``pair_features`` rows whose ``linked`` is 0 or 1."""
     observed = examples.selectExpr("linked", f"array({', '.join(_FEATURES)}) AS x")
-    # One blank example of each label is a weak prior; it keeps the fit defined if a label is missing.
+    # One blank example per label is a weak prior that keeps the fit defined if a label is missing.
     prior = one_row(examples.sparkSession).selectExpr(
         "explode(array(0, 1)) AS linked", f"array_repeat(0D, {len(_FEATURES)}) AS x"
     )

@@ -1,11 +1,19 @@
 """The in-task part of a sweep of ``trisketch.operators.graph.levels``."""
 
-from collections.abc import Sequence
+import itertools
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A task holds this many seats at a time, however large its partition is.
+# The helpers below travel with their tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds about this many seats at a time, however large its partition is.
 SEATS_PER_CHUNK = 100_000
 
 # A member with more seats than this is scattered over the tasks, not brought to its home.
@@ -13,70 +21,87 @@ MAX_LOAD_AT_HOME = 10_000
 
 
 def settle_homes(
-    seats: DataFrame, member: Sequence[str], group_seats: Sequence[Sequence[str]]
+    seats: DataFrame, member: Sequence[str], group: Sequence[Sequence[str]]
 ) -> DataFrame:
     """Bring each home's seats together and lower their levels as far as that part shows.
 
-    A seat has its member's ``level``, ``load`` and ``home``, and the members and levels of its
-    whole group. The result is tallies ``(*member, level, floor, n)``. A member whose seats all lie
+    A seat has its member's ``level``, ``load`` and ``home``, and the members, levels and ``floor``
+    of its group. The result is tallies ``(*member, level, floor, n)``. A member whose seats all lie
     in one chunk gives a single row at its new level, or none if it stays. All others keep their
     level inside the chunk and give one row per seat, to be added up across tasks.
     """
-    chunk_size = SEATS_PER_CHUNK
-
-    # Defined here so that it travels with the task and executors need not install the package.
-    def settle_partition(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def numbered(values):
-            return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-        def settle(chunk):
-            def stacked(names):
-                return np.concatenate([chunk[name].to_numpy() for name in names])
-
-            ids = 0
-            for names in zip(member, *group_seats):
-                part = numbered(stacked(names))
-                ids = numbered(ids * len(part) + part)
-            own, *group = ids.reshape(-1, len(chunk))
-            level = np.zeros(ids.max() + 1, np.int64)
-            level[ids] = stacked(["level", *(f"level_{i}" for i in range(len(group)))])
-            before, load = stacked(["level"]), stacked(["load"])
-            whole = np.bincount(own)[own] == load
-
-            floor, recount = stacked(["floor"]), whole
-            while recount.any():
-                # Sorted by member and falling floor, the h-index is the greatest min(place, floor).
-                span = floor.max() + 1
-                whose, drop = np.divmod(np.sort(own[recount] * span + span - 1 - floor[recount]), span)
-                starts = np.flatnonzero(np.diff(whose, prepend=-1))
-                place = np.arange(len(whose)) + 1 - np.repeat(starts, np.diff(starts, append=len(whose)))
-                level[whose[starts]] = np.maximum.reduceat(np.minimum(place, span - 1 - drop), starts)
-                floor_before, floor = floor, np.minimum.reduce([level[seat] for seat in group])
-                lost = np.zeros(len(level), bool)
-                lost[own[floor < np.minimum(floor_before, level[own])]] = True
-                recount = whole & lost[own]
-
-            spokesman = np.zeros(len(level), np.int64)
-            spokesman[own] = np.arange(len(own))
-            fell = whole & (level[own] < before) & (spokesman[own] == np.arange(len(own)))
-            tally = chunk.select([*member, "level"])
-            tally = tally.append_column("floor", [np.where(whole, level[own], floor)])
-            tally = tally.append_column("n", [np.where(whole, load, 1)])
-            return tally.filter(fell | ~whole).to_batches()
-
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= chunk_size:
-                yield from settle(pa.Table.from_batches(held))
-                held = []
-        if held:
-            yield from settle(pa.Table.from_batches(held))
-
-    place = F.expr(f"if(load > {MAX_LOAD_AT_HOME}, xxhash64({', '.join(seats.columns)}), home)")
-    gathered = seats.withColumn("home", place).repartition("home").sortWithinPartitions("home")
+
+    def settle_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            yield from _settle_chunk(chunk, member, group).to_batches()
+
+    seat = [*member, *dict.fromkeys(itertools.chain(*group))]
+    place = F.expr(f"if(load > {MAX_LOAD_AT_HOME}, xxhash64({', '.join(seat)}), home)")
+    # The order is total, so that a retried task cuts the same chunks and sends the same tallies.
+    gathered = seats.withColumn("home", place).repartition("home")
+    ordered = gathered.sortWithinPartitions("home", *seat).drop("home")
     schema = ", ".join(f"{name} BIGINT" for name in (*member, "level", "floor", "n"))
-    return gathered.drop("home").mapInArrow(settle_partition, schema)
+    return ordered.mapInArrow(settle_partition, schema)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= SEATS_PER_CHUNK:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _settle_chunk(
+    chunk: pa.Table, member: Sequence[str], group: Sequence[Sequence[str]]
+) -> pa.Table:
+    def column(*names: str) -> np.ndarray:
+        return np.concatenate([chunk[name].to_numpy() for name in names])
+
+    ids = _dense_ids(column(*names) for names in zip(member, *group, strict=True))
+    own, *fellows = ids.reshape(-1, len(chunk))
+    level = np.zeros(ids.max() + 1, np.int64)
+    level[ids] = column("level", *(f"level_{i}" for i in range(len(group))))
+    load, floor = column("load"), column("floor")
+    whole = recount = np.bincount(own)[own] == load
+
+    while recount.any():
+        recounted, h_index = _h_index(own[recount], floor[recount])
+        level[recounted] = h_index
+        floor_before, floor = floor, np.minimum.reduce([level[fellow] for fellow in fellows])
+        lost_a_group = np.zeros(len(level), bool)
+        lost_a_group[own[floor < np.minimum(floor_before, level[own])]] = True
+        recount = whole & lost_a_group[own]
+
+    first_seat = np.zeros(len(chunk), bool)
+    first_seat[np.unique(own, return_index=True)[1]] = True
+    return (
+        chunk.select([*member, "level"])
+        .append_column("floor", [np.where(whole, level[own], floor)])
+        .append_column("n", [np.where(whole, load, 1)])
+        .filter(~whole | (first_seat & (level[own] < column("level"))))
+    )
+
+
+def _dense_ids(key_columns: Iterable[np.ndarray]) -> np.ndarray:
+    """Number the distinct keys from 0."""
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    ids = 0
+    for values in key_columns:
+        ids = numbered(ids * len(values) + numbered(values))
+    return ids
+
+
+def _h_index(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct owners, and for each the greatest h that h of its values reach."""
+    top = values.max()
+    owners, shortfall = np.divmod(np.sort(owners * (top + 1) + top - values), top + 1)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    place = np.arange(len(owners)) + 1 - np.repeat(starts, np.diff(starts, append=len(owners)))
+    return owners[starts], np.maximum.reduceat(np.minimum(place, top - shortfall), starts)

@@ -1,13 +1,21 @@
 """The cheapest triangle estimate: count inside each Spark partition and scale up."""
 
 import math
+import sys
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.operators.graph.edges import canonical_edges
 
+# The helpers below travel with their tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_ROWS_PER_PIECE = 4_000_000
 
 
@@ -23,37 +31,37 @@ def approx_triangles_as_partitioned(edges: DataFrame, pieces: int | None = None)
         pieces = edges.sparkSession.sparkContext.defaultParallelism
     require_positive(pieces=pieces)
     pieces = max(pieces, math.ceil(edges.count() / MAX_ROWS_PER_PIECE))
-
-    # Defined here so that it travels with the task and executors need not install the package.
-    def count_piece(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        if not (batches := list(batches)):
-            return
-        piece = pa.Table.from_batches(batches)
-        ids = np.concatenate([piece["src"].to_numpy(), piece["dst"].to_numpy()])
-        _, vertex, degree = np.unique(ids, return_inverse=True, return_counts=True)
-        # Vertices are renumbered by rising degree, and an edge is one number: low * n + high.
-        n = len(degree)
-        ends = np.argsort(np.argsort(degree))[vertex].reshape(2, -1)
-        codes = np.sort(ends.min(axis=0) * n + ends.max(axis=0))
-        low, high = np.divmod(codes, n)
-        triangles, gap, open_edges = 0, 1, np.arange(len(codes))
-        list_end = np.searchsorted(low, low, side="right")
-        while len(open_edges := open_edges[open_edges + gap < list_end[open_edges]]):
-            closing = high[open_edges] * n + high[open_edges + gap]
-            nearest = codes.take(np.searchsorted(codes, closing), mode="clip")
-            triangles += np.count_nonzero(nearest == closing)
-            gap += 1
-        yield pa.record_batch({"edges": [len(codes)], "triangles": [triangles]})
-
     # Keyed on the bare columns, this shuffle would be dropped as a repeat of the one before it,
     # and adaptive execution would then be free to merge the pieces.
     divided = canonical_edges(edges).repartition(pieces, F.xxhash64("src", "dst"))
-    return divided.mapInArrow(count_piece, "edges BIGINT, triangles BIGINT").selectExpr(
+    return divided.mapInArrow(_count_piece, "edges BIGINT, triangles BIGINT").selectExpr(
         f"{pieces} AS pieces",
         "coalesce(sum(edges), 0) AS edges",
         "coalesce(sum(triangles), 0) AS sampled_triangles",
         f"coalesce(sum(triangles), 0) * {pieces**2}L AS estimate",
     )
+
+
+def _count_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        piece = pa.Table.from_batches(batches)
+        triangles = _count_triangles(piece["src"].to_numpy(), piece["dst"].to_numpy())
+        yield pa.record_batch({"edges": [len(piece)], "triangles": [triangles]})
+
+
+def _count_triangles(src: np.ndarray, dst: np.ndarray) -> int:
+    """The triangles of distinct edges, by testing each edge with the later ones of its low end."""
+    _, vertex, degree = np.unique(np.append(src, dst), return_inverse=True, return_counts=True)
+    # Vertices are renumbered by rising degree, and an edge is the one number low * n + high.
+    n = len(degree)
+    ends = np.argsort(np.argsort(degree))[vertex].reshape(2, -1)
+    codes = np.sort(ends.min(axis=0) * n + ends.max(axis=0))
+    low, high = np.divmod(codes, n)
+    list_end = np.searchsorted(low, low, side="right")
+    triangles, gap, active = 0, 1, np.arange(len(codes))
+    while len(active := active[active + gap < list_end[active]]):
+        closing = high[active] * n + high[active + gap]
+        nearest = codes.take(np.searchsorted(codes, closing), mode="clip")
+        triangles += np.count_nonzero(nearest == closing)
+        gap += 1
+    return triangles

@@ -57,5 +57,7 @@ def _header(
 ) -> DataFrame:
     require_positive(colors=colors, runs=len(hashes))
     return edges.groupBy(*keys).agg(
-        F.expr("count(*) AS n_edges"), F.expr(f"{colors} AS colors"), F.expr(f"{len(hashes)} AS runs")
+        F.expr("count(*) AS n_edges"),
+        F.lit(colors).alias("colors"),
+        F.lit(len(hashes)).alias("runs"),
     )

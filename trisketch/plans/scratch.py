@@ -6,7 +6,6 @@ what a join needs to know before it may broadcast.
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,66 +16,70 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.plans.joins import Sized
-from trisketch.sources import filesystem
+from trisketch.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
-_own_folders_lock = threading.Lock()
-_open_scope: ContextVar[list["Stored"] | None] = ContextVar("open_scope", default=None)
+_roots: dict[str, OwnFolder] = {}
+_roots_lock = threading.Lock()
+_open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("open_scope", default=None)
 
 
 @dataclass(frozen=True)
 class Stored(Sized):
     """A written intermediate table, with the figures measured while writing it."""
 
-    path: str
+    folder: OwnFolder
     metrics: dict[str, Any]
 
     def discard(self) -> None:
         """Free the table's files. No frame that reads them may be used afterwards."""
-        filesystem.remove_own(self.frame.sparkSession, self.path)
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _default_shared_folder(spark)
-    with _own_folders_lock:
-        if shared not in _own_folders:
-            folder = f"{shared.rstrip('/')}/trisketch-{uuid.uuid4().hex}"
-            filesystem.make_temporary_folder(spark, folder)
-            _own_folders[shared] = folder
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+        self.folder.remove()
 
 
 def materialize(frame: DataFrame, label: str, **metrics: str) -> Stored:
     """Write a frame to the shared folder, measuring its rows and any SQL aggregates on the way."""
     spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    observation = Observation()
+    folder, observation = scratch_folder(spark, label), Observation()
     figures = (F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items())
-    frame.observe(observation, *figures).write.parquet(path)
+    frame.observe(observation, *figures).write.parquet(folder.path)
     measured = observation.get
-    stored = Stored(spark.read.schema(frame.schema).parquet(path), measured["rows"], path, measured)
+    written = spark.read.schema(frame.schema).parquet(folder.path)
+    return Stored(written, measured["rows"], folder, measured)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused place in the shared folder. It lasts until its scope or the application ends."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _default_shared_folder(spark)
+    with _roots_lock:
+        if shared not in _roots:
+            _roots[shared] = OwnFolder(spark, shared, "trisketch")
+            _roots[shared].remove_on_exit()
+    folder = OwnFolder(spark, _roots[shared].path, label)
     if (scope := _open_scope.get()) is not None:
-        scope.append(stored)
-    return stored
+        scope.append(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """The path of a new ``scratch_folder``."""
+    return scratch_folder(spark, label).path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the intermediates made inside the block when it ends.
+    """Remove the scratch folders made inside the block when it ends.
 
-    Otherwise they stay until the application ends. Write or collect results inside the block.
+    Results that read them must be written or collected inside the block.
     """
-    made: list[Stored] = []
+    made: list[OwnFolder] = []
     token = _open_scope.set(made)
     try:
         yield
     finally:
         _open_scope.reset(token)
-        for stored in made:
-            stored.discard()
+        for folder in made:
+            folder.remove()
 
 
 def _default_shared_folder(spark: SparkSession) -> str:

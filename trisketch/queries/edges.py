@@ -86,7 +86,7 @@ def color_triple_load(spark: SparkSession, data_dir: str) -> DataFrame:
 COLOR_TRIPLE_LOAD_SQL = f"""
 WITH ends AS (
     SELECT colors, unnest([src, dst]) AS vertex,
-        list_sort([{sql.color("src", "colors")}, {sql.color("dst", "colors")}, i::INTEGER]) AS triple
+        list_sort([{sql.color("src", "colors")}, {sql.color("dst", "colors")}, i::INT]) AS triple
     FROM graph_edges, (VALUES (2), (4), (8), (16)) c(colors), range(16) r(i)
     WHERE src IS NOT NULL AND dst IS NOT NULL AND i < colors)
 SELECT colors, triple[1] AS c1, triple[2] AS c2, triple[3] AS c3,

@@ -67,7 +67,8 @@ def adaptive_color_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 ADAPTIVE_COLOR_ESTIMATE_SQL = f"""
 WITH {_spreads("256, 128, 64, 32, 16, 8, 4, 2, 1")},
 judged AS (
-    SELECT *, median_estimate > 0 AND median_estimate >= 20 * (max_estimate - min_estimate) AS agreed
+    SELECT *,
+        median_estimate > 0 AND median_estimate >= 20 * (max_estimate - min_estimate) AS agreed
     FROM spreads)
 SELECT * FROM judged WHERE colors >= (SELECT coalesce(max(colors), 1) FROM judged WHERE agreed)"""
 

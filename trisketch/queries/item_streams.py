@@ -64,7 +64,8 @@ def running_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNNING_FREQUENCIES_SQL = f"""
-WITH {sql.KEPT} SELECT item, count(*) AS freq, max(batch_id) AS last_batch FROM kept GROUP BY item"""
+WITH {sql.KEPT}
+SELECT item, count(*) AS freq, max(batch_id) AS last_batch FROM kept GROUP BY item"""
 
 
 def running_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ counts AS (
         coalesce({_PANE} + INTERVAL 15 SECOND <= clock, false) AS late
     FROM kept JOIN clocks USING (batch_id) WHERE sent_at IS NOT NULL GROUP BY ALL)
 SELECT window_start, coalesce(sum(n) FILTER (late), 0)::BIGINT AS late_items,
-    coalesce(sum(n) FILTER (NOT late), 0)::BIGINT AS f1, count(*) FILTER (NOT late) AS distinct_items,
+    coalesce(sum(n) FILTER (NOT late), 0)::BIGINT AS f1,
+    count(*) FILTER (NOT late) AS distinct_items,
     sum(n::HUGEINT * n) FILTER (NOT late) / (sum(n) FILTER (NOT late)) ** 2 AS f2_norm
 FROM counts GROUP BY window_start"""
 

@@ -99,7 +99,8 @@ asked AS (
 paths AS MATERIALIZED (
     SELECT pair_id, if(at_u < at_v, v, u) AS vertex, neighbor
     FROM asked JOIN arcs ON vertex = if(at_u < at_v, u, v)),
-shared AS (SELECT pair_id, count(*) AS n FROM paths JOIN arcs USING (vertex, neighbor) GROUP BY ALL),
+shared AS (
+    SELECT pair_id, count(*) AS n FROM paths JOIN arcs USING (vertex, neighbor) GROUP BY ALL),
 answers AS (
     SELECT pair_id, EXISTS (FROM arcs WHERE vertex = u AND neighbor = v) AS adjacent,
         coalesce(n, 0) AS common_neighbors,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.jobs import frequencies as jobs
 from trisketch.operators.frequency import accuracy
+from trisketch.operators.frequency.sketch import sketch_of
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import inputs, sql
 from trisketch.queries.inputs import SHAPE, WANTED
@@ -47,8 +48,8 @@ FROM sketch_requests LEFT JOIN answers USING (request_id)"""
 
 def top_k_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most frequent items beside their estimates from a sketch of six rows."""
-    freqs = inputs.kept_frequencies(spark, data_dir)
-    return accuracy.top_k_estimates(freqs, replace(SHAPE, depth=6), k=50)
+    freqs, shape = inputs.kept_frequencies(spark, data_dir), replace(SHAPE, depth=6)
+    return accuracy.top_k_estimates(freqs, sketch_of(freqs, shape), shape, k=50)
 
 
 TOP_K_ESTIMATES_SQL = f"""

@@ -51,7 +51,7 @@ GRAPH = f"{EDGES},\n{DEGREES},\n{triangles()}"
 
 
 def cells(rows: str, depth: int | str = 5, width: int | str = 6000) -> str:
-    """A subquery with each of the rows once per sketch row, with ``row_id``, ``bucket``, ``sign``."""
+    """A subquery of the rows, once per sketch row, with ``row_id``, ``bucket`` and ``sign``."""
     return f"""(
     SELECT *, {mod("item::HUGEINT * (row_id + 1)", width)}::INTEGER AS bucket,
         CASE WHEN bucket % 2 = 1 THEN 1 ELSE -1 END AS sign

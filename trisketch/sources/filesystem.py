@@ -1,14 +1,41 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether the file or folder exists."""
-    system, target = _resolve(spark, path)
-    return system.exists(target)
+class OwnFolder:
+    """A folder under a fresh, random name. Only through such an object is anything ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def publish(self, path: str) -> None:
+        """Give the finished folder its final name, which must be unused."""
+        publish(self._spark, self.path, path)
+        self.path = path
+
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or one entry of it."""
+        system, target = _resolve(self._spark, f"{self.path}/{child}")
+        system.delete(target, True)
+
+    def remove_on_exit(self) -> None:
+        """Create the folder now, and have it removed when the application ends."""
+        system, target = _resolve(self._spark, self.path)
+        system.mkdirs(target)
+        system.deleteOnExit(target)
+
+
+def require_unused(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if something lies at one of the paths."""
+    for path in paths:
+        system, target = _resolve(spark, path)
+        if system.exists(target):
+            raise FileExistsError(f"{path} exists already")
 
 
 def matches(spark: SparkSession, pattern: str) -> bool:
@@ -37,30 +64,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, target = _resolve(spark, folder)
-    if system.exists(target):
-        raise FileExistsError(folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-
-
 def publish(spark: SparkSession, finished: str, path: str) -> None:
     """Give a finished folder its final name in one step, so that nobody sees a part of it."""
+    require_unused(spark, path)
     system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
     if not system.rename(_resolve(spark, finished)[1], target):
         raise OSError(f"could not rename {finished} to {path}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller itself wrote earlier in this run."""
-    system, target = _resolve(spark, path)
-    system.delete(target, True)
-
-
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
     """Write a small new JSON file."""
     system, target = _resolve(spark, path)

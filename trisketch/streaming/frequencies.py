@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 from trisketch.arguments import ItemRange
 from trisketch.functions.sketching import SketchShape
 from trisketch.operators.frequency.histogram import item_frequencies, top_k
-from trisketch.operators.frequency.sketch import count_sketch
+from trisketch.operators.frequency.sketch import CELL, count_sketch
 from trisketch.plans.combine import add_up
 from trisketch.plans.joins import rows_matching
 from trisketch.plans.scratch import materialize
 from trisketch.streaming.job import RangeJob, StreamJob, Update
-from trisketch.streaming.store import Table, compacted, summed
+from trisketch.streaming.store import Table, compacted, highest, summed
+
+HISTOGRAM = summed("item BIGINT, freq BIGINT", ["item"])
+SKETCH = summed("row_id INT, bucket INT, counter BIGINT", CELL)
 
 
 class RunningCount(StreamJob):
     """The length of a stream after each batch, whatever its rows hold."""
 
-    TABLES = {"sizes": summed("batch_id BIGINT, batch_items BIGINT", ["batch_id"])}
+    TABLES = {"sizes": highest("batch_id BIGINT, batch_items BIGINT", ["batch_id"])}
+    OUTPUT_MODE = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("batch_id", "1L AS batch_items")
+        return stream.groupBy("batch_id").agg(F.expr("count(*) AS batch_items"))
 
     def absorb(self, rows: DataFrame) -> Update:
-        return Update({"sizes": add_up(["batch_id"], rows)})
+        return Update({"sizes": rows})
 
     def result(self) -> DataFrame:
         """``(batch_id, batch_items, total_items)``."""
@@ -71,7 +75,7 @@ class RunningFrequencies(RangeJob):
 class RunningSketch(RangeJob):
     """A count sketch in Spark's state store: at most ``depth * width`` counters, for ever."""
 
-    TABLES = {"sketch": Table("row_id INT, bucket INT, counter BIGINT", replace=True)}
+    TABLES = {"sketch": Table(SKETCH.schema, replace=True)}
     OUTPUT_MODE = "complete"
 
     def __init__(
@@ -152,7 +156,7 @@ class HeavyHitters(RangeJob):
         return Update({"counters": counters, "length": length})
 
     def result(self) -> DataFrame:
-        """``(item, est_freq, f1)``: all items with a share of ``2 * error``, none below ``error``."""
+        """``(item, est_freq, f1)``: all with a share of ``2 * error``, none below ``error``."""
         return (
             self.store.read("counters")
             .withColumnRenamed("freq", "est_freq")

@@ -46,7 +46,7 @@ class StoredGraph:
         self._store = TableStore(spark, folder, self.TABLES)
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new edges and update known ones. A ``batch_id`` that was merged before is skipped."""
+        """Insert new edges and update known ones. A ``batch_id`` merged before is skipped."""
         with scratch_scope():
             offered = rows.select("batch_id").distinct()
             new = materialize(
@@ -184,7 +184,8 @@ def _grow(store: TableStore, rows: DataFrame) -> tuple[Stored, Sized]:
     new = materialize(offered.agg(F.expr("min(batch_id) AS batch_id")), "offered")
     known, n_known = store.read("edges"), store.progress.get("edges", 0)
     if n_known:
-        new = materialize(new.frame.join(rows_matching(known, new, _EDGE), _EDGE, "left_anti"), "new")
+        repeats = rows_matching(known, new, _EDGE)
+        new = materialize(new.frame.join(repeats, _EDGE, "left_anti"), "new")
     return new, Sized(stack(known.drop("batch_id"), new.frame), n_known + new.rows)
 
 

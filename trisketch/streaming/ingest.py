@@ -8,10 +8,10 @@ from trisketch.functions.numeric import over_square
 from trisketch.functions.parsing import parse_item
 from trisketch.operators.frequency.histogram import filter_range, item_frequencies, moments
 from trisketch.sources.tables import one_row
+from trisketch.streaming.frequencies import HISTOGRAM
 from trisketch.streaming.job import StreamJob, Update, require_in_order
-from trisketch.streaming.store import Table, summed
+from trisketch.streaming.store import Table
 
-HISTOGRAM = summed("item BIGINT, freq BIGINT", ["item"])
 _QUARANTINE = Table("batch_id BIGINT, line STRING")
 
 
@@ -34,18 +34,21 @@ class ItemIngest(StreamJob):
     """Accepts whole batches while fewer than ``threshold`` rows have come, and drops the rest.
 
     Every row counts towards the threshold, and the batch that crosses it is kept whole. A batch is
-    the rows of one ``batch_id``, or one micro-batch if the stream has no such column.
-
-    The total and the histogram of the items in range are committed together. A sketch is a linear
-    function of the histogram, so all three always cover the same batches.
+    the rows of one ``batch_id``, or one micro-batch if the stream has no such column. The total and
+    the histogram of the items in range are committed together.
     """
 
     TABLES = {"histogram": HISTOGRAM}
 
     def __init__(
-        self, spark: SparkSession, folder: str, wanted: ItemRange, threshold: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        wanted: ItemRange,
+        threshold: int | None = None,
+        *settings: object,
     ) -> None:
-        super().__init__(spark, folder, wanted, threshold)
+        super().__init__(spark, folder, wanted, threshold, *settings)
         self._spark, self.wanted, self.threshold = spark, wanted, threshold
 
     @property

@@ -71,7 +71,7 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the query: by the clock, such as ``every="1 second"``, or over what is there now."""
+        """Start the query, by the clock (``every="1 second"``) or over what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -114,8 +114,8 @@ class OrderedJob(StreamJob):
     """
 
     def absorb(self, rows: DataFrame) -> Update:
-        batches = rows.select("batch_id").distinct()
-        first, last, count = batches.selectExpr("min(batch_id)", "max(batch_id)", "count(*)").first()
+        ids = rows.select("batch_id").distinct()
+        first, last, count = ids.selectExpr("min(batch_id)", "max(batch_id)", "count(*)").first()
         if not count:
             return Update({})
         require_in_order(first, self.store.progress.get("last_batch"))

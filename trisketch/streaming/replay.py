@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.functions.numeric import interval_index
-from trisketch.plans.scratch import scratch_path
+from trisketch.plans.scratch import scratch_folder
 from trisketch.sources import filesystem
 from trisketch.sources.item_streams import open_spool, spool_text
 from trisketch.streaming.job import StreamJob
@@ -23,58 +23,59 @@ Job = TypeVar("Job", bound=StreamJob)
 class Replay:
     """Cuts a log into deliveries of whole batches and hands them to a watched folder one by one.
 
-    The log is copied once, without a shuffle. With ``as_text``, its ``(batch_id, line)`` rows are
-    delivered as text spool files, otherwise as Parquet.
+    The log is copied once, without a shuffle, and the copy is removed after it has fed one job.
+    With ``as_text``, ``(batch_id, line)`` rows are delivered as text spools, otherwise as Parquet.
     """
 
     def __init__(self, log: DataFrame, min_deliveries: int = 2, as_text: bool = False) -> None:
         require_positive(min_deliveries=min_deliveries)
         self._spark = spark = log.sparkSession
-        folder = scratch_path(spark, "replay")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        self._folder = scratch_folder(spark, "replay")
+        self._waiting, self._inbox = f"{self._folder.path}/waiting", f"{self._folder.path}/inbox"
         starts, self.rows = _plan_deliveries(log, min_deliveries)
-        self._undelivered = list(range(len(starts)))
+        self._deliveries = self.undelivered = len(starts)
         delivery = interval_index("batch_id", starts[1:]).alias("delivery")
         filesystem.make_folder(spark, self._inbox)
         if as_text:
             log.select(spool_text(), delivery).write.partitionBy("delivery").text(self._waiting)
-            self.stream = open_spool(spark, self._inbox)
+            self._stream = open_spool(spark, self._inbox)
         else:
             log.select("*", delivery).write.partitionBy("delivery").parquet(self._waiting)
             reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
-            self.stream = reader.parquet(self._inbox)
-
-    def deliver_next(self) -> bool:
-        """Make the next delivery appear in ``stream``; false if there is none left."""
-        if not self._undelivered:
-            return False
-        name = f"delivery={self._undelivered.pop(0)}"
-        filesystem.publish(self._spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
-        return True
+            self._stream = reader.parquet(self._inbox)
 
     def feed(self, job: Job, every: str = "0 seconds", with_batch_ids: bool = True) -> Job:
-        """Play the log through one unbroken run of the job, until it is finished or the log ends."""
-        query = job.start(self.stream if with_batch_ids else self.stream.drop("batch_id"), every)
+        """Play the log through one unbroken run of the job, until it finishes or the log ends."""
+        query = job.start(self._stream if with_batch_ids else self._stream.drop("batch_id"), every)
         try:
-            while not job.finished:
+            while self.undelivered and not job.finished:
                 epoch = job.store.epoch
-                if not self.deliver_next():
-                    break
+                self._deliver_next()
                 # A trigger that listed the folder just before the delivery also reports "no data".
                 while job.store.epoch == epoch:
                     query.processAllAvailable()
+                    if not query.isActive:
+                        raise RuntimeError("the query was stopped before the end of the log")
         finally:
             query.stop()
+        self._folder.remove()
         return job
 
     def feed_in_stages(self, open_job: Callable[[], Job]) -> Job:
         """Play the log as scheduled runs: each opens the job anew, takes a delivery and stops."""
         job = open_job()
-        while not job.finished and self.deliver_next():
-            job.run(self.stream)
+        while self.undelivered and not job.finished:
+            self._deliver_next()
+            job.run(self._stream)
             job = open_job()
+        self._folder.remove()
         return job
 
+    def _deliver_next(self) -> None:
+        name = f"delivery={self._deliveries - self.undelivered}"
+        filesystem.publish(self._spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
+        self.undelivered -= 1
+
 
 def _plan_deliveries(log: DataFrame, at_least: int) -> tuple[list[int], int]:
     """The first batch of each delivery, and the number of rows in the log."""

@@ -6,8 +6,7 @@ that is delivered again is recognised by its folder. Like Spark's own streaming
 needs a file system that renames atomically, and one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -15,8 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trisketch.plans.combine import add_up, stack
+from trisketch.plans.combine import add_up, side_by_side, stack
 from trisketch.sources import filesystem
+from trisketch.sources.filesystem import OwnFolder
 from trisketch.sources.tables import no_rows
 
 _MANIFEST = "_manifest.json"
@@ -44,6 +44,11 @@ def summed(schema: str, keys: Sequence[str]) -> Table:
     return Table(schema, merge=lambda rows: add_up(keys, rows))
 
 
+def highest(schema: str, keys: Sequence[str]) -> Table:
+    """A table whose other columns keep their greatest value per key."""
+    return Table(schema, merge=lambda rows: side_by_side(keys, rows))
+
+
 def compacted(schema: str) -> Table:
     """An append-only table that is read in every epoch, and so must not scatter into many parts."""
     return Table(schema, merge=lambda rows: rows)
@@ -56,9 +61,9 @@ class TableStore:
         self._spark, self._folder, self._tables = spark, folder, tables
         names = (name.partition("=") for name in filesystem.list_names(spark, folder))
         self.epoch = max((int(n) for kind, _, n in names if kind == "epoch"), default=-1)
-        self._first_own_epoch = self.epoch + 1
         self._parts: dict[str, list[int]] = {name: [] for name in tables}
-        self._outdated: list[str] = []
+        self._own_parts: dict[str, list[OwnFolder]] = {name: [] for name in tables}
+        self._replaced: dict[str, list[OwnFolder]] = {}
         self.progress: dict = {}
         if self.epoch >= 0:
             manifest = filesystem.read_json(spark, f"{self._path(self.epoch)}/{_MANIFEST}")
@@ -81,25 +86,30 @@ class TableStore:
         """Apply the changes to the named tables and update ``progress``, all or nothing."""
         if epoch <= self.epoch:
             raise ValueError(f"epoch {epoch} does not follow epoch {self.epoch}")
-        pending = f"{self._folder}/_pending-{uuid.uuid4().hex}"
-        parts, frames, outdated = dict(self._parts), {}, []
+        parts, frames = dict(self._parts), {}
         for name, frame in changes.items():
             table = self._tables[name]
             rewrite = table.merge is not None and self._due_for_rewrite(name)
             frames[name] = table.merge(stack(self.unmerged(name), frame)) if rewrite else frame
-            if rewrite or table.replace:
-                outdated += self._paths(name, since=self._first_own_epoch)
-                parts[name] = []
-            parts[name] = [*parts[name], epoch]
-        self._write(frames, pending)
+            parts[name] = [epoch] if rewrite or table.replace else [*parts[name], epoch]
         manifest = {"parts": parts, "progress": {**self.progress, **progress}}
-        filesystem.write_json(self._spark, f"{pending}/{_MANIFEST}", manifest)
-        filesystem.publish(self._spark, pending, self._path(epoch))
+        written = OwnFolder(self._spark, self._folder, "_pending")
+        self._write(frames, written.path)
+        filesystem.write_json(self._spark, f"{written.path}/{_MANIFEST}", manifest)
+        written.publish(self._path(epoch))
         self.epoch, self._parts, self.progress = epoch, parts, manifest["progress"]
-        # Replaced files of this run go one epoch later, so that a running read can finish.
-        for path in self._outdated:
-            filesystem.remove_own(self._spark, path)
-        self._outdated = outdated
+        self._tidy(written, changes)
+
+    def _tidy(self, written: OwnFolder, changed: Iterable[str]) -> None:
+        """Remove this run's replaced parts, one epoch late so that a running read can finish."""
+        for name, folders in self._replaced.items():
+            for folder in folders:
+                folder.remove(f"table={name}")
+        self._replaced = {}
+        for name in changed:
+            if self._parts[name] == [self.epoch]:
+                self._replaced[name], self._own_parts[name] = self._own_parts[name], []
+            self._own_parts[name].append(written)
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = self._tables[name].schema
@@ -126,8 +136,8 @@ class TableStore:
         merged, pending = sizes[0], sum(sizes[1:])
         return len(sizes) > _MAX_UNMERGED_PARTS or merged <= max(pending, _CHEAP_REWRITE_BYTES)
 
-    def _paths(self, name: str, since: int = 0) -> list[str]:
-        return [f"{self._path(epoch)}/table={name}" for epoch in self._parts[name] if epoch >= since]
+    def _paths(self, name: str) -> list[str]:
+        return [f"{self._path(epoch)}/table={name}" for epoch in self._parts[name]]
 
     def _path(self, epoch: int) -> str:
         return f"{self._folder}/epoch={epoch}"

@@ -9,11 +9,11 @@ from trisketch.arguments import ItemRange, require_positive
 from trisketch.functions.numeric import sum_of_products
 from trisketch.functions.sketching import SketchShape
 from trisketch.operators.frequency.histogram import top_k
-from trisketch.operators.frequency.sketch import CELL, count_sketch
+from trisketch.operators.frequency.sketch import CELL, sketch_of
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import Sized, rows_matching
 from trisketch.plans.scratch import Stored, materialize
-from trisketch.streaming.ingest import HISTOGRAM
+from trisketch.streaming.frequencies import HISTOGRAM, SKETCH
 from trisketch.streaming.job import OrderedJob, RangeJob, Update
 from trisketch.streaming.store import Table, TableStore, summed
 
@@ -75,7 +75,7 @@ class RunningMoments(_TrendJob):
 
     TABLES = {
         "histogram": HISTOGRAM,
-        "sketch": summed("row_id INT, bucket INT, counter BIGINT", CELL),
+        "sketch": SKETCH,
         "exact_gains": summed(
             "batch_id BIGINT, f1 BIGINT, distinct_items BIGINT, f2 DECIMAL(38,0)", ["batch_id"]
         ),
@@ -102,7 +102,7 @@ class RunningMoments(_TrendJob):
                 sum_of_products("freq", "2 * total - freq").alias("f2"),
             )
         )
-        cells = count_sketch(counts.frame, self.shape, ["batch_id"], weight="freq")
+        cells = sketch_of(counts.frame, self.shape, ["batch_id"])
         sketch_gains = (
             _running_totals(cells, self.store.unmerged("sketch"), CELL, "counter")
             .groupBy("batch_id", "row_id")
@@ -111,7 +111,7 @@ class RunningMoments(_TrendJob):
         return Update(
             {
                 "histogram": _histogram_changes(counts),
-                "sketch": count_sketch(counts.frame, self.shape, weight="freq"),
+                "sketch": sketch_of(counts.frame, self.shape),
                 "exact_gains": exact_gains,
                 "sketch_gains": sketch_gains,
             }
@@ -156,7 +156,8 @@ def _running_totals(
 ) -> DataFrame:
     """Add to each batch's change of a value its ``total`` so far, starting from ``earlier``."""
     total = f"sum({value}) OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_id NULLS FIRST)"
-    return stack(changes, earlier).selectExpr("*", f"{total} AS total").where("batch_id IS NOT NULL")
+    totals = stack(changes, earlier).selectExpr("*", f"{total} AS total")
+    return totals.where("batch_id IS NOT NULL")
 
 
 def _latest_lists(lists: DataFrame) -> DataFrame:

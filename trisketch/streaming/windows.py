@@ -16,7 +16,7 @@ from trisketch.plans.combine import add_up, side_by_side
 from trisketch.plans.joins import Sized, lookup
 from trisketch.plans.scratch import materialize
 from trisketch.streaming.job import OrderedJob, RangeJob, Update
-from trisketch.streaming.store import Table, summed
+from trisketch.streaming.store import highest, summed
 
 
 class WindowedTopItems(RangeJob):
@@ -64,9 +64,7 @@ class WindowedMoments(OrderedJob, RangeJob):
     """
 
     TABLES = {
-        "clock": Table(
-            "batch_id BIGINT, latest TIMESTAMP", lambda rows: side_by_side(["batch_id"], rows)
-        ),
+        "clock": highest("batch_id BIGINT, latest TIMESTAMP", ["batch_id"]),
         # Late rows are counted under a null item.
         "windows": summed(
             "window_start TIMESTAMP, item BIGINT, freq BIGINT", ["window_start", "item"]
@@ -87,10 +85,9 @@ class WindowedMoments(OrderedJob, RangeJob):
     def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
         ticks = materialize(rows.groupBy("batch_id").agg(F.expr("max(sent_at) AS latest")), "clock")
         before = "ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        new = ticks.frame.selectExpr("*", "true AS new")
         clocks = (
-            side_by_side(
-                ["batch_id"], self.store.unmerged("clock"), ticks.frame.selectExpr("*", "true AS new")
-            )
+            side_by_side(["batch_id"], self.store.unmerged("clock"), new)
             .selectExpr("batch_id", "new", f"max(latest) OVER ({before}) AS clock")
             .where("new")
         )
