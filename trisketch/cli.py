@@ -73,8 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trisketch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(name: str, command, summary: str):
-        sub = commands.add_parser(name, help=summary, description=summary)
+    def add_command(name: str, command, summary: str, epilog: str | None = None):
+        sub = commands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(command=command)
         sub.add_argument("--output", help="a new folder in which to keep the result")
         return sub.add_argument
@@ -107,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--state", help="a folder for the job's progress; give it again to resume")
     add("--seed", type=int, help="hash buckets and signs independently, with this seed")
 
-    add = add_command("query", _query, "run a ready-made query on a data folder")
-    add("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
+    queries = all_queries()
+    purposes = "\n".join(f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in queries.items())
+    add = add_command("query", _query, "run a ready-made query on a data folder", purposes)
+    add("name", choices=queries, metavar="name", help="one of the queries below")
     add("data_dir", help="a folder of NAME.parquet tables")
     return parser
