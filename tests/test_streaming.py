@@ -129,6 +129,13 @@ def test_batch_that_comes_too_late_fails_an_ordered_job(spark, tmp_path):
         job.commit(frame(spark, [(4, 1)], "batch_id, item"), epoch=1)
 
 
+def test_top_lists_for_very_many_batches_at_once(spark, tmp_path):
+    n = 2**15 - 1
+    job = trends.RunningTopK(spark, str(tmp_path), ItemRange(-n, 0), 2)
+    job.commit(spark.range(n).selectExpr("id AS batch_id", "-id AS item"), epoch=0)
+    assert rows(job.result().groupBy("rank", "item").count()) == [(1, 0, n), (2, -1, n - 1)]
+
+
 def test_resuming_with_other_arguments_is_refused(spark, tmp_path):
     ItemIngest(spark, str(tmp_path), WANTED).commit(frame(spark, ARRIVALS, "batch_id, item"), 0)
     with pytest.raises(ValueError, match="was started with"):
@@ -179,8 +186,8 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
     assert {(u, v): n for u, v, n, _, _ in stored.collect()} == copies
 
 
-def test_replay_limits_the_batches_of_a_delivery(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "BATCHES_PER_DELIVERY", 4)
+def test_replay_limits_the_size_of_a_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", 4)
     log = Replay(spark.range(10).toDF("batch_id"), min_deliveries=1)
     job = log.feed(frequencies.RunningCount(spark, str(tmp_path)))
     assert (job.store.epoch, rows(job.result())[-1]) == (2, (9, 1, 10))

@@ -92,7 +92,7 @@ def learned_heavy_item_sketch(
     heavy = Sized(write_table(top_k(early, k), heavy_path), k).select("item", "rank")
     late = (
         periods.where("late_freq > 0")
-        .join(heavy.broadcast_if_small(), "item", "left")
+        .join(heavy.join_side(), "item", "left")
         .selectExpr("item", "rank IS NOT NULL AS heavy", "late_freq AS freq")
     )
     plain = with_estimates(sketch_of(late, shape), late, shape, "plain_est")

@@ -40,7 +40,7 @@ def estimate_frequencies(
     """
     cells = sketch.select(*keys, *CELL, "counter")
     if not keys:
-        cells = Sized(cells, shape.depth * shape.width).broadcast_if_small()
+        cells = Sized(cells, shape.depth * shape.width).join_side()
     return (
         sketch_cells(probes, shape)
         .join(cells, [*keys, *CELL], "left")

@@ -111,7 +111,7 @@ def approx_average_clustering(edges: DataFrame, wedges: int = 30_000, seed: int
     centers = eligible.frame.orderBy(F.expr(f"xxhash64({seed}L, vertex)")).limit(n_centers)
     around = lookup(arcs(graph), Sized(centers, n_centers), ["vertex"], how="left_semi")
     drawn = Sized(_draw_wedges(around, draws, seed), n_centers * draws)
-    return graph.join(drawn.broadcast_if_small(), ["src", "dst"]).selectExpr(
+    return graph.join(drawn.join_side(), ["src", "dst"]).selectExpr(
         f"{eligible.rows}L AS vertices", f"try_divide(count(*), {drawn.rows}) AS avg_clustering"
     )
 

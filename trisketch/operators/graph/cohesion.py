@@ -62,7 +62,7 @@ def _locate_edges(edges: Sized) -> DataFrame:
     reached = steps.selectExpr("vertex", "least(xxhash64(vertex), xxhash64(neighbor)) AS home")
     for _ in range(_HOME_RADIUS - 1):
         known = Sized(_least_home(reached), degree.rows).select("vertex AS neighbor", "home")
-        reached = steps.join(known.broadcast_if_small(), "neighbor")
+        reached = steps.join(known.join_side(), "neighbor")
     homes = materialize(_least_home(reached), "homes")
     return _ENDS.attach(edges.frame, homes, hubs, home="home").selectExpr(
         "src", "dst", "load", "coalesce(least(home_0, home_1), xxhash64(src, dst)) AS home"

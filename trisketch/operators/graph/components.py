@@ -55,7 +55,7 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     ties = lookup(sides, shared.select("src", "dst", "anchor"), ["src", "dst"], crowded)
     ties = ties.where("anchor < triangle").selectExpr("anchor AS src", "triangle AS dst")
     labels = _label_components(materialize(ties, "ties").frame).select("vertex AS anchor", "label")
-    members = shared.frame.join(labels.broadcast_if_small(), "anchor", "left")
+    members = shared.frame.join(labels.join_side(), "anchor", "left")
     return _describe_communities(members.withColumn("community", F.coalesce("label", "anchor")))
 
 

@@ -107,7 +107,7 @@ def _number_hub_arcs(hub_arcs: DataFrame) -> DataFrame:
     )
     at_most = 2 * ways * ways
     return numbered.join(
-        Sized(offsets, at_most).broadcast_if_small(), ["vertex", "stretch"]
+        Sized(offsets, at_most).join_side(), ["vertex", "stretch"]
     ).withColumn("position", F.expr("below + number - 1"))
 
 

@@ -52,9 +52,9 @@ class PairSearch:
         return self._close(self._walk(starts).where(where))
 
     def _walk(self, starts: DataFrame) -> DataFrame:
-        steps = self._arcs_from("near")
+        starts, steps = Sized(starts, self._pairs.rows).join_side(), self._arcs_from("near")
         if self._pairs.small:
-            return steps.join(F.broadcast(starts), "near")
+            return starts.join(steps, "near")
         return salted_join(
             starts,
             steps,
@@ -66,9 +66,9 @@ class PairSearch:
     def _close(self, paths: DataFrame) -> DataFrame:
         closing = Sized(self._arcs_from("far"), 2 * self._graph.rows)
         if closing.small:
-            return paths.join(F.broadcast(closing.frame), ["far", "neighbor"])
+            return paths.join(closing.join_side(), ["far", "neighbor"])
         crowded = f"{self._much_asked.test('far')} AND {self._hubs.test('neighbor')}"
-        return salted_join(paths, closing.frame, ["far", "neighbor"], hot_left=crowded)
+        return salted_join(paths, closing.join_side(), ["far", "neighbor"], hot_left=crowded)
 
     def _arcs_from(self, end: str) -> DataFrame:
         labels = (f"{label} AS {end}_{label}" for label in self._labels)
@@ -93,7 +93,7 @@ def pair_features(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         ends,
         search.with_degrees(),
         search.common_neighbors().selectExpr(*ends, "1L AS common"),
-        graph.frame.join(asked.broadcast_if_small(), ends).selectExpr(*ends, "1L AS edges"),
+        graph.frame.join(asked.join_side(), ends).selectExpr(*ends, "1L AS edges"),
     )
     features = Sized(counts, asked.rows).select(
         *ends,

@@ -47,7 +47,8 @@ class OrientedGraph:
                 f"if({upward}, dst, src) AS v",
                 "greatest(src_rank, dst_rank, 0) AS v_rank",
             )
-            .groupBy(*keys, "u")
+            # The vertex comes first because Spark sorts fastest on a selective leading key.
+            .groupBy("u", *keys)
             .agg(F.expr("sort_array(collect_set(struct(v_rank, v))).v AS above"))
         )
         self._lists = materialize(lists, "lists", edges="coalesce(sum(size(above)), 0)")

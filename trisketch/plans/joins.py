@@ -29,16 +29,24 @@ class Sized:
     @property
     def small(self) -> bool:
         """Whether the frame may be broadcast."""
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))
-        return self.rows <= int(limit)
+        return self.rows <= _broadcast_limit(self.frame.sparkSession)
 
     def select(self, *expressions: str) -> "Sized":
         """Project SQL expressions, which leaves the bound as it is."""
         return Sized(self.frame.selectExpr(*expressions), self.rows)
 
-    def broadcast_if_small(self) -> DataFrame:
-        """The frame as a side of a join that has no hot keys."""
-        return F.broadcast(self.frame) if self.small else self.frame
+    def join_side(self) -> DataFrame:
+        """The frame, marked for the cheapest join that its size allows.
+
+        That is a broadcast, else a hash table per shuffle partition, which spares the other side a
+        sort, else Spark's sort-merge join, which can spill.
+        """
+        spark = self.frame.sparkSession
+        if self.small:
+            return F.broadcast(self.frame)
+        if self.rows <= 2 * _broadcast_limit(spark) * _shuffle_partitions(spark):
+            return self.frame.hint("shuffle_hash")
+        return self.frame
 
 
 class HotKeys:
@@ -72,7 +80,7 @@ class HotKeys:
 
 def salt_count(spark: SparkSession) -> int:
     """Over how many tasks the rows of one hot key are spread."""
-    return min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(2 * _shuffle_partitions(spark), MAX_SALTS)
 
 
 def lookup(
@@ -88,10 +96,8 @@ def lookup(
     ``hot`` names the crowded values of the leading keys where the caller knows them; otherwise they
     are counted, if the table is too large to broadcast. ``where`` is a further join condition.
     """
-    if table.small:
-        return _join(rows, F.broadcast(table.frame), keys, how, where)
-    crowded = (hot or HotKeys(rows, keys)).test(*keys)
-    return salted_join(rows, table.frame, keys, hot_left=crowded, how=how, where=where)
+    crowded = "false" if table.small else (hot or HotKeys(rows, keys)).test(*keys)
+    return salted_join(rows, table.join_side(), keys, hot_left=crowded, how=how, where=where)
 
 
 def rows_matching(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
@@ -126,14 +132,22 @@ def salted_join(
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError("both sides need the same key types to agree on which keys are hot")
     hot_left = f"({hot_left}) AND NOT ({hot_right})"
-    left = _salted(left, split=hot_left, copy=hot_right)
-    right = _salted(right, split=hot_right, copy=hot_left)
+    salts = salt_count(left.sparkSession)
+    left = _salted(left, salts, split=hot_left, copy=hot_right)
+    right = _salted(right, salts, split=hot_right, copy=hot_left)
     return _join(left, right, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def _salted(frame: DataFrame, split: str, copy: str) -> DataFrame:
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(frame: DataFrame, salts: int, split: str, copy: str) -> DataFrame:
     # The salt depends on the row's content alone, so a retried task sends it to the same place.
-    salts = salt_count(frame.sparkSession)
     own = f"if({split}, int(pmod(xxhash64(*), {salts})), 0)"
     return frame.selectExpr(
         "*", f"explode(if({copy}, sequence(0, {salts - 1}), array({own}))) AS _salt"

@@ -13,9 +13,8 @@ from trisketch.sources import filesystem
 from trisketch.sources.item_streams import open_spool, spool_text
 from trisketch.streaming.job import StreamJob
 
-# A delivery becomes one micro-batch. It ends at the first batch boundary past either limit.
+# A delivery becomes one micro-batch. It ends at the first batch boundary past this many rows.
 ROWS_PER_DELIVERY = 5_000_000_000
-BATCHES_PER_DELIVERY = 3600
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -87,11 +86,8 @@ def _plan_deliveries(log: DataFrame, at_least: int) -> tuple[list[int], int]:
             "batch_id",
             "sum(n) OVER () AS total",
             "sum(n) OVER (ORDER BY batch_id) - n AS rows_before",
-            "count(*) OVER (ORDER BY batch_id) - 1 AS batches_before",
-        )
-        .groupBy(
-            F.expr(f"rows_before DIV {size}"), F.expr(f"batches_before DIV {BATCHES_PER_DELIVERY}")
         )
+        .groupBy(F.expr(f"rows_before DIV {size}"))
         .agg(F.expr("min(batch_id) AS start"), F.expr("max(total) AS total"))
         .collect()
     )

@@ -9,7 +9,7 @@ from trisketch.arguments import ItemRange, require_positive
 from trisketch.functions.numeric import sum_of_products
 from trisketch.functions.sketching import SketchShape
 from trisketch.operators.frequency.histogram import top_k
-from trisketch.operators.frequency.sketch import CELL, sketch_of
+from trisketch.operators.frequency.sketch import sketch_of
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import Sized, rows_matching
 from trisketch.plans.scratch import Stored, materialize
@@ -45,23 +45,36 @@ class RunningTopK(_TrendJob):
         counts = _batch_counts(rows)
         step = "row_number() OVER (ORDER BY batch_id) AS step"
         numbered = counts.frame.select("batch_id").distinct().selectExpr("*", step)
-        batches = Sized(numbered, n_batches).broadcast_if_small()
+        batches = Sized(numbered, n_batches)
         so_far = _item_totals(counts, self.store).selectExpr("batch_id", "item", "total AS freq")
-        leaders = top_k(so_far, self.k, ["batch_id"]).join(batches, "batch_id")
-        standing = stack(leaders, self._last_list().withColumn("step", F.lit(0)))
-        until = f"lead(step - 1, 1, {n_batches}) OVER (PARTITION BY item ORDER BY step)"
-        candidates = (
-            standing.selectExpr("item", "freq", f"sequence(step, {until}) AS valid")
-            .selectExpr("item", "freq", "explode(valid) AS step")
-            .join(batches, "step")
-        )
-        lists = top_k(candidates, self.k, ["batch_id"]).select("batch_id", "rank", "item", "freq")
+        leaders = top_k(so_far, self.k, ["batch_id"]).join(batches.join_side(), "batch_id")
+        entries = stack(leaders, self._last_list().withColumn("step", F.lit(0)))
+        lists = self._best_so_far(entries, batches).select("batch_id", "rank", "item", "freq")
         return Update({"histogram": _histogram_changes(counts), "lists": lists})
 
     def result(self) -> DataFrame:
         """``(batch_id, rank, item, freq)``."""
         return _latest_lists(self.store.read("lists"))
 
+    def _best_so_far(self, entries: DataFrame, batches: Sized) -> DataFrame:
+        """For each batch, the best of the entries at its ``step`` or before.
+
+        The best are found once per aligned block of 1, 2, 4 or more steps, and a batch combines
+        one block for each binary digit of its step, so the work is not quadratic in the batches.
+        """
+        levels = f"explode(sequence(0, {batches.rows.bit_length()})) AS level"
+        blocks = entries.selectExpr("*", levels).selectExpr("*", "shiftright(step, level) AS block")
+        covers = (
+            batches.frame.selectExpr("*", levels)
+            .where("getbit(step + 1, level) = 1")
+            .selectExpr("batch_id", "level", "shiftright(step + 1, level) - 1 AS block")
+        )
+        block = ["block", "level"]
+        return self._best(covers.join(self._best(blocks, block), block), ["batch_id"])
+
+    def _best(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return top_k(entries.groupBy(*keys, "item").agg(F.expr("max(freq) AS freq")), self.k, keys)
+
     def _last_list(self) -> DataFrame:
         last_batch = F.col("batch_id") == self.store.progress.get("last_batch")
         return self.store.newest("lists").where(last_batch).select("item", "freq")
@@ -104,7 +117,7 @@ class RunningMoments(_TrendJob):
         )
         cells = sketch_of(counts.frame, self.shape, ["batch_id"])
         sketch_gains = (
-            _running_totals(cells, self.store.unmerged("sketch"), CELL, "counter")
+            _running_totals(cells, self.store.unmerged("sketch"), ["bucket", "row_id"], "counter")
             .groupBy("batch_id", "row_id")
             .agg(sum_of_products("counter", "2 * total - counter").alias("squares"))
         )
