@@ -62,9 +62,9 @@ _ARGUMENTS = {
 }
 
 
-def write_odd_tables(folder):
-    rng = random.Random(7)
-    edges = odd_graph()
+def write_odd_tables(folder, seed=0):
+    rng = random.Random(7 + seed)
+    edges = odd_graph(seed)
     vertices = [None, 123_456, *sorted({x for edge in edges for x in edge if x is not None})]
     values = [rng.choice(_ITEMS) for _ in range(150)] + [42] * 200
     values += [int(rng.paretovariate(0.4)) % 50_000 * 30 for _ in range(250)]

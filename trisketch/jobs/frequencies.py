@@ -14,7 +14,7 @@ from trisketch.operators.frequency.accuracy import (
 from trisketch.operators.frequency.histogram import item_frequencies
 from trisketch.operators.frequency.sketch import sketch_of, with_estimates
 from trisketch.plans.joins import lookup, rows_matching
-from trisketch.plans.scratch import materialize
+from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.tables import write_table
 from trisketch.streaming.frequencies import SKETCH
 from trisketch.streaming.ingest import LineIngest
@@ -71,6 +71,7 @@ class FrequencyJob(LineIngest):
         return estimated.selectExpr("*", f"{self.total_items}L AS total_items")
 
 
+@scratch_scope()
 def port_report_job(
     arrivals: DataFrame, shape: SketchShape, wanted: ItemRange, k: int, port: int, report_path: str
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def port_report_job(
     return write_table(frequency_report(stream, shape, wanted, k), report_path)
 
 
+@scratch_scope()
 def sketch_requests_job(requests: DataFrame, arrivals: DataFrame, report_path: str) -> DataFrame:
     """Answer a table of requests from one histogram per port of the log ``(port, item)``.
 

@@ -23,7 +23,7 @@ from trisketch.operators.graph.reports import compare_estimators
 from trisketch.operators.graph.triangles import graph_profile, list_triangles, triangle_count_by
 from trisketch.plans.combine import add_up, side_by_side
 from trisketch.plans.joins import Sized, lookup
-from trisketch.plans.scratch import materialize
+from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.edge_files import (
     GOOD_LINE,
     parse_edge_lines,
@@ -53,6 +53,7 @@ def profile_edge_lines(lines: DataFrame) -> DataFrame:
     return graph_profile(_typed(lines), _DATASET)
 
 
+@scratch_scope()
 def compare_estimators_job(
     spark: SparkSession,
     input_path: str,
@@ -70,6 +71,7 @@ def compare_estimators_job(
     return write_table(report, report_path)
 
 
+@scratch_scope()
 def approx_triangle_job(
     spark: SparkSession, input_path: str, report_path: str, colors: int, hashes: Sequence[ColorHash]
 ) -> DataFrame:
@@ -81,6 +83,7 @@ def approx_triangle_job(
     return write_table(report, report_path)
 
 
+@scratch_scope()
 def exact_triangle_job(spark: SparkSession, input_path: str, report_path: str) -> DataFrame:
     """Report each graph's exact number of triangles."""
     status, edges = _sound_graphs(_open(spark, input_path, report_path))
@@ -106,6 +109,7 @@ def triangle_job(
     raise ValueError(f"flag must be {ESTIMATE} (estimate) or {EXACT} (exact), not {flag!r}")
 
 
+@scratch_scope()
 def triangle_requests_job(
     requests: DataFrame, input_path: str, report_path: str, hashes: Sequence[ColorHash]
 ) -> DataFrame:

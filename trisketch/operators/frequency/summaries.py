@@ -28,6 +28,7 @@ def approx_item_quantiles(items: DataFrame, accuracy: int = 16_384) -> DataFrame
 
     KLL summaries keep 64-bit values whole, whereas ``percentile_approx`` passes them through
     doubles. They are merged in two stages, so that no task receives one from every input split.
+    They are randomised, so two runs may differ within the error.
     """
     lane = F.expr(f"spark_partition_id() % {salt_count(items.sparkSession)} AS lane")
     return (

@@ -68,9 +68,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends.
+    """Remove the scratch folders made inside a block, or a decorated function, when it ends.
 
-    Results that read them must be written or collected inside the block.
+    Results that read them must be written or collected before that.
     """
     made: list[OwnFolder] = []
     token = _open_scope.set(made)
