@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import frame, rows
+from tests.frames import clique, frame, graph, rows
 from trisketch.functions.numeric import interval_index
+from trisketch.operators.graph.triangles import list_triangles
 from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import materialize, scratch_path, scratch_scope
@@ -86,6 +87,11 @@ def test_range_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "ReadSchema: struct<item:bigint>" in plan
 
 
+def test_neighbor_lists_are_intersected_once(spark, capsys):
+    listed = list_triangles(graph(spark, clique(range(5))))
+    assert plan_of(listed, capsys).count("array_intersect") == 1
+
+
 def test_top_items_are_pruned_before_their_shuffle(spark, sample_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(frequencies.top_k(spark, sample_dir), capsys)
     per_port = plan_of(frequencies.top_k_by_port(spark, sample_dir), capsys)

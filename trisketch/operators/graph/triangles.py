@@ -20,6 +20,10 @@ from trisketch.plans.scratch import materialize
 # the table of degrees that is joined to the edges stays small.
 LIGHT_DEGREE = 32
 
+# The third corners of an edge. As a column of its own it would be computed three times, for the
+# filters that Spark derives from exploding it.
+_APEXES = "array_intersect(above, rest)"
+
 
 class OrientedGraph:
     """A simple graph, stored as one list of higher-ranked neighbours per vertex.
@@ -60,7 +64,7 @@ class OrientedGraph:
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``(*keys, u, v, w)`` with ``u < v < w``."""
-        corners = self._closed_edges().selectExpr(*self.keys, "u", "v", "explode(apexes) AS w")
+        corners = self._met_lists().selectExpr(*self.keys, "u", "v", f"explode({_APEXES}) AS w")
         return corners.select(*self.keys, *sorted_triple("uvw", "uvw"))
 
     def counts(self, *of_corner: str) -> DataFrame:
@@ -70,10 +74,10 @@ class OrientedGraph:
         """
         keep = (*self.keys, *of_corner)
         edges = self._lists.frame.selectExpr(*keep, "size(above) AS edges", "0 AS triangles")
-        return edges.union(self._closed_edges().selectExpr(*keep, "0", "size(apexes)"))
+        return edges.union(self._met_lists().selectExpr(*keep, "0", f"size({_APEXES})"))
 
-    def _closed_edges(self) -> DataFrame:
-        """Edges ``(u, v)`` with the higher-ranked vertices that are adjacent to both ends."""
+    def _met_lists(self) -> DataFrame:
+        """Edges ``(u, v)`` with the ``rest`` of u's list and the list ``above`` v."""
         lists = self._lists.frame
         # Only the part of u's list that ranks above v can occur in v's list, so only that travels.
         probes = lists.selectExpr(
@@ -82,8 +86,7 @@ class OrientedGraph:
         targets = Sized(
             lists.selectExpr(*self.keys, "u AS v", "above"), self._lists.metrics["edges"]
         )
-        met = lookup(probes, targets, ["v", *self.keys], self._hubs, how="inner")
-        return met.selectExpr(*self.keys, "u", "v", "array_intersect(above, rest) AS apexes")
+        return lookup(probes, targets, ["v", *self.keys], self._hubs, how="inner")
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:
