@@ -13,6 +13,8 @@ from pyspark.errors import StreamingQueryException
 from tests import brute
 from tests.frames import clique, frame, odd_graph, rows, table
 from trisketch import ItemRange, SketchShape, draw_hashes
+from trisketch.operators.frequency.histogram import filter_range, item_frequencies
+from trisketch.sources.item_streams import open_feed, parse_item_lines
 from trisketch.streaming import frequencies, graphs, replay, store, trends, windows
 from trisketch.streaming.ingest import ItemIngest, ItemLoader
 from trisketch.streaming.replay import Replay
@@ -151,6 +153,19 @@ def test_bad_lines_are_quarantined_unchanged(spark, tmp_path):
     assert rows(job.store.read("quarantine")) == bad
 
 
+def test_table_operators_run_on_a_text_stream_as_they_are(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "items.txt").write_text("".join(f"{item}\n" for _, item in ARRIVALS))
+    items = parse_item_lines(open_feed(spark, f"{tmp_path}/feed"))
+    item_frequencies(filter_range(items, WANTED)).writeStream.trigger(availableNow=True).start(
+        format="memory",
+        outputMode="complete",
+        queryName="histogram",
+        checkpointLocation=f"{tmp_path}/checkpoint",
+    ).awaitTermination()
+    assert rows(spark.table("histogram")) == [(1, 2), (2, 3), (3, 1), (5, 3), (6, 1)]
+
+
 def test_heavy_hitters_keep_their_bounds_in_fixed_space(spark, tmp_path):
     # Every micro-batch brings more new items than the summary has room for.
     parts = [[0] * 30 + list(range(1 + 100 * i, 26 + 100 * i)) * 4 for i in range(3)]

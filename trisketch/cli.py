@@ -1,6 +1,7 @@
 """Count triangles in edge files, and report on streams of integers."""
 
 import argparse
+import logging
 import time
 from collections.abc import Sequence
 
@@ -25,6 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, write its tables to ``--output`` and print their first rows."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("trisketch").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("trisketch").getOrCreate()
     started = time.monotonic()
     output = args.output or scratch_path(spark, "output")
@@ -83,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         sub.set_defaults(command=command)
         sub.add_argument("--output", help="a new folder in which to keep the result")
+        sub.add_argument("--verbose", action="store_true", help="log each step as it ends")
         return sub.add_argument
 
     edge_files = "a file or folder of u,v lines, or a folder of dataset=NAME folders"

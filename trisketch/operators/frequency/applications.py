@@ -43,7 +43,7 @@ def sketch_join_size(freqs: DataFrame, shape: SketchShape, key: str) -> DataFram
     estimated = (
         meet(sketches.union(empty), list(CELL), "counter")
         .groupBy(*pair, "row_id")
-        .agg(sum_of_products("a", "b").alias("product"))
+        .agg(F.expr("sum(double(a) * b) AS product"))
         .groupBy(*pair)
         .agg(F.expr("median(product) AS est_join_size"))
     )

@@ -14,9 +14,6 @@ from trisketch.functions.numeric import over_square, sum_of_squares
 from trisketch.plans.combine import stack
 from trisketch.plans.ranking import top_rows
 
-# Ranks that one row stands for before it is expanded; small enough to spread a long tail evenly.
-_RANKS_PER_ROW = 4096
-
 
 def filter_range(items: DataFrame, wanted: ItemRange) -> DataFrame:
     """The rows whose item lies in the range. Works on streams too."""
@@ -99,18 +96,17 @@ def frequency_spectrum(freqs: DataFrame) -> DataFrame:
 def zipf_fit(freqs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Least-squares fit of ``freq = scale * rank^-exponent`` per stream with two items or more.
 
-    Items are never sorted: those of one frequency take a run of ranks that the spectrum gives.
+    Items are never sorted: those of one frequency take a run of ranks that the spectrum gives. A
+    run of n ranks is spread over the cluster in about ``sqrt(n)`` pieces before it is expanded.
     """
     last = f"sum(n_items) OVER (PARTITION BY {', '.join(keys)} ORDER BY freq DESC) AS last"
     ranks = (
         _spectrum(freqs, keys)
-        .selectExpr("*", last)
-        .selectExpr("*", f"explode(sequence(last - n_items + 1, last, {_RANKS_PER_ROW})) AS first")
+        .selectExpr("*", last, "ceil(sqrt(n_items)) AS piece")
+        .selectExpr("*", "explode(sequence(last - n_items + 1, last, piece)) AS first")
         .repartition(freqs.sparkSession.sparkContext.defaultParallelism, *keys, "first")
         .selectExpr(
-            *keys,
-            "freq",
-            f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank",
+            *keys, "freq", "explode(sequence(first, least(first + piece - 1, last))) AS rank"
         )
     )
     flat, points = "min(freq) = max(freq)", "ln(freq), ln(rank)"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trisketch.plans.joins import salt_count
@@ -12,7 +12,8 @@ def distinct_summaries(
     items: DataFrame, keys: Sequence[str], log2_registers: int = 15
 ) -> DataFrame:
     """``(*keys, summary)``: a HyperLogLog per stream, by default with 0.6% standard error."""
-    return items.groupBy(*keys).agg(F.hll_sketch_agg("item", log2_registers).alias("summary"))
+    partial = _partial_summaries(items, keys, F.hll_sketch_agg("item", log2_registers))
+    return partial.agg(F.hll_union_agg("summary").alias("summary"))
 
 
 def estimate_distinct_items(summaries: DataFrame) -> DataFrame:
@@ -27,21 +28,20 @@ def approx_item_quantiles(items: DataFrame, accuracy: int = 16_384) -> DataFrame
     """``(percent, item)`` for 1 to 99 percent; the default is within about 0.02% in rank.
 
     KLL summaries keep 64-bit values whole, whereas ``percentile_approx`` passes them through
-    doubles. They are merged in two stages, so that no task receives one from every input split.
-    They are randomised, so two runs may differ within the error.
+    doubles. They are randomised, so two runs may differ within the error.
     """
-    lane = F.expr(f"spark_partition_id() % {salt_count(items.sparkSession)} AS lane")
+    shares = F.lit([percent / 100 for percent in range(1, 100)])
     return (
-        items.where("item IS NOT NULL")
-        .select("item", lane)
-        .groupBy("lane")
-        .agg(F.expr(f"kll_sketch_agg_bigint(item, {accuracy}) AS summary"))
-        .selectExpr(f"kll_merge_agg_bigint(summary, {accuracy}) AS summary", "count(*) AS lanes")
-        .where("lanes > 0")
-        .select(
-            F.posexplode(
-                F.kll_sketch_get_quantile_bigint("summary", F.lit([p / 100 for p in range(1, 100)]))
-            )
-        )
+        _partial_summaries(items, (), F.kll_sketch_agg_bigint("item", accuracy))
+        .agg(F.kll_merge_agg_bigint("summary", accuracy).alias("summary"), F.expr("count(*) AS n"))
+        .where("n > 0")
+        .select(F.posexplode(F.kll_sketch_get_quantile_bigint("summary", shares)))
         .selectExpr("pos + 1 AS percent", "col AS item")
     )
+
+
+def _partial_summaries(items: DataFrame, keys: Sequence[str], summary: Column) -> GroupedData:
+    """A bounded number of summaries per stream, so that no task merges one per input split."""
+    lane = F.expr(f"spark_partition_id() % {salt_count(items.sparkSession)} AS lane")
+    in_lanes = items.where("item IS NOT NULL").select(*keys, "item", lane)
+    return in_lanes.groupBy(*keys, "lane").agg(summary.alias("summary")).groupBy(*keys)

@@ -108,14 +108,22 @@ def approx_average_clustering(edges: DataFrame, wedges: int = 30_000, seed: int
     eligible = materialize(degrees(graph).where("degree >= 2").select("vertex"), "eligible")
     n_centers = min(eligible.rows, wedges)
     draws = math.ceil(wedges / max(n_centers, 1))
-    centers = eligible.frame.orderBy(F.expr(f"xxhash64({seed}L, vertex)")).limit(n_centers)
-    around = lookup(arcs(graph), Sized(centers, n_centers), ["vertex"], how="left_semi")
+    centers = _draw_vertices(eligible, n_centers, seed)
+    around = lookup(arcs(graph), centers, ["vertex"], how="left_semi")
     drawn = Sized(_draw_wedges(around, draws, seed), n_centers * draws)
     return graph.join(drawn.join_side(), ["src", "dst"]).selectExpr(
         f"{eligible.rows}L AS vertices", f"try_divide(count(*), {drawn.rows}) AS avg_clustering"
     )
 
 
+def _draw_vertices(vertices: Sized, n: int, seed: int) -> Sized:
+    """The ``n`` vertices of least hash."""
+    lot = F.expr(f"xxhash64({seed}L, vertex) / {2**64}D + 0.5")
+    # About twice as many as needed pass this bar; without it every partition would offer n rows.
+    hopeful = vertices.frame.where(lot * vertices.rows <= 2 * n + 100)
+    return Sized(hopeful.orderBy(lot, "vertex").limit(n), n)
+
+
 def _draw_wedges(around: DataFrame, draws: int, seed: int) -> DataFrame:
     """The two outer ends ``(src, dst)`` of ``draws`` uniform wedges at every vertex."""
     shuffled = around.withColumn("lot", F.expr(f"xxhash64({seed}L, vertex, neighbor)"))

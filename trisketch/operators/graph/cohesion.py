@@ -8,7 +8,7 @@ from trisketch.operators.graph.edges import arcs, canonical_edges, degrees
 from trisketch.operators.graph.levels import Seating, settle_levels
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import stack
-from trisketch.plans.joins import HotKeys, Sized, lookup
+from trisketch.plans.joins import HotKeys, Sized
 from trisketch.plans.scratch import materialize
 
 _ENDS = Seating(member=("vertex",), seats=(("src",), ("dst",)))

@@ -59,11 +59,15 @@ def edge_part(low: str, high: str, parts: int | str, seed: int) -> Column:
     return F.expr(f"int(pmod(xxhash64({seed}L, {low}, {high}), {parts}))")
 
 
+def with_parts(ordered: DataFrame, parts: int, seed: int) -> DataFrame:
+    """Rows with ``src < dst``, headed by their ``part``."""
+    return ordered.select(edge_part("src", "dst", parts, seed).alias("part"), "*")
+
+
 def split_edges(edges: DataFrame, parts: int, seed: int = 0) -> DataFrame:
     """``(part, src, dst)``: every edge in a part that depends only on its ends and the seed."""
     require_positive(parts=parts)
-    part = edge_part("src", "dst", parts, seed).alias("part")
-    return canonical_edges(edges).select(part, "src", "dst")
+    return with_parts(canonical_edges(edges), parts, seed)
 
 
 def adjacency_lists(edges: DataFrame, block_size: int = 1000) -> DataFrame:

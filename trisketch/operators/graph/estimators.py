@@ -22,8 +22,8 @@ from trisketch.functions.coloring import (
     share_color_in_any,
 )
 from trisketch.functions.numeric import relative_error
-from trisketch.operators.graph.edges import edge_part, ordered_ends
-from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
+from trisketch.operators.graph.edges import edge_part, ordered_ends, with_parts
+from trisketch.operators.graph.triangles import OrientedGraph, list_triangles, triangle_count_by
 from trisketch.plans.combine import add_up, groups_of, stack
 from trisketch.plans.scratch import materialize
 from trisketch.sources.tables import one_row
@@ -133,6 +133,13 @@ def adaptive_color_estimate(
     return stack(*tried).where(f"colors >= {outcome.metrics['agreed_at']}")
 
 
+def triangle_count_by_part(edges: DataFrame, parts: int, seed: int = 0) -> DataFrame:
+    """``(part, edges, triangles)`` inside each part of ``split_edges``, empty ones included."""
+    require_positive(parts=parts)
+    every_part = edges.sparkSession.range(parts).selectExpr("int(id) AS part")
+    return triangle_count_by(with_parts(ordered_ends(edges), parts, seed), ["part"], every_part)
+
+
 def approx_triangles_partitions(
     edges: DataFrame, part_counts: Sequence[int], seed: int = 0, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -143,9 +150,7 @@ def approx_triangles_partitions(
     """
     require_positive(parts=min(part_counts, default=0))
     splits = F.explode(F.lit(sorted(set(part_counts)))).alias("parts")
-    coarse = ordered_ends(edges, keys).withColumn(
-        "part", edge_part("src", "dst", math.gcd(*part_counts), seed)
-    )
+    coarse = with_parts(ordered_ends(edges, keys), math.gcd(*part_counts), seed)
     uv, uw, vw = (edge_part(low, high, "parts", seed) for low, high in ("uv", "uw", "vw"))
     found = (
         list_triangles(coarse, [*keys, "part"])

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trisketch.operators.graph.edges import arcs, canonical_edges
 from trisketch.plans.combine import add_up

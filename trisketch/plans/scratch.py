@@ -4,6 +4,7 @@ Writing a result cuts its lineage, lets it outlive any executor, and tells its e
 what a join needs to know before it may broadcast.
 """
 
+import logging
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from trisketch.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _roots: dict[str, OwnFolder] = {}
 _roots_lock = threading.Lock()
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("open_scope", default=None)
@@ -44,6 +46,7 @@ def materialize(frame: DataFrame, label: str, **metrics: str) -> Stored:
     figures = (F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items())
     frame.observe(observation, *figures).write.parquet(folder.path)
     measured = observation.get
+    _log.info("wrote %s: %s", label, measured)
     written = spark.read.schema(frame.schema).parquet(folder.path)
     return Stored(written, measured["rows"], folder, measured)
 

@@ -101,7 +101,7 @@ FROM spectrum x JOIN spectrum y ON y.freq >= x.freq GROUP BY x.freq, x.n_items""
 
 
 def zipf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a power law to each port's frequencies, to judge how well a sketch will do."""
+    """Fit a power law to each port's frequencies, to tell how well a sketch will do."""
     return histogram.zipf_fit(inputs.kept_frequencies(spark, data_dir, "port"), ["port"])
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators.graph import baskets, colors, edges, reports, triangles
+from trisketch.operators.graph import baskets, colors, estimators, reports, triangles
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import inputs, sql
 from trisketch.queries.inputs import COLORING
@@ -57,10 +57,7 @@ FROM (SELECT DISTINCT batch_id FROM graph_edges) b"""
 
 def triangle_count_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count edges and triangles inside each of four random parts of the edges."""
-    parts = 4
-    split = edges.split_edges(inputs.edges(spark, data_dir), parts)
-    every_part = spark.range(parts).selectExpr("int(id) AS part")
-    return triangles.triangle_count_by(split, ["part"], every_part)
+    return estimators.triangle_count_by_part(inputs.edges(spark, data_dir), parts=4)
 
 
 def triangle_count_by_color(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.functions.parsing import parse_item
+
 
 def open_feed(spark: SparkSession, feed: str) -> DataFrame:
     """The lines of ``tcp://host:port``, or of the text files that appear in a folder.
@@ -25,6 +27,12 @@ def feed_options(feed: str) -> tuple[str, dict[str, str]]:
     return "socket", {"host": address.hostname, "port": str(address.port)}
 
 
+def parse_item_lines(lines: DataFrame) -> DataFrame:
+    """Add ``item`` to every line of a table or stream; it is null where the line is malformed."""
+    # A generator runs once per row, whereas a projection is repeated inside later filters.
+    return lines.select("*", F.explode(F.array(parse_item())).alias("item"))
+
+
 def spool_text() -> Column:
     """A ``(batch_id, line)`` row as a line of a spool: the batch, a tab and the line unchanged.
 

@@ -104,7 +104,7 @@ class DeduplicatedFrequencies(RangeJob):
 
     TABLES = {
         "messages": compacted("msg_id BIGINT, item BIGINT"),
-        "histogram": summed("item BIGINT, freq BIGINT, deliveries BIGINT", ["item"]),
+        "deliveries": HISTOGRAM,
     }
 
     def absorb(self, rows: DataFrame) -> Update:
@@ -112,17 +112,16 @@ class DeduplicatedFrequencies(RangeJob):
         delivered = materialize(item_frequencies(rows, ["msg_id"]), "delivered")
         known = rows_matching(self.store.read("messages"), delivered, message)
         fresh = delivered.frame.join(known, message, "left_anti").select(*message)
-        counts = add_up(
-            ["item"],
-            fresh.selectExpr("item", "1L AS freq"),
-            delivered.frame.selectExpr("item", "freq AS deliveries"),
-        )
-        return Update({"messages": fresh, "histogram": counts})
+        deliveries = add_up(["item"], delivered.frame.drop("msg_id"))
+        return Update({"messages": fresh, "deliveries": deliveries})
 
     def result(self) -> DataFrame:
         """``(item, freq, redelivered)``."""
-        counts = self.store.read("histogram")
-        return counts.selectExpr("item", "freq", "deliveries - freq AS redelivered")
+        return add_up(
+            ["item"],
+            self.store.read("messages").selectExpr("item", "1L AS freq", "-1L AS redelivered"),
+            self.store.unmerged("deliveries").selectExpr("item", "freq AS redelivered"),
+        )
 
 
 class HeavyHitters(RangeJob):

@@ -1,12 +1,12 @@
 """Take in an item stream: parse it, set bad lines aside, and stop when enough has come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import ItemRange
 from trisketch.functions.numeric import over_square
-from trisketch.functions.parsing import parse_item
 from trisketch.operators.frequency.histogram import filter_range, item_frequencies, moments
+from trisketch.sources.item_streams import parse_item_lines
 from trisketch.sources.tables import one_row
 from trisketch.streaming.frequencies import HISTOGRAM
 from trisketch.streaming.job import StreamJob, Update, require_in_order
@@ -21,7 +21,7 @@ class ItemLoader(StreamJob):
     TABLES = {"items": Table("batch_id BIGINT, item BIGINT"), "quarantine": _QUARANTINE}
 
     def absorb(self, rows: DataFrame) -> Update:
-        parsed = _parsed(_with_batch_id(rows, self.store.epoch + 1))
+        parsed = parse_item_lines(_with_batch_id(rows, self.store.epoch + 1))
         items = parsed.where("item IS NOT NULL").select("batch_id", "item")
         return Update({"items": items, "quarantine": _bad_lines(parsed)})
 
@@ -34,8 +34,8 @@ class ItemIngest(StreamJob):
     """Accepts whole batches while fewer than ``threshold`` rows have come, and drops the rest.
 
     Every row counts towards the threshold, and the batch that crosses it is kept whole. A batch is
-    the rows of one ``batch_id``, or one micro-batch if the stream has no such column. The total and
-    the histogram of the items in range are committed together.
+    the rows of one ``batch_id``, or one micro-batch if the stream has no such column. Batches must
+    come in rising order. The total and the histogram of the items in range are committed together.
     """
 
     TABLES = {"histogram": HISTOGRAM}
@@ -69,8 +69,7 @@ class ItemIngest(StreamJob):
         gate = self._gate(rows, last_batch)
         if gate.first is None:
             return Update({})
-        if self.threshold is not None:
-            require_in_order(gate.first, last_batch)
+        require_in_order(gate.first, last_batch)
         total = self.total_items + gate.rows
         # The crossing batch may go on in the next micro-batch, until a later batch shows up.
         finished = gate.dropped or (
@@ -113,7 +112,7 @@ class ItemIngest(StreamJob):
             over_square("f2", "f1").alias("f2_norm"),
         )
 
-    def _gate(self, rows: DataFrame, last_batch: int | None):
+    def _gate(self, rows: DataFrame, last_batch: int | None) -> Row:
         """Decide from the sizes of a micro-batch's batches how far it is accepted."""
         resumed = "false" if last_batch is None else f"batch_id = {last_batch}"
         before = f"{self.total_items}L + sum(n) OVER (ORDER BY batch_id) - n"
@@ -138,7 +137,7 @@ class LineIngest(ItemIngest):
     TABLES = {**ItemIngest.TABLES, "quarantine": _QUARANTINE}
 
     def changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
-        parsed = _parsed(accepted)
+        parsed = parse_item_lines(accepted)
         return {**super().changes(parsed), "quarantine": _bad_lines(parsed)}
 
 
@@ -146,10 +145,5 @@ def _with_batch_id(rows: DataFrame, number: int) -> DataFrame:
     return rows if "batch_id" in rows.columns else rows.selectExpr(f"{number}L AS batch_id", "*")
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    # A generator runs once per row, whereas a projection is repeated inside later filters.
-    return lines.select("batch_id", "line", F.explode(F.array(parse_item())).alias("item"))
-
-
 def _bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("item IS NULL").select("batch_id", "line")

@@ -6,6 +6,7 @@ that is delivered again is recognised by its folder. Like Spark's own streaming
 needs a file system that renames atomically, and one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ _MANIFEST = "_manifest.json"
 _MAX_UNMERGED_PARTS = 32
 _CHEAP_REWRITE_BYTES = 8 * 2**20
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,6 +41,11 @@ class Table:
     replace: bool = False
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def is_log(self) -> bool:
+        """Whether every part that was ever written stays a part of the table."""
+        return self.merge is None and not self.replace
+
 
 def summed(schema: str, keys: Sequence[str]) -> Table:
     """A table whose other columns add up per key."""
@@ -76,7 +84,11 @@ class TableStore:
 
     def unmerged(self, name: str) -> DataFrame:
         """The table's rows with pending changes as rows of their own, to filter before merging."""
-        return self._scan(name, self._paths(name))
+        paths = self._paths(name)
+        if paths and self._tables[name].is_log:
+            # The manifest names only a log's newest part, or it would grow for ever.
+            paths = [f"{self._path('*')}/table={name}"]
+        return self._scan(name, paths)
 
     def newest(self, name: str) -> DataFrame:
         """The rows that were appended last."""
@@ -91,14 +103,15 @@ class TableStore:
             table = self._tables[name]
             rewrite = table.merge is not None and self._due_for_rewrite(name)
             frames[name] = table.merge(stack(self.unmerged(name), frame)) if rewrite else frame
-            parts[name] = [epoch] if rewrite or table.replace else [*parts[name], epoch]
+            parts[name] = [*parts[name], epoch] if table.merge and not rewrite else [epoch]
         manifest = {"parts": parts, "progress": {**self.progress, **progress}}
         written = OwnFolder(self._spark, self._folder, "_pending")
         self._write(frames, written.path)
         filesystem.write_json(self._spark, f"{written.path}/{_MANIFEST}", manifest)
         written.publish(self._path(epoch))
         self.epoch, self._parts, self.progress = epoch, parts, manifest["progress"]
-        self._tidy(written, changes)
+        _log.info("committed %s: %s", written.path, ", ".join(changes) or "no changes")
+        self._tidy(written, [name for name in changes if not self._tables[name].is_log])
 
     def _tidy(self, written: OwnFolder, changed: Iterable[str]) -> None:
         """Remove this run's replaced parts, one epoch late so that a running read can finish."""
@@ -139,5 +152,5 @@ class TableStore:
     def _paths(self, name: str) -> list[str]:
         return [f"{self._path(epoch)}/table={name}" for epoch in self._parts[name]]
 
-    def _path(self, epoch: int) -> str:
+    def _path(self, epoch: int | str) -> str:
         return f"{self._folder}/epoch={epoch}"
