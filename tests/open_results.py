@@ -121,7 +121,8 @@ def approx_triangles_partitions(result, truth):
 @check
 def approx_triangles_as_partitioned(result, truth):
     [(pieces, edges, sampled, estimate)] = tuples(result, "pieces edges sampled_triangles estimate")
-    assert (edges, estimate) == (len(truth.edges), sampled * pieces**2)
+    assert edges == len(truth.edges) and sampled <= truth.triangles
+    assert pieces > 1 or estimate == sampled == truth.triangles
     assert_near_count(estimate, truth.triangles, pieces)
 
 

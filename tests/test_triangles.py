@@ -81,10 +81,21 @@ def test_estimators_are_exact_without_sampling(spark):
     count = len(brute.triangles(simple))
     compared = reports.compare_estimators(graph(spark, raw), 1, draw_hashes(2, seed=0))
     assert rows(compared) == [(len(raw), 1, 2, count, count)]
-    in_one_piece = approx_triangles_as_partitioned(graph(spark, raw), pieces=1)
+    in_one_piece = approx_triangles_as_partitioned(graph(spark, raw).coalesce(1))
     assert rows(in_one_piece) == [(1, len(simple), count, count)]
 
 
+@pytest.mark.parametrize(("coalesce", "piece_rows", "pieces"), [(False, 10**6, 8), (True, 9000, 3)])
+def test_estimate_from_even_and_uneven_pieces(spark, coalesce, piece_rows, pieces):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    k200 = graph(session, clique(range(200)) * 2)
+    found = approx_triangles_as_partitioned(k200, piece_rows).first()
+    assert (found.pieces, found.edges) == (pieces, 19_900)
+    assert found.estimate == pytest.approx(1_313_400, rel=0.03)
+
+
 def test_adaptive_estimate_stops_at_the_first_agreement(spark):
     congruent = graph(spark, clique([0, 8191, 16382]))
     tried = estimators.adaptive_color_estimate(congruent, draw_hashes(3, seed=0), start_colors=64)

@@ -1,17 +1,14 @@
 """The in-task part of a sweep of ``trisketch.operators.graph.levels``."""
 
 import itertools
-import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The helpers below travel with their tasks, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from trisketch.plans.chunks import map_chunks
 
 # A task holds about this many seats at a time, however large its partition is.
 SEATS_PER_CHUNK = 100_000
@@ -30,29 +27,15 @@ def settle_homes(
     in one chunk gives a single row at its new level, or none if it stays. All others keep their
     level inside the chunk and give one row per seat, to be added up across tasks.
     """
-
-    def settle_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            yield from _settle_chunk(chunk, member, group).to_batches()
-
     seat = [*member, *dict.fromkeys(itertools.chain(*group))]
     place = F.expr(f"if(load > {MAX_LOAD_AT_HOME}, xxhash64({', '.join(seat)}), home)")
     # The order is total, so that a retried task cuts the same chunks and sends the same tallies.
     gathered = seats.withColumn("home", place).repartition("home")
     ordered = gathered.sortWithinPartitions("home", *seat).drop("home")
     schema = ", ".join(f"{name} BIGINT" for name in (*member, "level", "floor", "n"))
-    return ordered.mapInArrow(settle_partition, schema)
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= SEATS_PER_CHUNK:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+    return map_chunks(
+        ordered, lambda chunk: _settle_chunk(chunk, member, group), schema, SEATS_PER_CHUNK
+    )
 
 
 def _settle_chunk(

@@ -1,52 +1,40 @@
 """The cheapest triangle estimate: count inside each Spark partition and scale up."""
 
-import math
-import sys
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.arguments import require_positive
 from trisketch.operators.graph.edges import canonical_edges
+from trisketch.plans.chunks import map_chunks
 
-# The helpers below travel with their tasks, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_ROWS_PER_PIECE = 4_000_000
 
+def approx_triangles_as_partitioned(edges: DataFrame, piece_rows: int = 2_000_000) -> DataFrame:
+    """One row ``(pieces, edges, sampled_triangles, estimate)``, from one shuffle and no join.
 
-def approx_triangles_as_partitioned(edges: DataFrame, pieces: int | None = None) -> DataFrame:
-    """One row ``(pieces, edges, sampled_triangles, estimate)``, without any join.
+    Merging the copies of each edge leaves the edges in random partitions. Those are the pieces,
+    however many Spark chose to make; one of more than ``piece_rows`` edges is cut further. The
+    triangles inside pieces are divided by the chance that three edges share a piece of these sizes.
 
-    Spark's own partitioner divides the rows into one piece per core, or ``pieces``, and into more
-    where a piece would not fit in a task. Copies of an edge are merged first, or they would turn up
-    in several pieces and inflate the estimate. The result depends on the cluster's size, and its
-    noise grows with the number of pieces; ``approx_triangles_partitions`` has neither drawback.
+    The result depends on the cluster's settings, and its noise grows with the number of pieces.
+    ``approx_triangles_partitions`` has neither drawback.
     """
-    if pieces is None:
-        pieces = edges.sparkSession.sparkContext.defaultParallelism
-    require_positive(pieces=pieces)
-    pieces = max(pieces, math.ceil(edges.count() / MAX_ROWS_PER_PIECE))
-    # Keyed on the bare columns, this shuffle would be dropped as a repeat of the one before it,
-    # and adaptive execution would then be free to merge the pieces.
-    divided = canonical_edges(edges).repartition(pieces, F.xxhash64("src", "dst"))
-    return divided.mapInArrow(_count_piece, "edges BIGINT, triangles BIGINT").selectExpr(
-        f"{pieces} AS pieces",
-        "coalesce(sum(edges), 0) AS edges",
+    # Sorting by a hash makes the further cuts random as well.
+    divided = canonical_edges(edges).sortWithinPartitions(F.xxhash64("src", "dst"))
+    pieces = map_chunks(divided, _count_piece, "n BIGINT, triangles BIGINT", piece_rows)
+    triples = "(double({0}) * ({0} - 1) * ({0} - 2))".format
+    scale = f"try_divide({triples('sum(n)')}, sum({triples('n')}))"
+    return pieces.selectExpr(
+        "count(*) AS pieces",
+        "coalesce(sum(n), 0) AS edges",
         "coalesce(sum(triangles), 0) AS sampled_triangles",
-        f"coalesce(sum(triangles), 0) * {pieces**2}L AS estimate",
+        f"coalesce(sum(triangles) * {scale}, 0) AS estimate",
     )
 
 
-def _count_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        piece = pa.Table.from_batches(batches)
-        triangles = _count_triangles(piece["src"].to_numpy(), piece["dst"].to_numpy())
-        yield pa.record_batch({"edges": [len(piece)], "triangles": [triangles]})
+def _count_piece(piece: pa.Table) -> pa.Table:
+    triangles = _count_triangles(piece["src"].to_numpy(), piece["dst"].to_numpy())
+    return pa.table({"n": [len(piece)], "triangles": [triangles]})
 
 
 def _count_triangles(src: np.ndarray, dst: np.ndarray) -> int:

@@ -1 +1 @@
-"""Plan shapes that the operators share: stored intermediates, skew-proof joins and ranking."""
+"""Plan shapes that the operators share: stored intermediates, skew-proof joins, ranking."""

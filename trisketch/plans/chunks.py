@@ -1,0 +1,29 @@
+"""Run NumPy code inside tasks, on pieces of bounded size."""
+
+import inspect
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+
+def map_chunks(
+    frame: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str, rows: int
+) -> DataFrame:
+    """Apply ``work`` to each partition, about ``rows`` consecutive rows at a time."""
+    # The function's module travels with the task, so executors need not install this package.
+    cloudpickle.register_pickle_by_value(inspect.getmodule(work))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= rows:
+                yield from work(pa.Table.from_batches(held)).to_batches()
+                held, size = [], 0
+        if size:
+            yield from work(pa.Table.from_batches(held)).to_batches()
+
+    return frame.mapInArrow(run, schema)
