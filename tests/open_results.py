@@ -251,6 +251,20 @@ def independent_sketch_second_moment(result, truth):
     ]
 
 
+@check
+def compare_sketch_hashing(result, truth):
+    modular = truth.fetch(
+        f"""WITH {sql.KEPT}, {sql.sketched("port")}
+        SELECT g, 'modular', avg(rel_err), max(f2_est / f2)
+        FROM estimates JOIN moments USING (g) WHERE rank <= 20 GROUP BY g ORDER BY g"""
+    )
+    found = sorted(tuples(result, "port sketch avg_rel_err f2_ratio"))
+    assert found[1::2] == [pytest.approx(row) for row in modular]
+    for (port, name, error, f2_ratio), other in zip(found[::2], modular, strict=True):
+        assert (port, name, f2_ratio) == (other[0], "independent", pytest.approx(1, rel=0.1))
+        assert error <= other[2]
+
+
 @check
 def live_frequency_job(result, truth):
     # Below the threshold, it makes no difference where the clock cuts the batches.

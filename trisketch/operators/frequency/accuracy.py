@@ -1,6 +1,6 @@
 """Sketch estimates beside the exact values: reports, error measures and choosing a size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +88,20 @@ def top_k_error(freqs: DataFrame, shape: SketchShape, ks: Sequence[int]) -> Data
     )
 
 
+def compare_sketches(
+    freqs: DataFrame, shapes: Mapping[str, SketchShape], k: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``(*keys, sketch, avg_rel_err, f2_ratio)``: how each named shape does on each stream."""
+    freqs = materialize(freqs, "histogram").frame
+    top, exact, figures = top_k(freqs, k, keys), moments(freqs, keys), []
+    for name, shape in shapes.items():
+        sketch = sketch_of(freqs, shape, keys)
+        errors = _mean_error(estimate_frequencies(sketch, top, shape, keys), keys)
+        measured = stack(exact, sketch_second_moment(sketch, keys), errors)
+        figures.append(measured.withColumn("sketch", F.lit(name)))
+    return _scores([*keys, "sketch"], *figures)
+
+
 def sketch_error_by_frequency(freqs: DataFrame, shape: SketchShape) -> DataFrame:
     """The error on every item, by frequency band; a band runs from one power of two to the next."""
     estimated = with_estimates(sketch_of(freqs, shape), freqs, shape)
@@ -123,10 +137,8 @@ def sketch_size_sweep(
     )
     top = at_every_size(top_k(freqs, k))
     errors = _mean_error(estimate_frequencies(sketches, top, SketchShape(*size, seed), size), size)
-    figures = side_by_side(
-        size, at_every_size(moments(freqs)), sketch_second_moment(sketches, size), errors
-    )
-    return figures.selectExpr(*size, "avg_rel_err", "try_divide(f2_est, double(f2)) AS f2_ratio")
+    exact = at_every_size(moments(freqs))
+    return _scores(size, exact, sketch_second_moment(sketches, size), errors)
 
 
 def smallest_sketch_width(
@@ -178,6 +190,11 @@ def smallest_sketch_width(
     )
 
 
+def _scores(keys: Sequence[str], *figures: DataFrame) -> DataFrame:
+    f2_ratio = "try_divide(f2_est, double(f2)) AS f2_ratio"
+    return side_by_side(keys, *figures).selectExpr(*keys, "avg_rel_err", f2_ratio)
+
+
 def _mean_error(estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
     error = relative_error("est_freq", "freq")
     return estimates.groupBy(*keys).agg(F.avg(error).alias("avg_rel_err"))

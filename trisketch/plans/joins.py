@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 BROADCAST_SETTING = "spark.trisketch.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Bounds both the number of hot keys and the copies made of each one's partner rows. Keys with a
-# smaller share than this resolves are left to adaptive skew-join handling.
+# Bounds both the number of hot keys and the copies made of each one's partner rows. Lighter keys
+# that still stand out on a very large cluster are left to Spark's adaptive skew join.
 MAX_SALTS = 1024
 
 

@@ -13,6 +13,7 @@ from trisketch.sources.tables import load_hashes, read_table
 COLORING = Coloring(colors=4, hash=ColorHash(a=1234, b=567))
 WANTED = ItemRange(left=-1_000_000, right=4_000_000_000)
 SHAPE = SketchShape(depth=5, width=6000)
+INDEPENDENT_SHAPE = SketchShape(depth=5, width=6000, seed=0)
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from trisketch.operators.frequency import accuracy
 from trisketch.operators.frequency.sketch import sketch_of
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import inputs, sql
-from trisketch.queries.inputs import SHAPE, WANTED
+from trisketch.queries.inputs import INDEPENDENT_SHAPE, SHAPE, WANTED
 from trisketch.sources.tables import read_table
 
 
@@ -82,6 +82,13 @@ SELECT 1::BIGINT << i AS band_start, count(*) AS n_items,
 FROM estimates JOIN range(62) bands(i) ON freq >> i = 1 GROUP BY i"""
 
 
+def compare_sketch_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per port, what independent hashing gains over modular hashing at the same size."""
+    freqs = inputs.kept_frequencies(spark, data_dir, "port")
+    shapes = {"modular": SHAPE, "independent": INDEPENDENT_SHAPE}
+    return accuracy.compare_sketches(freqs, shapes, k=20, keys=["port"])
+
+
 def sketch_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sixteen sketch sizes by their errors on the top twenty and on the second moment."""
     freqs = inputs.kept_frequencies(spark, data_dir)

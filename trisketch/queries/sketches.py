@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trisketch.operators.frequency import applications, sketch
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import inputs, sql
-from trisketch.queries.inputs import SHAPE, WANTED
+from trisketch.queries.inputs import INDEPENDENT_SHAPE, SHAPE, WANTED
 from trisketch.sources import sketch_store
 from trisketch.sources.tables import read_table
 
-INDEPENDENT_SHAPE = replace(SHAPE, seed=0)
-
 _PERIODS = f"""batches AS (
     SELECT batch_id, row_number() OVER (ORDER BY batch_id) > count(*) OVER () // 2 AS late
     FROM (SELECT DISTINCT batch_id FROM item_arrivals)),

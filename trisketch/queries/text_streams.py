@@ -35,7 +35,8 @@ READ_ITEM_STREAM_SQL = f"WITH {_PARSED} SELECT * FROM parsed WHERE item IS NOT N
 
 def stream_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report exact and sketched statistics once ten million items have come, or the input ends."""
-    job = _replay(spark, data_dir).feed(_new_job(spark))
+    job = _new_job(spark)
+    _replay(spark, data_dir).feed(job)
     return job.write_report(f"{job.folder}/report")
 
 
@@ -47,7 +48,8 @@ FROM (SELECT count(*) AS total_items FROM accepted) LEFT JOIN moments m ON true"
 
 def stream_top_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the top items beside their estimates once ten million have come, or the input ends."""
-    job = _replay(spark, data_dir).feed(_new_job(spark))
+    job = _new_job(spark)
+    _replay(spark, data_dir).feed(job)
     return job.write_top_items(f"{job.folder}/top-items")
 
 
