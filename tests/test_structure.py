@@ -53,7 +53,7 @@ def test_long_tube_does_not_take_a_sweep_per_ring(spark, early_chain_search):
 
 def test_shortcuts_never_change_the_levels(spark, monkeypatch):
     monkeypatch.setattr(levels, "SWEEPS_PER_CHAIN_SEARCH", 2)
-    monkeypatch.setattr(local_levels, "SEATS_PER_CHUNK", 1)
+    monkeypatch.setattr(local_levels, "GROUPS_PER_CHUNK", 1)
     monkeypatch.setattr(local_levels, "MAX_LOAD_AT_HOME", 6)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")

@@ -10,6 +10,7 @@ from trisketch.arguments import require_positive
 from trisketch.functions.coloring import ONE_COLOR, ColorHash, colorings_of
 from trisketch.operators.graph.edges import arcs, canonical_edges, degrees
 from trisketch.operators.graph.estimators import single_colored
+from trisketch.operators.graph.seating import TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import add_up
 from trisketch.plans.joins import Sized, lookup
@@ -20,16 +21,11 @@ from trisketch.plans.scratch import materialize
 _MAX_WEDGE_POOL = 1000
 
 
-def triangle_sides(triangles: DataFrame, *keep: str) -> DataFrame:
-    """The three edges ``(src, dst)`` of every listed triangle."""
-    sides = ", ".join(f"struct({low} AS src, {high} AS dst)" for low, high in ("uv", "uw", "vw"))
-    return triangles.selectExpr(f"inline(array({sides}))", *keep)
-
-
 def edge_support(edges: DataFrame) -> DataFrame:
     """``(src, dst, support)``: the number of triangles that every edge lies in."""
     graph = OrientedGraph(edges)
-    return add_up(["src", "dst"], graph.edges(), triangle_sides(graph.triangles(), "1L AS support"))
+    sides = TRIANGLE_SIDES.rows(graph.triangles(), keep=["1L AS support"])
+    return add_up(["src", "dst"], graph.edges(), sides)
 
 
 def vertex_clustering(edges: DataFrame) -> DataFrame:

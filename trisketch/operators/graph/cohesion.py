@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from trisketch.operators.graph.clustering import edge_support
 from trisketch.operators.graph.edges import arcs, canonical_edges, degrees
-from trisketch.operators.graph.levels import Seating, settle_levels
+from trisketch.operators.graph.levels import settle_levels
+from trisketch.operators.graph.seating import EDGE_ENDS, TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import stack
 from trisketch.plans.joins import HotKeys, Sized
 from trisketch.plans.scratch import materialize
 
-_ENDS = Seating(member=("vertex",), seats=(("src",), ("dst",)))
-_SIDES = Seating(member=("src", "dst"), seats=(("u", "v"), ("u", "w"), ("v", "w")))
-
 # Two vertices are close if they share two neighbours or more, and this share of either one's.
 _CLOSE_SHARE = 1 / 8
 _HOME_RADIUS = 3
@@ -21,16 +19,17 @@ _HOME_RADIUS = 3
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours."""
-    settled = settle_levels(canonical_edges(edges), _ENDS)
-    return _ENDS.rows(settled, "level").groupBy("vertex").agg(F.expr("int(max(level)) AS core"))
+    settled = settle_levels(canonical_edges(edges), EDGE_ENDS)
+    ends = EDGE_ENDS.rows(settled, "level")
+    return ends.groupBy("vertex").agg(F.expr("int(max(level)) AS core"))
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the greatest k for which an edge lies in the ``k_truss``."""
     graph = OrientedGraph(edges)
-    settled = settle_levels(graph.triangles(), _SIDES, _locate_edges)
+    settled = settle_levels(graph.triangles(), TRIANGLE_SIDES, _locate_edges)
     return (
-        stack(graph.edges(), _SIDES.rows(settled, "level"))
+        stack(graph.edges(), TRIANGLE_SIDES.rows(settled, "level"))
         .groupBy("src", "dst")
         .agg(F.expr("int(coalesce(max(level), 0) + 2) AS truss"))
     )
@@ -42,8 +41,8 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be 2 or more, not {k}")
     if k == 2:
         return edge_support(edges)
-    settled = settle_levels(list_triangles(edges), _SIDES, _locate_edges, needed=k - 2)
-    sides = _SIDES.rows(settled.where("floor > 0"))
+    settled = settle_levels(list_triangles(edges), TRIANGLE_SIDES, _locate_edges, needed=k - 2)
+    sides = TRIANGLE_SIDES.rows(settled.where("floor > 0"))
     return sides.groupBy("src", "dst").agg(F.expr("count(*) AS support"))
 
 
@@ -55,7 +54,7 @@ def _locate_edges(edges: Sized) -> DataFrame:
     """
     degree = materialize(degrees(edges.frame), "degrees")
     hubs = HotKeys(degree.frame, ["vertex"], load="degree")
-    close = _ENDS.attach(edges.frame.where("load >= 2"), degree, hubs, degree="degree").where(
+    close = EDGE_ENDS.attach(edges.frame.where("load >= 2"), degree, hubs, degree="degree").where(
         f"load >= {_CLOSE_SHARE}D * greatest(degree_0, degree_1)"
     )
     steps = arcs(materialize(close.select("src", "dst"), "close").frame)
@@ -64,7 +63,7 @@ def _locate_edges(edges: Sized) -> DataFrame:
         known = Sized(_least_home(reached), degree.rows).select("vertex AS neighbor", "home")
         reached = steps.join(known.join_side(), "neighbor")
     homes = materialize(_least_home(reached), "homes")
-    return _ENDS.attach(edges.frame, homes, hubs, home="home").selectExpr(
+    return EDGE_ENDS.attach(edges.frame, homes, hubs, home="home").selectExpr(
         "src", "dst", "load", "coalesce(least(home_0, home_1), xxhash64(src, dst)) AS home"
     )
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph.clustering import triangle_sides
 from trisketch.operators.graph.edges import arcs, canonical_edges
+from trisketch.operators.graph.seating import TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import add_up
 from trisketch.plans.joins import HotKeys, Sized, lookup
@@ -44,7 +44,7 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     each of its sides, so an edge in n triangles makes n ties and not n^2.
     """
     numbered = list_triangles(edges).withColumn("triangle", F.monotonically_increasing_id())
-    sides = triangle_sides(materialize(numbered, "triangles").frame, "triangle")
+    sides = TRIANGLE_SIDES.rows(materialize(numbered, "triangles").frame, keep=["triangle"])
     shared = materialize(
         sides.groupBy("src", "dst").agg(
             F.expr("min(triangle) AS anchor"), F.expr("count(*) AS support")

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.components import connected_components
-from trisketch.operators.graph.local_levels import settle_homes
-from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching
+from trisketch.operators.graph.local_levels import at_each_home, settle_homes
+from trisketch.operators.graph.seating import Seating
+from trisketch.plans.joins import HotKeys, Sized, rows_matching
 from trisketch.plans.scratch import Stored, materialize
 
 # The overlay is written into the groups when it covers more than this share of the members.
@@ -35,42 +36,6 @@ OVERLAY_SHARE = 0.15
 SWEEPS_PER_CHAIN_SEARCH = 32
 
 
-@dataclass(frozen=True)
-class Seating:
-    """The columns that name a member, and for each seat of a group the columns that name its own.
-
-    A group keeps a value ``x`` of the member in seat i as the column ``x_i``.
-    """
-
-    member: tuple[str, ...]
-    seats: tuple[tuple[str, ...], ...]
-
-    @property
-    def group(self) -> list[str]:
-        """The columns that name a group."""
-        return list(dict.fromkeys(itertools.chain(*self.seats)))
-
-    def each(self, template: str) -> list[str]:
-        """The template once per seat, with ``{i}`` as the seat's number."""
-        return [template.format(i=i) for i in range(len(self.seats))]
-
-    def attach(self, groups: DataFrame, table: Sized, hot: HotKeys, **values: str) -> DataFrame:
-        """Look up values from a table of members for every seat of every group."""
-        for i, seat in enumerate(self.seats):
-            ids = (f"{name} AS {column}" for name, column in zip(self.member, seat, strict=True))
-            wanted = (f"{value} AS {name}_{i}" for name, value in values.items())
-            groups = lookup(groups, table.select(*ids, *wanted), seat, hot)
-        return groups
-
-    def rows(self, groups: DataFrame, *values: str, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per seat: its member with its ``values``, and the group's columns to keep."""
-        structs = []
-        for i, seat in enumerate(self.seats):
-            ids = (f"{column} AS {name}" for name, column in zip(self.member, seat, strict=True))
-            structs.append(f"struct({', '.join([*ids, *(f'{x}_{i} AS {x}' for x in values)])})")
-        return groups.selectExpr(f"inline(array({', '.join(structs)}))", *keep)
-
-
 def settle_levels(
     groups: DataFrame,
     seating: Seating,
@@ -196,22 +161,23 @@ class _Sweeps:
 
     def _seats_to_recount(self, groups: DataFrame, moved_seats: int | None) -> DataFrame:
         """``(*member, level, floor, n)`` for all seats of every member whose level is in doubt."""
-        seating = self.seating
+        lowest = 0 if self.needed else 1
         if self.by_home:
-            unit, values = ["home"], ("level", "load", "home")
-            keep = ["floor", *seating.group, *seating.each("level_{i}")]
-        else:
-            unit, values, keep = seating.member, ("level",), ["floor"]
-        seats = seating.rows(groups, *values, keep=keep).where(f"level > {0 if self.needed else 1}")
-        if moved_seats is not None:
-            losses = seating.rows(groups, *values, keep=["floor", "floor_before"]).where(
-                "floor < floor_before AND floor < level AND level <= floor_before"
-            )
-            at_most = moved_seats * (len(seating.seats) - 1)
-            seats = rows_matching(seats, Sized(losses, at_most), unit)
-        if self.by_home:
-            return settle_homes(seats, seating.member, seating.seats)
-        return seats.withColumn("n", F.lit(1))
+            visits = at_each_home(groups, self.seating, above=lowest)
+            return settle_homes(self._of_losers(visits, groups, moved_seats), self.seating)
+        seats = self.seating.rows(groups, "level", keep=["floor", "1 AS n"])
+        return self._of_losers(seats.where(f"level > {lowest}"), groups, moved_seats)
+
+    def _of_losers(self, rows: DataFrame, groups: DataFrame, moved_seats: int | None) -> DataFrame:
+        """The rows of the members, or the homes, that have just lost a group, if those are few."""
+        if moved_seats is None:
+            return rows
+        home = ["home"] if self.by_home else []
+        losses = self.seating.rows(groups, "level", *home, keep=["floor", "floor_before"]).where(
+            "floor < floor_before AND floor < level AND level <= floor_before"
+        )
+        at_most = moved_seats * (len(self.seating.seats) - 1)
+        return rows_matching(rows, Sized(losses, at_most), home or self.seating.member)
 
     def _told_apart(self, level: str) -> str:
         return f"if({level} >= {self.needed}, {self.needed}L, 0L)" if self.needed else level

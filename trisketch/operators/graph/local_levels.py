@@ -1,72 +1,91 @@
 """The in-task part of a sweep of ``trisketch.operators.graph.levels``."""
 
-import itertools
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from trisketch.operators.graph.seating import Seating
 from trisketch.plans.chunks import map_chunks
 
-# A task holds about this many seats at a time, however large its partition is.
-SEATS_PER_CHUNK = 100_000
+# A task holds about this many groups at a time, however large its partition is.
+GROUPS_PER_CHUNK = 50_000
 
 # A member with more seats than this is scattered over the tasks, not brought to its home.
 MAX_LOAD_AT_HOME = 10_000
 
 
-def settle_homes(
-    seats: DataFrame, member: Sequence[str], group: Sequence[Sequence[str]]
-) -> DataFrame:
-    """Bring each home's seats together and lower their levels as far as that part shows.
+def at_each_home(groups: DataFrame, seating: Seating, above: int) -> DataFrame:
+    """Each group once per ``home`` of its members above a level, with its ``place`` in the shuffle.
 
-    A seat has its member's ``level``, ``load`` and ``home``, and the members, levels and ``floor``
-    of its group. The result is tallies ``(*member, level, floor, n)``. A member whose seats all lie
-    in one chunk gives a single row at its new level, or none if it stays. All others keep their
-    level inside the chunk and give one row per seat, to be added up across tasks.
+    A seat keeps its ``load`` in the one copy that stands for it, and has 0 in the others.
     """
-    seat = [*member, *dict.fromkeys(itertools.chain(*group))]
-    place = F.expr(f"if(load > {MAX_LOAD_AT_HOME}, xxhash64({', '.join(seat)}), home)")
+    scattered = f"xxhash64({', '.join(seating.group)})"
+    place = f"if(load_{{i}} > {MAX_LOAD_AT_HOME}, {scattered}, home_{{i}}) AS place"
+    visits = groups.selectExpr(
+        "*", *seating.each(f"struct(home_{{i}} AS home, {place}) AS visit_{{i}}")
+    ).selectExpr("*", f"inline(array_distinct(array({', '.join(seating.each('visit_{i}'))})))")
+    stands_for = f"visit_{{i}} = struct(home, place) AND level_{{i}} > {above}"
+    return visits.selectExpr(
+        "home",
+        "place",
+        *seating.group,
+        *seating.each("level_{i}"),
+        *seating.each(f"if({stands_for}, load_{{i}}, 0) AS load_{{i}}"),
+    ).where(" OR ".join(seating.each("load_{i} > 0")))
+
+
+def settle_homes(visits: DataFrame, seating: Seating) -> DataFrame:
+    """Bring the rows of ``at_each_home`` together and lower levels as far as each part shows.
+
+    The result is tallies ``(*member, level, floor, n)``. A member whose seats all lie in one chunk
+    gives a single row at its new level, or none if it stays. All others keep their level inside
+    the chunk and give one row per seat, to be added up across tasks.
+    """
+    member, seats = seating.member, seating.seats
     # The order is total, so that a retried task cuts the same chunks and sends the same tallies.
-    gathered = seats.withColumn("home", place).repartition("home")
-    ordered = gathered.sortWithinPartitions("home", *seat).drop("home")
-    schema = ", ".join(f"{name} BIGINT" for name in (*member, "level", "floor", "n"))
+    ordered = visits.repartition("place").sortWithinPartitions("place", *seating.group, "home")
     return map_chunks(
-        ordered, lambda chunk: _settle_chunk(chunk, member, group), schema, SEATS_PER_CHUNK
+        ordered.drop("home", "place"),
+        lambda chunk: _settle_chunk(chunk, member, seats),
+        ", ".join(f"{name} BIGINT" for name in (*member, "level", "floor", "n")),
+        GROUPS_PER_CHUNK,
     )
 
 
 def _settle_chunk(
-    chunk: pa.Table, member: Sequence[str], group: Sequence[Sequence[str]]
+    chunk: pa.Table, member: Sequence[str], seats: Sequence[Sequence[str]]
 ) -> pa.Table:
-    def column(*names: str) -> np.ndarray:
+    def by_seat(names: Iterable[str]) -> np.ndarray:
         return np.concatenate([chunk[name].to_numpy() for name in names])
 
-    ids = _dense_ids(column(*names) for names in zip(member, *group, strict=True))
-    own, *fellows = ids.reshape(-1, len(chunk))
+    keys = [by_seat(names) for names in zip(*seats, strict=True)]
+    before, load = (by_seat(f"{x}_{i}" for i in range(len(seats))) for x in ("level", "load"))
+    ids = _dense_ids(keys)
     level = np.zeros(ids.max() + 1, np.int64)
-    level[ids] = column("level", *(f"level_{i}" for i in range(len(group))))
-    load, floor = column("load"), column("floor")
-    whole = recount = np.bincount(own)[own] == load
+    level[ids] = before
+    seat = np.flatnonzero(load)
+    own, group = ids[seat], seat % len(chunk)
+
+    def floors() -> np.ndarray:
+        return level[ids].reshape(len(seats), -1).min(axis=0)[group]
 
+    floor = floors()
+    whole = recount = np.bincount(own)[own] == load[seat]
     while recount.any():
         recounted, h_index = _h_index(own[recount], floor[recount])
         level[recounted] = h_index
-        floor_before, floor = floor, np.minimum.reduce([level[fellow] for fellow in fellows])
+        floor_before, floor = floor, floors()
         lost_a_group = np.zeros(len(level), bool)
         lost_a_group[own[floor < np.minimum(floor_before, level[own])]] = True
         recount = whole & lost_a_group[own]
 
-    first_seat = np.zeros(len(chunk), bool)
+    first_seat = np.zeros(len(seat), bool)
     first_seat[np.unique(own, return_index=True)[1]] = True
-    return (
-        chunk.select([*member, "level"])
-        .append_column("floor", [np.where(whole, level[own], floor)])
-        .append_column("n", [np.where(whole, load, 1)])
-        .filter(~whole | (first_seat & (level[own] < column("level"))))
-    )
+    tallies = {name: values[seat] for name, values in zip([*member, "level"], [*keys, before])}
+    tallies |= {"floor": np.where(whole, level[own], floor), "n": np.where(whole, load[seat], 1)}
+    return pa.table(tallies).filter(~whole | (first_seat & (level[own] < before[seat])))
 
 
 def _dense_ids(key_columns: Iterable[np.ndarray]) -> np.ndarray:

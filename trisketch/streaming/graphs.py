@@ -184,7 +184,7 @@ def _grow(store: TableStore, rows: DataFrame) -> tuple[Stored, Sized]:
     new = materialize(offered.agg(F.expr("min(batch_id) AS batch_id")), "offered")
     known, n_known = store.read("edges"), store.progress.get("edges", 0)
     if n_known:
-        repeats = rows_matching(known, new, _EDGE)
+        repeats = Sized(rows_matching(known, new, _EDGE), n_known).join_side()
         new = materialize(new.frame.join(repeats, _EDGE, "left_anti"), "new")
     return new, Sized(stack(known.drop("batch_id"), new.frame), n_known + new.rows)
 
