@@ -10,6 +10,7 @@ from trisketch.functions.coloring import ColorHash
 from trisketch.operators.graph.estimators import approx_triangles_partitions, median_color_estimate
 from trisketch.operators.graph.triangles import triangle_count_by
 from trisketch.plans.combine import side_by_side
+from trisketch.plans.concurrency import run_together
 
 
 def compare_estimators(
@@ -20,9 +21,13 @@ def compare_estimators(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """The median colouring estimate beside the estimate from as many edge parts as colours."""
-    by_color = median_color_estimate(edges, colors, hashes, keys)
-    by_part = approx_triangles_partitions(edges, [colors], seed, keys)
-    return side_by_side(keys, _header(edges, colors, hashes, keys), by_color, by_part).selectExpr(
+    header = _header(edges, colors, hashes, keys)
+    estimates = run_together(
+        edges.sparkSession,
+        lambda: median_color_estimate(edges, colors, hashes, keys),
+        lambda: approx_triangles_partitions(edges, [colors], seed, keys),
+    )
+    return side_by_side(keys, header, *estimates).selectExpr(
         *keys,
         "n_edges",
         "colors",

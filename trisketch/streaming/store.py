@@ -8,14 +8,14 @@ needs a file system that renames atomically, and one writer at a time.
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trisketch.plans.combine import add_up, side_by_side, stack
+from trisketch.plans.concurrency import run_together
 from trisketch.sources import filesystem
 from trisketch.sources.filesystem import OwnFolder
 from trisketch.sources.tables import no_rows
@@ -132,15 +132,13 @@ class TableStore:
         return reader.parquet(*paths).select(*StructType.fromDDL(schema).names)
 
     def _write(self, frames: Mapping[str, DataFrame], folder: str) -> None:
-        @inheritable_thread_target(self._spark)
         def write(name: str) -> None:
             frame, columns = frames[name], self._tables[name].partition_by
             if columns:
                 frame = frame.hint("rebalance", *columns)
             frame.write.parquet(f"{folder}/table={name}", partitionBy=list(columns))
 
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(write, frames))
+        run_together(self._spark, *(partial(write, name) for name in frames))
 
     def _due_for_rewrite(self, name: str) -> bool:
         sizes = [filesystem.size_in_bytes(self._spark, path) for path in self._paths(name)]
