@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These only make thousands of tiny jobs quicker.
+        .config("spark.driver.extraJavaOptions", "-Xmn768m")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Any plan that needs a cartesian product fails its test.
