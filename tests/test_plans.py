@@ -1,10 +1,12 @@
 """Size-checked broadcasts, salting, ranking and the shared folder."""
 
+import time
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.frames import clique, frame, graph, rows
@@ -75,6 +77,12 @@ def test_intermediates_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     assert outside.frame.count() == 3
 
 
+def test_figures_are_read_back_if_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda self: time.sleep(5)))
+    monkeypatch.setattr("trisketch.plans.scratch._OBSERVATION_WAIT_SECONDS", 0.01)
+    assert materialize(spark.range(5), "lost", top="max(id)").metrics == {"rows": 5, "top": 4}
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ what a join needs to know before it may broadcast.
 """
 
 import logging
+import queue
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -21,6 +22,8 @@ from trisketch.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_WAIT_SECONDS = 5
+
 _log = logging.getLogger(__name__)
 _roots: dict[str, OwnFolder] = {}
 _roots_lock = threading.Lock()
@@ -43,11 +46,11 @@ def materialize(frame: DataFrame, label: str, **metrics: str) -> Stored:
     """Write a frame to the shared folder, measuring its rows and any SQL aggregates on the way."""
     spark = frame.sparkSession
     folder, observation = scratch_folder(spark, label), Observation()
-    figures = (F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items())
+    figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
     frame.observe(observation, *figures).write.parquet(folder.path)
-    measured = observation.get
-    _log.info("wrote %s: %s", label, measured)
     written = spark.read.schema(frame.schema).parquet(folder.path)
+    measured = _observed(observation) or written.agg(*figures).first().asDict()
+    _log.info("wrote %s: %s", label, measured)
     return Stored(written, measured["rows"], folder, measured)
 
 
@@ -85,6 +88,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _observed(observation: Observation) -> dict[str, Any] | None:
+    """The figures, unless they fail to come: a busy cluster may drop the event that brings them."""
+    answer = queue.SimpleQueue()
+    threading.Thread(target=lambda: answer.put(observation.get), daemon=True).start()
+    try:
+        return answer.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except queue.Empty:
+        return None
+
+
 def _default_shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := context.getCheckpointDir():
