@@ -5,6 +5,7 @@ down the path that it takes on very large data. The empty tables have only job a
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -48,5 +49,7 @@ def test_result(results, folders, name, data):
         CHECKS[name](result, Truth(folders[data]))
 
 
-def test_every_query_says_what_it_is_for():
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -64,6 +64,13 @@ def test_shortcuts_never_change_the_levels(spark, monkeypatch):
     assert dict(rows(cohesion.core_numbers(graph(session, raw)))) == brute.core_numbers(edges)
 
 
+def test_edge_between_twin_hubs_lies_in_every_triangle(spark):
+    pages = range(3 * local_levels.MAX_LOAD_AT_HOME)
+    book = graph(spark, [(-2, -1), (0, 1), *((hub, page) for hub in (-2, -1) for page in pages)])
+    grades = cohesion.truss_numbers(book).groupBy("truss").count()
+    assert rows(grades) == [(3, 2 * len(pages) - 4), (4, 6)]
+
+
 def test_clique_has_no_limit_on_its_grade(spark):
     k40 = graph(spark, clique(range(40)))
     assert rows(cohesion.truss_numbers(k40).select("truss").distinct()) == [(40,)]

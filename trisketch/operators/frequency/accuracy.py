@@ -168,6 +168,7 @@ def smallest_sketch_width(
         [*keys, "row_id", "slot"],
         how="inner",
     )
+    # Two buckets coincide for as many doublings as their gap has trailing zero bits.
     gap = f"((bucket - target) DIV {narrowest.width})"
     survived = f"least(bit_count(~{gap} & ({gap} - 1)), {doublings}) AS survived"
     item = [*keys, "item", "own"]

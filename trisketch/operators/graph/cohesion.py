@@ -49,8 +49,9 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
 def _locate_edges(edges: Sized) -> DataFrame:
     """Add a ``home`` to ``(src, dst, load)`` that the edges of a close-knit group tend to share.
 
-    A vertex's home is the least hash within a few steps between close vertices, so a hub does not
-    tie groups together. Homes decide only how soon a result is reached.
+    A vertex's home is the least hash within a few steps between close vertices, and an edge lives
+    with its end of lower degree. So a hub neither ties groups together nor gathers its edges. Homes
+    decide only how soon a result is reached.
     """
     degree = materialize(degrees(edges.frame), "degrees")
     hubs = HotKeys(degree.frame, ["vertex"], load="degree")
@@ -59,14 +60,14 @@ def _locate_edges(edges: Sized) -> DataFrame:
     )
     steps = arcs(materialize(close.select("src", "dst"), "close").frame)
     reached = steps.selectExpr("vertex", "least(xxhash64(vertex), xxhash64(neighbor)) AS home")
+    least_home = F.expr("min(home) AS home")
     for _ in range(_HOME_RADIUS - 1):
-        known = Sized(_least_home(reached), degree.rows).select("vertex AS neighbor", "home")
-        reached = steps.join(known.join_side(), "neighbor")
-    homes = materialize(_least_home(reached), "homes")
-    return EDGE_ENDS.attach(edges.frame, homes, hubs, home="home").selectExpr(
-        "src", "dst", "load", "coalesce(least(home_0, home_1), xxhash64(src, dst)) AS home"
+        known = reached.groupBy(F.expr("vertex AS neighbor")).agg(least_home)
+        reached = steps.join(Sized(known, degree.rows).join_side(), "neighbor")
+    everyone = stack(reached, degree.frame.selectExpr("*", "xxhash64(vertex) AS home"))
+    homes = materialize(
+        everyone.groupBy("vertex").agg(least_home, F.expr("max(degree) AS degree")), "homes"
+    )
+    return EDGE_ENDS.attach(edges.frame, homes, hubs, home="home", degree="degree").selectExpr(
+        "src", "dst", "load", "if(degree_0 <= degree_1, home_0, home_1) AS home"
     )
-
-
-def _least_home(reached: DataFrame) -> DataFrame:
-    return reached.groupBy("vertex").agg(F.expr("min(home) AS home"))

@@ -9,6 +9,9 @@ from trisketch.plans.combine import add_up
 from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching, salted_join
 from trisketch.plans.scratch import materialize
 
+# A vertex of higher degree is noted even if no pair names it, as it may be a hot common neighbour.
+_NOTABLE_DEGREE = 1000
+
 
 class PairSearch:
     """Finds the common neighbours of distinct ``pairs`` in a simple ``graph``.
@@ -25,7 +28,7 @@ class PairSearch:
         if not graph.small:
             self._arcs = rows_matching(self._arcs, Sized(asked, 2 * pairs.rows), ["vertex"])
         loads = add_up(["vertex"], asked, self._arcs.selectExpr("vertex", "1L AS degree"))
-        self._ends = materialize(loads.where("asks > 0"), "pair-ends")
+        self._ends = materialize(loads.where(f"asks > 0 OR degree > {_NOTABLE_DEGREE}"), "ends")
         self._hubs = HotKeys(self._ends.frame, ["vertex"], load="degree")
         self._much_asked = HotKeys(self._ends.frame, ["vertex"], load="asks")
 
