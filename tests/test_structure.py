@@ -39,12 +39,24 @@ def test_communities_need_a_shared_edge(spark):
     assert rows(found) == [(-2, -1, 3, 3, 1), (0, 1, 2000, 3997, 1998)]
 
 
-def test_long_tail_does_not_take_a_sweep_per_vertex(spark, early_chain_search):
-    raw = clique(range(-3, 1)) + path(range(5000)) + path([*range(6000, 7000), 6000])
+@pytest.mark.parametrize("id_gap", [1, 10**6])
+def test_long_tail_does_not_take_a_sweep_per_vertex(spark, early_chain_search, id_gap):
+    dense = clique(range(-3, 1)) + path(range(5000)) + path([*range(6000, 7000), 6000])
+    raw = [(u * id_gap, v * id_gap) for u, v in dense]
     sizes = cohesion.core_numbers(graph(spark, raw)).groupBy("core").count()
     assert rows(sizes) == [(1, 4999), (2, 1000), (3, 4)]
 
 
+def test_grid_does_not_take_a_sweep_per_layer(spark, caplog):
+    n = 120
+    raw = [(x, x + 1) for x in range(n * n) if (x + 1) % n] + [(x, x + n) for x in range(n * n - n)]
+    raw += clique(range(4093, 4099))
+    with caplog.at_level("INFO", "trisketch"):
+        cores = dict(rows(cohesion.core_numbers(graph(spark, raw))))
+    assert cores == brute.core_numbers(brute.simple(raw))
+    assert 0 < caplog.text.count("wrote changes") < 10
+
+
 def test_long_tube_does_not_take_a_sweep_per_ring(spark, early_chain_search):
     raw = graph(spark, tube(500) + clique(range(-4, 0)))
     assert rows(cohesion.k_truss(raw, 4)) == [(*edge, 2) for edge in clique(range(-4, 0))]

@@ -16,10 +16,19 @@ from trisketch.plans.scratch import materialize
 _CLOSE_SHARE = 1 / 8
 _HOME_RADIUS = 3
 
+_IDS_PER_HOME = 4096
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours."""
-    settled = settle_levels(canonical_edges(edges), EDGE_ENDS)
+    """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours.
+
+    Meshes and road maps peel only one thin layer per sweep, but their ids usually follow their
+    layout. So where most edges join nearby ids, runs of ids are settled together.
+    """
+    nearby = f"src DIV {_IDS_PER_HOME} = dst DIV {_IDS_PER_HOME}"
+    [ids_are_local] = edges.selectExpr(f"2 * count_if({nearby}) > count(*)").first()
+    locate = _locate_by_id if ids_are_local else None
+    settled = settle_levels(canonical_edges(edges), EDGE_ENDS, locate)
     ends = EDGE_ENDS.rows(settled, "level")
     return ends.groupBy("vertex").agg(F.expr("int(max(level)) AS core"))
 
@@ -46,6 +55,10 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     return sides.groupBy("src", "dst").agg(F.expr("count(*) AS support"))
 
 
+def _locate_by_id(vertices: Sized) -> DataFrame:
+    return vertices.frame.selectExpr("*", f"vertex DIV {_IDS_PER_HOME} AS home")
+
+
 def _locate_edges(edges: Sized) -> DataFrame:
     """Add a ``home`` to ``(src, dst, load)`` that the edges of a close-knit group tend to share.
 
