@@ -54,14 +54,23 @@ def materialize(frame: DataFrame, label: str, **metrics: str) -> Stored:
     return Stored(written, measured["rows"], folder, measured)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Save a frame in the shared folder, and free the shuffle files behind it at once.
+
+    Spark would keep those until a garbage collection, so the shuffles of a job with several heavy
+    steps would all lie on the executors' disks together.
+    """
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_root(spark).path)
+    saved = frame.checkpoint()
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused place in the shared folder. It lasts until its scope or the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _default_shared_folder(spark)
-    with _roots_lock:
-        if shared not in _roots:
-            _roots[shared] = OwnFolder(spark, shared, "trisketch")
-            _roots[shared].remove_on_exit()
-    folder = OwnFolder(spark, _roots[shared].path, label)
+    folder = OwnFolder(spark, _root(spark).path, label)
     if (scope := _open_scope.get()) is not None:
         scope.append(folder)
     return folder
@@ -98,6 +107,15 @@ def _observed(observation: Observation) -> dict[str, Any] | None:
         return None
 
 
+def _root(spark: SparkSession) -> OwnFolder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _default_shared_folder(spark)
+    with _roots_lock:
+        if shared not in _roots:
+            _roots[shared] = OwnFolder(spark, shared, "trisketch")
+            _roots[shared].remove_on_exit()
+        return _roots[shared]
+
+
 def _default_shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := context.getCheckpointDir():

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,17 @@ def require_unused(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} exists already")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to a program that is not Spark."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+def glob_escaped(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder fits the glob pattern."""
     system, target = _resolve(spark, pattern)
