@@ -50,7 +50,7 @@ def histogram_report(
     ``f1^2``. The three ratios are null for an empty histogram.
     """
     f2_est = sketch_second_moment(sketch, keys)
-    errors = _mean_error(top_k_estimates(freqs, sketch, shape, k, keys), keys)
+    errors = _mean_error(sketch, top_k(freqs, k, keys), shape, keys)
     return side_by_side(keys, totals, moments(freqs, keys), f2_est, errors).select(
         *keys,
         *(F.expr(f"coalesce({n}, 0) AS {n}") for n in ("total_items", "f1", "distinct_items")),
@@ -96,7 +96,7 @@ def compare_sketches(
     top, exact, figures = top_k(freqs, k, keys), moments(freqs, keys), []
     for name, shape in shapes.items():
         sketch = sketch_of(freqs, shape, keys)
-        errors = _mean_error(estimate_frequencies(sketch, top, shape, keys), keys)
+        errors = _mean_error(sketch, top, shape, keys)
         measured = stack(exact, sketch_second_moment(sketch, keys), errors)
         figures.append(measured.withColumn("sketch", F.lit(name)))
     return _scores([*keys, "sketch"], *figures)
@@ -136,7 +136,7 @@ def sketch_size_sweep(
         .where("row_id < depth")
     )
     top = at_every_size(top_k(freqs, k))
-    errors = _mean_error(estimate_frequencies(sketches, top, SketchShape(*size, seed), size), size)
+    errors = _mean_error(sketches, top, SketchShape(*size, seed), size)
     exact = at_every_size(moments(freqs))
     return _scores(size, exact, sketch_second_moment(sketches, size), errors)
 
@@ -196,6 +196,12 @@ def _scores(keys: Sequence[str], *figures: DataFrame) -> DataFrame:
     return side_by_side(keys, *figures).selectExpr(*keys, "avg_rel_err", f2_ratio)
 
 
-def _mean_error(estimates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    error = relative_error("est_freq", "freq")
-    return estimates.groupBy(*keys).agg(F.avg(error).alias("avg_rel_err"))
+def _mean_error(
+    sketch: DataFrame, items: DataFrame, shape: SketchShape, keys: Sequence[str]
+) -> DataFrame:
+    # Items that the sketch cannot tell apart ask it once, so a narrow sketch has no crowded cell.
+    question = shape.residue().alias("item") if shape.modular else "item"
+    alike = items.groupBy(*keys, question, "freq").count()
+    errors = F.sum(relative_error("est_freq", "freq") * F.col("count"))
+    estimates = estimate_frequencies(sketch, alike, shape, keys)
+    return estimates.groupBy(*keys).agg((errors / F.sum("count")).alias("avg_rel_err"))

@@ -17,9 +17,6 @@ from trisketch.plans.joins import Sized, lookup
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import materialize
 
-# The most neighbours of one sampled vertex that its wedges are drawn from.
-_MAX_WEDGE_POOL = 1000
-
 
 def edge_support(edges: DataFrame) -> DataFrame:
     """``(src, dst, support)``: the number of triangles that every edge lies in."""
@@ -121,10 +118,13 @@ def _draw_vertices(vertices: Sized, n: int, seed: int) -> Sized:
 
 
 def _draw_wedges(around: DataFrame, draws: int, seed: int) -> DataFrame:
-    """The two outer ends ``(src, dst)`` of ``draws`` uniform wedges at every vertex."""
+    """The two outer ends ``(src, dst)`` of ``draws`` uniform wedges at every vertex.
+
+    As many ends as the wedges can use are drawn by lot from all the neighbours, and then paired.
+    """
     shuffled = around.withColumn("lot", F.expr(f"xxhash64({seed}L, vertex, neighbor)"))
     pools = (
-        top_rows(shuffled, min(2 * draws, _MAX_WEDGE_POOL), ["lot"], ["vertex"])
+        top_rows(shuffled, 2 * draws, ["lot"], ["vertex"])
         .groupBy("vertex")
         .agg(F.expr("sort_array(collect_list(neighbor)) AS pool"))
     )

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trisketch.plans.joins import salt_count
+from trisketch.plans.scratch import materialize
 
 
 def top_rows(
@@ -12,23 +13,40 @@ def top_rows(
 ) -> DataFrame:
     """The ``k`` greatest rows of each group in the order of the ``by`` columns, with a ``rank``.
 
-    ``by`` should leave no ties. ``k`` may name a column that is constant within each group.
+    ``by`` should leave no ties. ``k`` may be large, or name a column that is constant per group.
     """
+    threshold = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not isinstance(k, int) or k > threshold:
+        with_k = [*keys, k] if isinstance(k, str) and k not in keys else keys
+        return _top_by_ranges(frame, k, by, with_k)
+    # For so few, Spark keeps only each partition's best rows ahead of the shuffle.
     if not keys:
         frame = frame.orderBy(*by, ascending=False).limit(k)
-    elif not _spark_prunes_before_shuffle(frame, k):
-        salt = f"pmod(xxhash64({', '.join(by)}), {salt_count(frame.sparkSession)})"
-        frame = _first(frame, k, by, [*keys, salt]).drop("rank")
-    return _first(frame, k, by, keys)
+    return frame.selectExpr(f"{_row_number(by, keys)} AS rank", "*").where(f"rank <= {k}")
 
 
-def _first(frame: DataFrame, k: int | str, by: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
+def _top_by_ranges(
+    frame: DataFrame, k: int | str, by: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Cut the order into one range per task, and rank within the ranges that begin above ``k``."""
+    ranged = frame.repartitionByRange(*keys, *map(F.desc, by))
+    rows = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges").frame
+    piece = [*keys, "_range"]
+    ahead = f"sum(count) OVER ({_partition(keys)} ORDER BY _range) - count AS _ahead"
+    sizes = rows.groupBy(piece).count().selectExpr(*piece, ahead)
+    leading = materialize(sizes.where(f"_ahead < {k}"), "leading")
+    return (
+        rows.join(leading.join_side(), piece)
+        .selectExpr(f"_ahead + {_row_number(by, piece)} AS rank", *frame.columns)
+        .where(f"rank <= {k}")
+        .withColumn("rank", F.col("rank").cast(frame.selectExpr(str(k)).schema[0].dataType))
+    )
+
+
+def _row_number(by: Sequence[str], groups: Sequence[str]) -> str:
     order = ", ".join(f"{column} DESC" for column in by)
-    ranked = frame.selectExpr(f"row_number() OVER ({partition} ORDER BY {order}) AS rank", "*")
-    return ranked.where(f"rank <= {k}")
+    return f"row_number() OVER ({_partition(groups)} ORDER BY {order})"
 
 
-def _spark_prunes_before_shuffle(frame: DataFrame, k: int | str) -> bool:
-    threshold = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    return isinstance(k, int) and k <= threshold
+def _partition(groups: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(groups)}" if groups else ""

@@ -8,7 +8,7 @@ import logging
 import queue
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -42,12 +42,14 @@ class Stored(Sized):
         self.folder.remove()
 
 
-def materialize(frame: DataFrame, label: str, **metrics: str) -> Stored:
+def materialize(
+    frame: DataFrame, label: str, partition_by: Sequence[str] = (), **metrics: str
+) -> Stored:
     """Write a frame to the shared folder, measuring its rows and any SQL aggregates on the way."""
     spark = frame.sparkSession
     folder, observation = scratch_folder(spark, label), Observation()
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
-    frame.observe(observation, *figures).write.parquet(folder.path)
+    frame.observe(observation, *figures).write.parquet(folder.path, partitionBy=list(partition_by))
     written = spark.read.schema(frame.schema).parquet(folder.path)
     measured = _observed(observation) or written.agg(*figures).first().asDict()
     _log.info("wrote %s: %s", label, measured)
