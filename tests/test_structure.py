@@ -1,6 +1,7 @@
 """Cores, trusses, components and baskets on the shapes that are hardest for them."""
 
 import random
+import re
 from math import comb
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests import brute
 from tests.frames import clique, frame, graph, odd_graph, path, rows
 from trisketch import ColorHash, Coloring
-from trisketch.operators.graph import baskets, cohesion, components, levels, local_levels
+from trisketch.operators.graph import baskets, cohesion, components, levels
 
 
 def strip(n):
@@ -47,14 +48,28 @@ def test_long_tail_does_not_take_a_sweep_per_vertex(spark, early_chain_search, i
     assert rows(sizes) == [(1, 4999), (2, 1000), (3, 4)]
 
 
-def test_grid_does_not_take_a_sweep_per_layer(spark, caplog):
-    n = 120
+@pytest.mark.parametrize("id_gap", [1, 10**6])
+def test_late_sweeps_of_a_grid_open_only_the_folders_of_the_frontier(spark, monkeypatch, id_gap):
+    n, opened, frontiers, materialize = 12, [], [], levels.materialize
     raw = [(x, x + 1) for x in range(n * n) if (x + 1) % n] + [(x, x + n) for x in range(n * n - n)]
-    raw += clique(range(4093, 4099))
-    with caplog.at_level("INFO", "trisketch"):
-        cores = dict(rows(cohesion.core_numbers(graph(spark, raw))))
+    raw = [(u * id_gap, v * id_gap) for u, v in raw + clique(range(-5, 1))]
+
+    def note_folders(plan, label, **options):
+        stored = materialize(plan, label, **options)
+        if label == "changes":
+            steps = plan._jdf.queryExecution().optimizedPlan().toString()
+            listed = re.findall(r"folder#\d+ (?:INSET|IN|=) \(?([\d, ]+)", steps)
+            opened.append({int(folder) for folder in re.findall(r"\d+", " ".join(listed))})
+            ends = stored.frame.where("fresh").selectExpr("explode(array(src, dst)) AS vertex")
+            homes = ends.selectExpr("pmod(xxhash64(vertex), 56)")
+            frontiers.append({folder for (folder,) in rows(homes)})
+        return stored
+
+    monkeypatch.setattr(levels, "SEATS_PER_FOLDER", 10)
+    monkeypatch.setattr(levels, "materialize", note_folders)
+    cores = dict(rows(cohesion.core_numbers(graph(spark, raw))))
     assert cores == brute.core_numbers(brute.simple(raw))
-    assert 0 < caplog.text.count("wrote changes") < 10
+    assert opened[1:] == frontiers[:-1] and len(opened[-1]) < 56
 
 
 def test_long_tube_does_not_take_a_sweep_per_ring(spark, early_chain_search):
@@ -63,21 +78,16 @@ def test_long_tube_does_not_take_a_sweep_per_ring(spark, early_chain_search):
     assert rows(cohesion.truss_numbers(raw).groupBy("truss").count()) == [(3, 7490), (4, 6)]
 
 
-def test_shortcuts_never_change_the_levels(spark, monkeypatch):
-    monkeypatch.setattr(levels, "SWEEPS_PER_CHAIN_SEARCH", 2)
-    monkeypatch.setattr(local_levels, "GROUPS_PER_CHUNK", 1)
-    monkeypatch.setattr(local_levels, "MAX_LOAD_AT_HOME", 6)
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+def test_chain_searches_never_change_the_levels(spark, early_chain_search):
     raw = odd_graph(seed=1)
     edges = brute.simple(raw)
-    trusses = cohesion.truss_numbers(graph(session, raw)).collect()
+    trusses = cohesion.truss_numbers(graph(spark, raw)).collect()
     assert {(u, v): k for u, v, k in trusses} == brute.truss_numbers(edges)
-    assert dict(rows(cohesion.core_numbers(graph(session, raw)))) == brute.core_numbers(edges)
+    assert dict(rows(cohesion.core_numbers(graph(spark, raw)))) == brute.core_numbers(edges)
 
 
 def test_edge_between_twin_hubs_lies_in_every_triangle(spark):
-    pages = range(3 * local_levels.MAX_LOAD_AT_HOME)
+    pages = range(30_000)
     book = graph(spark, [(-2, -1), (0, 1), *((hub, page) for hub in (-2, -1) for page in pages)])
     grades = cohesion.truss_numbers(book).groupBy("truss").count()
     assert rows(grades) == [(3, 2 * len(pages) - 4), (4, 6)]
@@ -101,10 +111,11 @@ def test_overlapping_giant_baskets_are_counted_exactly(either, n_large):
     rng, coloring = random.Random(n_large), Coloring(2, ColorHash(1234, 567))
     sizes = [rng.randrange(6, 16) for _ in range(n_large)] + [1, 2, 3, 4] * 40
     lines = [(i, item) for i, size in enumerate(sizes) for item in rng.sample(range(-50, 70), size)]
-    lines += [*lines[:20], (None, 1), (0, None)]
+    twins = [(basket, item + 1000 * n) for basket, item in lines if item < -40 for n in (1, 2, 3)]
+    lines += [*twins, *lines[:20], (None, 1), (0, None)]
     edges = brute.basket_edges(lines)
     counts = len(brute.neighbors(edges)), len(edges), len(brute.triangles(edges))
-    found = baskets.copurchase_triangles(frame(either, lines, "basket, item"), coloring, 5)
+    found = baskets.copurchase_triangles(frame(either, lines, "basket, item"), coloring)
     assert rows(found) == [(*counts, brute.color_estimate(edges, coloring))]
 
 
@@ -114,3 +125,20 @@ def test_giant_basket_is_not_expanded(spark):
     lines = lines.union(frame(spark, [(1, -1), (1, 0), (1, 1)], "basket, item"))
     found = baskets.copurchase_triangles(lines, Coloring(1, ColorHash(1, 0)))
     assert rows(found) == [(n + 1, comb(n, 2) + 2, comb(n, 3) + 1, comb(n, 3) + 1)]
+
+
+def test_two_overlapping_giant_baskets_are_not_expanded(spark):
+    n, shared = 100_000, 40_000
+    lines = spark.range(2 * n).selectExpr(
+        f"id DIV {n} AS basket", f"id - basket * {shared} AS item"
+    )
+    edges, triangles = (2 * comb(n, k) - comb(shared, k) for k in (2, 3))
+    found = baskets.copurchase_triangles(lines, Coloring(1, ColorHash(1, 0)))
+    assert rows(found) == [(2 * n - shared, edges, triangles, triangles)]
+
+
+def test_giant_basket_is_not_expanded_even_if_no_two_items_are_twins(spark):
+    n = 100_000
+    lines = spark.range(n).selectExpr("stack(3, -1L, id, id, id, id, ~id) AS (basket, item)")
+    found = baskets.copurchase_triangles(lines, Coloring(1, ColorHash(1, 0)))
+    assert rows(found) == [(2 * n, comb(n, 2) + n, comb(n, 3), comb(n, 3))]

@@ -1,6 +1,7 @@
 """Exact counts, colourings and estimators on graphs small enough to work out by hand."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from tests import brute
 from tests.frames import HIGHEST, LOWEST, clique, frame, graph, odd_graph, path, rows, wheel
 from trisketch import ColorHash, Coloring, draw_hashes
 from trisketch.operators.graph import colors, edges, estimators, reports, triangles
-from trisketch.operators.graph.partitioned import approx_triangles_as_partitioned
+from trisketch.plans.combine import stack
 
 PARITY = Coloring(2, ColorHash(a=1, b=0))
 FOUR_COLORS = Coloring(4, ColorHash(a=1234, b=567))
@@ -81,21 +82,34 @@ def test_estimators_are_exact_without_sampling(spark):
     count = len(brute.triangles(simple))
     compared = reports.compare_estimators(graph(spark, raw), 1, draw_hashes(2, seed=0))
     assert rows(compared) == [(len(raw), 1, 2, count, count)]
-    in_one_piece = approx_triangles_as_partitioned(graph(spark, raw).coalesce(1))
+    in_one_piece = estimators.approx_triangles_as_partitioned(graph(spark, raw).coalesce(1))
     assert rows(in_one_piece) == [(1, len(simple), count, count)]
 
 
-@pytest.mark.parametrize(("coalesce", "piece_rows", "pieces"), [(False, 10**6, 8), (True, 9000, 3)])
-def test_estimate_from_even_and_uneven_pieces(spark, coalesce, piece_rows, pieces):
+def in_pieces(spark, pieces):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
-    k200 = graph(session, clique(range(200)) * 2)
-    found = approx_triangles_as_partitioned(k200, piece_rows).first()
-    assert (found.pieces, found.edges) == (pieces, 19_900)
+    session.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return stack(*(graph(session, piece).coalesce(1) for piece in pieces))
+
+
+@pytest.mark.parametrize("cuts", [(0, 5000, 10_000, 15_000, None), (0, 9000, 18_000, None)])
+def test_estimate_from_even_and_uneven_pieces(spark, cuts):
+    k200 = random.Random(0).sample(clique(range(200)), 19_900)
+    pieces = [k200[start:end] for start, end in pairwise(cuts)]
+    found = estimators.approx_triangles_as_partitioned(in_pieces(spark, pieces)).first()
+    assert (found.pieces, found.edges) == (len(pieces), 19_900)
     assert found.estimate == pytest.approx(1_313_400, rel=0.03)
 
 
+def test_each_partition_of_raw_rows_is_a_graph_of_its_own(spark):
+    raw = odd_graph()
+    pieces = [raw[:200], raw[100:], raw[::2] * 2]
+    simple = [brute.simple(piece) for piece in pieces]
+    expected = (3, sum(map(len, simple)), sum(len(brute.triangles(piece)) for piece in simple))
+    found = estimators.approx_triangles_as_partitioned(in_pieces(spark, pieces)).first()
+    assert found[:3] == expected
+
+
 def test_adaptive_estimate_stops_at_the_first_agreement(spark):
     congruent = graph(spark, clique([0, 8191, 16382]))
     tried = estimators.adaptive_color_estimate(congruent, draw_hashes(3, seed=0), start_colors=64)

@@ -1,42 +1,53 @@
 """The graph of items that share a basket, such as parts that were ordered together.
 
-A basket of n items is a clique of about n^2/2 edges, so the largest baskets are not expanded.
-Each item instead gets a ``mask`` with one bit per giant basket that holds it. Two items are
-*implicitly* adjacent if their masks meet, and items of one mask are interchangeable, so those edges
-and their triangles are counted by formula. Only the other, *explicit* edges are ever listed.
+A basket of n items is a clique of about n^2/2 edges, so as few of them as possible are listed.
+Items of one colour that lie in exactly the same baskets are interchangeable, and become one vertex
+with a ``weight``. The edges inside the largest basket are counted by formula.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.coloring import Coloring
-from trisketch.operators.graph.triangles import OrientedGraph
-from trisketch.plans.combine import add_up
+from trisketch.functions.coloring import Coloring, share_color_in_any
+from trisketch.operators.graph.triangles import list_triangles
+from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
-from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import materialize
 
-# A mask has room for this many giant baskets; any further ones are expanded like the rest.
-_MASK_BITS = 64
-
 # The whole graph and each colour class are counted together, as values of a ``scope`` column.
 _WHOLE_GRAPH = -1
 
 
-def copurchase_triangles(lines: DataFrame, coloring: Coloring, giant_size: int = 256) -> DataFrame:
+def copurchase_triangles(lines: DataFrame, coloring: Coloring) -> DataFrame:
     """One row ``(vertices, edges, triangles, estimate)`` for rows ``(basket, item)``.
 
     The three counts are exact, and the estimate is that of the colouring.
     """
     rows = lines.selectExpr("basket", "bigint(item) AS item").dropna()
-    large = materialize(rows.groupBy("basket").count().where(f"count > {giant_size}"), "large")
-    if large.rows:
-        counts = _count_with_giants(rows, large, coloring)
-    else:
-        graph = OrientedGraph(_scoped_edges(_pairs_in_small(rows), coloring), ["scope"])
-        counts = add_up(["scope"], _vertices(_ends(graph)), graph.counts())
+    members = materialize(rows.distinct(), "members").frame
+    sizes = materialize(
+        members.groupBy("basket").count(), "sizes", largest="max(struct(count, basket))"
+    )
+    largest_size, largest = sizes.metrics["largest"] or (0, None)
+    in_largest = F.col("basket").eqNullSafe(largest)
+    vertices = materialize(
+        _merge_twins(members.withColumn("inside", in_largest), coloring),
+        "vertices",
+        merged="count_if(weight > 1)",
+    )
+    popular = HotKeys(vertices.frame, ["item"], load="baskets")
+    seated = lookup(members.where(~in_largest), vertices, ["item"], popular, "inner")
+    crowded = HotKeys(sizes.frame.where(~in_largest), ["basket"], load="pow(count, 2)")
+    edges = materialize(_pairs(seated, crowded), "edges").frame
+    weights = Sized(vertices.frame.where("weight > 1"), vertices.metrics["merged"])
+    in_cliques = vertices.frame.where(f"weight > 1 OR inside AND {largest_size > 1}")
+    counts = add_up(
+        ["scope"],
+        _vertices_with_neighbors(in_cliques, edges),
+        _within_cliques(vertices.frame, coloring),
+        _between_two_cliques(edges, coloring),
+        _among_three_vertices(edges, weights, popular, coloring),
+    )
     whole = f"scope = {_WHOLE_GRAPH}"
     figures = counts.selectExpr(
         *(f"if({whole}, {n}, 0) AS {n}" for n in ("vertices", "edges", "triangles")),
@@ -45,121 +56,64 @@ def copurchase_triangles(lines: DataFrame, coloring: Coloring, giant_size: int =
     return add_up((), figures)
 
 
-def _count_with_giants(rows: DataFrame, large: Sized, coloring: Coloring) -> DataFrame:
-    edges, masks = _explicit_edges_and_masks(rows, large)
-    edges = _scoped_edges(edges, coloring)
-    masks = masks.withColumn("scope", _scopes("item", coloring))
-    graph = OrientedGraph(edges, ["scope"])
-    return add_up(
-        ["scope"],
-        _vertices(_ends(graph).unionByName(masks.drop("mask"))),
-        graph.counts(),
-        _with_one_implicit_side(edges),
-        _with_implicit_apex(edges, masks),
+def _merge_twins(members: DataFrame, coloring: Coloring) -> DataFrame:
+    """``(item, weight, baskets, inside)``; a set of baskets is known by its size and 128 bits."""
+    marks = [F.expr(f"bit_xor(xxhash64({half}, basket)) AS mark_{half}") for half in (0, 1)]
+    items = members.groupBy("item").agg(
+        F.expr("count(*) AS baskets"), F.expr("any(inside) AS inside"), *marks
     )
+    twins = items.groupBy("mark_0", "mark_1", "baskets", "inside", coloring.of("item"))
+    merged = twins.agg(F.expr("min(item) AS item"), F.expr("count(*) AS weight"))
+    return merged.select("item", "weight", "baskets", "inside")
 
 
-def _explicit_edges_and_masks(rows: DataFrame, large: Sized) -> tuple[DataFrame, DataFrame]:
-    """The edges that no giant implies, with their ends' masks, and the table ``(item, mask)``."""
-    crowded = HotKeys(large.frame, ["basket"], load="count")
-    in_small = lookup(rows, large, ["basket"], crowded, how="left_anti")
-    in_large = lookup(rows, large, ["basket"], crowded, how="left_semi")
-    members = materialize(in_large.distinct(), "members").frame
-    sizes = members.groupBy("basket").count().where("count > 1")
-    giants = top_rows(sizes, _MASK_BITS, ["count", "basket"])
-    bits = F.broadcast(giants.selectExpr("basket", "shiftleft(1L, rank - 1) AS bit"))
-    masks = materialize(
-        members.join(bits, "basket").groupBy("item").agg(F.expr("bit_or(bit) AS mask")), "masks"
-    )
-    without_bit = members.join(bits, "basket", "left_anti")
-    edges = _pairs_in_small(in_small).union(_pairs_in_large(without_bit)).distinct()
-    popular = HotKeys(rows, ["item"])
-    for end in ("src", "dst"):
-        edges = lookup(edges, masks.select(f"item AS {end}", f"mask AS {end}_mask"), [end], popular)
-    edges = edges.fillna(0, ["src_mask", "dst_mask"]).where("src_mask & dst_mask = 0")
-    return materialize(edges, "explicit").frame, masks.frame
-
-
-def _pairs_in_small(rows: DataFrame) -> DataFrame:
-    """The edges of baskets that are known to have at most ``giant_size`` rows."""
-    baskets = rows.groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items"))
-    stored = materialize(baskets.select("items"), "baskets").frame
-    return stored.selectExpr("items", "posexplode(items) AS (i, src)").selectExpr(
-        "src", "explode(slice(items, i + 2, size(items))) AS dst"
-    )
+def _pairs(seated: DataFrame, crowded: HotKeys) -> DataFrame:
+    """The distinct edges whose ``src`` is outside the largest basket; ``dst`` may be ``inside``."""
+    outer = seated.where("NOT inside").selectExpr("basket", "item AS src", "weight AS src_weight")
+    other = seated.selectExpr("basket", "item AS dst", "weight AS dst_weight", "inside")
+    pairs = salted_join(outer, other, ["basket"], hot_left=crowded.test("basket"))
+    return pairs.where("inside OR src < dst").drop("basket").distinct()
 
 
-def _pairs_in_large(members: DataFrame) -> DataFrame:
-    """The edges of baskets of any size, each basket spread over many tasks."""
-    low, high = (members.selectExpr("basket", f"item AS {end}") for end in ("src", "dst"))
-    return salted_join(low, high, ["basket"], hot_left="true").where("src < dst").drop("basket")
+def _scoped(rows: DataFrame, coloring: Coloring, first: str, *others: str) -> DataFrame:
+    """Each row in the whole graph, and again in a colour class if its vertices are all in one."""
+    one_color = share_color_in_any([coloring], first, *others) if others else F.lit(True)
+    whole = F.lit(_WHOLE_GRAPH)
+    scopes = F.when(one_color, F.array(whole, coloring.of(first))).otherwise(F.array(whole))
+    return rows.withColumn("scope", F.explode(scopes))
 
 
-def _scopes(item: str, coloring: Coloring) -> Column:
-    return F.explode(F.array(F.lit(_WHOLE_GRAPH), coloring.of(item)))
+def _vertices_with_neighbors(in_cliques: DataFrame, edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, src, src_weight, dst, dst_weight) AS (item, weight)")
+    linked = stack(in_cliques.select("item", "weight"), ends).distinct()
+    return linked.selectExpr(f"{_WHOLE_GRAPH} AS scope", "weight AS vertices")
 
 
-def _scoped_edges(edges: DataFrame, coloring: Coloring) -> DataFrame:
-    scoped = edges.withColumn("scope", _scopes("src", coloring))
-    return scoped.where(F.col("scope").isin(F.lit(_WHOLE_GRAPH), coloring.of("dst")))
-
-
-def _ends(graph: OrientedGraph) -> DataFrame:
-    return graph.edges().selectExpr("scope", "explode(array(src, dst)) AS item")
-
-
-def _vertices(items: DataFrame) -> DataFrame:
-    return items.distinct().selectExpr("scope", "1L AS vertices")
+def _within_cliques(vertices: DataFrame, coloring: Coloring) -> DataFrame:
+    """What lies inside the largest basket, or inside one weighted vertex outside of it."""
+    cliques = _scoped(vertices, coloring, "item").groupBy("scope", F.expr("if(inside, NULL, item)"))
+    return cliques.agg(F.expr("sum(weight) AS n")).selectExpr(
+        "scope",
+        "n * (n - 1) DIV 2 AS edges",
+        "cast(edges AS DECIMAL(19,0)) * (n - 2) DIV 3 AS triangles",
+    )
 
 
-def _with_one_implicit_side(explicit: DataFrame) -> DataFrame:
-    """Triangles of a vertex and two explicit neighbours whose masks meet."""
-    around = "struct(src AS vertex, dst_mask AS mask), struct(dst AS vertex, src_mask AS mask)"
-    classes = (
-        explicit.selectExpr("scope", f"inline(array({around}))")
-        .where("mask <> 0")
-        .groupBy("scope", "vertex", "mask")
-        .agg(F.expr("count(*) AS n"))
-    )
-    meeting = _meeting_classes(classes, ["scope", "vertex"]).where("mask <= other")
-    return meeting.selectExpr("scope", "pairs AS triangles")
-
-
-def _with_implicit_apex(explicit: DataFrame, masks: DataFrame) -> DataFrame:
-    """The implicit edges, and the triangles with two or three implicit sides."""
-    classes = masks.groupBy("scope", "mask").agg(F.expr("count(*) AS n"))
-    meeting = materialize(_meeting_classes(classes, ["scope"]), "classes")
-    kind = ["scope", "mask", "other"]
-    bases = add_up(
-        kind,
-        meeting.frame.where("mask <= other").selectExpr(*kind, "pairs AS implied"),
-        explicit.where("src_mask <> 0 AND dst_mask <> 0").selectExpr(
-            "scope", "src_mask AS mask", "dst_mask AS other", "1L AS listed"
-        ),
+def _between_two_cliques(edges: DataFrame, coloring: Coloring) -> DataFrame:
+    """The listed edges, and the triangles that have two corners in one of those cliques."""
+    reached = _scoped(edges, coloring, "src", "dst").groupBy(
+        "scope", "src", "src_weight", F.expr("if(inside, NULL, dst)")
     )
-    apexes = meeting.select("scope", "mask", "other AS apex", "other_n")
-    reached = (
-        lookup(bases, apexes, ["mask", "scope"], how="inner", where=F.expr("apex & other <> 0"))
-        .groupBy(*kind, "implied", "listed")
-        .agg(F.expr("sum(other_n) AS apexes"))
-    )
-    # An implicit edge finds its own two ends among the apexes, and each such triangle three times.
-    all_implicit = "sum(cast(implied AS DECIMAL(19,0)) * (apexes - 2)) DIV 3"
-    return reached.groupBy("scope").agg(
-        F.expr("sum(implied) AS edges"),
-        F.expr(f"sum(listed * apexes) + {all_implicit} AS triangles"),
+    return reached.agg(F.expr("sum(dst_weight) AS n")).selectExpr(
+        "scope", "src_weight * n AS edges", "edges * (src_weight + n - 2) DIV 2 AS triangles"
     )
 
 
-def _meeting_classes(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every two ``(mask, n)`` classes whose masks meet, with their number of item ``pairs``."""
-    bits = f"filter(sequence(0, {_MASK_BITS - 1}), i -> getbit(mask, i) = 1)"
-    by_bit = classes.selectExpr("*", f"explode({bits}) AS bit")
-    others = by_bit.withColumnsRenamed({"mask": "other", "n": "other_n"})
-    # Two masks may share several bits; they are paired at the highest.
-    return (
-        by_bit.join(others, [*keys, "bit"])
-        .where("shiftrightunsigned(mask & other, bit) = 1")
-        .withColumn("pairs", F.expr("if(mask = other, n * (n - 1) DIV 2, n * other_n)"))
-        .drop("bit")
-    )
+def _among_three_vertices(
+    edges: DataFrame, weights: Sized, popular: HotKeys, coloring: Coloring
+) -> DataFrame:
+    found = list_triangles(edges).withColumn("triangles", F.lit(1).cast("long"))
+    for corner in "uvw":
+        weighed = lookup(found, weights.select(f"item AS {corner}", "weight"), [corner], popular)
+        found = weighed.selectExpr("u", "v", "w", "triangles * coalesce(weight, 1) AS triangles")
+    return _scoped(found, coloring, "u", "v", "w").select("scope", "triangles")

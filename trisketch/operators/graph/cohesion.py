@@ -4,43 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.clustering import edge_support
-from trisketch.operators.graph.edges import arcs, canonical_edges, degrees
-from trisketch.operators.graph.levels import settle_levels
+from trisketch.operators.graph.edges import canonical_edges
+from trisketch.operators.graph.levels import settle_floors
 from trisketch.operators.graph.seating import EDGE_ENDS, TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import stack
-from trisketch.plans.joins import HotKeys, Sized
-from trisketch.plans.scratch import materialize
-
-# Two vertices are close if they share two neighbours or more, and this share of either one's.
-_CLOSE_SHARE = 1 / 8
-_HOME_RADIUS = 3
-
-_IDS_PER_HOME = 4096
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours.
-
-    Meshes and road maps peel only one thin layer per sweep, but their ids usually follow their
-    layout. So where most edges join nearby ids, runs of ids are settled together.
-    """
-    nearby = f"src DIV {_IDS_PER_HOME} = dst DIV {_IDS_PER_HOME}"
-    [ids_are_local] = edges.selectExpr(f"2 * count_if({nearby}) > count(*)").first()
-    locate = _locate_by_id if ids_are_local else None
-    settled = settle_levels(canonical_edges(edges), EDGE_ENDS, locate)
-    ends = EDGE_ENDS.rows(settled, "level")
-    return ends.groupBy("vertex").agg(F.expr("int(max(level)) AS core"))
+    """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours."""
+    ends = EDGE_ENDS.rows(settle_floors(canonical_edges(edges), EDGE_ENDS), keep=["floor"])
+    return ends.groupBy("vertex").agg(F.expr("int(max(floor)) AS core"))
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the greatest k for which an edge lies in the ``k_truss``."""
     graph = OrientedGraph(edges)
-    settled = settle_levels(graph.triangles(), TRIANGLE_SIDES, _locate_edges)
+    settled = settle_floors(graph.triangles(), TRIANGLE_SIDES)
     return (
-        stack(graph.edges(), TRIANGLE_SIDES.rows(settled, "level"))
+        stack(graph.edges(), TRIANGLE_SIDES.rows(settled, keep=["floor"]))
         .groupBy("src", "dst")
-        .agg(F.expr("int(coalesce(max(level), 0) + 2) AS truss"))
+        .agg(F.expr("int(coalesce(max(floor), 0) + 2) AS truss"))
     )
 
 
@@ -50,37 +34,6 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be 2 or more, not {k}")
     if k == 2:
         return edge_support(edges)
-    settled = settle_levels(list_triangles(edges), TRIANGLE_SIDES, _locate_edges, needed=k - 2)
+    settled = settle_floors(list_triangles(edges), TRIANGLE_SIDES, needed=k - 2)
     sides = TRIANGLE_SIDES.rows(settled.where("floor > 0"))
     return sides.groupBy("src", "dst").agg(F.expr("count(*) AS support"))
-
-
-def _locate_by_id(vertices: Sized) -> DataFrame:
-    return vertices.frame.selectExpr("*", f"vertex DIV {_IDS_PER_HOME} AS home")
-
-
-def _locate_edges(edges: Sized) -> DataFrame:
-    """Add a ``home`` to ``(src, dst, load)`` that the edges of a close-knit group tend to share.
-
-    A vertex's home is the least hash within a few steps between close vertices, and an edge lives
-    with its end of lower degree. So a hub neither ties groups together nor gathers its edges. Homes
-    decide only how soon a result is reached.
-    """
-    degree = materialize(degrees(edges.frame), "degrees")
-    hubs = HotKeys(degree.frame, ["vertex"], load="degree")
-    close = EDGE_ENDS.attach(edges.frame.where("load >= 2"), degree, hubs, degree="degree").where(
-        f"load >= {_CLOSE_SHARE}D * greatest(degree_0, degree_1)"
-    )
-    steps = arcs(materialize(close.select("src", "dst"), "close").frame)
-    reached = steps.selectExpr("vertex", "least(xxhash64(vertex), xxhash64(neighbor)) AS home")
-    least_home = F.expr("min(home) AS home")
-    for _ in range(_HOME_RADIUS - 1):
-        known = reached.groupBy(F.expr("vertex AS neighbor")).agg(least_home)
-        reached = steps.join(Sized(known, degree.rows).join_side(), "neighbor")
-    everyone = stack(reached, degree.frame.selectExpr("*", "xxhash64(vertex) AS home"))
-    homes = materialize(
-        everyone.groupBy("vertex").agg(least_home, F.expr("max(degree) AS degree")), "homes"
-    )
-    return EDGE_ENDS.attach(edges.frame, homes, hubs, home="home", degree="degree").selectExpr(
-        "src", "dst", "load", "if(degree_0 <= degree_1, home_0, home_1) AS home"
-    )

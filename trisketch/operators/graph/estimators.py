@@ -162,6 +162,26 @@ def approx_triangles_partitions(
     return counts.withColumn("estimate", F.expr("sampled_triangles * parts * parts"))
 
 
+def approx_triangles_as_partitioned(edges: DataFrame) -> DataFrame:
+    """One row ``(pieces, edges, sampled_triangles, estimate)`` from the input's own partitions.
+
+    Each partition of the raw rows is a piece and a graph of its own; ``edges`` adds up their edges.
+    The triangles inside pieces are divided by the chance that three edges share a piece of these
+    sizes. That assumes rows in random order: the estimate is too high if neighbouring rows belong
+    together, or if copies of an edge lie in several pieces. ``approx_triangles_partitions`` has
+    neither bias, and does not depend on the cluster's settings.
+    """
+    pieces = triangle_count_by(edges.withColumn("piece", F.spark_partition_id()), ["piece"])
+    triples = "(double({0}) * ({0} - 1) * ({0} - 2))".format
+    scale = f"try_divide({triples('sum(edges)')}, sum({triples('edges')}))"
+    return pieces.selectExpr(
+        "count(*) AS pieces",
+        "coalesce(sum(edges), 0) AS edges",
+        "coalesce(sum(triangles), 0) AS sampled_triangles",
+        f"coalesce(sum(triangles) * {scale}, 0) AS estimate",
+    )
+
+
 def _estimates(
     sample: OrientedGraph, colorings: Sequence[Coloring], graphs: DataFrame, *more: DataFrame
 ) -> DataFrame:

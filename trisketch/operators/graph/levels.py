@@ -1,186 +1,176 @@
 """The fixed point behind cores and trusses.
 
 Both ask the same of *members* that sit in small *groups*: vertices in edges, or edges in
-triangles. A member's level is the greatest k for which k of its groups have all their members at
-level k or above. Levels start at each member's number of groups, its *load*. Each sweep lowers them
-to the h-index of their groups' lowest levels, the *floors*, until none changes (Sariyuce, Seshadhri
-and Pinar, 2018). A level is never below the truth, so the order of the updates does not matter.
-
-Three things keep the sweeps few and cheap:
-
-* Late sweeps change little. The groups are stored with their members' levels, and later changes
-  go into a small overlay. Such a sweep scans the groups without shuffling or rewriting them, and
-  recounts only the members that have just lost a group.
-* Members that lie close together can be given a common *home*. A sweep then settles each home
-  inside a task, instead of advancing one step.
-* A collapse that creeps along a chain is finished at once, as a connected component.
+triangles. A group's *floor* is the greatest k for which each of its members has k groups with a
+floor of k or more. Floors start at the least number of groups that one of the members has. A sweep
+takes each member's h-index of its floors and lowers to it those that are higher, until none changes
+(after Sariyuce, Seshadhri and Pinar, 2018). A floor is never below the truth, so the order of the
+updates does not matter.
+
+The groups are stored once per member, in folders by the member's hash. A sweep opens only the
+folders of its *frontier*, the members of the groups that have just been lowered. A collapse that
+would creep along a chain is finished at once, as a connected component.
 """
 
 import itertools
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.components import connected_components
-from trisketch.operators.graph.local_levels import at_each_home, settle_homes
 from trisketch.operators.graph.seating import Seating
-from trisketch.plans.joins import HotKeys, Sized, rows_matching
+from trisketch.plans.combine import stack
+from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize
 
-# The overlay is written into the groups when it covers more than this share of the members.
-OVERLAY_SHARE = 0.15
+SEATS_PER_FOLDER = 1_000_000
+MAX_FOLDERS = 2**14
 
-# Looking for chains costs about as much as ten sweeps, so it is done only this often.
+# Looking for chains reads all groups, so it is done only this often.
 SWEEPS_PER_CHAIN_SEARCH = 32
 
 
-def settle_levels(
-    groups: DataFrame,
-    seating: Seating,
-    locate: Callable[[Sized], DataFrame] | None = None,
-    needed: int | None = None,
-) -> DataFrame:
-    """The distinct ``groups`` with the final ``level`` of each seat and their ``floor``.
+def settle_floors(groups: DataFrame, seating: Seating, needed: int | None = None) -> DataFrame:
+    """The distinct ``groups``, each with its final ``floor``.
 
-    ``locate`` adds a ``home`` to the table ``(*member, load)``. With ``needed``, the only levels
-    told apart are that one and 0, which saves settling those above and below it.
+    With ``needed``, the only floors told apart are that one and 0, which saves settling the others.
     """
-    listed = materialize(groups, "groups")
-    loads = seating.rows(listed.frame).groupBy(*seating.member).agg(F.expr("count(*) AS load"))
-    members = materialize(loads, "members")
-    hot = HotKeys(members.frame, seating.member, load="load")
-    sweeps = _Sweeps(seating, hot, needed, by_home=locate is not None)
-    base = sweeps.start(listed, Sized(locate(members), members.rows) if locate else members)
-    listed.discard()
-
-    current, overlay, moved_seats = base.frame, None, None
+    floors = _Floors(groups, seating, needed)
     for sweep in itertools.count(1):
-        changes = sweeps.lower(current, overlay, moved_seats)
-        if not (moved_seats := changes.metrics["moved_seats"]):
-            return current
-        if overlay:
-            overlay.discard()
-        current, overlay = sweeps.overlaid(base.frame, changes), changes
-        if sweep % SWEEPS_PER_CHAIN_SEARCH == 0:
-            current, moved_seats = sweeps.overlaid(current, sweeps.break_chains(current)), None
-        if moved_seats is None or not overlay.small or overlay.rows > OVERLAY_SHARE * members.rows:
-            outdated, base = base, materialize(current, "groups")
-            outdated.discard()
-            overlay.discard()
-            current, overlay = base.frame, None
-
-
-@dataclass(frozen=True)
-class _Sweeps:
-    """The steps of ``settle_levels``. A change is a row ``(*member, level, before)``."""
-
-    seating: Seating
-    hot: HotKeys
-    needed: int | None
-    by_home: bool
-
-    def start(self, groups: Sized, members: Sized) -> Stored:
-        """The groups with every member at the level of its load."""
-        values = {"load": "load", "home": "home"} if self.by_home else {}
-        seated = self.seating.attach(
-            groups.frame, members, self.hot, level=self._told_apart("load"), **values
+        if not floors.sweep(with_chains=sweep % SWEEPS_PER_CHAIN_SEARCH == 0):
+            return floors.current()
+
+
+class _Floors:
+    """The stored seats, and the changes ``(*group, before, floor)`` that are not yet in them."""
+
+    def __init__(self, groups: DataFrame, seating: Seating, needed: int | None) -> None:
+        self._seating, self._member, self._needed = seating, list(seating.member), needed
+        listed = materialize(groups, "groups")
+        members = materialize(seating.rows(listed.frame).groupBy(self._member).count(), "members")
+        self._hot, self._n_members = HotKeys(members.frame, self._member, "count"), members.rows
+        self._n_groups = listed.rows
+        self._folders = min(listed.rows * len(seating.seats) // SEATS_PER_FOLDER + 1, MAX_FOLDERS)
+        seated = seating.attach(listed.frame, members, self._hot, load="count")
+        floor = self._told_apart(_least(seating.each("load_{i}")))
+        self._stored = self._store(seated.withColumn("floor", F.expr(floor)))
+        self._changes: Stored | None = None
+        self._pending: list[DataFrame] = []
+        self._changes_read = 0
+        listed.discard()
+
+    def current(self) -> DataFrame:
+        """``(*group, floor)`` as far as the sweeps have come."""
+        first_seat = " AND ".join(map("{} = group.{}".format, self._member, self._seating.seats[0]))
+        stored = self._stored.frame.where(first_seat).select("group.*", "floor")
+        rows = stack(stored, *self._pending)
+        return rows.groupBy(self._seating.group).agg(F.min("floor").alias("floor"))
+
+    def sweep(self, with_chains: bool) -> int:
+        """Lower what the frontier can no longer hold up, and tell how many groups that were."""
+        seats, n_members = self._seats(of_all=with_chains or self._changes is None)
+        falling = self._overrated(seats)
+        if with_chains:
+            falling = stack(falling, self._chained(seats))
+        lowered = (
+            lookup(seats, Sized(falling, n_members), self._member, self._hot, "inner")
+            .groupBy("group")
+            .agg(F.min("floor").alias("before"), F.min("level").alias("floor"))
+            .where("floor < before")
+            .selectExpr("group.*", "before", "floor", "true AS fresh")
         )
-        floor = _least(self.seating.each("level_{i}"))
-        return materialize(seated.selectExpr("*", f"{floor} AS floor"), "groups")
-
-    def overlaid(self, groups: DataFrame, changes: Sized) -> DataFrame:
-        """The groups at their present levels, with their ``floor`` and the ``floor_before``."""
-        levels = self.seating.each("level_{i}")
-        now = self.seating.each("coalesce(now_{i}, level_{i})")
-        before = self.seating.each("coalesce(before_{i}, level_{i})")
-        changed = self.seating.attach(groups, changes, self.hot, now="level", before="before")
-        return changed.selectExpr(
-            *(name for name in groups.columns if name not in (*levels, "floor", "floor_before")),
-            *(f"{value} AS {level}" for value, level in zip(now, levels, strict=True)),
-            f"{_least(now)} AS floor",
-            f"{_least(before)} AS floor_before",
+        folders = {
+            f"folders_{i}": f"collect_set(if(fresh, {self._folder(seat)}, NULL))"
+            for i, seat in enumerate(self._seating.seats)
+        }
+        changes = materialize(
+            stack(lowered, *self._pending), "changes", fresh="count(fresh)", **folders
         )
-
-    def lower(self, groups: DataFrame, overlay: Sized | None, moved_seats: int | None) -> Stored:
-        """One sweep: the overlay so far together with the new changes.
-
-        ``moved_seats`` counts the seats of the members that fell in the last sweep, or is ``None``
-        to recount all members. The result has the same figure for this sweep among its metrics.
-        """
-        member = self.seating.member
-        tally = (
-            self._seats_to_recount(groups, moved_seats)
-            .groupBy(*member, "level", "floor")
-            .agg(F.expr("sum(n) AS n"))
+        if self._changes:
+            self._changes.discard()
+        self._changes, self._pending = changes, [changes.frame.drop("fresh")]
+        # The changes are written into the seats once carrying them has cost as much as that will.
+        self._changes_read += changes.rows
+        if changes.metrics["fresh"] and self._changes_read > 2 * self._n_groups:
+            outdated, self._stored = self._stored, self._store(self.current())
+            self._pending, self._changes_read = [], 0
+            outdated.discard()
+        return changes.metrics["fresh"]
+
+    def _store(self, groups: DataFrame) -> Stored:
+        seats = self._seats_of(groups).withColumn("folder", F.expr(self._folder(self._member)))
+        return materialize(seats.hint("rebalance", "folder"), "seats", partition_by=["folder"])
+
+    def _seats_of(self, groups: DataFrame, *more: str) -> DataFrame:
+        group = f"struct({', '.join(self._seating.group)}) AS group"
+        return self._seating.rows(groups, keep=[group, "floor", *more])
+
+    def _seats(self, of_all: bool) -> tuple[DataFrame, int]:
+        """The stored and changed seats of all members or the frontier, and a bound on those."""
+        changed = [self._seats_of(changes, "before") for changes in self._pending]
+        stored = self._stored.frame.withColumn("before", F.lit(None).cast("long"))
+        if of_all:
+            return stack(stored, *changed), self._n_members
+        figures = self._changes.metrics
+        folders = {folder for name in self._seating.each("folders_{i}") for folder in figures[name]}
+        in_folders = F.expr(self._folder(self._member)).isin(folders)
+        opened = stack(
+            stored.where(F.col("folder").isin(folders)), *(c.where(in_folders) for c in changed)
         )
-        if overlay:
-            tally = tally.union(overlay.frame.selectExpr(*member, "level", "NULL", "NULL"))
-        at_least = f"sum(n) OVER (PARTITION BY {', '.join(member)} ORDER BY floor DESC)"
-        changes = (
-            tally.selectExpr("*", f"if(n > 0, least(floor, {at_least}), NULL) AS held")
-            .groupBy(*member)
-            .agg(
-                F.expr(f"{self._told_apart('coalesce(max(held), max(level))')} AS level"),
-                F.expr("max(level) AS before"),
-                F.expr("sum(n) AS seats"),
-                F.expr("any(n IS NULL) AS in_overlay"),
-            )
-            .where("in_overlay OR level < before")
+        frontier = Sized(
+            self._seating.rows(self._changes.frame.where("fresh")),
+            figures["fresh"] * len(self._seating.seats),
+        )
+        n_members = frontier.rows if frontier.small else self._n_members
+        return rows_matching(opened, frontier, self._member), n_members
+
+    def _tallies(self, seats: DataFrame) -> DataFrame:
+        """``(*member, floor, n)``: how many of its groups each member has at each floor now."""
+        moves = "inline(array(struct(floor, 1 AS n), struct(before AS floor, -1 AS n)))"
+        counted = seats.selectExpr(*self._member, moves).where("floor > 0")
+        return counted.groupBy(*self._member, "floor").agg(F.sum("n").alias("n")).where("n > 0")
+
+    def _overrated(self, seats: DataFrame) -> DataFrame:
+        """``(*member, level)`` where a member's h-index is below its highest floor."""
+        at_least = f"sum(n) OVER (PARTITION BY {', '.join(self._member)} ORDER BY floor DESC)"
+        return (
+            self._tallies(seats)
+            .selectExpr("*", f"least(floor, {at_least}) AS held")
+            .groupBy(self._member)
+            .agg(F.expr(f"{self._told_apart('max(held)')} AS level"), F.max("floor").alias("top"))
+            .where("level < top")
+            .drop("top")
         )
-        return materialize(changes, "changes", moved_seats="sum(if(level < before, seats, 0))")
 
-    def break_chains(self, groups: DataFrame) -> Stored:
-        """The changes that follow from members with no group to spare.
+    def _chained(self, seats: DataFrame) -> DataFrame:
+        """``(*member, level)`` for the members that will fall because they have no group to spare.
 
         Such a member falls as soon as another of its level falls with whom it shares a group that
         counts for both. So one that is already short takes its whole component of them along.
         """
-        member, short = self.seating.member, -1
+        short = -1
+        highest = self._tallies(seats).groupBy(self._member)
         tight = materialize(
-            self.seating.rows(groups, "level", keep=["floor"])
-            .groupBy(*member, "level")
-            .agg(F.expr("count_if(floor = level) AS held"))
+            highest.agg(F.max("floor").alias("level"), F.max_by("n", "floor").alias("held"))
             .where("held <= level")
             .selectExpr("*", f"if(held < level, {short}, monotonically_increasing_id()) AS node"),
             "tight",
         )
-        nodes = self.seating.each("if(level_{i} = floor, node_{i}, NULL)")
-        links = self.seating.attach(groups, tight, self.hot, node="node").selectExpr(
+        nodes = self._seating.each("if(level_{i} = floor, node_{i}, NULL)")
+        seated = self._seating.attach(self.current(), tight, self._hot, node="node", level="level")
+        links = seated.selectExpr(
             f"{_least(nodes)} AS src", f"explode(array({', '.join(nodes)})) AS dst"
         )
         doomed = connected_components(links).where(f"component = {short} AND vertex <> {short}")
         falling = tight.frame.where(f"node <> {short}").join(doomed.toDF("node", "cause"), "node")
-        return materialize(
-            falling.selectExpr(
-                *member, f"{self._told_apart('level - 1')} AS level", "level AS before"
-            ),
-            "changes",
-        )
+        return falling.selectExpr(*self._member, f"{self._told_apart('level - 1')} AS level")
 
-    def _seats_to_recount(self, groups: DataFrame, moved_seats: int | None) -> DataFrame:
-        """``(*member, level, floor, n)`` for all seats of every member whose level is in doubt."""
-        lowest = 0 if self.needed else 1
-        if self.by_home:
-            visits = at_each_home(groups, self.seating, above=lowest)
-            return settle_homes(self._of_losers(visits, groups, moved_seats), self.seating)
-        seats = self.seating.rows(groups, "level", keep=["floor", "1 AS n"])
-        return self._of_losers(seats.where(f"level > {lowest}"), groups, moved_seats)
-
-    def _of_losers(self, rows: DataFrame, groups: DataFrame, moved_seats: int | None) -> DataFrame:
-        """The rows of the members, or the homes, that have just lost a group, if those are few."""
-        if moved_seats is None:
-            return rows
-        home = ["home"] if self.by_home else []
-        losses = self.seating.rows(groups, "level", *home, keep=["floor", "floor_before"]).where(
-            "floor < floor_before AND floor < level AND level <= floor_before"
-        )
-        at_most = moved_seats * (len(self.seating.seats) - 1)
-        return rows_matching(rows, Sized(losses, at_most), home or self.seating.member)
+    def _folder(self, member: Sequence[str]) -> str:
+        return f"int(pmod(xxhash64({', '.join(member)}), {self._folders}))"
 
     def _told_apart(self, level: str) -> str:
-        return f"if({level} >= {self.needed}, {self.needed}L, 0L)" if self.needed else level
+        return f"if({level} >= {self._needed}, {self._needed}L, 0L)" if self._needed else level
 
 
 def _least(values: Sequence[str]) -> str:

@@ -36,12 +36,12 @@ class Seating:
             groups = lookup(groups, table.select(*ids, *wanted), seat, hot)
         return groups
 
-    def rows(self, groups: DataFrame, *values: str, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per seat: its member with its ``values``, and the group's columns to keep."""
+    def rows(self, groups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per seat: its member, and the SQL expressions of the group to keep."""
         structs = []
-        for i, seat in enumerate(self.seats):
+        for seat in self.seats:
             ids = (f"{column} AS {name}" for name, column in zip(self.member, seat, strict=True))
-            structs.append(f"struct({', '.join([*ids, *(f'{x}_{i} AS {x}' for x in values)])})")
+            structs.append(f"struct({', '.join(ids)})")
         return groups.selectExpr(f"inline(array({', '.join(structs)}))", *keep)
 
 

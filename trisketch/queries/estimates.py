@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators.graph import estimators, partitioned, reports
+from trisketch.operators.graph import estimators, reports
 from trisketch.queries import inputs, sql
 
 
@@ -80,7 +80,7 @@ def approx_triangles_partitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_triangles_as_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate from the triangles inside each of the cluster's own partitions."""
-    return partitioned.approx_triangles_as_partitioned(inputs.edges(spark, data_dir))
+    return estimators.approx_triangles_as_partitioned(inputs.edges(spark, data_dir))
 
 
 def compare_estimators(spark: SparkSession, data_dir: str) -> DataFrame:
