@@ -94,10 +94,11 @@ def _edge_lines(edges):
         for i, (u, v) in enumerate(edges)
         if None not in (u, v)
     ]
-    for name in ("", "a/b=c %20 ü", "broken", "Main"):
+    for name in ("", "a/b=c %20 ü", "broken", "Main", "__HIVE_DEFAULT_PARTITION__", "~"):
         lines += [(name, f"{u},{v}") for u, v in clique([0, 8191, 16382, 5])]
     for text in _NOT_INTEGERS:
         lines += [("broken", text), ("broken", f"{text},1"), ("broken", f"1,{text}")]
+    lines += [("marked", "\N{BYTE ORDER MARK}1,2"), ("marked", "2,3"), ("marked", "1,3")]
     return [*lines, ("007", "3,3"), ("only a header", "src,dst")]
 
 

@@ -13,18 +13,27 @@ from trisketch.sources.tables import write_table
 
 GOOD_LINE = "src IS NOT NULL AND dst IS NOT NULL"
 
-# Spark reads an empty folder value back as null.
-_DATASET_FROM_FOLDER = "coalesce(dataset, '') AS dataset"
+# Spark takes some folder names for null or for unfinished files, and drops a byte order mark that
+# opens a file. An archive gives such names one more tilde, and such lines one more backslash.
+_AWKWARD_NAME = r"(\A|\A__HIVE_DEFAULT_PARTITION__|\._COPYING_)"
+_DATASET_TO_FOLDER = rf"regexp_replace(dataset, r'{_AWKWARD_NAME}(~*)\z', '$1$2~') AS dataset"
+_DATASET_FROM_FOLDER = (
+    rf"regexp_replace(coalesce(dataset, ''), r'{_AWKWARD_NAME}(~*)~\z', '$1$2') AS dataset"
+)
+_MARKED = r"contains(line, '﻿') AND line RLIKE r'\A\\*\x{FEFF}'"
+_LINE_TO_FILE = rf"if({_MARKED}, concat('\\', line), line) AS line"
+_LINE_FROM_FILE = rf"if(startswith(line, '\\') AND {_MARKED}, substr(line, 2), line) AS line"
 
 
 def write_edge_archive(lines: DataFrame, path: str) -> None:
-    """Write ``(dataset, line)`` rows as a new archive. Nothing is shuffled."""
-    lines.select("dataset", "line").write.partitionBy("dataset").text(path)
+    """Write ``(dataset, line)`` rows as a new archive that reads back the same."""
+    lines.selectExpr(_DATASET_TO_FOLDER, _LINE_TO_FILE).write.partitionBy("dataset").text(path)
 
 
 def write_edge_table(edges: DataFrame, path: str) -> DataFrame:
     """Write ``(dataset, src, dst)`` as a new Parquet table divided by dataset, and return it."""
-    return write_table(edges, path, "dataset").selectExpr(_DATASET_FROM_FOLDER, "src", "dst")
+    written = write_table(edges.selectExpr(_DATASET_TO_FOLDER, "src", "dst"), path, "dataset")
+    return written.selectExpr(_DATASET_FROM_FOLDER, "src", "dst")
 
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +42,7 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no edge files at {path}")
     if filesystem.matches(spark, f"{path}/dataset=*"):
         archive = spark.read.schema("value STRING, dataset STRING").text(path)
-        return archive.selectExpr(_DATASET_FROM_FOLDER, "value AS line")
+        return archive.toDF("line", "dataset").selectExpr(_DATASET_FROM_FOLDER, _LINE_FROM_FILE)
     return spark.read.text(path).select(F.lit(path).alias("dataset"), F.expr("value AS line"))
 
 
