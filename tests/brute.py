@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import comb
 from statistics import median
 
 
@@ -114,3 +115,34 @@ def sketch_estimate(freqs, item, depth, width):
         sum(n for other, n in freqs.items() if (other - item) * factor % width == 0)
         for factor in range(1, depth + 1)
     )
+
+
+def four_vertex_census(edges):
+    """The counts of stars, paths, squares, tailed triangles, diamonds and cliques."""
+    around, shapes = neighbors(edges), Counter()
+    for u, v in edges:
+        both = around[u] & around[v]
+        at_u, at_v = around[u] - both - {v}, around[v] - both - {u}
+
+        def links(some, others):
+            return sum(len(around[x] & others) for x in some)
+
+        for own in (at_u, at_v):
+            shapes["star"] += comb(len(own), 2) - links(own, own) // 2
+            shapes["tail"] += links(own, own) // 2
+        shapes["path"] += len(at_u) * len(at_v) - links(at_u, at_v)
+        shapes["square"] += links(at_u, at_v)
+        shapes["diamond"] += comb(len(both), 2) - links(both, both) // 2
+        shapes["clique"] += links(both, both) // 2
+    found_from = {"star": 3, "path": 1, "square": 4, "tail": 1, "diamond": 1, "clique": 6}
+    return tuple(shapes[shape] // n_edges for shape, n_edges in found_from.items())
+
+
+def heavy_ranges(values, share):
+    left, found = list(values), []
+    for bits in range(64):
+        own, whole = (Counter(x >> bits for x in some) for some in (left, values))
+        heavy = {block for block, n in own.items() if n >= share * len(values)}
+        found += [(bits, b << bits, (b + 1 << bits) - 1, own[b], whole[b]) for b in heavy]
+        left = [x for x in left if x >> bits not in heavy]
+    return sorted(found)

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from fractions import Fraction
 from functools import cached_property
 from statistics import fmean, median
 
@@ -11,7 +12,7 @@ import pytest
 from tests import brute
 from tests.compare import assert_matches_sql, connect
 from trisketch import ColorHash, Coloring
-from trisketch.queries import edge_files, neighborhoods, sql, text_streams
+from trisketch.queries import edge_files, neighborhoods, sql
 
 CHECKS = {}
 
@@ -266,6 +267,18 @@ def compare_sketch_hashing(result, truth):
 
 
 @check
-def live_frequency_job(result, truth):
-    # Below the threshold, it makes no difference where the clock cuts the batches.
-    assert_matches_sql(result, text_streams.STREAM_FREQUENCY_JOB_SQL, truth.data_dir)
+def four_vertex_census_job(result, truth):
+    good = truth.fetch(edge_files.READ_EDGES_SQL)
+    expected = []
+    for name, n_lines in truth.fetch("SELECT dataset, count(*) FROM edge_lines GROUP BY ALL"):
+        rows = [row[1:] for row in good if row[0] == name]
+        expected.append((name, n_lines - len(rows), *brute.four_vertex_census(brute.simple(rows))))
+    columns = "dataset bad_lines stars paths squares tailed_triangles diamonds cliques"
+    assert sorted(tuples(result, columns)) == sorted(expected)
+
+
+@check
+def heavy_item_ranges(result, truth):
+    values = [item for (item,) in truth.fetch("SELECT item FROM item_arrivals WHERE item NOTNULL")]
+    found = tuples(result, "bits range_left range_right own_rows f1")
+    assert sorted(found) == brute.heavy_ranges(values, Fraction(1, 200))

@@ -10,7 +10,7 @@ from trisketch import ItemRange, SketchShape
 from trisketch.cli import main
 from trisketch.jobs.frequencies import FrequencyJob, port_report_job
 from trisketch.jobs.triangles import exact_triangle_job, load_edge_files, triangle_job
-from trisketch.sources.edge_files import read_edges
+from trisketch.sources.edge_files import read_edge_lines, read_edges, write_edge_archive
 from trisketch.sources.item_streams import feed_options, open_feed
 
 DIRTY_BUT_GOOD = ["1,2", "2,1", "1,2", " 2 , 3", "3,1,99", "3,3", "-7,1"]
@@ -48,6 +48,19 @@ def test_loaded_and_quarantined_lines_add_up(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/bad")) == [(source, " "), (source, "src,dst")]
 
 
+def test_archive_gives_back_every_name_and_line(spark, tmp_path):
+    mark = "\N{BYTE ORDER MARK}"
+    names = ["", "~", "~~", "a~", "_a", ".", " ", "%41"]
+    names += ["__HIVE_DEFAULT_PARTITION__", "a._COPYING_"]
+    bad = [(name, line) for name in names for line in (f"{mark}1,2", f"\\{mark}", "\\1,2", "")]
+    lines = frame(spark, bad + [(name, "1,2") for name in names], "dataset string, line string")
+    write_edge_archive(lines.coalesce(1), f"{tmp_path}/archive")
+    assert rows(read_edge_lines(spark, f"{tmp_path}/archive")) == rows(lines)
+    edges = load_edge_files(spark, f"{tmp_path}/archive", f"{tmp_path}/edges", f"{tmp_path}/bad")
+    assert rows(edges) == [(name, 1, 2) for name in sorted(names)]
+    assert rows(spark.read.parquet(f"{tmp_path}/bad")) == sorted(bad)
+
+
 def test_existing_report_is_never_replaced(spark, tmp_path, k5_file):
     kept = text_file(tmp_path / "report" / "keep.txt", ["mine"])
     with pytest.raises(FileExistsError):
@@ -94,7 +107,7 @@ def test_tcp_feed_is_planned_as_a_socket_source(spark):
 @pytest.mark.parametrize(
     ("command", "figures"),
     [
-        ("triangles 3 2 1", (10, 0, 10)),
+        ("triangles 3 2 1", (10, 0, 3, 2, 10)),
         ("triangles 1 2 0", (10, 0, 1, 2, 10.0)),
         ("compare 1 3", (10, 0, 1, 3, 10.0, 10)),
         ("validate", (10, 0, 0, 0, 0, 10, 0, True)),
@@ -106,17 +119,19 @@ def test_graph_commands(spark, tmp_path, k5_file, capsys, command, figures):
     assert k5_file in capsys.readouterr().out
 
 
-def test_frequencies_command(spark, tmp_path):
+def test_frequencies_command(spark, tmp_path, capsys):
     text_file(tmp_path / "feed" / "items.txt", STREAM)
     main(f"frequencies 3 4 -5 6 3 {tmp_path}/feed --drain --output {tmp_path}/out".split())
     assert rows(spark.read.parquet(f"{tmp_path}/out/report")) == [REPORT]
     top_items = rows(spark.read.parquet(f"{tmp_path}/out/top-items"))
     assert top_items == [(1, 5, 3, 5.0), (2, 2, 3, 4.0), (3, 1, 2, 5.0)]
+    assert f"depth=3 width=4 left=-5 right=6 k=3 feed={tmp_path}/feed" in capsys.readouterr().out
 
 
-def test_query_command(spark, sample_dir, capsys):
-    main(["query", "item_totals", sample_dir])
-    assert "largest_item" in capsys.readouterr().out
+def test_query_command_prints_every_row_if_nothing_is_kept(spark, sample_dir, capsys):
+    main(["query", "top_k", sample_dir])
+    printed = capsys.readouterr().out
+    assert "rank\titem\tfreq" in printed and "\n100\t" in printed
 
 
 @pytest.mark.parametrize(

@@ -12,10 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute
 from tests.frames import clique, frame, odd_graph, rows, table
+from tests.odd_tables import SCHEMAS
 from trisketch import ItemRange, SketchShape, draw_hashes
+from trisketch.jobs.frequencies import FrequencyJob
+from trisketch.jobs.requests import StreamRequestsJob
 from trisketch.operators.frequency.histogram import filter_range, item_frequencies
 from trisketch.sources.item_streams import open_feed, parse_item_lines
-from trisketch.streaming import frequencies, graphs, replay, store, trends, windows
+from trisketch.streaming import frequencies, graphs, store, trends, windows
 from trisketch.streaming.ingest import ItemIngest, ItemLoader
 from trisketch.streaming.replay import Replay
 from trisketch.streaming.store import Table, TableStore, summed
@@ -24,6 +27,12 @@ WANTED, SHAPE = ItemRange(1, 6), SketchShape(2, 4)
 BATCHES = [[1, 2, 2, 9], [5, 5, 3, 0], [2, 5, 1, 6]]
 ARRIVALS = [(batch, item) for batch, values in enumerate(BATCHES) for item in values]
 
+
+def serve_requests(spark, folder, threshold):
+    requests = [(1, 2, 4, 1, 6, 2, 0), (2, 1, 1, 0, 99, 21, 1), (3, 0, 1, 0, 9, 1, 7)]
+    return StreamRequestsJob(frame(spark, requests, SCHEMAS["sketch_requests"]), folder, threshold)
+
+
 JOBS = {
     frequencies.RunningCount: (),
     frequencies.BatchFrequencies: (WANTED,),
@@ -32,6 +41,9 @@ JOBS = {
     frequencies.DeduplicatedFrequencies: (WANTED,),
     frequencies.HeavyHitters: (WANTED, 0.05),
     ItemIngest: (WANTED, 170),
+    ItemLoader: (),
+    FrequencyJob: (SHAPE, WANTED, 3, 170),
+    serve_requests: (30,),
     trends.RunningTopK: (WANTED, 3),
     trends.RunningMoments: (WANTED, SHAPE),
     windows.WindowedTopItems: (WANTED, 2, 30, 20),
@@ -43,7 +55,7 @@ JOBS = {
 
 
 def mixed_log():
-    """Rows that serve as edges and as items, in batches of 50."""
+    """Rows that serve as edges, as items and as lines, in batches of 50."""
     rng, start = random.Random(0), datetime(2024, 1, 1, tzinfo=UTC)
     edges = odd_graph()
     rng.shuffle(edges)
@@ -51,7 +63,8 @@ def mixed_log():
         (i // 50, *edge, rng.randrange(9), i % 70, start + timedelta(0, i / 5 - rng.randrange(25)))
         for i, edge in enumerate(edges)
     ]
-    return table(log, "batch_id, src, dst, item, msg_id, sent_at timestamp")
+    log = [(*row, row[4] % 3, str(row[3] or "not a number")) for row in log]
+    return table(log, "batch_id, src, dst, item, msg_id, sent_at timestamp, port, line string")
 
 
 class Inbox:
@@ -86,7 +99,9 @@ def outcomes(request, spark, tmp_path_factory):
 
     def run(kind):
         folder = root / kind.__name__
-        inbox = Inbox(spark, folder / "inbox", log)
+        reads_text = kind in (ItemLoader, FrequencyJob)
+        columns = log.select(["batch_id", "line"]) if reads_text else log
+        inbox = Inbox(spark, folder / "inbox", columns)
 
         def reopen(name="broken"):
             return kind(spark, str(folder / name), *JOBS[kind])
@@ -100,7 +115,10 @@ def outcomes(request, spark, tmp_path_factory):
         inbox.deliver(log[180:])
         reopen().run(inbox.stream)
         reopen("unbroken").run(inbox.stream)
-        return rows(reopen().result()), rows(reopen("unbroken").result())
+        return [
+            rows(job.result()) + [rows(job.store.read(name)) for name in job.TABLES if reads_text]
+            for job in (reopen(), reopen("unbroken"))
+        ]
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -120,7 +138,7 @@ def test_whole_batches_are_accepted_until_the_threshold(spark, tmp_path, thresho
     job = log.feed(ItemIngest(spark, str(tmp_path), WANTED, threshold))
     assert rows(job.result())[0][:4] == (threshold, batches, batches - 1, 4 * batches)
     assert job.finished == (threshold < 100)
-    assert log.undelivered == (1 if threshold == 4 else 0)
+    assert log.rows_copied == (8 if threshold == 4 else 12)
     assert spark.streams.active == []
 
 
@@ -185,8 +203,8 @@ def test_edge_sample_never_outgrows_its_budget(spark, tmp_path, budget):
     for part in (edges[:200], edges):
         inbox.deliver(part)
         job.run(inbox.stream)
-        assert 0.95 * min(budget, len(part)) <= job.store.read("sample").count() <= budget
-    sampled = len(brute.triangles(brute.simple(job.store.read("sample").collect())))
+        assert 0.95 * min(budget, len(part)) <= job.sample().count() <= budget
+    sampled = len(brute.triangles(brute.simple(job.sample().collect())))
     assert job.rate == pytest.approx(budget / 435, rel=0 if budget == 435 else 3 / budget**0.5)
     assert job.result().first().estimate == pytest.approx(sampled / job.rate**3)
 
@@ -202,7 +220,7 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
 
 
 def test_replay_limits_the_size_of_a_delivery(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", 4)
+    monkeypatch.setattr("trisketch.streaming.job.ROWS_AT_ONCE", 4)
     log = Replay(spark.range(10).toDF("batch_id"), min_deliveries=1)
     job = log.feed(frequencies.RunningCount(spark, str(tmp_path)))
     assert (job.store.epoch, rows(job.result())[-1]) == (2, (9, 1, 10))
@@ -230,11 +248,73 @@ def test_large_table_takes_small_changes_without_a_rewrite(spark, tmp_path, monk
     assert parts == [1, 2, 3, 1]
 
 
-def test_store_removes_only_what_it_wrote_itself(spark, tmp_path):
+def test_store_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
     tables = {"state": Table("id BIGINT", replace=True)}
     TableStore(spark, str(tmp_path), tables).commit(0, {"state": spark.range(1)}, {})
+    # A new application starts without any record of its own.
+    monkeypatch.delitem(store._own_parts, str(tmp_path))
     resumed = TableStore(spark, str(tmp_path), tables)
     for epoch in (1, 2, 3):
         resumed.commit(epoch, {"state": spark.range(1)}, {})
     kept = sorted(path.parent.name for path in tmp_path.glob("*/table=state"))
     assert kept == ["epoch=0", "epoch=2", "epoch=3"]
+
+
+def test_a_job_that_is_opened_again_and_again_frees_replaced_state(spark, tmp_path):
+    log = Replay(spark.range(10).selectExpr("id AS batch_id", "1L AS item"), min_deliveries=10)
+    job = log.feed_in_stages(lambda: frequencies.RunningFrequencies(spark, str(tmp_path), WANTED))
+    assert (job.store.epoch, rows(job.result())) == (9, [(1, 10, 9)])
+    assert len(list(tmp_path.glob("tables/*/table=histogram"))) == 2
+
+
+def test_deliveries_that_are_never_due_are_never_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trisketch.sources.filesystem.OwnFolder.remove", lambda *_: None)
+    log = Replay(spark.range(100_000).selectExpr("id DIV 70 AS batch_id", "id % 9 AS item"))
+    job = log.feed(ItemIngest(spark, str(tmp_path), WANTED, threshold=1000))
+    assert job.finished and 1000 <= job.total_items < 1070
+    copied = spark.read.option("recursiveFileLookup", True).parquet(log._folder.path)
+    assert copied.count() == log.rows_copied == 2 * job.total_items
+
+
+def test_closed_windows_keep_no_items(spark, tmp_path):
+    start = datetime(2024, 1, 1, tzinfo=UTC)
+    job = windows.WindowedMoments(spark, str(tmp_path), WANTED, seconds=10, grace_seconds=5)
+    batches = [[(1, 1), (2, 1), (3, 2)], [(15, 3)], [(9, 4), (16, 3)], [(0, 5)]]
+    for batch, sent in enumerate(batches):
+        log = [(batch, start + timedelta(0, second), item) for second, item in sent]
+        job.commit(frame(spark, log, "batch_id, sent_at timestamp, item"), batch)
+    assert rows(job.store.read("open").select("item", "freq")) == [(3, 2)]
+    assert [row[1:] for row in rows(job.result())] == [(2, 3, 2, 5 / 9), (0, 2, 1, 1.0)]
+
+
+def test_edge_sample_is_appended_to_and_its_passed_bands_are_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_CHEAP_REWRITE_BYTES", 0)
+    job = graphs.SampledTriangles(spark, str(tmp_path), budget=20_000)
+
+    def commit(epoch, first, end):
+        edges = spark.range(first, end).selectExpr("id AS src", "-id AS dst")
+        job.commit(job.prepare(edges), epoch)
+
+    def stored(epoch):
+        files = tmp_path.glob(f"tables/epoch={epoch}/table=*band*/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    commit(0, 0, 100_000)
+    assert 19_000 < stored(0) <= 20_000
+    commit(1, 90_000, 150_000)
+    commit(2, 150_000, 150_100)
+    assert stored(2) < 4000 and stored(0) < 14_000
+    assert 19_000 < job.sample().distinct().count() == job.sample().count() <= 20_000
+
+
+def test_each_port_stops_at_its_own_threshold(spark, tmp_path):
+    log = [(0, batch, item) for batch, item in ARRIVALS] + [(1, batch, 7) for batch in range(30)]
+    job = serve_requests(spark, str(tmp_path), threshold=5)
+    replayed = Replay(frame(spark, log, "port, batch_id, item"))
+    reports = replayed.feed(job).result()
+    assert job.finished and replayed.rows_copied < len(log)
+    assert rows(reports.select("request_id", "total_items", "f1", "rank", "item", "freq")) == [
+        (1, 8, 6, 1, 5, 2),
+        (1, 8, 6, 2, 2, 2),
+        (2, 5, 5, 0, None, None),
+    ]

@@ -20,10 +20,11 @@ from trisketch.sources.item_streams import open_feed
 from trisketch.sources.tables import write_table
 
 _ROWS_SHOWN = 20
+_NOT_ARGUMENTS = ("command", "verbose")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, write its tables to ``--output`` and print their first rows."""
+    """Run one command, and print its arguments and tables; with ``--output``, the first rows."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.verbose:
@@ -37,8 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         tables = args.command(spark, args, output)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.error(str(refusal))
+    given = {name: value for name, value in vars(args).items() if value is not None}
+    print(*(f"{name}={value}" for name, value in given.items() if name not in _NOT_ARGUMENTS))
     for table in tables:
-        table.show(_ROWS_SHOWN, truncate=False)
+        print(*table.columns, sep="\t")
+        for row in table.head(_ROWS_SHOWN) if args.output else table.toLocalIterator():
+            print(*row, sep="\t")
     print(f"took {time.monotonic() - started:.1f} s")
 
 

@@ -11,9 +11,7 @@ from trisketch.operators.frequency.accuracy import (
     require_top_k_fits,
     top_k_estimates,
 )
-from trisketch.operators.frequency.histogram import item_frequencies
 from trisketch.operators.frequency.sketch import sketch_of, with_estimates
-from trisketch.plans.joins import lookup, rows_matching
 from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.tables import write_table
 from trisketch.streaming.frequencies import SKETCH
@@ -22,8 +20,6 @@ from trisketch.streaming.ingest import LineIngest
 # By default a stream is reported on once this many items have come.
 STREAM_LENGTH = 10_000_000
 
-_ARGUMENTS = ["port", "depth", "width", "range_left", "range_right", "top_k"]
-
 
 class FrequencyJob(LineIngest):
     """Follows a text stream of integers up to a threshold, then compares a sketch with the truth.
@@ -78,32 +74,3 @@ def port_report_job(
     """The entry point for one request: the frequency report of one port of a stored log."""
     stream = arrivals.where(F.col("port") == port)
     return write_table(frequency_report(stream, shape, wanted, k), report_path)
-
-
-@scratch_scope()
-def sketch_requests_job(requests: DataFrame, arrivals: DataFrame, report_path: str) -> DataFrame:
-    """Answer a table of requests from one histogram per port of the log ``(port, item)``.
-
-    A request is ``(request_id, depth, width, range_left, range_right, top_k, port)``. One with a
-    missing or impossible argument is reported as not ``valid`` and causes no work.
-    """
-    sound_arguments = (
-        "port IS NOT NULL AND depth >= 1 AND width >= 1 AND top_k >= 1 "
-        "AND top_k <= cast(range_right AS DECIMAL(20,0)) - range_left + 1"
-    )
-    checked = requests.withColumn("valid", F.expr(f"coalesce({sound_arguments}, false)"))
-    tasks = materialize(
-        checked.where("valid").groupBy(*_ARGUMENTS).agg(F.expr("min(request_id) AS task")), "tasks"
-    )
-    streams = rows_matching(arrivals, tasks, ["port"])
-    task = ["task", "depth", "width", "top_k"]
-    in_range = F.expr("item >= range_left AND item <= range_right")
-    kept = lookup(item_frequencies(streams, ["port"]), tasks, ["port"], how="inner", where=in_range)
-    freqs = materialize(kept.select(*task, "item", "freq"), "histograms").frame
-    lengths = streams.groupBy("port").agg(F.expr("count(*) AS total_items"))
-    totals = tasks.frame.join(lengths, "port", "left").select(*task, "total_items")
-    shape = SketchShape("depth", "width")
-    figures = histogram_report(totals, freqs, sketch_of(freqs, shape, task), shape, "top_k", task)
-    answered = checked.join(tasks.frame.join(figures, task), _ARGUMENTS, "left")
-    report = answered.select("request_id", "valid", *figures.drop(*task).columns)
-    return write_table(report, report_path)

@@ -18,6 +18,7 @@ from trisketch.functions.coloring import (
     draw_hashes,
     share_color,
 )
+from trisketch.operators.graph.census import four_vertex_census
 from trisketch.operators.graph.estimators import median_color_estimate
 from trisketch.operators.graph.reports import compare_estimators
 from trisketch.operators.graph.triangles import graph_profile, list_triangles, triangle_count_by
@@ -53,6 +54,13 @@ def profile_edge_lines(lines: DataFrame) -> DataFrame:
     return graph_profile(_typed(lines), _DATASET)
 
 
+def census_of_edge_lines(lines: DataFrame) -> DataFrame:
+    """Each dataset's ``bad_lines``, and the ``four_vertex_census`` of its other lines."""
+    typed = _typed(lines)
+    skipped = typed.groupBy("dataset").agg(F.expr(f"count_if(NOT ({GOOD_LINE})) AS bad_lines"))
+    return side_by_side(_DATASET, skipped, four_vertex_census(typed, _DATASET))
+
+
 @scratch_scope()
 def compare_estimators_job(
     spark: SparkSession,
@@ -67,8 +75,8 @@ def compare_estimators_job(
     status, edges = _sound_graphs(_open(spark, input_path, report_path))
     figures = compare_estimators(edges, colors, hashes, seed, _DATASET)
     estimates = figures.select("dataset", "color_estimate", "partition_estimate")
-    report = side_by_side(_DATASET, _with_arguments(status, colors, hashes), estimates)
-    return write_table(report, report_path)
+    status = _with_arguments(status, colors=colors, runs=len(hashes))
+    return write_table(side_by_side(_DATASET, status, estimates), report_path)
 
 
 @scratch_scope()
@@ -79,16 +87,19 @@ def approx_triangle_job(
     require_positive(colors=colors, runs=len(hashes))
     status, edges = _sound_graphs(_open(spark, input_path, report_path))
     estimates = median_color_estimate(edges, colors, hashes, _DATASET)
-    report = side_by_side(_DATASET, _with_arguments(status, colors, hashes), estimates)
-    return write_table(report, report_path)
+    status = _with_arguments(status, colors=colors, runs=len(hashes))
+    return write_table(side_by_side(_DATASET, status, estimates), report_path)
 
 
 @scratch_scope()
-def exact_triangle_job(spark: SparkSession, input_path: str, report_path: str) -> DataFrame:
-    """Report each graph's exact number of triangles."""
+def exact_triangle_job(
+    spark: SparkSession, input_path: str, report_path: str, **arguments: int
+) -> DataFrame:
+    """Report each graph's exact number of triangles, beside any arguments to be put on record."""
     status, edges = _sound_graphs(_open(spark, input_path, report_path))
     counts = triangle_count_by(edges, _DATASET).drop("edges")
-    return write_table(side_by_side(_DATASET, status, counts), report_path)
+    report = side_by_side(_DATASET, _with_arguments(status, **arguments), counts)
+    return write_table(report, report_path)
 
 
 def triangle_job(
@@ -105,7 +116,7 @@ def triangle_job(
     if flag == ESTIMATE:
         return approx_triangle_job(spark, input_path, report_path, colors, draw_hashes(runs, seed))
     if flag == EXACT:
-        return exact_triangle_job(spark, input_path, report_path)
+        return exact_triangle_job(spark, input_path, report_path, colors=colors, runs=runs)
     raise ValueError(f"flag must be {ESTIMATE} (estimate) or {EXACT} (exact), not {flag!r}")
 
 
@@ -120,19 +131,9 @@ def triangle_requests_job(
     dataset, ``bad_input`` for one with a malformed line, or else ``ok``.
     """
     lines = _open(requests.sparkSession, input_path, report_path)
-    sound_arguments = (
-        "colors >= 1 AND runs >= 1 AND dataset IS NOT NULL "
-        f"AND (flag = {EXACT} OR flag = {ESTIMATE} AND runs <= {len(hashes)})"
-    )
-    checked = requests.withColumn("valid", F.expr(f"coalesce({sound_arguments}, false)"))
-    runs = _runs_of(checked.where("valid"), hashes)
-    samples = materialize(runs.drop("request_id").distinct(), "samples")
-    status, edges = _sound_graphs(lookup(lines, samples, _DATASET, how="left_semi"))
-    answers = (
-        runs.join(_sampled_triangles(edges, samples), samples.frame.columns)
-        .groupBy("request_id")
-        .agg(F.expr("median(triangles) * max(colors) * max(colors) AS triangles"))
-    )
+    checked = _checked(requests, hashes)
+    status, runs = _answer_runs(checked.where("valid"), lines, hashes)
+    answers = runs.groupBy("request_id").agg(F.expr("median(double(triangles)) AS triangles"))
     verdict = (
         "CASE WHEN NOT valid THEN 'invalid' WHEN bad_lines IS NULL THEN 'not_found' "
         "WHEN bad_lines > 0 THEN 'bad_input' ELSE 'ok' END"
@@ -151,15 +152,57 @@ def triangle_requests_job(
     return write_table(report, report_path)
 
 
-def _runs_of(requests: DataFrame, hashes: Sequence[ColorHash]) -> DataFrame:
-    """``(request_id, dataset, colors, a, b)``; an exact count is one run with a single colour."""
-    return (
-        requests.withColumn("hashes", coloring_array(colorings_of([1], hashes)))
-        .selectExpr("*", f"explode(slice(hashes, 1, if(flag = {EXACT}, 1, runs))) AS hash")
+@scratch_scope()
+def triangle_run_log_job(
+    requests: DataFrame, input_path: str, log_path: str, hashes: Sequence[ColorHash]
+) -> DataFrame:
+    """Log every run behind the answers of ``triangle_requests_job``; other requests get no row.
+
+    A row has the request, ``n_edges``, the ``repetition``, its ``triangles`` and the figure that is
+    ``reported`` for the request. An exact count is made once, and logged as the last repetition.
+    """
+    lines = _open(requests.sparkSession, input_path, log_path)
+    valid = _checked(requests, hashes).where("valid").drop("valid")
+    status, runs = _answer_runs(valid, lines, hashes)
+    log = (
+        valid.join(status.where("bad_lines = 0"), _DATASET)
+        .join(runs, "request_id")
         .selectExpr(
-            "request_id", "dataset", f"if(flag = {EXACT}, 1, colors) AS colors", "hash.a", "hash.b"
+            *("request_id", "dataset", "colors", "runs", "flag", "n_edges"),
+            f"if(flag = {EXACT}, runs, place + 1) AS repetition",
+            "triangles",
+            "percentile(double(triangles), 0.5) OVER (PARTITION BY request_id) AS reported",
         )
     )
+    return write_table(log, log_path)
+
+
+def _checked(requests: DataFrame, hashes: Sequence[ColorHash]) -> DataFrame:
+    sound_arguments = (
+        "colors >= 1 AND runs >= 1 AND dataset IS NOT NULL "
+        f"AND (flag = {EXACT} OR flag = {ESTIMATE} AND runs <= {len(hashes)})"
+    )
+    return requests.withColumn("valid", F.expr(f"coalesce({sound_arguments}, false)"))
+
+
+def _answer_runs(
+    requests: DataFrame, lines: DataFrame, hashes: Sequence[ColorHash]
+) -> tuple[DataFrame, DataFrame]:
+    """The status of the datasets asked for, and ``(request_id, place, triangles)`` for each run.
+
+    An exact count is one run with a single colour.
+    """
+    runs = (
+        requests.withColumn("hashes", coloring_array(colorings_of([1], hashes)))
+        .selectExpr("*", f"posexplode(slice(hashes, 1, if(flag = {EXACT}, 1, runs))) AS (place, h)")
+        .withColumn("colors", F.expr(f"if(flag = {EXACT}, 1, colors)"))
+        .select("request_id", "place", "dataset", "colors", "h.a", "h.b")
+    )
+    samples = materialize(runs.drop("request_id", "place").distinct(), "samples")
+    status, edges = _sound_graphs(lookup(lines, samples, _DATASET, how="left_semi"))
+    counted = runs.join(_sampled_triangles(edges, samples), samples.frame.columns)
+    scaled = "cast(triangles AS DECIMAL(38,0)) * colors * colors AS triangles"
+    return status, counted.selectExpr("request_id", "place", scaled)
 
 
 def _sampled_triangles(edges: DataFrame, samples: Sized) -> DataFrame:
@@ -196,5 +239,5 @@ def _sound_graphs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return status.frame, lookup(typed, sound, _DATASET, how="left_semi")
 
 
-def _with_arguments(status: DataFrame, colors: int, hashes: Sequence[ColorHash]) -> DataFrame:
-    return status.selectExpr("*", f"{colors} AS colors", f"{len(hashes)} AS runs")
+def _with_arguments(status: DataFrame, **arguments: int) -> DataFrame:
+    return status.withColumns({name: F.lit(value) for name, value in arguments.items()})

@@ -1,4 +1,4 @@
-"""Exact statistics for many overlapping ranges, without joining items to ranges.
+"""Find the heavy ranges of items, and measure many overlapping ones without a range join.
 
 The 64-bit numbers form a tree of aligned blocks, 256 blocks to a parent. A range is the disjoint
 union of the blocks that lie inside it while their parent does not, and each such parent holds one
@@ -6,7 +6,12 @@ of the range's two ends. So the histogram is summed up for the children of those
 a range adds up a few thousand sums at most, however many items or other ranges it covers.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections import Counter
+from collections.abc import Iterator
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trisketch.functions.numeric import sum_of_squares
@@ -16,6 +21,7 @@ from trisketch.plans.scratch import materialize
 
 _ENDS = ("range_left", "range_right")
 _BITS_PER_LEVEL = 8
+_BITS_PER_PASS = 16
 _SHIFTS = tuple(range(0, 64, _BITS_PER_LEVEL))
 _EVERY_LEVEL = f"explode(array{_SHIFTS}) AS shift"
 
@@ -51,6 +57,43 @@ def range_statistics(freqs: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def heavy_item_ranges(freqs: DataFrame, share: Fraction) -> DataFrame:
+    """``(bits, range_left, range_right, own_rows, f1)``: the hierarchical heavy hitters.
+
+    A block is ``2^bits`` aligned integers, with ``bits`` from 0 to 63. It is heavy if its
+    ``own_rows``, those in no smaller heavy block, are at least ``share`` of all rows. Only blocks
+    whose total ``f1`` reaches that share can be heavy, and each size has at most ``1 / share``.
+    """
+    stored = materialize(freqs, "histogram", total="coalesce(sum(freq), 0)")
+    least = max(math.ceil(share * stored.metrics["total"]), 1)
+    taken, heavy = Counter(), []
+    for bits, block, f1 in sorted(_full_blocks(stored.frame, least)):
+        if (own_rows := f1 - taken[bits, block]) >= least:
+            heavy.append((bits, block << bits, (block + 1 << bits) - 1, own_rows, f1))
+            taken.update({(wider, block >> wider - bits): own_rows for wider in range(bits, 64)})
+    schema = "bits INT, range_left BIGINT, range_right BIGINT, own_rows BIGINT, f1 BIGINT"
+    return freqs.sparkSession.createDataFrame(heavy, schema)
+
+
+def _full_blocks(freqs: DataFrame, least: int) -> Iterator[Row]:
+    """The ``(bits, block, f1)`` with ``least`` rows; each pass looks only inside the last one's."""
+    inside, top = F.lit(True), 64
+    for bottom in range(64 - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
+        found = (
+            freqs.where(inside)
+            .groupBy(F.expr(f"shiftright(bigint(item), {bottom}) AS part"))
+            .agg(F.sum("freq").alias("freq"))
+            .selectExpr("*", f"explode(sequence({bottom}, {top - 1})) AS bits")
+            .groupBy("bits", F.expr(f"shiftright(part, bits - {bottom}) AS block"))
+            .agg(F.sum("freq").alias("f1"))
+            .where(F.col("f1") >= least)
+            .collect()
+        )
+        yield from found
+        blocks = [row.block for row in found if row.bits == bottom]
+        inside, top = F.expr(f"shiftright(bigint(item), {bottom})").isin(blocks), bottom
+
+
 def _cut_parents(ranges: DataFrame) -> DataFrame:
     """Per range and level, the parents that it covers in part; the root always counts as one."""
     at_ends = f"array_distinct(array({_parent('range_left')}, {_parent('range_right')}))"

@@ -76,16 +76,23 @@ class OrientedGraph:
         edges = self._lists.frame.selectExpr(*keep, "size(above) AS edges", "0 AS triangles")
         return edges.union(self._met_lists().selectExpr(*keep, "0", f"size({_APEXES})"))
 
+    def clique_counts(self) -> DataFrame:
+        """Rows ``(*keys, cliques)`` that add up to each graph's sets of four adjacent vertices."""
+        found = self._met_lists().selectExpr(*self.keys, f"explode(array({_APEXES})) AS rest")
+        probes = found.where("size(rest) > 1").selectExpr("*", "explode(rest) AS v")
+        return self._meet(probes).selectExpr(*self.keys, f"size({_APEXES}) AS cliques")
+
     def _met_lists(self) -> DataFrame:
         """Edges ``(u, v)`` with the ``rest`` of u's list and the list ``above`` v."""
-        lists = self._lists.frame
         # Only the part of u's list that ranks above v can occur in v's list, so only that travels.
-        probes = lists.selectExpr(
+        probes = self._lists.frame.selectExpr(
             *self.keys, "u", "above", "posexplode(slice(above, 1, size(above) - 1)) AS (i, v)"
         ).selectExpr(*self.keys, "u", "v", "slice(above, i + 2, size(above)) AS rest")
-        targets = Sized(
-            lists.selectExpr(*self.keys, "u AS v", "above"), self._lists.metrics["edges"]
-        )
+        return self._meet(probes)
+
+    def _meet(self, probes: DataFrame) -> DataFrame:
+        lists = self._lists.frame.selectExpr(*self.keys, "u AS v", "above")
+        targets = Sized(lists, self._lists.metrics["edges"])
         return lookup(probes, targets, ["v", *self.keys], self._hubs, how="inner")
 
 

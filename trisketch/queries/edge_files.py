@@ -82,9 +82,9 @@ SELECT *, 3 * triangles / nullif(wedges, 0) AS transitivity FROM profile"""
 
 def compare_estimators_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edge file, the median of five 4-colour estimates beside the estimate from 4 parts."""
-    archive, hashes = inputs.edge_archive(spark, data_dir), inputs.hashes(spark, data_dir)
+    archive, hashes = inputs.edge_archive(spark, data_dir), inputs.hashes(spark, data_dir, runs=5)
     report = scratch_path(spark, "report")
-    return jobs.compare_estimators_job(spark, archive, report, colors=4, hashes=hashes[:5])
+    return jobs.compare_estimators_job(spark, archive, report, colors=4, hashes=hashes)
 
 
 def approx_triangle_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,7 @@ def triangle_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.triangle_requests_job(requests, archive, scratch_path(spark, "report"), hashes)
 
 
-TRIANGLE_REQUESTS_JOB_SQL = f"""
-WITH {_DATASETS},
+_PER_RUN = f"""{_DATASETS},
 hashes AS (SELECT *, row_number() OVER (ORDER BY run) AS place FROM color_hashes),
 checked AS (
     SELECT *, CASE
@@ -138,10 +137,34 @@ checked AS (
         WHEN bad_lines > 0 THEN 'bad_input' ELSE 'ok' END AS verdict
     FROM triangle_requests LEFT JOIN status USING (dataset)),
 per_run AS (
-    SELECT request_id, n_edges, if(flag = 1, 1, colors ** 2) * (
+    SELECT r.*, place, if(flag = 1, 1, colors::HUGEINT * colors) * (
         SELECT count(*) FROM triangles t
         WHERE t.dataset = r.dataset AND (flag = 1 OR {sql.one_color("u v w", "colors")})) AS found
-    FROM (FROM checked WHERE verdict = 'ok') r JOIN hashes ON place <= runs),
-answers AS (SELECT request_id, n_edges, median(found) AS triangles FROM per_run GROUP BY ALL)
+    FROM (FROM checked WHERE verdict = 'ok') r JOIN hashes ON place <= runs)"""
+
+TRIANGLE_REQUESTS_JOB_SQL = f"""
+WITH {_PER_RUN},
+answers AS (
+    SELECT request_id, n_edges, median(found::DOUBLE) AS triangles FROM per_run GROUP BY ALL)
 SELECT request_id, verdict AS status, answers.n_edges, answers.triangles
 FROM checked LEFT JOIN answers USING (request_id)"""
+
+
+def triangle_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each answered request's figure to its dataset, its arguments and its single runs."""
+    requests = read_table(spark, data_dir, "triangle_requests")
+    archive, hashes = inputs.edge_archive(spark, data_dir), inputs.hashes(spark, data_dir)
+    return jobs.triangle_run_log_job(requests, archive, scratch_path(spark, "log"), hashes)
+
+
+TRIANGLE_RUN_LOG_JOB_SQL = f"""
+WITH {_PER_RUN}
+SELECT request_id, dataset, colors, runs, flag, n_edges,
+    if(flag = 1, runs, place)::INTEGER AS repetition, found::DECIMAL(38, 0) AS triangles,
+    median(found::DOUBLE) OVER (PARTITION BY request_id) AS reported
+FROM per_run WHERE flag = 0 OR place = 1"""
+
+
+def four_vertex_census_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edge file, count the connected shapes on four vertices, from stars to cliques."""
+    return jobs.census_of_edge_lines(read_table(spark, data_dir, "edge_lines"))

@@ -1,5 +1,7 @@
 """Queries for exact statistics and small summaries of the stored item streams."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.operators.frequency import histogram, ranges, summaries
@@ -140,3 +142,9 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentiles of the item values, from which to choose a range of interest."""
     return summaries.approx_item_quantiles(inputs.arrivals(spark, data_dir))
+
+
+def heavy_item_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aligned ranges that hold 0.5% of all items, not counting heavy ranges inside them."""
+    freqs = histogram.item_frequencies(inputs.arrivals(spark, data_dir))
+    return ranges.heavy_item_ranges(freqs, share=Fraction(1, 200))

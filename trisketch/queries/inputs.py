@@ -21,9 +21,9 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "graph_edges")
 
 
-def hashes(spark: SparkSession, data_dir: str) -> list[ColorHash]:
-    """The colour hashes, lowest run first."""
-    return load_hashes(read_table(spark, data_dir, "color_hashes"))
+def hashes(spark: SparkSession, data_dir: str, runs: int | None = None) -> list[ColorHash]:
+    """The colour hashes of the lowest ``runs`` runs, or of all."""
+    return load_hashes(read_table(spark, data_dir, "color_hashes"), runs)
 
 
 def edge_archive(spark: SparkSession, data_dir: str) -> str:

@@ -7,11 +7,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trisketch.jobs.requests import StreamRequestsJob
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import inputs, sql
 from trisketch.queries.inputs import SHAPE, WANTED
 from trisketch.queries.sketches import COUNT_SKETCH_SQL
-from trisketch.sources.tables import stream_table
+from trisketch.sources.tables import read_table, stream_table
 from trisketch.streaming.frequencies import (
     BatchFrequencies,
     DeduplicatedFrequencies,
@@ -197,5 +198,31 @@ SELECT window_start, coalesce(sum(n) FILTER (late), 0)::BIGINT AS late_items,
 FROM counts GROUP BY window_start"""
 
 
+def stream_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every stored request from the streams, and list its top items under its arguments."""
+    requests = read_table(spark, data_dir, "sketch_requests")
+    job = StreamRequestsJob(requests, scratch_path(spark, "stream-reports"))
+    _replay(spark, data_dir, "port", "item").feed(job)
+    reports = job.write_reports(f"{job.folder}/reports")
+    return reports.drop("f1", "distinct_items", "avg_rel_err", "f2_norm", "f2_est_norm")
+
+
+STREAM_REPORTS_JOB_SQL = f"""
+WITH sound AS (
+    FROM sketch_requests
+    WHERE port IS NOT NULL AND depth >= 1 AND width >= 1
+        AND top_k BETWEEN 1 AND range_right::HUGEINT - range_left + 1),
+batches AS (
+    SELECT port, batch_id FROM item_arrivals GROUP BY port, batch_id
+    QUALIFY sum(count(*)) OVER (PARTITION BY port ORDER BY batch_id) - count(*) < 10000000),
+accepted AS (FROM item_arrivals JOIN batches USING (port, batch_id)),
+kept AS (FROM sound JOIN accepted USING (port) WHERE item BETWEEN range_left AND range_right),
+{sql.sketched("request_id", "depth", "width")}
+SELECT request_id, depth, width, range_left, range_right, top_k, port,
+    (SELECT count(*) FROM accepted a WHERE a.port = r.port) AS total_items,
+    coalesce(rank, 0) AS rank, item, freq, est_freq
+FROM sound r LEFT JOIN estimates ON g = request_id AND rank <= top_k AND top_k <= 20"""
+
+
 def _replay(spark: SparkSession, data_dir: str, *columns: str, min_deliveries: int = 2) -> Replay:
     return Replay(inputs.arrivals(spark, data_dir).select("batch_id", *columns), min_deliveries)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators.graph import clustering, link_prediction, pairs
+from trisketch.operators.graph import clustering, link_prediction, pairs, suggestions
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import inputs, sql
 from trisketch.sources.tables import read_table
@@ -114,3 +114,19 @@ def predict_pair_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which pairs will be in contact later, and score all of them with the stored model."""
     asked, graph = read_table(spark, data_dir, "vertex_pairs"), inputs.edges(spark, data_dir)
     return link_prediction.predict_pair_links(asked, graph, scratch_path(spark, "link-model"))
+
+
+def suggest_closing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vertex, the five missing edges that would close the most triangles."""
+    return suggestions.suggest_closing_edges(inputs.edges(spark, data_dir), k=5)
+
+
+SUGGEST_CLOSING_EDGES_SQL = f"""
+WITH {sql.EDGES}, {sql.DEGREES},
+shared AS (
+    SELECT x.neighbor AS vertex, y.neighbor, count(*) AS closes
+    FROM arcs x JOIN arcs y USING (vertex) WHERE x.neighbor <> y.neighbor GROUP BY 1, 2)
+SELECT vertex,
+    (row_number() OVER (PARTITION BY vertex ORDER BY closes DESC, neighbor DESC))::INTEGER AS rank,
+    neighbor AS candidate, closes
+FROM shared ANTI JOIN arcs USING (vertex, neighbor) QUALIFY rank <= 5"""

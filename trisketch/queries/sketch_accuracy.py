@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.jobs import frequencies as jobs
+from trisketch.jobs import requests as jobs
 from trisketch.operators.frequency import accuracy
 from trisketch.operators.frequency.sketch import sketch_of
 from trisketch.plans.scratch import scratch_path

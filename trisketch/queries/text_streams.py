@@ -6,7 +6,6 @@ from trisketch.jobs.frequencies import FrequencyJob
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries import sql
 from trisketch.queries.inputs import SHAPE, WANTED
-from trisketch.sources.item_streams import open_feed
 from trisketch.sources.tables import read_table
 from trisketch.streaming.ingest import ItemLoader
 from trisketch.streaming.replay import Replay
@@ -71,20 +70,6 @@ WITH {_PARSED}, kept AS (FROM parsed WHERE {sql.IN_RANGE}), {sql.sketched()}
 SELECT item, freq, est_freq, (SELECT count(*) FROM item_lines) AS total_items FROM estimates"""
 
 
-def live_frequency_job(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
-    """The frequency report of a live feed, in one-second batches by the clock.
-
-    ``feed`` is ``tcp://host:port`` or a watched folder. Without one, no socket is involved: the
-    stored lines are played to the same job, on the same clock, through a watched folder.
-    """
-    job, clock = _new_job(spark), "1 second"
-    if feed:
-        job.run(open_feed(spark, feed), every=clock)
-    else:
-        _replay(spark, data_dir).feed(job, every=clock, with_batch_ids=False)
-    return job.write_report(f"{job.folder}/report")
-
-
 def _replay(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(read_table(spark, data_dir, "item_lines"), as_text=True)
 

@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.functions.coloring import ColorHash
 
-# Hashes become constants of a query plan, so a table of them has to be small.
-MAX_RUNS = 10_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name.parquet`` of a data folder; it may be one file or a folder of files."""
@@ -41,9 +38,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(cast(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
 
 
-def load_hashes(table: DataFrame) -> list[ColorHash]:
-    """The colour hashes of a table ``(run, a, b)``, lowest run first."""
-    rows = table.orderBy("run").head(MAX_RUNS + 1)
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"a job takes at most {MAX_RUNS} runs")
+def load_hashes(table: DataFrame, runs: int | None = None) -> list[ColorHash]:
+    """The lowest ``runs`` colour hashes of a table ``(run, a, b)``, or all of them."""
+    ordered = table.orderBy("run")
+    rows = ordered.collect() if runs is None else ordered.head(runs)
     return [ColorHash(row.a, row.b, row.run) for row in rows]

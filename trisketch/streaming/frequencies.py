@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import ItemRange
 from trisketch.functions.sketching import SketchShape
-from trisketch.operators.frequency.histogram import item_frequencies, top_k
+from trisketch.operators.frequency.histogram import item_frequencies
 from trisketch.operators.frequency.sketch import CELL, count_sketch
 from trisketch.plans.combine import add_up
 from trisketch.plans.joins import rows_matching
@@ -142,12 +142,19 @@ class HeavyHitters(RangeJob):
         super().__init__(spark, folder, wanted, error)
         self.error = error
 
+    @property
+    def rows_at_once(self) -> int:
+        """A micro-batch is counted exactly, so its size must not follow the stream's."""
+        return 100_000_000
+
     def absorb(self, rows: DataFrame) -> Update:
         room = math.ceil(2 / self.error)
         seen = rows.selectExpr("item", "1L AS freq")
-        overflow = f"max(if(rank > {room}, freq, 0)) OVER ()"
+        overflow = f"if(count(*) OVER () > {room}, min(freq) OVER (), 0)"
         counters = (
-            top_k(add_up(["item"], self.store.read("counters"), seen), room + 1)
+            add_up(["item"], self.store.read("counters"), seen)
+            .orderBy("freq", "item", ascending=False)
+            .limit(room + 1)
             .selectExpr("item", f"freq - {overflow} AS freq")
             .where("freq > 0")
         )

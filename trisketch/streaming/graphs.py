@@ -1,6 +1,7 @@
 """Graphs that grow by deliveries of edge rows ``(src, dst, batch_id)``."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _ARRIVALS = compacted("src BIGINT, dst BIGINT, batch_id BIGINT")
 
 # The sampling rate falls in steps, this many to a halving.
 _STEPS_PER_HALVING = 256
+_STEPS_PER_BAND = 64
 
 
 def _merge_edges(rows: DataFrame) -> DataFrame:
@@ -134,9 +136,20 @@ class SampledTriangles(StreamJob):
     rises whenever they outgrow the budget. Copies and the order of arrival change nothing. Given
     that a triangle is in the sample, the bar depends on the other edges only, so scaling by the
     rate at the bar is unbiased.
+
+    The sample is stored in bands of luck. A micro-batch appends to them and drops those that the
+    bar has passed; only the lowest band, which the bar runs through, is written anew.
     """
 
-    TABLES = {"sample": Table("src BIGINT, dst BIGINT, luck INT", replace=True)}
+    TABLES = {
+        "sizes": Table("luck INT, edges BIGINT", replace=True),
+        "lowest_band": Table("src BIGINT, dst BIGINT, luck INT", replace=True),
+        "higher_bands": replace(
+            compacted("src BIGINT, dst BIGINT, luck INT, band INT"),
+            partition_by=("band",),
+            kept_from="higher_band",
+        ),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, budget: int, seed: int = 0) -> None:
         if budget < 0:
@@ -157,20 +170,35 @@ class SampledTriangles(StreamJob):
 
     def absorb(self, rows: DataFrame) -> Update:
         bar = self.store.progress.get("bar", 0)
-        lucky = self.store.read("sample").unionByName(rows.where(f"luck >= {bar}"))
-        pool = materialize(lucky.distinct(), "pool")
-        if pool.rows > self.budget:
-            sizes = (
-                pool.frame.groupBy("luck")
-                .count()
-                .selectExpr("luck", "sum(count) OVER (ORDER BY luck DESC) AS size")
-            )
-            bar = sizes.where(f"size > {self.budget}").selectExpr("max(luck) + 1").first()[0]
-        return Update({"sample": pool.frame.where(f"luck >= {bar}")}, {"bar": bar})
+        offered = rows.where(f"luck >= {bar}")
+        known = rows_matching(self.sample(), Sized(offered, offered.count()), _EDGE)
+        fresh = offered.distinct().join(known, _EDGE, "left_anti")
+        added = fresh.selectExpr("luck", "1L AS edges")
+        counted = add_up(["luck"], self.store.read("sizes"), added)
+        # There are at most 53 * 256 values of luck.
+        sizes = materialize(
+            counted.selectExpr("*", "sum(edges) OVER (ORDER BY luck DESC) AS size"),
+            "sizes",
+            bar=f"coalesce(max(if(size > {self.budget}, luck + 1, NULL)), {bar})",
+        )
+        bar = sizes.metrics["bar"]
+        band = bar // _STEPS_PER_BAND + 1
+        in_lowest_band = F.col("luck").between(bar, band * _STEPS_PER_BAND - 1)
+        banded = fresh.selectExpr("*", f"int(luck DIV {_STEPS_PER_BAND}) AS band")
+        changes = {
+            "sizes": sizes.frame.where(f"luck >= {bar}").drop("size"),
+            "lowest_band": stack(self.sample(), fresh).where(in_lowest_band),
+            "higher_bands": banded.where(f"band >= {band}"),
+        }
+        return Update(changes, {"bar": bar, "higher_band": band})
+
+    def sample(self) -> DataFrame:
+        """The sampled edges ``(src, dst, luck)``."""
+        return stack(self.store.read("lowest_band"), self.store.read("higher_bands").drop("band"))
 
     def result(self) -> DataFrame:
         """One row ``(budget, estimate)``."""
-        return triangle_count(self.store.read("sample")).selectExpr(
+        return triangle_count(self.sample()).selectExpr(
             f"{self.budget}L AS budget", f"triangles / {self.rate**3}D AS estimate"
         )
 

@@ -9,7 +9,7 @@ from trisketch.operators.frequency.histogram import filter_range, item_frequenci
 from trisketch.sources.item_streams import parse_item_lines
 from trisketch.sources.tables import one_row
 from trisketch.streaming.frequencies import HISTOGRAM
-from trisketch.streaming.job import StreamJob, Update, require_in_order
+from trisketch.streaming.job import ROWS_AT_ONCE, StreamJob, Update, require_in_order
 from trisketch.streaming.store import Table
 
 _QUARANTINE = Table("batch_id BIGINT, line STRING")
@@ -60,6 +60,10 @@ class ItemIngest(StreamJob):
     def finished(self) -> bool:
         return self.store.progress.get("finished", False)
 
+    @property
+    def rows_at_once(self) -> int:
+        return min(self.threshold or ROWS_AT_ONCE, ROWS_AT_ONCE)
+
     def absorb(self, rows: DataFrame) -> Update:
         if self.finished:
             return Update({})

@@ -1,8 +1,7 @@
 """The frame of every streaming job: one query, one folder, exactly-once effects."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -13,6 +12,8 @@ from trisketch.arguments import ItemRange
 from trisketch.plans.scratch import scratch_scope
 from trisketch.streaming.store import Table, TableStore
 
+ROWS_AT_ONCE = 5_000_000_000
+
 _POLL_SECONDS = 0.1
 
 
@@ -59,6 +60,11 @@ class StreamJob(ABC):
         """Whether the job wants no more input."""
         return False
 
+    @property
+    def rows_at_once(self) -> int:
+        """About how many rows of a backlog the job would like to get in one micro-batch."""
+        return ROWS_AT_ONCE
+
     def commit(self, rows: DataFrame, epoch: int) -> None:
         """Absorb a micro-batch, unless that epoch is stored already."""
         if epoch > self.store.epoch:
@@ -74,17 +80,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query, by the clock (``every="1 second"``) or over what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.OUTPUT_MODE)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.commit)
+            .start()
         )
-        if self.OUTPUT_MODE == "append":
-            return writer.start()
-        with _one_state_store_per_core(stream.sparkSession):
-            return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start the query and wait until it ends or the job is finished."""
@@ -137,18 +140,6 @@ def require_in_order(first_batch: int, last_seen: int | None) -> None:
         raise ValueError(f"batch {first_batch} arrived after batch {last_seen}")
 
 
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A query opens a state store per shuffle partition, and writes each in every micro-batch."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 def _has_logged(query: StreamingQuery, epoch: int) -> bool:
     """Whether stopping now would not cut off the bookkeeping of the given epoch."""
     progress = query.lastProgress

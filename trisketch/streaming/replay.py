@@ -1,60 +1,61 @@
 """Play a stored log through a streaming job, by rising ``batch_id``, as a backfill would."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.functions.numeric import interval_index
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import materialize, scratch_folder
 from trisketch.sources import filesystem
 from trisketch.sources.item_streams import open_spool, spool_text
 from trisketch.streaming.job import StreamJob
 
-# A delivery becomes one micro-batch. It ends at the first batch boundary past this many rows.
-ROWS_PER_DELIVERY = 5_000_000_000
-
 Job = TypeVar("Job", bound=StreamJob)
 
 
 class Replay:
     """Cuts a log into deliveries of whole batches and hands them to a watched folder one by one.
 
-    The log is copied once, without a shuffle, and the copy is removed after it has fed one job.
+    A delivery becomes one micro-batch, and ends at the first batch boundary past the job's
+    ``rows_at_once``. Deliveries are copied from the log only when they are due: first one, and then
+    each time as many rows again as have been played. So a job that stops early costs at most about
+    twice its input, and a long replay passes over the log a logarithmic number of times.
     With ``as_text``, ``(batch_id, line)`` rows are delivered as text spools, otherwise as Parquet.
     """
 
     def __init__(self, log: DataFrame, min_deliveries: int = 2, as_text: bool = False) -> None:
         require_positive(min_deliveries=min_deliveries)
+        self._log, self._min_deliveries, self._as_text = log, min_deliveries, as_text
         self._spark = spark = log.sparkSession
+        before = "sum(count) OVER (ORDER BY batch_id) - count AS rows_before"
+        sizes = log.groupBy("batch_id").count().selectExpr("*", before)
+        self._batches = materialize(sizes, "batches", total="coalesce(sum(count), 0)")
+        self.rows, self.rows_copied = self._batches.metrics["total"], 0
         self._folder = scratch_folder(spark, "replay")
-        self._waiting, self._inbox = f"{self._folder.path}/waiting", f"{self._folder.path}/inbox"
-        starts, self.rows = _plan_deliveries(log, min_deliveries)
-        self._deliveries = self.undelivered = len(starts)
-        delivery = interval_index("batch_id", starts[1:]).alias("delivery")
+        self._inbox = f"{self._folder.path}/inbox"
         filesystem.make_folder(spark, self._inbox)
         if as_text:
-            log.select(spool_text(), delivery).write.partitionBy("delivery").text(self._waiting)
             self._stream = open_spool(spark, self._inbox)
         else:
-            log.select("*", delivery).write.partitionBy("delivery").parquet(self._waiting)
             reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
             self._stream = reader.parquet(self._inbox)
 
-    def feed(self, job: Job, every: str = "0 seconds", with_batch_ids: bool = True) -> Job:
+    def feed(self, job: Job) -> Job:
         """Play the log through one unbroken run of the job, until it finishes or the log ends."""
-        query = job.start(self._stream if with_batch_ids else self._stream.drop("batch_id"), every)
+        deliveries, query = self._deliveries(job), job.start(self._stream, every="0 seconds")
         try:
-            while self.undelivered and not job.finished:
-                epoch = job.store.epoch
-                self._deliver_next()
+            epoch = job.store.epoch
+            while not job.finished and next(deliveries, None):
                 # A trigger that listed the folder just before the delivery also reports "no data".
                 while job.store.epoch == epoch:
                     query.processAllAvailable()
                     if not query.isActive:
                         raise RuntimeError("the query was stopped before the end of the log")
+                epoch = job.store.epoch
         finally:
             query.stop()
         self._folder.remove()
@@ -63,32 +64,38 @@ class Replay:
     def feed_in_stages(self, open_job: Callable[[], Job]) -> Job:
         """Play the log as scheduled runs: each opens the job anew, takes a delivery and stops."""
         job = open_job()
-        while self.undelivered and not job.finished:
-            self._deliver_next()
+        deliveries = self._deliveries(job)
+        while not job.finished and next(deliveries, None):
             job.run(self._stream)
             job = open_job()
         self._folder.remove()
         return job
 
-    def _deliver_next(self) -> None:
-        name = f"delivery={self._deliveries - self.undelivered}"
-        filesystem.publish(self._spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
-        self.undelivered -= 1
+    def _deliveries(self, job: StreamJob) -> Iterator[Row]:
+        """Each step puts one more delivery ``(start, end, rows)`` into the watched folder."""
+        size = min(math.ceil(self.rows / self._min_deliveries), job.rows_at_once)
+        while self.rows_copied < self.rows:
+            due, waiting = self._plan(size), f"{self._folder.path}/from-row-{self.rows_copied}"
+            self._copy(due, waiting)
+            self.rows_copied += sum(delivery.rows for delivery in due)
+            for number, delivery in enumerate(due):
+                target = f"{self._inbox}/from-batch-{delivery.start}"
+                filesystem.publish(self._spark, f"{waiting}/delivery={number}", target)
+                yield delivery
 
-
-def _plan_deliveries(log: DataFrame, at_least: int) -> tuple[list[int], int]:
-    """The first batch of each delivery, and the number of rows in the log."""
-    size = f"least(ceil(total / {at_least}), {ROWS_PER_DELIVERY})"
-    plan = (
-        log.groupBy("batch_id")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr(
-            "batch_id",
-            "sum(n) OVER () AS total",
-            "sum(n) OVER (ORDER BY batch_id) - n AS rows_before",
+    def _plan(self, size: int) -> list[Row]:
+        ahead, wanted = f"(rows_before - {self.rows_copied}L)", max(self.rows_copied, size)
+        batches = self._batches.frame.where(f"{ahead} >= 0 AND {ahead} < {wanted}")
+        deliveries = batches.groupBy(F.expr(f"{ahead} DIV {size}")).agg(
+            F.min("batch_id").alias("start"),
+            F.max("batch_id").alias("end"),
+            F.sum("count").alias("rows"),
         )
-        .groupBy(F.expr(f"rows_before DIV {size}"))
-        .agg(F.expr("min(batch_id) AS start"), F.expr("max(total) AS total"))
-        .collect()
-    )
-    return sorted(row.start for row in plan), plan[0].total if plan else 0
+        return sorted(deliveries.select("start", "end", "rows").collect())
+
+    def _copy(self, due: list[Row], path: str) -> None:
+        rows = self._log.where(F.col("batch_id").between(due[0].start, due[-1].end))
+        number = interval_index("batch_id", [delivery.start for delivery in due[1:]])
+        columns, kind = (spool_text(), "text") if self._as_text else ("*", "parquet")
+        numbered = rows.select(columns, number.alias("delivery"))
+        numbered.write.save(path, kind, partitionBy="delivery")

@@ -4,10 +4,13 @@ An epoch's files are written under a temporary name and published by one rename,
 ``<folder>/epoch=N/table=NAME``. So a crash leaves either all of an epoch or nothing, and an epoch
 that is delivered again is recognised by its folder. Like Spark's own streaming checkpoints, this
 needs a file system that renames atomically, and one writer at a time.
+
+Replaced files are removed one epoch late, so that a running read can finish. An application removes
+only what it has written itself, so the last two versions of an earlier application stay behind.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +29,9 @@ _CHEAP_REWRITE_BYTES = 8 * 2**20
 
 _log = logging.getLogger(__name__)
 
+# Per store, what this application has written and may yet replace. Jobs are opened again and again.
+_own_parts: dict[str, list["_Part"]] = {}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,13 +39,15 @@ class Table:
 
     With ``merge``, which reduces rows to one per key, they are upserted. A large table is rewritten
     only once the pending changes are as large as itself or very many; until then reads merge them.
-    With ``replace``, each epoch brings the whole table.
+    With ``replace``, each epoch brings the whole table. ``kept_from`` names a progress value below
+    which the rows of a table that is partitioned by one integer column are dropped.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     replace: bool = False
     partition_by: tuple[str, ...] = ()
+    kept_from: str | None = None
 
     @property
     def is_log(self) -> bool:
@@ -62,6 +70,17 @@ def compacted(schema: str) -> Table:
     return Table(schema, merge=lambda rows: rows)
 
 
+@dataclass(frozen=True)
+class _Part:
+    """The folder of a table in an epoch, or that of one partition ``value`` of it."""
+
+    folder: OwnFolder
+    child: str
+    table: str
+    epoch: int
+    value: int = 0
+
+
 class TableStore:
     """The tables of one job, together with a small dictionary of its ``progress``."""
 
@@ -70,8 +89,6 @@ class TableStore:
         names = (name.partition("=") for name in filesystem.list_names(spark, folder))
         self.epoch = max((int(n) for kind, _, n in names if kind == "epoch"), default=-1)
         self._parts: dict[str, list[int]] = {name: [] for name in tables}
-        self._own_parts: dict[str, list[OwnFolder]] = {name: [] for name in tables}
-        self._replaced: dict[str, list[OwnFolder]] = {}
         self.progress: dict = {}
         if self.epoch >= 0:
             manifest = filesystem.read_json(spark, f"{self._path(self.epoch)}/{_MANIFEST}")
@@ -109,27 +126,41 @@ class TableStore:
         self._write(frames, written.path)
         filesystem.write_json(self._spark, f"{written.path}/{_MANIFEST}", manifest)
         written.publish(self._path(epoch))
+        self._remove_replaced()
         self.epoch, self._parts, self.progress = epoch, parts, manifest["progress"]
+        _own_parts[self._folder] += (part for name in changes for part in self._list(written, name))
         _log.info("committed %s: %s", written.path, ", ".join(changes) or "no changes")
-        self._tidy(written, [name for name in changes if not self._tables[name].is_log])
-
-    def _tidy(self, written: OwnFolder, changed: Iterable[str]) -> None:
-        """Remove this run's replaced parts, one epoch late so that a running read can finish."""
-        for name, folders in self._replaced.items():
-            for folder in folders:
-                folder.remove(f"table={name}")
-        self._replaced = {}
-        for name in changed:
-            if self._parts[name] == [self.epoch]:
-                self._replaced[name], self._own_parts[name] = self._own_parts[name], []
-            self._own_parts[name].append(written)
+
+    def _remove_replaced(self) -> None:
+        live = []
+        for part in _own_parts.get(self._folder, []):
+            if part.epoch in self._parts[part.table] and part.value >= self._kept_from(part.table):
+                live.append(part)
+            else:
+                part.folder.remove(part.child)
+        _own_parts[self._folder] = live
+
+    def _list(self, written: OwnFolder, name: str) -> Iterator[_Part]:
+        table, child = self._tables[name], f"table={name}"
+        if table.kept_from:
+            for entry in filesystem.list_names(self._spark, f"{written.path}/{child}"):
+                if value := entry.partition("=")[2]:
+                    yield _Part(written, f"{child}/{entry}", name, self.epoch, int(value))
+        elif not table.is_log:
+            yield _Part(written, child, name, self.epoch)
+
+    def _kept_from(self, name: str) -> int:
+        return self.progress.get(self._tables[name].kept_from, 0)
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = self._tables[name].schema
+        table = self._tables[name]
         if not paths:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*paths).select(*StructType.fromDDL(schema).names)
+            return no_rows(self._spark, table.schema)
+        reader = self._spark.read.schema(table.schema).option("basePath", self._folder)
+        rows = reader.parquet(*paths)
+        if table.kept_from:
+            rows = rows.where(f"{table.partition_by[0]} >= {self._kept_from(name)}")
+        return rows.select(*StructType.fromDDL(table.schema).names)
 
     def _write(self, frames: Mapping[str, DataFrame], folder: str) -> None:
         def write(name: str) -> None:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from trisketch.arguments import ItemRange, require_positive
 from trisketch.functions.numeric import over_square, sum_of_squares
 from trisketch.operators.frequency.histogram import item_frequencies, top_k
-from trisketch.plans.combine import add_up, side_by_side
-from trisketch.plans.joins import Sized, lookup
+from trisketch.plans.combine import add_up, side_by_side, stack
+from trisketch.plans.joins import lookup
 from trisketch.plans.scratch import materialize
 from trisketch.streaming.job import OrderedJob, RangeJob, Update
-from trisketch.streaming.store import highest, summed
+from trisketch.streaming.store import Table, highest, summed
 
 
 class WindowedTopItems(RangeJob):
@@ -60,14 +60,16 @@ class WindowedMoments(OrderedJob, RangeJob):
     """Frequency moments per window, closed after a grace period, with a count of what came late.
 
     The stream's clock is the greatest ``sent_at`` of lower batches. A row is late if its window
-    ended ``grace_seconds`` or more before that.
+    ended ``grace_seconds`` or more before that. From then on only the window's moments are kept.
     """
 
     TABLES = {
         "clock": highest("batch_id BIGINT, latest TIMESTAMP", ["batch_id"]),
-        # Late rows are counted under a null item.
-        "windows": summed(
-            "window_start TIMESTAMP, item BIGINT, freq BIGINT", ["window_start", "item"]
+        "open": Table("window_start TIMESTAMP, item BIGINT, freq BIGINT", replace=True),
+        "closed": summed(
+            "window_start TIMESTAMP, late_items BIGINT, f1 BIGINT, distinct_items BIGINT, "
+            "f2 DECIMAL(38,0)",
+            ["window_start"],
         ),
     }
 
@@ -83,38 +85,49 @@ class WindowedMoments(OrderedJob, RangeJob):
         return timed.select("batch_id", "sent_at", "item")
 
     def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        ticks = materialize(rows.groupBy("batch_id").agg(F.expr("max(sent_at) AS latest")), "clock")
+        ticks = rows.groupBy("batch_id").agg(F.expr("max(sent_at) AS latest"))
+        ticks = ticks.withColumn("new", F.lit(True))
         before = "ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        new = ticks.frame.selectExpr("*", "true AS new")
-        clocks = (
-            side_by_side(["batch_id"], self.store.unmerged("clock"), new)
-            .selectExpr("batch_id", "new", f"max(latest) OVER ({before}) AS clock")
-            .where("new")
+        clocks = materialize(
+            side_by_side(["batch_id"], self.store.unmerged("clock"), ticks)
+            .selectExpr("*", f"max(latest) OVER ({before}) AS clock")
+            .where("new"),
+            "clocks",
+            now="max(unix_micros(clock))",
         )
-        closes = f"window_start + INTERVAL {self.seconds + self.grace_seconds} SECONDS"
-        counts = (
-            lookup(rows, Sized(clocks, n_batches), ["batch_id"])
+        closes = F.expr(f"window_start + INTERVAL {self.seconds + self.grace_seconds} SECONDS")
+        # Late rows are counted under a null item.
+        arrived = (
+            lookup(rows, clocks.select("batch_id", "clock"), ["batch_id"])
             .withColumn("window_start", _window_start("sent_at", self.seconds))
-            .groupBy("window_start", F.expr(f"if({closes} <= clock, NULL, item) AS item"))
-            .agg(F.expr("count(*) AS freq"))
+            .withColumn("item", F.when(closes <= F.col("clock"), None).otherwise(F.col("item")))
+            .selectExpr("window_start", "item", "1L AS freq")
+        )
+        counts = add_up(["window_start", "item"], self.store.read("open"), arrived)
+        counts = materialize(counts, "windows").frame
+        is_closed = (F.unix_micros(closes) <= clocks.metrics["now"]).eqNullSafe(True)
+        return Update(
+            {
+                "clock": clocks.frame.select("batch_id", "latest"),
+                "open": counts.where(~is_closed),
+                "closed": _window_moments(counts.where(is_closed)),
+            }
         )
-        return Update({"clock": ticks.frame, "windows": counts})
 
     def result(self) -> DataFrame:
         """``(window_start, late_items, f1, distinct_items, f2_norm)``."""
-        on_time = "if(item IS NULL, 0, freq)"
-        return (
-            self.store.read("windows")
-            .groupBy("window_start")
-            .agg(
-                F.expr(f"sum(freq - {on_time}) AS late_items"),
-                F.expr(f"sum({on_time}) AS f1"),
-                F.expr("count(item) AS distinct_items"),
-                sum_of_squares(on_time).alias("f2"),
-            )
-            .withColumn("f2_norm", over_square("f2", "f1"))
-            .drop("f2")
-        )
+        moments = stack(self.store.read("closed"), _window_moments(self.store.read("open")))
+        return moments.withColumn("f2_norm", over_square("f2", "f1")).drop("f2")
+
+
+def _window_moments(counts: DataFrame) -> DataFrame:
+    on_time = "if(item IS NULL, 0, freq)"
+    return counts.groupBy("window_start").agg(
+        F.expr(f"sum(freq - {on_time}) AS late_items"),
+        F.expr(f"sum({on_time}) AS f1"),
+        F.expr("count(item) AS distinct_items"),
+        sum_of_squares(on_time).alias("f2"),
+    )
 
 
 def _window_start(time: str, seconds: int, slide_seconds: int | None = None) -> Column:
