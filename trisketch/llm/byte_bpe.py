@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trisketch.llm.arrays import binary_rows, flat_bytes
-from trisketch.llm.texts import Kernel, map_texts, word_by_word
+from trisketch.llm.texts import Kernel, ids_of_each, map_texts, word_by_word
 from trisketch.llm.vocabularies import ID_BYTES, ID_TYPE, read_ranks
 
 # The pieces of a text that are encoded separately: contractions, words, numbers, signs, spaces.
@@ -79,11 +79,7 @@ class ByteBPE:
         def encode_words(words: pa.Array) -> pa.Array:
             # In sorted order a word is a small edit of the one before, so most of the table stays.
             order = pc.sort_indices(words)
-            ids, offsets = [], [0]
-            for word in words.take(order).cast(pa.string()).to_numpy(zero_copy_only=False):
-                ids += table.encode(word)
-                offsets.append(len(ids))
-            return binary_rows(np.array(ids, ID_TYPE), offsets).take(pc.sort_indices(order))
+            return ids_of_each(words.take(order), table.encode).take(pc.sort_indices(order))
 
         return word_by_word(encode_words)
 

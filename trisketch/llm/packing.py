@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from trisketch.llm.prefix_sums import partition_offsets
 from trisketch.llm.vocabularies import ID_BYTES, ID_TYPE
 from trisketch.plans.scratch import materialize
 
+_COUNTED = "ids binary, doc_tokens long, earlier long, part int"
+
 
 def pack(tokenized: DataFrame, sequence_length: int = 2048) -> DataFrame:
     """Cut documents ``(doc_id, ids)`` into the pieces that fill sequences of the given length.
@@ -29,9 +32,9 @@ def pack(tokenized: DataFrame, sequence_length: int = 2048) -> DataFrame:
     them. Every row is packed, whatever its id; a row whose ids are null or empty has no piece.
     """
     require_positive(sequence_length=sequence_length)
-    counted = tokenized.select("doc_id", "ids", F.spark_partition_id().alias("part"))
-    schema = counted.withColumns({"doc_tokens": F.expr("0L"), "earlier": F.expr("0L")}).schema
-    docs = materialize(counted.mapInArrow(_count_within_partition, schema), "tokens").frame
+    count = F.arrow_udf(_count_within_partition, _COUNTED)
+    counted = tokenized.select("doc_id", count.asNondeterministic()("ids").alias("counted"))
+    docs = materialize(counted.select("doc_id", "counted.*"), "tokens").frame
     begin = partition_offsets(docs, "part", F.col("doc_tokens")) + F.col("earlier")
     size = f"{sequence_length}L"
     return (
@@ -72,11 +75,12 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     )
 
 
-def _count_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for batch in batches:
-        tokens = pc.binary_length(batch["ids"]).fill_null(0).to_numpy().astype(np.int64) // ID_BYTES
+def _count_within_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Spark runs this in the same worker as the function that makes the ids."""
+    total, part = 0, pa.scalar(TaskContext.get().partitionId(), pa.int32())
+    for ids in batches:
+        tokens = pc.binary_length(ids).fill_null(0).to_numpy().astype(np.int64) // ID_BYTES
         offsets = total + offsets_of(tokens)
         total = offsets[-1]
-        counted = batch.append_column("doc_tokens", pa.array(tokens))
-        yield counted.append_column("earlier", pa.array(offsets[:-1]))
+        columns = [ids, tokens, offsets[:-1], pa.repeat(part, len(ids))]
+        yield pa.StructArray.from_arrays(columns, ["ids", "doc_tokens", "earlier", "part"])

@@ -1,13 +1,16 @@
 """Column functions over whole texts, which work on bounded batches and on each word only once."""
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.arrays import binary_rows, bounded_slices, flat_bytes
+from trisketch.llm.vocabularies import ID_TYPE
 
 BATCH_BYTES = 4 << 20
 MEMO_BYTES = 48 << 20
@@ -44,11 +47,22 @@ def map_texts(texts: Column | str, make_kernel: Callable[[], Kernel], returns: s
             batch = batch.fill_null("") if batch.null_count else batch
             for rows in bounded_slices(flat_bytes(batch)[1], BATCH_BYTES):
                 yield kernel(batch[rows])
-            pa.default_memory_pool().release_unused()
+        # The worker lives on, and may wait idle while another one fills up.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)(texts)
 
 
+def ids_of_each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+    """The token ids of each text, as a binary array."""
+    ids, offsets = array("I"), array("q", [0])
+    for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False):
+        ids.fromlist(encode(text.decode(errors="replace")))
+        offsets.append(len(ids))
+    return binary_rows(np.asarray(ids, ID_TYPE), offsets)
+
+
 class WordMemo:
     """Computes a value for each distinct word once. It starts afresh when it grows too large."""
 
@@ -60,11 +74,16 @@ class WordMemo:
         """For a binary array of words: where each one's value is, and all the known values."""
         if self._words.nbytes + self._values.nbytes > self._limit_bytes:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return coded.indices[known:].to_numpy(), self._values
+        coded = words.dictionary_encode()
+        # The batch's few words make the hash table, so that the many known ones need none.
+        met = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return places[coded.indices.to_numpy()], self._values
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())

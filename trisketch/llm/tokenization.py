@@ -1,19 +1,22 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
-import os
+import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trisketch.llm.arrays import binary_rows, bounded_slices, flat_bytes
-from trisketch.llm.texts import Kernel, map_texts, word_by_word
+from trisketch.llm.texts import Kernel, ids_of_each, map_texts, word_by_word
 from trisketch.llm.vocabularies import ID_TYPE
 
-_CALL_BYTES = 16 << 10
+# The letters of Latin-1.
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
+_LOWER = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f" ?[{_UPPER}]?[{_LOWER}]+")
 
 
 def token_ids(
@@ -26,24 +29,45 @@ def token_ids(
     faster; turn it off for a tokenizer whose tokens span words or that adds a leading space.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    ending = b"" if end_id is None else np.array(end_id, ID_TYPE).tobytes()
 
     def make_kernel() -> Kernel:
-        # Spark runs one task per core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids, offsets = [], [0]
-            for rows in bounded_slices(flat_bytes(texts)[1], _CALL_BYTES):
-                strings = texts[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-                for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                    ids += encoding.ids
-                    offsets.append(len(ids))
-            return binary_rows(np.array(ids, ID_TYPE), offsets)
-
-        return word_by_word(encode) if by_word else encode
-
-    ids = map_texts(text, make_kernel, "binary")
-    return ids if end_id is None else F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
+        encode = _encoder(Tokenizer.from_str(definition))
+
+        def each(texts: pa.Array) -> pa.Array:
+            return ids_of_each(texts, encode)
+
+        whole = word_by_word(each) if by_word else each
+        return lambda texts: pc.binary_join_element_wise(whole(texts), ending, b"")
+
+    return map_texts(text, make_kernel, "binary")
+
+
+def _encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """The library spends most of its time ahead of the model, which plain words can do without."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    spelling, tokenize = _plain_spelling(tokenizer), tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        if spelling and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in tokenize(text.translate(spelling))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model sees for each character of a plain word; nothing if that is not the rule."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _UPPER + _LOWER}
+    spelling[ord(" ")] = "".join(pieces(" a")).removesuffix(spelling[ord("a")])
+    probes = [space + first + _LOWER for space in ("", " ") for first in _UPPER + _LOWER]
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    regular = all(pieces(word) == [word.translate(spelling)] for word in probes)
+    return spelling if regular and all(set(map(ord, t)) - set(spelling) for t in added) else {}
