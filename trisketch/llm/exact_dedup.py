@@ -130,12 +130,14 @@ class ExactDedupStream:
         )
 
     def _located(self, docs: DataFrame) -> DataFrame:
+        # If the digest could be null, a join on it would compute it once more to filter for that.
+        digest = F.coalesce(self._digest(F.col("plain")), F.lit(""))
         return docs.select(
             F.col("doc_id").cast("long"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.row_index").alias("row"),
             normalized("text").alias("plain"),
-        ).withColumn("digest", self._digest(F.col("plain")))
+        ).withColumn("digest", digest)
 
     def _fetch(self, files: DataFrame) -> DataFrame:
         """The rows of the files that a frame names. Only the files' names pass through here."""
