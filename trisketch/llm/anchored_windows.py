@@ -12,13 +12,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from trisketch.llm.arrays import binary_rows, bounded_slices, changes, flat_bytes, offsets_of, ranges
+from trisketch.llm.arrays import bounded_slices, changes, flat_bytes, ranges, substrings
 from trisketch.llm.suffix_sort import BASE, HashedText, sort_suffixes
 
 _MOST_OFFSETS = 27
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 14
-_COPIED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,7 @@ class Windows:
     def with_text(self, runs: pa.Table, data: np.ndarray) -> pa.Table:
         """Replace ``at`` by the text around that place."""
         left, right = runs["left"].to_numpy(), runs["right"].to_numpy()
-        texts = _cut(data, runs["at"].to_numpy() - left, left + right)
+        texts = substrings(data, runs["at"].to_numpy() - left, left + right)
         return runs.drop_columns("at").append_column("text", texts)
 
     def repeated(self, runs: pa.Table) -> np.ndarray:
@@ -89,7 +88,7 @@ class Windows:
         return (2 << left) - (1 << self.length - right)
 
     def narrowed(self, runs: pa.Table, masks: np.ndarray) -> pa.Table:
-        """The runs that have a window in their mask, cut down to reach from its first to its last."""
+        """The runs that have a window in their mask, cut down to the first and last one."""
         runs, masks = runs.filter(masks > 0), masks[masks > 0]
         nearest, farthest = np.frexp(masks & -masks)[1] - 1, np.frexp(masks)[1] - 1
         sides = {"left": farthest, "right": self.length - nearest}
@@ -103,10 +102,14 @@ class Windows:
             runs[name].to_numpy()[row] for name in ("id", "tag", "anchor", "left")
         )
         starts, sizes = anchors - offset, np.full(len(row), self.length)
-        texts = _cut(data, bounds[row] + left - offset, sizes)
-        return pa.table([ids, tags, starts, starts + sizes, texts], ["id", "tag", "start", "end", "text"])
-
-    def _runs_from(self, data: np.ndarray, is_start: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+        texts = substrings(data, bounds[row] + left - offset, sizes)
+        columns = [ids, tags, starts, starts + sizes, texts]
+        return pa.table(columns, ["id", "tag", "start", "end", "text"])
+
+    def _runs_from(
+        self, data: np.ndarray, is_start: np.ndarray, first: int
+    ) -> tuple[np.ndarray, ...]:
+        """``(at, key, left, right)`` for one cache-sized stretch of windows."""
         data = data[first : first + _HASHED_AT_ONCE + self.length - 1]
         # The low bits of a hash hold its offset, so that the least one also tells where it lies.
         least = self._substring_hashes(data, self.length - self.offsets + 1) & ~np.uint64(31)
@@ -120,7 +123,8 @@ class Windows:
         opens = np.flatnonzero(changes(anchors))
         earliest, latest = starts[opens], starts[np.roll(opens, -1) - 1]
         anchors = anchors[opens]
-        return first + anchors, least[earliest] >> 5, anchors - earliest, latest + self.length - anchors
+        left, right = anchors - earliest, latest + self.length - anchors
+        return first + anchors, least[earliest] >> 5, left, right
 
     def _substring_hashes(self, data: np.ndarray, size: int) -> np.ndarray:
         """A hash of the ``size`` bytes from each place, put together from overlapping halves."""
@@ -128,7 +132,8 @@ class Windows:
         places = max(len(data) - covered + 1, 0)
         hashes = np.ndarray(places, f"<u{covered}", data, strides=(1,)) * np.uint64(self.base)
         while step := min(covered, size - covered):
-            hashes = ((hashes[:-step] >> 29 ^ hashes[:-step]) + hashes[step:]) * np.uint64(self.base)
+            stirred = hashes[:-step] >> 29 ^ hashes[:-step]
+            hashes = (stirred + hashes[step:]) * np.uint64(self.base)
             covered += step
         return hashes
 
@@ -151,11 +156,3 @@ class Windows:
             firsts = rows[changes(np.maximum.accumulate(texts))]
             repeated[rows[ids[rows] > ids[firsts][texts]]] |= 1 << offset
         return repeated
-
-
-def _cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ChunkedArray:
-    texts = [
-        binary_rows(data[ranges(starts[part], sizes[part])], offsets_of(sizes[part]))
-        for part in bounded_slices(offsets_of(sizes), _COPIED_AT_ONCE)
-    ]
-    return pa.chunked_array(texts, pa.binary())

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_COPIED_AT_ONCE = 1 << 18
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins, followed by where the last one ends."""
@@ -48,3 +50,12 @@ def binary_rows(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     bounds = pa.py_buffer(np.asarray(offsets, np.int64) * data.itemsize)
     buffers = [None, bounds, pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ChunkedArray:
+    """A binary array of stretches of ``data``, which may overlap."""
+    chunks = [
+        binary_rows(data[ranges(starts[part], sizes[part])], offsets_of(sizes[part]))
+        for part in bounded_slices(offsets_of(sizes), _COPIED_AT_ONCE)
+    ]
+    return pa.chunked_array(chunks, pa.binary())

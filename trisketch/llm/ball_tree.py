@@ -93,7 +93,8 @@ class Search:
         self.visit(left, asking[~left_first], to_left[~left_first])
 
     def _scan(self, leaf: Ball, asking: np.ndarray) -> None:
-        rows, vectors = (part[leaf.first : leaf.end] for part in (self._tree.rows, self._tree.vectors))
+        held = slice(leaf.first, leaf.end)
+        rows, vectors = self._tree.rows[held], self._tree.vectors[held]
         # Floating point is much faster, and exact while every partial sum stays below 2^53.
         if self._norms[asking].max() * (np.linalg.norm(leaf.center) + leaf.radius) < 2**53:
             scores = (self._floats[asking] @ vectors.astype(np.float64).T).astype(np.int64)

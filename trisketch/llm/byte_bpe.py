@@ -94,7 +94,7 @@ class ByteBPE:
         return decode
 
     def _tokens(self) -> pa.Array:
-        tokens = ["�".encode()] * (max(self._ranks.values()) + 2)
+        tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(self._ranks.values()) + 2)
         for token, rank in self._ranks.items():
             tokens[rank] = token
         return pa.array(tokens, pa.binary())

@@ -26,6 +26,7 @@ _STATE_SETTINGS = {
     # Otherwise every partition's store reserves megabytes of disk before it holds anything.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_UNREGISTERED_SETTINGS = ("spark.trisketch.", "spark.sql.streaming.stateStore.rocksdb.")
 _LOCATOR = ["file", "row"]
 _DECISION = "doc_id long, file string, row long, digest string, first_id long, variant string"
 
@@ -59,12 +60,8 @@ class ExactDedupStream:
 
     def run(self) -> None:
         """Take in the files that have arrived, and stop."""
-        session = self._spark.newSession()
-        for key, value in (_STATE_SETTINGS | self._spark.conf.getAll).items():
-            if session.conf.isModifiable(key) or key.startswith(("spark.trisketch", *_STATE_SETTINGS)):
-                session.conf.set(key, value)
         parent, _, name = self._source.rstrip("/").rpartition("/")
-        files = session.readStream.schema(self._schema)
+        files = _with_disk_state(self._spark).readStream.schema(self._schema)
         # A file stream accepts a single file only through a glob pattern.
         stream = files.option("maxBytesPerTrigger", self._bytes_per_batch).parquet(
             f"{parent or '.'}/{{{name}}}"
@@ -178,7 +175,18 @@ class ExactDedupStream:
         )
         crowded = HotKeys(hits.frame, ["digest"], "seen")
         suspects = lookup(arrived, hits.select("digest"), ["digest"], crowded, "left_semi")
-        pairs = salted_join(suspects, firsts.hint("merge"), ["digest"], hot_left=crowded.test("digest"))
+        # Whole texts have no size bound, so they are never broadcast.
+        is_hot = crowded.test("digest")
+        pairs = salted_join(suspects, firsts.hint("merge"), ["digest"], hot_left=is_hot)
         return pairs.selectExpr(
             "doc_id", *_LOCATOR, "digest", "first_id", "nullif(plain, first_text) AS variant"
         )
+
+
+def _with_disk_state(spark: SparkSession) -> SparkSession:
+    """A session like the caller's, which stays as it is, but with its streams' state in RocksDB."""
+    session = spark.newSession()
+    for key, value in (_STATE_SETTINGS | spark.conf.getAll).items():
+        if session.conf.isModifiable(key) or key.startswith(_UNREGISTERED_SETTINGS):
+            session.conf.set(key, value)
+    return session

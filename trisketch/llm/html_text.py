@@ -23,6 +23,7 @@ _WITH_MARGINS = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p pre
 _OWN_LINES = BLOCKS | CELLS | tags("caption legend option textarea tr")
 _INDENTED = tags("blockquote dd")
 _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
+_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
 _LABELLED_INPUTS = tags("button email number reset search submit tel text url")
 
 _INDENT = "  "
@@ -211,8 +212,7 @@ def _appearance(element: Element, inherited: _Style) -> tuple[str, _Style]:
         display = wanted.partition("-")[0]
     elif wanted in _BLOCK_DISPLAYS:
         display = "block"
-    visibility = declared.get("visibility")
-    visible = visibility == "visible" or inherited.visible and visibility not in ("hidden", "collapse")
+    visible = _VISIBILITIES.get(declared.get("visibility"), inherited.visible)
     spacing = declared.get("white-space", "pre" if tag in _PREFORMATTED else None)
     preformatted = inherited.preformatted if spacing is None else spacing.startswith("pre")
     return display, _Style(visible, preformatted)
@@ -244,7 +244,9 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[0]) if digits else default
 
 
-def _place(cells: list[tuple[Element, _Style]], row: int, taken_until: dict[int, int]) -> list[_Cell]:
+def _place(
+    cells: list[tuple[Element, _Style]], row: int, taken_until: dict[int, int]
+) -> list[_Cell]:
     """Give each cell of a row the first column that no cell from above reaches down into."""
     placed, column = [], 0
     for cell, style in cells:

@@ -77,7 +77,7 @@ class Element:
 def parse_html(page: str) -> Element:
     """The ``body`` of any text. Comments, declarations and stray end tags are skipped."""
     builder, done = _TreeBuilder(), 0
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(page, done):
         if markup.start() > done:
             builder.text(_unescape(page[done : markup.start()]))
@@ -181,7 +181,7 @@ class _TreeBuilder:
 
     def _prepare_table_for(self, tag: str) -> None:
         """End the open cell, row or group that the new part replaces, and supply its parents."""
-        parents = {"table"} | (ROW_GROUPS if tag == "tr" else _TABLE_FRAME if tag in CELLS else set())
+        parents = _TABLE_FRAME - {tag} if tag == "tr" or tag in CELLS else {"table"}
         while self._stack[-1].tag not in parents:
             self._pop()
         self._interrupted.clear()

@@ -48,7 +48,7 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         later.withColumn("position", F.expr("position + run_lines - 1"))
         .drop("end_line")
         .join(lines.select("sequence", "position", "end_line"), ["sequence", "position"])
-        .select(*KEY, "line", "end_line", "run_lines", "copies", F.col("first.id").alias("first_id"))
+        .selectExpr(*KEY, "line", "end_line", "run_lines", "copies", "first.id AS first_id")
     )
 
 

@@ -15,7 +15,8 @@ def packet_schema(records: str) -> str:
 
 def pack(records: pa.Table, destinations: np.ndarray) -> pa.Table:
     """The packets that take each record to its destination."""
-    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), stable=True)
+    narrowest = np.min_scalar_type(destinations.max(initial=0))
+    order = np.argsort(destinations.astype(narrowest), stable=True)
     opens = np.flatnonzero(changes(destinations[order]))
     offsets = pa.array(np.append(opens, len(order)), pa.int32())
     lists = {

@@ -56,7 +56,9 @@ def pack(tokenized: DataFrame, sequence_length: int = 2048) -> DataFrame:
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """``(sequence_id, ids, boundaries)``: the padded sequences, and where each piece lies in them.
 
     A sequence whose length is a power of two is left without padding.

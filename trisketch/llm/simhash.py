@@ -46,7 +46,9 @@ def near_duplicate_classes(
     return classes.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """One row of each class of near duplicates, with all its columns: that of the smallest id.
 
     A null id loses against any other. Rows with equal ids are decided by a hash of their content.

@@ -216,7 +216,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        spans.withColumn("opens", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
+        spans.withColumn("opens", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
         .withColumn("start", F.max("opens").over(so_far))
         .groupBy(*KEY, "start")
         .agg(F.max("end").alias("end"))

@@ -33,7 +33,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         # Equal symbols ahead of both suffixes make the LCP one less than at the position before.
         "coalesce(previous = other.previous AND ranks[0] = other.ranks[0], false) AS inherited",
         "least(length - position, other.length - other.position) AS room",
-        "size(filter(zip_with(ranks, nvl(other.ranks, array()), (a, b) -> a = b), e -> e)) AS equal",
+        "size(filter(ranks, (rank, level) -> rank = get(other.ranks, level))) AS equal",
     )
     bounded = neighbors.selectExpr(
         "* EXCEPT (room, equal)",

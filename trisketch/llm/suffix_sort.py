@@ -35,13 +35,15 @@ class HashedText:
         prefixes, scale_a, scale_b = self._prefixes, self._powers[b], self._powers[a]
         level = prefixes[a] * scale_a - prefixes[b] * scale_b
         result = limit.copy()
-        open_ = np.flatnonzero(prefixes[a + limit] * scale_a - prefixes[b + limit] * scale_b != level)
+        throughout = prefixes[a + limit] * scale_a - prefixes[b + limit] * scale_b == level
+        open_ = np.flatnonzero(~throughout)
         a, b, scale_a, scale_b, level = (x[open_] for x in (a, b, scale_a, scale_b, level))
         agreeing, differing = np.zeros(len(open_), np.int64), limit[open_]
         for _ in range(int(differing.max(initial=0)).bit_length()):
             middle = (agreeing + differing) >> 1
             agree = prefixes[a + middle] * scale_a - prefixes[b + middle] * scale_b == level
-            agreeing, differing = np.where(agree, middle, agreeing), np.where(agree, differing, middle)
+            agreeing = np.where(agree, middle, agreeing)
+            differing = np.where(agree, differing, middle)
         result[open_] = agreeing
         return result
 

@@ -27,10 +27,11 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 def in_long_tasks(docs: DataFrame) -> DataFrame:
     """Merge small partitions without a shuffle: the longer a task, the more words it knows already.
 
-    There stay two tasks per core, or one per ``TASK_BYTES`` of estimated input if that is more.
+    There stay two tasks per core, or one per ``TASK_BYTES`` of input if that is more.
     """
-    estimate = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, estimate // TASK_BYTES)
+    sources = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
     return docs.coalesce(min(tasks, 2**31 - 1))
 
 

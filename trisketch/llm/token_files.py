@@ -27,6 +27,7 @@ from trisketch.sources.filesystem import make_folder, qualified, require_unused
 
 _BLOCK = "path string, file_tokens long, first long"
 _DOCUMENT = "path string, document long, start long, n_tokens long, terminated boolean"
+_EARLIER = "PARTITION BY path ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ def count_tokens(
         tokens = min(block_tokens, block["file_tokens"] - block["first"])
         with system.open_input_file(location) as file:
             data = file.read_at(tokens * layout.width, block["first"] * layout.width)
-        return block["first"] + np.flatnonzero(np.frombuffer(data, layout.dtype) == layout.separator)
+        ids = np.frombuffer(data, layout.dtype)
+        return block["first"] + np.flatnonzero(ids == layout.separator)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +82,6 @@ def count_tokens(
                 yield _documents_ending_in(block, separators(block), is_last)
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    earlier = "OVER (PARTITION BY path ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         _blocks(spark, path, layout, block_tokens)
         .repartition(tasks, "path", "first")
@@ -89,8 +90,8 @@ def count_tokens(
             "path",
             "file_tokens",
             "first",
-            f"coalesce(sum(ends) {earlier}, 0) AS documents_before",
-            f"coalesce(max(last_end) {earlier}, -1) + 1 AS open_since",
+            f"coalesce(sum(ends) OVER ({_EARLIER}), 0) AS documents_before",
+            f"coalesce(max(last_end) OVER ({_EARLIER}), -1) + 1 AS open_since",
         )
         .repartition(tasks, "path", "first")
         .mapInArrow(list_documents, _DOCUMENT)

@@ -58,9 +58,8 @@ def top_inner_products(
         "vec_id IS NOT NULL AND "
         f"aggregate(vector, 0D, (total, x) -> total + pow(x, 2)) < {_MAX_SQUARED_NORM}D"
     )
-    stored = materialize(
-        usable.withColumn("row", F.monotonically_increasing_id()), "vectors", asking="count_if(asks)"
-    )
+    numbered = usable.withColumn("row", F.monotonically_increasing_id())
+    stored = materialize(numbered, "vectors", asking="count_if(asks)")
     shards = max(1, math.ceil(stored.rows / shard_rows))
     blocks = max(1, math.ceil(stored.metrics["asking"] / block_rows))
     candidates = stored.frame.selectExpr(
