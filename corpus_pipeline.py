@@ -5,6 +5,8 @@ the last return documents with the columns that they were given. The operators'
 becomes of nulls, ties and repeated rows; an empty table gives an empty result at every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.llm.language_id import keep_identified, train_language_model
@@ -15,6 +17,7 @@ from trisketch.llm.substring_dedup import drop_repeated_passages
 from trisketch.llm.texts import in_long_tasks
 from trisketch.llm.vocabularies import vocabulary_path
 from trisketch.plans.scratch import scratch_folder, scratch_scope
+from trisketch.sources.filesystem import require_unused
 from trisketch.sources.tables import read_table, write_table
 
 
@@ -68,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and keep the packed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    require_unused(spark, args.output)
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
