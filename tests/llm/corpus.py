@@ -17,10 +17,10 @@ ODD_TEXTS = [
     "Two WORDS",
     "12345 !?",
     "it's  we'LL   'd ''s.,a, b.\n\nc\n d \n\te.\n",
-    "Ünï çödé İstanbul ΟΔΟΣ é ́x straße",
-    "no break    em 　 \u0085 \x1c\x1f ​  \n ",
+    "Ünï çödé İstanbul ΟΔΟΣ e\u0301 \u0301x straße",
+    "no\u00a0break \u00a0 \u2003em \u3000 \u0085 \x1c\x1f \u200b \u1680\n\u2028",
     "日本語のテキストには空白がありません。" * 9,
-    "😀 emoji👩‍👩‍👧 \x00 nul ﻿",
+    "😀 emoji👩\u200d👩\u200d👧 \x00 nul \ufeff",
     "<|endoftext|> spelled<|startoftext|>out",
     "a" * 700,
 ]

@@ -19,7 +19,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache
@@ -30,9 +30,10 @@ def expected_ids(name=RANKS):
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_50k.tiktoken"])
 def test_round_trip_of_odd_and_long_texts(spark, name):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 50_000), "ab" * 20_000, " " * 5000, "é" * 3000]
-    texts += [prose(seed, 300, "ab ',.\n\tZé1s ") for seed in range(30)]
+    texts += [prose(seed, 300, "ab ',.\n\tZé1s\u00a0") for seed in range(30)]
     bpe = ByteBPE(vocabulary_path(name))
-    encoded = documents(spark, [(None, text) for text in texts]).withColumn("ids", bpe.encode("text"))
+    docs = documents(spark, [(None, text) for text in texts])
+    encoded = docs.withColumn("ids", bpe.encode("text"))
     rows = encoded.select("text", "ids", bpe.decode("ids")).collect()
     assert len(rows) == len(texts)
     for text, ids, decoded in rows:
@@ -67,7 +68,8 @@ def test_edits_and_appends_equal_encoding_anew(spark):
     rng, bpe = random.Random(2), ByteBPE(vocabulary_path(RANKS))
     texts = [*ODD_TEXTS, *(prose(seed, 12, "the ',.\né日") for seed in range(300))]
     inserts = [None, "", " ", "s", "\n ", "'", " new words ", "é"]
-    rows = [(t, rng.randint(-2, 90), rng.choice([None, 0, 1, 7]), rng.choice(inserts)) for t in texts]
+    lengths = [None, 0, 1, 7]
+    rows = [(text, rng.randint(-2, 90), rng.choice(lengths), rng.choice(inserts)) for text in texts]
     edits = spark.createDataFrame(rows, "text string, start long, length int, new string")
     edits = edits.coalesce(2).withColumn("ids", bpe.encode("text"))
     results = edits.select("*", bpe.edit("ids", "start", "length", "new"), bpe.append("ids", "new"))
@@ -81,5 +83,5 @@ def test_edits_and_appends_equal_encoding_anew(spark):
 def test_unknown_and_null_ids_and_empty_tables(spark):
     bpe = ByteBPE(vocabulary_path(RANKS))
     ids = spark.createDataFrame([(np.array([10**9], "<u4").tobytes(),), (None,)], "ids binary")
-    assert [row[0] for row in ids.select(bpe.decode("ids")).collect()] == ["�".encode(), b""]
+    assert [row[0] for row in ids.select(bpe.decode("ids")).collect()] == ["\ufffd".encode(), b""]
     assert documents(spark, []).select(bpe.decode(bpe.encode("text"))).collect() == []

@@ -23,12 +23,12 @@ BLOCKS = {
     "<b>a<p>b</b>c</p>d": "a\n\nbc\n\nd",
 }
 MARKUP = {
-    "&lt;p&gt; &amp;amp; &copy &#x41;&#66;&nbsp;&bogus;": "<p> &amp; © AB &bogus;",
+    "&lt;p&gt; &amp;amp; &copy &#x41;&#66;&nbsp;&bogus;": "<p> &amp; © AB\u00a0&bogus;",
     "1 < 2 <3 a>b": "1 < 2 <3 a>b",
     "<a title='x>y' href=z>link</a>": "link",
     "<!DOCTYPE html><?xml?>a<!-- <p>no -->b<!-->c<!-- open": "abc",
     "<P CLASS=x>Upper</P>text<img src='": "Upper\n\ntext",
-    "&#" + "9" * 5000 + ";": "�",
+    "&#" + "9" * 5000 + ";": "\ufffd",
     "<textarea><b>&lt;</textarea>": "<b><",
     "": "",
 }
@@ -60,7 +60,7 @@ TABLES = {
     "<table><tr><td colspan=2>wide cell<td>c<tr><td>a<td>b<td>d": "wide cell  c\na  b       d",
     "<table><tr><td rowspan=2>aa<td>b<tr><td>c": "aa  b\n    c",
     "<table><tr><td>a<br>bbb<td>c<br>d<br>e": "a    c\nbbb  d\n     e",
-    "<table><tr><td>日本<td>a<tr><td>é<td>b": "日本  a\né     b",
+    "<table><tr><td>日本<td>a<tr><td>e\u0301<td>b": "日本  a\ne\u0301     b",
     "<table><tfoot><tr><td>f<tbody><tr><td>b<thead><tr><td>h": "h\nb\nf",
     "<table><caption>c</caption><tr>stray<td>a</table>": "c\nstray\na",
     "<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>d</table><td>e": "a  b  c  e\n   d",
@@ -75,10 +75,11 @@ def test_layout(cases):
 
 
 TAGS = "p div b a span ul ol li dl dd table tr td th tbody caption h1 pre br button option".split()
+MARKS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]), max_size=60))
+@given(st.lists(st.sampled_from(MARKS), max_size=60))
 def test_no_tag_soup_loses_or_repeats_a_word(soup):
     page = "".join(f"{tag} w{number} " for number, tag in enumerate(soup))
     assert sorted(map(int, re.findall(r"w(\d+)", render_html(page)))) == list(range(len(soup)))

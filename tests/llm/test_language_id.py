@@ -48,13 +48,15 @@ def test_the_longest_word_stays_within_double_precision(probability):
 def model(spark):
     rows = [(0, prose(i, 40, ALPHABETS[lang]), lang) for lang in ALPHABETS for i in range(60)]
     rows += [(1, "unlabelled", None), (2, None, "mute"), (3, "123", "mute"), (None, "x", "und")]
-    return train_language_model(documents(spark, rows), vocabulary_path(RANKS), docs_per_language=30)
+    labelled = documents(spark, rows)
+    return train_language_model(labelled, vocabulary_path(RANKS), docs_per_language=30)
 
 
 def test_unseen_texts_get_their_language(spark, model):
     assert model.languages == sorted(ALPHABETS)
     assert np.allclose(model.probabilities.sum(axis=0), 1)
-    rows = [(i, prose(-i, 8, ALPHABETS[lang]).upper(), lang) for lang in ALPHABETS for i in range(9)]
+    unseen = range(100, 109)
+    rows = [(i, prose(i, 8, ALPHABETS[lang]).upper(), lang) for lang in ALPHABETS for i in unseen]
     # The start of this text is in another language than the whole, and the next has no spaces.
     rows.append((0, prose(1, 20_000, ALPHABETS["one"]) + prose(2, 60_000, ALPHABETS["two"]), "two"))
     rows.append((0, "x" + prose(3, 50_000, ALPHABETS["три"]).replace(" ", ""), "три"))

@@ -36,7 +36,8 @@ def tokenized(spark, rows):
 
 
 def test_every_id_lies_in_one_piece_and_sequences_are_full(spark):
-    rows = [(i, range(100 * i, 100 * i + size)) for i, size in enumerate([1, 16, 15, 17, 99, 32, 3])]
+    sizes = [1, 16, 15, 17, 99, 32, 3]
+    rows = [(i, range(100 * i, 100 * i + size)) for i, size in enumerate(sizes)]
     rows += [(None, [5, 6]), (2, range(200, 215)), (8, []), (9, None)]
     pieces = pack(tokenized(spark, rows), sequence_length=16).orderBy("sequence_id", "offset")
     filled, found = defaultdict(int), []

@@ -69,11 +69,12 @@ def test_page_texts_have_no_markup_left(spark, sample_dir):
 
 def test_packed_pieces(spark, sample_dir, rows, packing_ids):
     ids = {doc_id: packing_ids(text) for doc_id, text in rows}
-    place = 0
-    for piece in queries.packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset").collect():
+    pieces, place = queries.packed_pieces(spark, sample_dir), 0
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
         assert piece.ids_crc32 == zlib.crc32(binary(own[piece.start : piece.start + piece.length]))
-        assert (piece.doc_tokens, piece.sequence_id, piece.offset) == (len(own), *divmod(place, 2048))
+        assert piece.doc_tokens == len(own)
+        assert (piece.sequence_id, piece.offset) == divmod(place, 2048)
         place += piece.length
     assert place == sum(map(len, ids.values()))
 
@@ -117,7 +118,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, packing_ids):
     docs = documents(spark, [(doc_id, text, "en") for doc_id, text in texts.items()] * 2)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     packed = dict.fromkeys((1, 3, 4, 5), b"")
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "pieces")])
+    for piece in spark.read.parquet(str(tmp_path / "pieces")).orderBy("start").collect():
         packed[piece.doc_id] += piece.ids
     left = {1: texts[1], 3: texts[3], 4: clean, 5: "before[]after"}
     assert packed == {doc_id: binary(packing_ids(text)) for doc_id, text in left.items()}

@@ -58,7 +58,7 @@ def test_sorting_is_right_even_when_hashes_collide(base, text, longest, group_si
 def test_the_hashes_alone_find_common_extensions():
     rng = np.random.default_rng(0)
     text = HashedText(rng.choice(np.array([0, 255], np.uint8), 5000, p=[0.97, 0.03]))
-    a, b, limit = rng.integers(0, 4900, 3000), rng.integers(0, 4900, 3000), rng.integers(0, 99, 3000)
+    (a, b), limit = rng.integers(0, 4900, (2, 3000)), rng.integers(0, 99, 3000)
     assert (text.hashed_extension(a, b, limit) == text.exact_extension(a, b, limit)).all()
 
 
