@@ -20,7 +20,8 @@ _DATASET_TO_FOLDER = rf"regexp_replace(dataset, r'{_AWKWARD_NAME}(~*)\z', '$1$2~
 _DATASET_FROM_FOLDER = (
     rf"regexp_replace(coalesce(dataset, ''), r'{_AWKWARD_NAME}(~*)~\z', '$1$2') AS dataset"
 )
-_MARKED = r"contains(line, '﻿') AND line RLIKE r'\A\\*\x{FEFF}'"
+_MARK = "\N{BYTE ORDER MARK}"
+_MARKED = rf"contains(line, '{_MARK}') AND line RLIKE r'\A\\*{_MARK}'"
 _LINE_TO_FILE = rf"if({_MARKED}, concat('\\', line), line) AS line"
 _LINE_FROM_FILE = rf"if(startswith(line, '\\') AND {_MARKED}, substr(line, 2), line) AS line"
 
