@@ -25,7 +25,8 @@ def stream_table(
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is never replaced."""
     frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in frame.columns]
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(quoted)
 
 
 def one_row(spark: SparkSession) -> DataFrame:
