@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -72,6 +73,18 @@ def test_links_connect_what_all_pairs_connect(either, distance, cell_limit):
     assert components(prints, links) == near_groups(prints, distance)
 
 
+def test_fingerprints_that_all_share_a_half_meet_in_small_groups(spark, monkeypatch):
+    def measure(rows):
+        return pa.table({"src": [len(rows)], "dst": [0]})
+
+    monkeypatch.setattr("trisketch.llm.hamming._matcher", lambda _: measure)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    prints = session.range(3000).selectExpr("xxhash64(id) | shiftleft(-1L, 32) AS fingerprint")
+    crowd = Sized(prints, 3000)
+    assert hamming_links(crowd, 3, cell_limit=16).selectExpr("max(src)").first()[0] < 3000
+
+
 BASE = prose(7, 1500)
 ROWS = [
     *((100 + i, text) for i, text in enumerate(ODD_TEXTS)),

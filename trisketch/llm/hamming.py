@@ -53,12 +53,21 @@ def hamming_links(fingerprints: Sized, max_distance: int, cell_limit: int = 1024
         marked = lookup(probes, crowded, ["cell"], HotKeys(crowded.frame, ["cell"], "count"))
         settled.append(marked.where("count IS NULL"))
         probes = materialize(marked.where("count IS NOT NULL"), "probes").frame
-    return (
-        stack(*settled, probes)
-        .selectExpr("cell", "fingerprint", "flips = 0 AS entry")
-        .groupBy(F.pmod("cell", F.lit(groups)))
-        .applyInArrow(_matcher(max_distance), "src long, dst long")
-    )
+    rows = stack(*settled, probes).selectExpr("cell", "fingerprint", "flips = 0 AS entry")
+    if settled:
+        rows = _split_busy_cells(rows, 8 * cell_limit)
+    grouped = rows.groupBy(F.pmod("cell", F.lit(groups)))
+    return grouped.applyInArrow(_matcher(max_distance), "src long, dst long")
+
+
+def _split_busy_cells(rows: DataFrame, limit: int) -> DataFrame:
+    """Salt the cells that all of a crowded cell probes; their few entries go to every part."""
+    loads = rows.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("parts"))
+    busy = materialize(loads.where("parts > 1"), "busy")
+    marked = lookup(rows, busy, ["cell"], HotKeys(busy.frame, ["cell"], "parts")).fillna(1, "parts")
+    parts = "if(entry, sequence(0, parts - 1), array(pmod(xxhash64(fingerprint), parts)))"
+    salted = marked.withColumn("part", F.explode(F.expr(parts)))
+    return salted.selectExpr("xxhash64(cell, part) AS cell", "fingerprint", "entry")
 
 
 def _probe_halves(probes: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
