@@ -50,6 +50,20 @@ class ByteBPE:
         """The bytes that ids stand for. An id outside the vocabulary stands for U+FFFD."""
         return map_texts(ids, self._decoder, "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``struct(ids, decoded)``: ``encode`` and ``decode`` in one worker and not in two."""
+
+        def make_kernel() -> Kernel:
+            encode, decode = self._encoder(), self._decoder()
+
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+            return both
+
+        return map_texts(text, make_kernel, "ids binary, decoded binary")
+
     def append(self, ids: Column | str, text: Column | str) -> Column:
         """The ids of the encoded text followed by ``text``."""
         return self.edit(ids, F.lit(None).cast("long"), F.lit(0), text)

@@ -66,11 +66,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of the ids and of what they decode to."""
     bpe = ByteBPE(vocabulary_path(MULTILINGUAL_RANKS))
     docs = in_long_tasks(read_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", bpe.encode("text").alias("ids")).select(
+    return docs.select("doc_id", bpe.round_trip("text").alias("coded")).selectExpr(
         "doc_id",
-        F.expr(f"length(ids) DIV {ID_BYTES}").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        f"length(coded.ids) DIV {ID_BYTES} AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
 
 
