@@ -18,7 +18,7 @@ from trisketch.arguments import require_positive
 from trisketch.llm.documents import KEY, keyed, with_text
 from trisketch.llm.prefix_sums import with_prefix_sum
 from trisketch.llm.suffix_array import suffix_array
-from trisketch.plans.joins import HotKeys, lookup
+from trisketch.plans.joins import HotKeys, Sized, lookup
 from trisketch.plans.scratch import materialize
 
 
@@ -113,14 +113,13 @@ def _cut(docs: DataFrame, min_lines: int) -> DataFrame:
     copies = repeated_line_runs(docs, min_lines).withColumn(
         "resume", F.coalesce(F.max("end_line").over(above), F.lit(0))
     )
-    gaps = copies.groupBy(*KEY).agg(
-        F.expr("sort_array(collect_list(struct(resume, line)) FILTER (WHERE resume < line)) AS gaps"),
-        F.max("end_line").alias("rest"),
-    )
+    in_order = "sort_array(collect_list(struct(resume, line)) FILTER (WHERE resume < line))"
+    cuts = copies.groupBy(*KEY).agg(F.expr(f"{in_order} AS gaps"), F.max("end_line").alias("rest"))
+    cuts = materialize(cuts, "cuts", ranges="coalesce(sum(size(gaps) + 1), 0)")
     between = "flatten(transform(gaps, gap -> slice(lines, gap.resume + 1, gap.line - gap.resume)))"
     return (
         keyed(docs)
-        .join(materialize(gaps, "gaps").frame, KEY, "left")
+        .join(Sized(cuts.frame, cuts.metrics["ranges"]).join_side(), KEY, "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("kept", F.expr(f"concat({between}, slice(lines, rest + 1, size(lines)))"))
     )
