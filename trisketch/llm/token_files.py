@@ -15,6 +15,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,12 @@ class TokenFormat:
         """The bytes that one id takes."""
         return np.dtype(self.dtype).itemsize
 
+    def pack(self, ids: np.ndarray) -> bytes:
+        """The ids as a file holds them."""
+        if ids.max(initial=0) > np.iinfo(self.dtype).max:
+            raise ValueError(f"the id {ids.max()} does not fit the type {self.dtype}")
+        return ids.astype(self.dtype).tobytes()
+
 
 def count_tokens(
     spark: SparkSession, path: str, layout: TokenFormat, block_tokens: int = 1 << 23
@@ -108,26 +115,25 @@ def write_token_files(tokenized: DataFrame, folder: str, layout: TokenFormat) ->
     require_unused(spark, folder)
     make_folder(spark, folder)
     uri = qualified(spark, folder)
+    separator = np.array(layout.separator, ID_TYPE).tobytes()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, location = FileSystem.from_uri(uri)
-        unfinished, tokens = f"{location}/_{uuid.uuid4().hex}", 0
+        unfinished = f"{location}/_{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished) as file:
-            for batch in batches:
-                ids = flat_bytes(batch["ids"])[0].view(ID_TYPE)
-                if ids.max(initial=0) > np.iinfo(layout.dtype).max:
-                    raise ValueError(f"the id {ids.max()} does not fit the type {layout.dtype}")
-                file.write(ids.astype(layout.dtype).tobytes())
-                tokens += len(ids)
-        if tokens:
-            system.move(unfinished, f"{location}/tokens-{TaskContext.get().partitionId():06}.bin")
-        else:
+            for documents in batches:
+                ended = pc.binary_join_element_wise(documents.fill_null(b""), separator, b"")
+                file.write(layout.pack(flat_bytes(ended)[0].view(ID_TYPE)))
+                yield pa.repeat(True, len(documents))
+            is_empty = not file.tell()
+        if is_empty:
             system.delete_file(unfinished)
-        yield pa.record_batch({"tokens": [tokens]})
+        else:
+            system.move(unfinished, f"{location}/tokens-{TaskContext.get().partitionId():06}.bin")
 
-    separator = F.lit(np.array(layout.separator, ID_TYPE).tobytes())
-    ended = tokenized.select(F.concat(F.coalesce("ids", F.lit(b"")), separator).alias("ids"))
-    ended.mapInArrow(write, "tokens long").write.format("noop").mode("append").save()
+    # As a column function this shares the worker of the function that makes the ids.
+    written = F.arrow_udf(write, "boolean").asNondeterministic()("ids")
+    tokenized.select(written).write.format("noop").mode("append").save()
 
 
 def _blocks(spark: SparkSession, path: str, layout: TokenFormat, block_tokens: int) -> DataFrame:
