@@ -15,7 +15,7 @@ would creep along a chain is finished at once, as a connected component.
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.components import connected_components
@@ -51,7 +51,7 @@ class _Floors:
         members = materialize(seating.rows(listed.frame).groupBy(self._member).count(), "members")
         self._hot, self._n_members = HotKeys(members.frame, self._member, "count"), members.rows
         self._n_groups = listed.rows
-        self._folders = min(listed.rows * len(seating.seats) // SEATS_PER_FOLDER + 1, MAX_FOLDERS)
+        self._folders = _folder_count(groups.sparkSession, listed.rows * len(seating.seats))
         seated = seating.attach(listed.frame, members, self._hot, load="count")
         floor = self._told_apart(_least(seating.each("load_{i}")))
         self._stored = self._store(seated.withColumn("floor", F.expr(floor)))
@@ -75,6 +75,7 @@ class _Floors:
             falling = stack(falling, self._chained(seats))
         lowered = (
             lookup(seats, Sized(falling, n_members), self._member, self._hot, "inner")
+            .where("coalesce(before, floor) > level")
             .groupBy("group")
             .agg(F.min("floor").alias("before"), F.min("level").alias("floor"))
             .where("floor < before")
@@ -173,5 +174,11 @@ class _Floors:
         return f"if({level} >= {self._needed}, {self._needed}L, 0L)" if self._needed else level
 
 
+def _folder_count(spark: SparkSession, seats: int) -> int:
+    """A folder is read by one task, so all but tiny tables have enough to occupy every core."""
+    for_the_cores = min(2 * spark.sparkContext.defaultParallelism, seats // 10_000)
+    return min(max(seats // SEATS_PER_FOLDER + 1, for_the_cores), MAX_FOLDERS)
+
+
 def _least(values: Sequence[str]) -> str:
     return f"least({', '.join(values)})"
