@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.coloring import Coloring, share_color_in_any
-from trisketch.operators.graph.triangles import list_triangles
+from trisketch.operators.graph.triangles import OrientedGraph
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.scratch import materialize
@@ -112,8 +112,12 @@ def _between_two_cliques(edges: DataFrame, coloring: Coloring) -> DataFrame:
 def _among_three_vertices(
     edges: DataFrame, weights: Sized, popular: HotKeys, coloring: Coloring
 ) -> DataFrame:
-    found = list_triangles(edges).withColumn("triangles", F.lit(1).cast("long"))
+    graph = OrientedGraph(_scoped(edges, coloring, "src", "dst"), ["scope"])
+    if not weights.rows:
+        # With all weights 1, the common neighbours need only be counted and not listed.
+        return graph.counts().drop("edges")
+    found = graph.triangles().withColumn("triangles", F.lit(1).cast("long"))
     for corner in "uvw":
         weighed = lookup(found, weights.select(f"item AS {corner}", "weight"), [corner], popular)
-        found = weighed.selectExpr("u", "v", "w", "triangles * coalesce(weight, 1) AS triangles")
-    return _scoped(found, coloring, "u", "v", "w").select("scope", "triangles")
+        found = weighed.withColumn("triangles", F.expr("triangles * nvl(weight, 1)")).drop("weight")
+    return found.select("scope", "triangles")
