@@ -77,7 +77,8 @@ class Element:
 def parse_html(page: str) -> Element:
     """The ``body`` of any text. Comments, declarations and stray end tags are skipped."""
     builder, done = _TreeBuilder(), 0
-    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
+    page = page.replace("\r\n", "\n").replace("\r", "\n")
     while markup := _MARKUP.search(page, done):
         if markup.start() > done:
             builder.text(_unescape(page[done : markup.start()]))
