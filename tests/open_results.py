@@ -10,7 +10,7 @@ from statistics import fmean, median
 import pytest
 
 from tests import brute
-from tests.compare import assert_matches_sql, connect
+from tests.compare import connect
 from trisketch import ColorHash, Coloring
 from trisketch.queries import edge_files, neighborhoods, sql
 
