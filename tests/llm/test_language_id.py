@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
+from trisketch.llm import piece_lattice
 from trisketch.llm.language_id import keep_identified, train_language_model
-from trisketch.llm.piece_lattice import LEAST_PROBABILITY, MAX_WORD_BYTES, PieceLattice
+from trisketch.llm.piece_lattice import LEAST_PROBABILITY, PieceLattice
 from trisketch.llm.vocabularies import vocabulary_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -37,11 +38,47 @@ def test_sums_and_expected_uses_match_listing_every_segmentation():
     assert np.allclose(lattice.expected_uses(pa.array(WORDS), counts, probabilities[:, 0]), uses)
 
 
+def forward_backward(word, pieces, probabilities):
+    """One word's log-likelihood and expected uses, byte by byte and in logarithms."""
+    edges = [
+        (start, start + len(piece), number, math.log(probabilities[number]))
+        for start in range(len(word))
+        for number, piece in enumerate(pieces)
+        if word.startswith(piece, start)
+    ]
+    ahead, behind = np.full((2, len(word) + 1), -np.inf)
+    ahead[0] = behind[-1] = 0
+    uses = np.zeros(len(pieces))
+    for start, end, _, weight in edges:
+        ahead[end] = np.logaddexp(ahead[end], ahead[start] + weight)
+    for start, end, number, weight in reversed(edges):
+        behind[start] = np.logaddexp(behind[start], weight + behind[end])
+        uses[number] += math.exp(ahead[start] + weight + behind[end] - ahead[-1])
+    return ahead[-1], uses
+
+
+@pytest.mark.parametrize("sums_at_once", [1, 1000, 1 << 20])
+@pytest.mark.parametrize("pieces", [PIECES, [*PIECES, b"a" * 33, b"ab" * 35]])
+def test_pieces_may_span_the_blocks_of_long_words(monkeypatch, pieces, sums_at_once):
+    monkeypatch.setattr(piece_lattice, "SUMS_AT_ONCE", sums_at_once)
+    rng = np.random.default_rng(1)
+    words = [bytes(rng.choice(list(b"ab"), n).tolist()) for n in (31, 32, 33, 0, 64, 5, 65, 700)]
+    words += [b"a" * 300, b"x" + b"ab" * 150, b""]
+    probabilities, counts = rng.dirichlet(np.ones(len(pieces)), 2), np.arange(1, len(words) + 1)
+    lattice = PieceLattice(pieces)
+    found = lattice.log_likelihoods(pa.array(words), probabilities.T)
+    for column, scores in zip(probabilities, found.T):
+        totals, uses = zip(*(forward_backward(word, pieces, column) for word in words))
+        assert scores == pytest.approx(totals, abs=1e-8)
+        assert np.allclose(lattice.expected_uses(pa.array(words), counts, column), counts @ uses)
+
+
+@pytest.mark.parametrize("length", [0, 32, 100_000])
 @pytest.mark.parametrize("probability", [LEAST_PROBABILITY, 1.0])
-def test_the_longest_word_stays_within_double_precision(probability):
-    word, probabilities = pa.array([b"z" * MAX_WORD_BYTES]), np.full((len(PIECES), 1), probability)
+def test_any_word_stays_within_double_precision(probability, length):
+    word, probabilities = pa.array([b"z" * length]), np.full((len(PIECES), 1), probability)
     found = PieceLattice(PIECES).log_likelihoods(word, probabilities).item()
-    assert found == pytest.approx(MAX_WORD_BYTES * math.log(probability), abs=1e-9)
+    assert found == pytest.approx(length * math.log(probability), rel=1e-12)
 
 
 @pytest.fixture(scope="module")

@@ -2,8 +2,8 @@
 
 A model gives each piece a probability, and a text the sum of the products over all its
 segmentations. Texts are lower-cased and each word gets one leading space. No piece reaches into the
-next word, so the sum is a product over words, and a task scores each distinct word once. A word of
-more than 60 bytes is read in parts of about that size. Training is expectation maximisation.
+next word, so the sum is a product over words, and a task scores each distinct word once. A word may
+have any length, as in scripts without spaces. Training is expectation maximisation.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.arrays import binary_rows, bounded_slices, flat_bytes, ranges
-from trisketch.llm.piece_lattice import LEAST_PROBABILITY, MAX_WORD_BYTES, PieceLattice
+from trisketch.llm.arrays import binary_rows, bounded_slices, flat_bytes
+from trisketch.llm.piece_lattice import LEAST_PROBABILITY, PieceLattice
 from trisketch.llm.texts import BATCH_BYTES, Kernel, WordMemo, map_texts
 from trisketch.llm.vocabularies import read_ranks
 from trisketch.plans.scratch import materialize
@@ -27,8 +27,6 @@ UNDETERMINED = "und"
 # A model travels to every task and takes 0.4 MB per language for a vocabulary of 50,000 pieces.
 MAX_LANGUAGES = 1000
 
-_PART_BYTES = MAX_WORD_BYTES - 4
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -155,10 +153,4 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaced = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts)), " ")
     data, offsets = flat_bytes(pc.binary_join_element_wise("", pc.utf8_lower(spaced), " "))
     cuts = np.append(np.flatnonzero(data == ord(" ")), len(data))
-    parts = (np.diff(cuts) - 1) // _PART_BYTES
-    if parts.any():
-        inner = np.repeat(cuts[:-1], parts) + _PART_BYTES * ranges(np.ones_like(parts), parts)
-        for _ in range(3):
-            inner -= data[inner] & 0xC0 == 0x80
-        cuts = np.sort(np.concatenate([cuts, inner]))
     return binary_rows(data, cuts), np.searchsorted(cuts, offsets[:-1])

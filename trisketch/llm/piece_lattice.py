@@ -1,4 +1,11 @@
-"""All ways to spell words with the pieces of a vocabulary, and the sums over them."""
+"""All ways to spell words with the pieces of a vocabulary, and the sums over them.
+
+A word has one state per byte boundary; an edge joins two states that a piece lies between. Words
+are cut into short *blocks*, so that the forward algorithm can run on all of them side by side. A
+piece belongs to the block in which it starts and may reach beyond it. Each block therefore yields a
+small *transfer* matrix from the states at which it is entered to those at which it is left, and the
+product of these is the exact sum for a word of any length.
+"""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,24 +13,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from trisketch.llm.arrays import bounded_slices, flat_bytes
+from trisketch.llm.arrays import bounded_slices, flat_bytes, offsets_of, ranges
 
-MAX_WORD_BYTES = 64
+# A block that is spelled byte by byte at the least probability is still within double precision.
+BLOCK_BYTES = 32
 LEAST_PROBABILITY = 1e-8
 
-# Weighting a piece by this factor per byte keeps the longest word's sum within double precision.
-_SCALE = LEAST_PROBABILITY**-0.5
-_SLICE_BYTES = 1 << 18
+# Bounds the sums that are in memory together.
+SUMS_AT_ONCE = 1 << 20
 
 Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class PieceLattice:
-    """The forward and backward algorithms for many words at once.
-
-    The pieces must include every single byte, and words have at most ``MAX_WORD_BYTES``. A word
-    has one state per byte boundary; an edge joins two states that a piece lies between.
-    """
+    """The forward and backward algorithms for many words; the pieces must include every byte."""
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         nodes = {b"": 0}
@@ -34,46 +37,80 @@ class PieceLattice:
         self._steps = pd.Index([nodes[path[:-1]] << 8 | path[-1] for path in nodes if path])
         self._piece_at = np.full(len(nodes), -1)
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-        self._scales = _SCALE ** np.minimum([len(piece) for piece in pieces], MAX_WORD_BYTES)
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """Per word and column of piece probabilities, the log of the sum over all segmentations."""
-        weights = probabilities * self._scales[:, None]
-        result = np.empty((len(words), weights.shape[1]))
-        for rows in bounded_slices(flat_bytes(words)[1], _SLICE_BYTES):
-            first, last, edges = self._lattice(words[rows])
-            total = _forward(first, last, edges, weights)[last]
-            result[rows] = np.log(total) - (last - first)[:, None] * np.log(_SCALE)
-        return result
+        totals, carried = np.zeros((len(words), probabilities.shape[1])), None
+        for blocks in self._batches(words, probabilities.shape[1]):
+            leaving = self._leaving(blocks, probabilities, carried)
+            np.add.at(totals, blocks.word, np.log(leaving.sum(axis=1)))
+            carried = leaving[-1]
+        return totals
 
     def expected_uses(
         self, words: pa.Array, counts: np.ndarray, probabilities: np.ndarray
     ) -> np.ndarray:
         """How often each piece occurs in the counted words, averaged over their segmentations."""
-        weights = probabilities * self._scales
-        uses = np.zeros(len(weights))
-        for rows in bounded_slices(flat_bytes(words)[1], _SLICE_BYTES):
-            first, last, edges = self._lattice(words[rows])
-            ahead = _forward(first, last, edges, weights)
+        batches, column = list(self._batches(words, 1)), probabilities[:, None]
+        from_left, from_right, uses = [None], None, np.zeros(len(probabilities))
+        for blocks in batches[:-1]:
+            ended = blocks.closes[-1]
+            from_left.append(None if ended else self._leaving(blocks, column, from_left[-1])[-1])
+        for blocks in reversed(batches):
+            edges = self._edges(blocks)
+            sums = _forward(blocks, edges, column)
+            transfers = sums[blocks.exits]
+            entering, leaving = _chain(transfers, blocks.opens, from_left.pop())
+            rest, back = _chain(transfers[::-1].swapaxes(1, 2), blocks.closes[::-1], from_right)
+            rest, from_right = rest[::-1, :, 0], back[-1]
+            ahead = (sums * entering.repeat(blocks.states, axis=0)).sum(axis=(1, 2))
             behind = np.zeros(len(ahead))
-            behind[last] = counts[rows] / ahead[last]
+            weights = counts[blocks.word] / (leaving[:, :, 0] * rest).sum(axis=1)
+            behind[blocks.exits] = rest * weights[:, None]
             for start, end, piece in reversed(edges):
-                onward = weights[piece] * behind[end]
+                onward = probabilities[piece] * behind[end]
                 behind[start] += onward
                 np.add.at(uses, piece, ahead[start] * onward)
         return uses
 
-    def _lattice(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[Edges]]:
-        """The words' first and last states, and their edges in groups ordered by starting place."""
+    def _batches(self, words: pa.Array, columns: int) -> Iterator["_Blocks"]:
+        """All blocks in order. Words of one block come first, as their transfers are numbers."""
         data, offsets = flat_bytes(words)
-        first, last = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
-        byte_after = np.insert(data, offsets[1:], 0)
-        edges, start, stop = [], first, last
-        while len(start := start[(open_words := start < stop)]):
-            stop = stop[open_words]
+        per_word = np.maximum(-(-np.diff(offsets) // BLOCK_BYTES), 1)
+        for chosen in (np.flatnonzero(per_word == 1), np.flatnonzero(per_word > 1)):
+            word = chosen.repeat(per_word[chosen])
+            start = offsets[word] + BLOCK_BYTES * ranges(np.zeros_like(chosen), per_word[chosen])
+            left = offsets[word + 1] - start
+            width = self._longest_piece(data, start[left > BLOCK_BYTES], left[left > BLOCK_BYTES])
+            sums = (np.minimum(left, BLOCK_BYTES) + width) * width * columns
+            for rows in bounded_slices(offsets_of(sums), SUMS_AT_ONCE):
+                yield _Blocks(data, offsets, word[rows], start[rows], width)
+
+    def _longest_piece(self, data: np.ndarray, start: np.ndarray, left: np.ndarray) -> int:
+        """The longest piece that starts in one of these full blocks, given the bytes left."""
+        longest, sizes = 1, np.full(len(start), BLOCK_BYTES)
+        for rows in bounded_slices(offsets_of(sizes), SUMS_AT_ONCE):
+            stop = (start[rows] + left[rows]).repeat(BLOCK_BYTES)
+            for begin, end, _ in self._pieces_from(data, ranges(start[rows], sizes[rows]), stop):
+                longest = int((end - begin).max(initial=longest))
+        return longest
+
+    def _leaving(
+        self, blocks: "_Blocks", probabilities: np.ndarray, carried: np.ndarray | None
+    ) -> np.ndarray:
+        transfers = _forward(blocks, self._edges(blocks), probabilities)[blocks.exits]
+        return _chain(transfers, blocks.opens, carried)[1]
+
+    def _edges(self, blocks: "_Blocks") -> list[Edges]:
+        """The edges of all blocks, in groups ordered by their starting place within a block."""
+        start = blocks.first
+        limit, stop = start + blocks.size, start + np.minimum(blocks.left, blocks.states - 1)
+        edges, byte_after = [], blocks.byte_after_each_state()
+        while len(start := start[(unfinished := start < limit)]):
+            limit, stop = limit[unfinished], stop[unfinished]
             edges += self._pieces_from(byte_after, start, stop)
             start = start + 1
-        return first, last, edges
+        return edges
 
     def _pieces_from(
         self, byte_after: np.ndarray, start: np.ndarray, stop: np.ndarray
@@ -89,11 +126,51 @@ class PieceLattice:
             node, end, stop = node[alive], end[alive], stop[alive]
 
 
-def _forward(
-    first: np.ndarray, last: np.ndarray, edges: list[Edges], weights: np.ndarray
-) -> np.ndarray:
-    sums = np.zeros((last[-1] + 1, *weights.shape[1:]))
-    sums[first] = 1
+class _Blocks:
+    """Consecutive blocks. Each has a state before each of its bytes, and then ``width`` more."""
+
+    def __init__(
+        self, data: np.ndarray, offsets: np.ndarray, word: np.ndarray, start: np.ndarray, width: int
+    ) -> None:
+        self._data, self._start, self.word, self.width = data, start, word, width
+        self.left = offsets[word + 1] - start
+        self.opens, self.closes = start == offsets[word], self.left <= BLOCK_BYTES
+        self.size = np.minimum(self.left, BLOCK_BYTES)
+        self.states = self.size + width
+        self.first = offsets_of(self.states)[:-1]
+
+    @property
+    def entries(self) -> np.ndarray:
+        return self.first[:, None] + np.arange(self.width)
+
+    @property
+    def exits(self) -> np.ndarray:
+        return self.entries + self.size[:, None]
+
+    def byte_after_each_state(self) -> np.ndarray:
+        places = ranges(self._start, self.states)
+        return self._data.take(places, mode="clip") if len(self._data) else self._data
+
+
+def _forward(blocks: _Blocks, edges: list[Edges], probabilities: np.ndarray) -> np.ndarray:
+    """``[state, entry, column]``: the sum over all ways from each entry of the state's block."""
+    sums = np.zeros((blocks.states.sum(), blocks.width, probabilities.shape[1]))
+    sums[blocks.entries, np.arange(blocks.width)] = 1
     for start, end, piece in edges:
-        sums[end] = sums.take(end, 0) + sums.take(start, 0) * weights.take(piece, 0)
+        sums[end] = sums.take(end, 0) + sums.take(start, 0) * probabilities.take(piece, 0)[:, None]
     return sums
+
+
+def _chain(
+    transfers: np.ndarray, opens: np.ndarray, carried: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sums that enter each block, scaled to a total of 1, and those that then leave it.
+
+    ``carried`` left the block before the first, and is needed only if that is in the same word.
+    """
+    entering = np.zeros_like(transfers[:, 0])
+    entering[:, 0] = 1
+    for block in np.flatnonzero(~opens):
+        arrived = (transfers[block - 1] * entering[block - 1]).sum(axis=1) if block else carried
+        entering[block] = arrived / arrived.sum(axis=0)
+    return entering, (transfers * entering[:, None]).sum(axis=2)
