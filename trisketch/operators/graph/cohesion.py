@@ -35,5 +35,4 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     if k == 2:
         return edge_support(edges)
     settled = settle_floors(list_triangles(edges), TRIANGLE_SIDES, needed=k - 2)
-    sides = TRIANGLE_SIDES.rows(settled.where("floor > 0"))
-    return sides.groupBy("src", "dst").agg(F.expr("count(*) AS support"))
+    return TRIANGLE_SIDES.rows(settled).groupBy("src", "dst").agg(F.expr("count(*) AS support"))

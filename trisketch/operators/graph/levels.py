@@ -13,7 +13,7 @@ would creep along a chain is finished at once, as a connected component.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from trisketch.plans.scratch import Stored, materialize
 
 SEATS_PER_FOLDER = 1_000_000
 MAX_FOLDERS = 2**14
+CHANGES_PER_TASK = 50_000
 
 # Looking for chains reads all groups, so it is done only this often.
 SWEEPS_PER_CHAIN_SEARCH = 32
@@ -34,7 +35,7 @@ SWEEPS_PER_CHAIN_SEARCH = 32
 def settle_floors(groups: DataFrame, seating: Seating, needed: int | None = None) -> DataFrame:
     """The distinct ``groups``, each with its final ``floor``.
 
-    With ``needed``, the only floors told apart are that one and 0, which saves settling the others.
+    With ``needed``, only the groups that reach this floor are kept, and none is graded higher.
     """
     floors = _Floors(groups, seating, needed)
     for sweep in itertools.count(1):
@@ -62,10 +63,9 @@ class _Floors:
 
     def current(self) -> DataFrame:
         """``(*group, floor)`` as far as the sweeps have come."""
-        first_seat = " AND ".join(map("{} = group.{}".format, self._member, self._seating.seats[0]))
-        stored = self._stored.frame.where(first_seat).select("group.*", "floor")
-        rows = stack(stored, *self._pending)
-        return rows.groupBy(self._seating.group).agg(F.min("floor").alias("floor"))
+        rows = stack(self._stored.frame.where("seat = 0"), *self._pending)
+        floors = rows.groupBy(self._seating.group).agg(F.expr("min(floor) AS floor"))
+        return floors.where("floor > 0")
 
     def sweep(self, with_chains: bool) -> int:
         """Lower what the frontier can no longer hold up, and tell how many groups that were."""
@@ -76,10 +76,9 @@ class _Floors:
         lowered = (
             lookup(seats, Sized(falling, n_members), self._member, self._hot, "inner")
             .where("coalesce(before, floor) > level")
-            .groupBy("group")
-            .agg(F.min("floor").alias("before"), F.min("level").alias("floor"))
+            .groupBy(self._seating.group)
+            .agg(*map(F.expr, ("min(floor) AS before", "min(level) AS floor", "true AS fresh")))
             .where("floor < before")
-            .selectExpr("group.*", "before", "floor", "true AS fresh")
         )
         folders = {
             f"folders_{i}": f"collect_set(if(fresh, {self._folder(seat)}, NULL))"
@@ -90,7 +89,9 @@ class _Floors:
         )
         if self._changes:
             self._changes.discard()
-        self._changes, self._pending = changes, [changes.frame.drop("fresh")]
+        # Without merging, every sweep would add a small file and a task to all the later ones.
+        carried = changes.frame.drop("fresh").coalesce(changes.rows // CHANGES_PER_TASK + 1)
+        self._changes, self._pending = changes, [carried]
         # The changes are written into the seats once carrying them has cost as much as that will.
         self._changes_read += changes.rows
         if changes.metrics["fresh"] and self._changes_read > 2 * self._n_groups:
@@ -100,37 +101,46 @@ class _Floors:
         return changes.metrics["fresh"]
 
     def _store(self, groups: DataFrame) -> Stored:
-        seats = self._seats_of(groups).withColumn("folder", F.expr(self._folder(self._member)))
+        folder = self._folder(self._seating.member_in("seat"))
+        seats = self._seats_of(groups.select(*self._seating.group, "floor").where("floor > 0"))
+        seats = seats.selectExpr("*", f"{folder} AS folder")
         return materialize(seats.hint("rebalance", "folder"), "seats", partition_by=["folder"])
 
-    def _seats_of(self, groups: DataFrame, *more: str) -> DataFrame:
-        group = f"struct({', '.join(self._seating.group)}) AS group"
-        return self._seating.rows(groups, keep=[group, "floor", *more])
+    def _seats_of(self, groups: DataFrame) -> DataFrame:
+        numbers = ", ".join(self._seating.each("{i}"))
+        return groups.selectExpr("*", f"explode(array({numbers})) AS seat")
+
+    def _with_member(self, seats: DataFrame, before: str) -> DataFrame:
+        member = map("{} AS {}".format, self._seating.member_in("seat"), self._member)
+        return seats.selectExpr(*member, *self._seating.group, "floor", f"{before} AS before")
 
     def _seats(self, of_all: bool) -> tuple[DataFrame, int]:
         """The stored and changed seats of all members or the frontier, and a bound on those."""
-        changed = [self._seats_of(changes, "before") for changes in self._pending]
-        stored = self._stored.frame.withColumn("before", F.lit(None).cast("long"))
         if of_all:
-            return stack(stored, *changed), self._n_members
+            return self._open(range(self._folders)), self._n_members
         figures = self._changes.metrics
         folders = {folder for name in self._seating.each("folders_{i}") for folder in figures[name]}
-        in_folders = F.expr(self._folder(self._member)).isin(folders)
-        opened = stack(
-            stored.where(F.col("folder").isin(folders)), *(c.where(in_folders) for c in changed)
-        )
         frontier = Sized(
             self._seating.rows(self._changes.frame.where("fresh")),
             figures["fresh"] * len(self._seating.seats),
         )
         n_members = frontier.rows if frontier.small else self._n_members
-        return rows_matching(opened, frontier, self._member), n_members
+        return rows_matching(self._open(folders), frontier, self._member), n_members
+
+    def _open(self, folders: Iterable[int]) -> DataFrame:
+        """``(*member, *group, floor, before)``: the stored and changed seats in some folders."""
+        wanted = f"IN ({', '.join(map(str, sorted(folders)))})"
+        seats = self._with_member(self._stored.frame.where(f"folder {wanted}"), "bigint(NULL)")
+        for changes in self._pending:
+            changed = self._with_member(self._seats_of(changes), "before")
+            seats = seats.union(changed.where(f"{self._folder(self._member)} {wanted}"))
+        return seats
 
     def _tallies(self, seats: DataFrame) -> DataFrame:
         """``(*member, floor, n)``: how many of its groups each member has at each floor now."""
         moves = "inline(array(struct(floor, 1 AS n), struct(before AS floor, -1 AS n)))"
         counted = seats.selectExpr(*self._member, moves).where("floor > 0")
-        return counted.groupBy(*self._member, "floor").agg(F.sum("n").alias("n")).where("n > 0")
+        return counted.groupBy(*self._member, "floor").agg(F.expr("sum(n) AS n")).where("n > 0")
 
     def _overrated(self, seats: DataFrame) -> DataFrame:
         """``(*member, level)`` where a member's h-index is below its highest floor."""

@@ -44,6 +44,14 @@ class Seating:
             structs.append(f"struct({', '.join(ids)})")
         return groups.selectExpr(f"inline(array({', '.join(structs)}))", *keep)
 
+    def member_in(self, seat: str) -> list[str]:
+        """SQL for the member whose seat's number is in the column ``seat``."""
+        cases = []
+        for columns in zip(*self.seats):
+            branches = (f"WHEN {i} THEN {column}" for i, column in enumerate(columns))
+            cases.append(f"CASE {seat} {' '.join(branches)} END")
+        return cases
+
 
 EDGE_ENDS = Seating(member=("vertex",), seats=(("src",), ("dst",)))
 TRIANGLE_SIDES = Seating(member=("src", "dst"), seats=(("u", "v"), ("u", "w"), ("v", "w")))
