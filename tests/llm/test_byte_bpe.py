@@ -2,20 +2,21 @@
 
 import random
 import sys
-import unicodedata
 from functools import cache
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from trisketch.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, PrefixTable
+from trisketch.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, PrefixTable, split_pattern
 from trisketch.llm.vocabularies import read_ranks, vocabulary_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PATTERN = split_pattern()
 
 
 def library(ranks):
@@ -43,13 +44,13 @@ def test_round_trip_of_odd_and_long_texts(spark, name):
 
 def test_every_assigned_character_is_split_as_by_the_library():
     # The two regular-expression engines learn of new Unicode versions at different times.
-    everything = map(chr, range(sys.maxunicode + 1))
-    characters = [char for char in everything if unicodedata.category(char) not in ("Cn", "Cs")]
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}]", everything)
     # Each token joins a letter, digit or sign to the next byte, so it shows if they share a piece.
     tokens = [lead + bytes([byte]) for lead in (b"", b"a", b"1", b"!") for byte in range(256)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     text = "".join(f"a{char} 1{char} !{char} " for char in characters)
-    assert PrefixTable(ranks).encode(text) == library(ranks).encode_ordinary(text)
+    assert PrefixTable(ranks, PATTERN).encode(text) == library(ranks).encode_ordinary(text)
 
 
 @settings(max_examples=300, deadline=None)
@@ -60,7 +61,7 @@ def test_every_assigned_character_is_split_as_by_the_library():
 def test_any_vocabulary_even_with_tokens_that_no_merge_reaches(tokens, texts):
     ordered = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(ordered)}
-    table, encode = PrefixTable(ranks), library(ranks).encode_ordinary
+    table, encode = PrefixTable(ranks, PATTERN), library(ranks).encode_ordinary
     assert [table.encode(text) for text in texts] == [encode(text) for text in texts]
 
 

@@ -7,6 +7,7 @@ stays right up to the place of an edit.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,25 @@ _LAST_WORD_START = regex.compile(rb"(?r) [!-~]")
 _REMEMBERED_PAIRS = 1 << 18
 
 
+def split_pattern() -> str:
+    """``SPLIT_PATTERN`` for the ``regex`` package, with the meaning that it has in tiktoken.
+
+    That package learns of new Unicode versions sooner, and tiktoken takes a letter or number that
+    it does not know yet for a sign.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    pattern, as_bytes = SPLIT_PATTERN, {bytes([byte]): byte for byte in range(256)}
+    for kind in (r"\p{L}", r"\p{N}"):
+        members = "".join(regex.findall(f"{kind}+", everything))
+        sieve = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=as_bytes, special_tokens={})
+        known = bytes(sieve.encode_ordinary(members)).decode()
+        if newer := sorted(map(ord, set(members) - set(known))):
+            runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+            excluded = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            pattern = pattern.replace(kind, f"[{kind}--[{excluded}]]")
+    return f"(?V1){pattern}"
+
+
 class ByteBPE:
     """Column functions for the vocabulary of a rank file. Special tokens are ordinary text.
 
@@ -38,7 +59,7 @@ class ByteBPE:
     """
 
     def __init__(self, ranks_path: str) -> None:
-        self._ranks = read_ranks(ranks_path)
+        self._ranks, self._pattern = read_ranks(ranks_path), split_pattern()
         if any(bytes([byte]) not in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
 
@@ -80,7 +101,7 @@ class ByteBPE:
         def run(
             batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]],
         ) -> Iterator[pa.Array]:
-            table, tokens = PrefixTable(self._ranks), self._tokens()
+            table, tokens = PrefixTable(self._ranks, self._pattern), self._tokens()
             for batch in batches:
                 rows = zip(*(column.to_pylist() for column in batch))
                 yield pa.array([_edit(table, tokens, *row) for row in rows], pa.binary())
@@ -88,7 +109,7 @@ class ByteBPE:
         return F.arrow_udf(run, "binary")(ids, start, length, text)
 
     def _encoder(self) -> Kernel:
-        table = PrefixTable(self._ranks)
+        table = PrefixTable(self._ranks, self._pattern)
 
         def encode_words(words: pa.Array) -> pa.Array:
             # In sorted order a word is a small edit of the one before, so most of the table stays.
@@ -117,9 +138,9 @@ class ByteBPE:
 class PrefixTable:
     """The valid last token of each prefix of the piece that was encoded last."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks = ranks
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(pattern).findall
         self._history = lru_cache(None)(self._merge_history)
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
         self._piece, self._last = b"", [b""]
