@@ -58,7 +58,14 @@ def test_query_matches_its_statement(spark, sample_dir, query, statement):
 
 
 def test_deduplicated_lines(spark, sample_dir, rows):
-    assert bag(queries.deduplicated_lines(spark, sample_dir)) == expected_report(rows, 2)
+    assert bag(queries.deduplicated_lines(spark, sample_dir)) == expected_report(rows, 1)
+
+
+def test_a_repeated_line_between_differing_lines_is_deleted(spark, tmp_path):
+    docs = documents(spark, [(1, "a\nshared\nb"), (2, "c\nshared\nd\nc"), (3, "shared")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, "a\nshared\nb", 3, 0), (2, "c\nd", 4, 2), (3, "", 1, 1)]
+    assert bag(queries.deduplicated_lines(spark, str(tmp_path))) == Counter(expected)
 
 
 def test_page_texts_have_no_markup_left(spark, sample_dir):

@@ -20,8 +20,8 @@ SEQUENCE_LENGTH = 2048
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that occurred earlier in the corpus."""
-    return line_dedup.line_dedup_report(read_table(spark, data_dir, "documents"))
+    """Each document without the lines, alone or in runs, that occurred earlier in the corpus."""
+    return line_dedup.line_dedup_report(read_table(spark, data_dir, "documents"), min_lines=1)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
