@@ -28,8 +28,8 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of runs of two or more lines."""
-    return drop_repeated_lines(docs, min_lines=2)
+    """Delete the later copies of repeated lines, alone or in runs."""
+    return drop_repeated_lines(docs, min_lines=1)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

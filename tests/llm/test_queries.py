@@ -121,14 +121,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, packing_ids):
         5: f"before[{passage}]after",
         6: "12345",
         7: None,
+        8: "a line above\nhome\nand one below",
     }
     docs = documents(spark, [(doc_id, text, "en") for doc_id, text in texts.items()] * 2)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    packed = dict.fromkeys((1, 3, 4, 5), b"")
+    packed = dict.fromkeys((1, 3, 4, 5, 8), b"")
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "pieces")])
     for piece in spark.read.parquet(str(tmp_path / "pieces")).orderBy("start").collect():
         packed[piece.doc_id] += piece.ids
-    left = {1: texts[1], 3: texts[3], 4: clean, 5: "before[]after"}
+    left = {
+        1: texts[1],
+        3: texts[3],
+        4: clean,
+        5: "before[]after",
+        8: "a line above\nand one below",
+    }
     assert packed == {doc_id: binary(packing_ids(text)) for doc_id, text in left.items()}
 
 
