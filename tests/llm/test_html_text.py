@@ -74,6 +74,18 @@ def test_layout(cases):
     assert {page: render_html(page) for page in cases} == cases
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>"])
+@pytest.mark.parametrize("depth", [127, 3000])
+def test_the_rules_hold_at_any_depth(unclosed, depth):
+    cases = BLOCKS | VISIBILITY | LISTS | TABLES | {"<div hidden><p>x</p></div>y": "y"}
+    assert {page: render_html(unclosed * depth + page) for page in cases} == cases
+
+
+def test_deeply_nested_lists_and_tables_keep_their_layout():
+    assert render_html("<ol><li>a" * 400).split("\n") == ["   " * n + "1. a" for n in range(400)]
+    assert render_html("<table><tr><td>a<td>" * 400) == "  ".join("a" * 400)
+
+
 TAGS = "p div b a span ul ol li dl dd table tr td th tbody caption h1 pre br button option".split()
 MARKS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 

@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Generator, Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -33,6 +33,9 @@ _WIDEST_ALIGNED_CELL = 80
 _WIDEST_SPAN = 1000
 _SPACES = re.compile(r"[ \t\n\f]+")
 
+# Work that yields the work on each nested element, and goes on once ``_run`` has finished that.
+type _Steps[Result] = Generator[_Steps[None], None, Result]
+
 
 def visible_text(html: Column | str) -> Column:
     """What a reader sees of each whole page; see ``render_html``. Null gives the empty text."""
@@ -52,7 +55,9 @@ def render_html(page: str) -> str:
     columns. White space collapses outside preformatted text. Scripts, styles, the title, and
     whatever is hidden by an attribute or an inline style are left out; style sheets are not read.
     """
-    return "\n".join(_lines_of([parse_html(page)], _Style(visible=True, preformatted=False)))
+    layout = _Layout()
+    _run(layout.add([parse_html(page)], _Style(visible=True, preformatted=False)))
+    return "\n".join(layout.finish())
 
 
 @dataclass(frozen=True)
@@ -70,10 +75,14 @@ class _Cell:
     lines: list[str]
 
 
-def _lines_of(nodes: Iterable[Element | str], style: _Style) -> list[str]:
-    layout = _Layout()
-    layout.add(nodes, style)
-    return layout.finish()
+def _run(steps: _Steps[None]) -> None:
+    """Work depth first on an explicit stack, since pages can nest deeper than Python's calls."""
+    stack = [steps]
+    while stack:
+        if nested := next(stack[-1], None):
+            stack.append(nested)
+        else:
+            stack.pop()
 
 
 class _Layout:
@@ -87,10 +96,10 @@ class _Layout:
         # The number of the next item and the step to the one after, per open list.
         self._numbering: list[list[int] | None] = []
 
-    def add(self, nodes: Iterable[Element | str], style: _Style) -> None:
+    def add(self, nodes: Iterable[Element | str], style: _Style) -> _Steps[None]:
         for node in nodes:
             if not isinstance(node, str):
-                self._element(node, style)
+                yield self._element(node, style)
             elif style.visible:
                 self._text(node, style)
 
@@ -98,7 +107,7 @@ class _Layout:
         self._end_line()
         return self._lines
 
-    def _element(self, element: Element, inherited: _Style) -> None:
+    def _element(self, element: Element, inherited: _Style) -> _Steps[None]:
         tag = element.tag
         display, style = _appearance(element, inherited)
         if display == "none":
@@ -107,21 +116,22 @@ class _Layout:
             self._breaks += 1
             return
         if display == "inline":
-            self.add(_content(element), style)
+            yield from self.add(_content(element), style)
             return
         nested_list = tag in _LISTS and self._numbering
         breaks = 2 if tag in _WITH_MARGINS and not nested_list else 1
         self._breaks = max(self._breaks, breaks)
         if tag == "table":
-            self._table(element, style)
+            yield from self._table(element, style)
         elif tag in _LISTS:
             self._numbering.append(_numbering(element))
-            self.add(element.children, style)
+            yield from self.add(element.children, style)
             self._numbering.pop()
         elif tag == "li" or tag in _INDENTED:
-            self._indented(element, style, self._marker(element) if tag == "li" else _INDENT)
+            marker = self._marker(element) if tag == "li" else _INDENT
+            yield from self._indented(element, style, marker)
         else:
-            self.add(_content(element), style)
+            yield from self.add(_content(element), style)
         self._breaks = max(self._breaks, breaks)
 
     def _marker(self, item: Element) -> str:
@@ -131,33 +141,32 @@ class _Layout:
         numbering[0] = number + numbering[1]
         return f"{number}. "
 
-    def _indented(self, element: Element, style: _Style, marker: str) -> None:
-        outer = self._indent
-        self._indent, self._next_indent = outer + " " * len(marker), self._next_indent + marker
-        self.add(element.children, style)
-        self._indent, self._next_indent = outer, self._next_indent[: len(outer)]
+    def _indented(self, element: Element, style: _Style, marker: str) -> _Steps[None]:
+        outer = len(self._indent)
+        self._indent, self._next_indent = " " * (outer + len(marker)), self._next_indent + marker
+        yield from self.add(element.children, style)
+        self._indent, self._next_indent = " " * outer, self._next_indent[:outer]
 
-    def _table(self, table: Element, style: _Style) -> None:
+    def _table(self, table: Element, style: _Style) -> _Steps[None]:
         rows: list[list[_Cell]] = []
         order = {"thead": -1, "tfoot": 1}
-        for group, shown in sorted(
-            self._parts_of(table, ROW_GROUPS, style), key=lambda part: order.get(part[0].tag, 0)
-        ):
+        groups = yield from self._parts_of(table, ROW_GROUPS, style)
+        for group, shown in sorted(groups, key=lambda part: order.get(part[0].tag, 0)):
             taken_until: dict[int, int] = {}
-            for number, (row, row_style) in enumerate(self._parts_of(group, {"tr"}, shown)):
-                rows.append(_place(self._parts_of(row, CELLS, row_style), number, taken_until))
-        for line in _aligned(rows):
-            self._breaks = max(self._breaks, 1) + (not line)
-            self._write(line)
+            group_rows = yield from self._parts_of(group, {"tr"}, shown)
+            for number, (row, row_style) in enumerate(group_rows):
+                cells = yield from self._parts_of(row, CELLS, row_style)
+                rows.append((yield from _place(cells, number, taken_until)))
+        self._write_lines(_aligned(rows))
 
     def _parts_of(
         self, parent: Element, wanted: Iterable[str], style: _Style
-    ) -> list[tuple[Element, _Style]]:
+    ) -> _Steps[list[tuple[Element, _Style]]]:
         """The shown parts of a table. Its caption and stray content are set ahead of the rows."""
         parts = []
         for child in parent.children:
             if isinstance(child, str) or child.tag not in wanted:
-                self.add([child], style)
+                yield from self.add([child], style)
             elif (appearance := _appearance(child, style))[0] != "none":
                 parts.append((child, appearance[1]))
         return parts
@@ -174,6 +183,20 @@ class _Layout:
         self._write(text.strip(" "))
         self._space |= text.endswith(" ")
 
+    def _write_lines(self, lines: list[str]) -> None:
+        """Write whole lines at once, as every enclosing table has to write them again."""
+        first = next((number for number, line in enumerate(lines) if line), len(lines))
+        self._breaks = max(self._breaks, 1) + first
+        if first == len(lines):
+            return
+        self._write(lines[first])
+        last = next(number for number in reversed(range(len(lines))) if lines[number])
+        if last > first:
+            self._end_line()
+            rest, indent = lines[first + 1 : last + 1], self._indent
+            self._lines += [line and indent + line for line in rest] if indent else rest
+        self._breaks = len(lines) - last
+
     def _write(self, text: str) -> None:
         if not text:
             return
@@ -246,7 +269,7 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 def _place(
     cells: list[tuple[Element, _Style]], row: int, taken_until: dict[int, int]
-) -> list[_Cell]:
+) -> _Steps[list[_Cell]]:
     """Give each cell of a row the first column that no cell from above reaches down into."""
     placed, column = [], 0
     for cell, style in cells:
@@ -255,13 +278,17 @@ def _place(
         span = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
         if (height := _number(cell, "rowspan", 1)) > 1:
             taken_until.update(dict.fromkeys(range(column, column + span), row + height))
-        placed.append(_Cell(column, span, _lines_of(cell.children, style)))
+        layout = _Layout()
+        yield from layout.add(cell.children, style)
+        placed.append(_Cell(column, span, layout.finish()))
         column += span
     return [cell for cell in placed if cell.lines]
 
 
 def _aligned(rows: list[list[_Cell]]) -> list[str]:
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
+    if not any(cell.column for cell in cells):
+        return [line.rstrip(" ") for row in rows for cell in row for line in cell.lines]
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for cell in cells:
         needed = min(max(map(_width, cell.lines)), _WIDEST_ALIGNED_CELL) + _COLUMN_GAP

@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Set
 
 
@@ -48,9 +48,6 @@ _ENDS = {
     "rt": (tags("rp rt"), _STRUCTURE),
 }
 
-# Deeper elements become siblings, as in browsers. No text is lost by that.
-MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?:
         (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
@@ -114,8 +111,10 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.body = Element("body", {})
-        self._stack = [self.body]
-        self._open: Counter[str] = Counter()
+        # Released formatting leaves a gap, never at the top, so that all depths stay as they are.
+        self._stack: list[Element | None] = [self.body]
+        # The depths at which each tag is open, so that no tag has to search a deep stack.
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
         self._interrupted: dict[str, dict[str, str]] = {}
 
     def text(self, text: str) -> None:
@@ -193,12 +192,13 @@ class _TreeBuilder:
 
     def _depth_of(self, wanted: Set[str], barriers: Set[str]) -> int:
         """The depth of the innermost wanted element, or 0 if a barrier comes first."""
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if (tag := self._stack[depth].tag) in wanted:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        if self._stack[-1].tag in wanted:
+            return len(self._stack) - 1
+        depth = self._innermost(wanted)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _innermost(self, names: Set[str]) -> int:
+        return max((depths[-1] for tag in names if (depths := self._open.get(tag))), default=0)
 
     def _close(self, wanted: Set[str], barriers: Set[str]) -> bool:
         """End an element and all inside it. Formatting that is cut short goes on after it."""
@@ -215,23 +215,25 @@ class _TreeBuilder:
     def _release(self, tag: str) -> None:
         """End formatting that was opened outside the current block, and leave the block open."""
         if depth := self._depth_of({tag}, _SCOPE):
-            self._open[self._stack.pop(depth).tag] -= 1
+            self._stack[depth] = None
+            self._open[tag].pop()
 
     def _resume_formatting(self) -> None:
         while self._interrupted:
             self._push(*self._interrupted.popitem())
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        if len(self._stack) >= MAX_DEPTH:
-            self._pop()
         element = Element(tag, attributes)
         self._append(element)
+        self._open[tag].append(len(self._stack))
         self._stack.append(element)
-        self._open[tag] += 1
 
     def _pop(self) -> Element:
-        self._open[self._stack[-1].tag] -= 1
-        return self._stack.pop()
+        element = self._stack.pop()
+        self._open[element.tag].pop()
+        while self._stack[-1] is None:
+            self._stack.pop()
+        return element
 
     def _append(self, node: Element | str) -> None:
         self._stack[-1].children.append(node)
