@@ -2,34 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.plans.scratch import materialize
 
 
 def top_rows(
-    frame: DataFrame, k: int | str, by: Sequence[str], keys: Sequence[str] = ()
+    frame: DataFrame,
+    k: int | str,
+    by: Sequence[str],
+    keys: Sequence[str] = (),
+    then_least: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` greatest rows of each group in the order of the ``by`` columns, with a ``rank``.
 
-    ``by`` should leave no ties. ``k`` may be large, or name a column that is constant per group.
+    Ties go to the least values of ``then_least``, which should leave none. ``k`` may be large, or
+    name a column that is constant per group.
     """
+    order = [*map(F.desc, by), *map(F.asc, then_least)]
     threshold = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not isinstance(k, int) or k > threshold:
         with_k = [*keys, k] if isinstance(k, str) and k not in keys else keys
-        return _top_by_ranges(frame, k, by, with_k)
+        return _top_by_ranges(frame, k, order, with_k)
     # For so few, Spark keeps only each partition's best rows ahead of the shuffle.
     if not keys:
-        frame = frame.orderBy(*by, ascending=False).limit(k)
-    return frame.selectExpr(f"{_row_number(by, keys)} AS rank", "*").where(f"rank <= {k}")
+        frame = frame.orderBy(*order).limit(k)
+    return frame.select(_row_number(order, keys).alias("rank"), "*").where(f"rank <= {k}")
 
 
 def _top_by_ranges(
-    frame: DataFrame, k: int | str, by: Sequence[str], keys: Sequence[str]
+    frame: DataFrame, k: int | str, order: Sequence[Column], keys: Sequence[str]
 ) -> DataFrame:
     """Cut the order into one range per task, and rank within the ranges that begin above ``k``."""
-    ranged = frame.repartitionByRange(*keys, *map(F.desc, by))
+    ranged = frame.repartitionByRange(*keys, *order)
     rows = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges").frame
     piece = [*keys, "_range"]
     ahead = f"sum(count) OVER ({_partition(keys)} ORDER BY _range) - count AS _ahead"
@@ -37,15 +43,14 @@ def _top_by_ranges(
     leading = materialize(sizes.where(f"_ahead < {k}"), "leading")
     return (
         rows.join(leading.join_side(), piece)
-        .selectExpr(f"_ahead + {_row_number(by, piece)} AS rank", *frame.columns)
+        .select((F.col("_ahead") + _row_number(order, piece)).alias("rank"), *frame.columns)
         .where(f"rank <= {k}")
         .withColumn("rank", F.col("rank").cast(frame.selectExpr(str(k)).schema[0].dataType))
     )
 
 
-def _row_number(by: Sequence[str], groups: Sequence[str]) -> str:
-    order = ", ".join(f"{column} DESC" for column in by)
-    return f"row_number() OVER ({_partition(groups)} ORDER BY {order})"
+def _row_number(order: Sequence[Column], groups: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
 
 
 def _partition(groups: Sequence[str]) -> str:
