@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -59,3 +60,26 @@ def python_steps(frame):
     """The names of the steps of a plan that run Python."""
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return [name for name in ("Python", "Pandas", "Arrow") if name in plan]
+
+
+def conversations(spark, rows, partitions=3):
+    """A table of ``(conv_id, turn, role, text)`` rows, with some columns that clash."""
+    kinds = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    columns = {name: pa.array([r[i] for r in rows], kinds[name]) for i, name in enumerate(kinds)}
+    for name in (*CLASHING, "before", "total", "load", "tokens", "section", "fault", "offset"):
+        columns[name] = pa.array([name] * len(rows), pa.string())
+    return spark.createDataFrame(pa.table(columns)).repartition(partitions)
+
+
+def in_order(rows):
+    """Per conversation, its ``(turn, role, text)`` as the operators read them."""
+
+    def place(row):
+        turn, role, text = row
+        opening, digest = text[:64].encode(), hashlib.sha256(text.encode()).digest()
+        return turn is not None, turn, role.encode(), opening, digest
+
+    grouped = {}
+    for conv_id, turn, role, text in rows:
+        grouped.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    return {conv_id: sorted(turns, key=place) for conv_id, turns in grouped.items()}

@@ -23,3 +23,43 @@ def with_prefix_sum(frame: DataFrame, order: Sequence[str], weight: Column, name
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = partition_offsets(rows, "_range", weight) + F.sum(weight).over(so_far) - weight
     return rows.withColumn(name, before).drop("_range")
+
+
+def with_group_sums(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, spread: bool
+) -> DataFrame:
+    """Add ``before``, the weight of the earlier rows of a row's group, and the group's ``total``.
+
+    Rows that tie in the order must be interchangeable, and a null key is a key like any other. With
+    ``spread``, groups are cut into ranges, so that one may be larger than a task can take.
+    """
+    if not spread:
+        return frame.withColumns(_sums(keys, order, weight))
+    ranged = frame.withColumn("_range", F.monotonically_increasing_id())
+    ranged = ranged.repartitionByRange(*keys, *order, "_range")
+    rows = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges").frame
+    piece = [*keys, "_range"]
+    # Only the first and the last group of a range can have weight in another one.
+    crossing = (
+        rows.groupBy(*piece)
+        .agg(F.sum(weight).alias("own"))
+        .withColumns(_sums(keys, ["_range"], F.col("own")))
+        .where("own < total")
+        .select(F.struct(*piece).alias("_piece"), F.struct("before", "total").alias("_outer"))
+    )
+    outer = materialize(crossing, "crossing").join_side()
+    inner = rows.withColumns(_sums(piece, order, weight))
+    sums = {
+        "before": F.expr("before + coalesce(_outer.before, 0)"),
+        "total": F.coalesce("_outer.total", "total"),
+    }
+    joined = inner.join(outer, F.struct(*piece) == F.col("_piece"), "left")
+    return joined.withColumns(sums).drop("_range", "_piece", "_outer")
+
+
+def _sums(keys: Sequence[str], order: Sequence[str], weight: Column) -> dict[str, Column]:
+    group, first = Window.partitionBy(*keys).orderBy(*order), Window.unboundedPreceding
+    return {
+        "before": F.sum(weight).over(group.rowsBetween(first, 0)) - weight,
+        "total": F.sum(weight).over(group.rowsBetween(first, Window.unboundedFollowing)),
+    }
