@@ -45,8 +45,9 @@ def binary(ids):
     [
         (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
         (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
+        (queries.phrase_collocations, queries.PHRASE_COLLOCATIONS_SQL),
     ],
-    ids=["exact_duplicates", "nearest_embeddings"],
+    ids=["exact_duplicates", "nearest_embeddings", "phrase_collocations"],
 )
 def test_query_matches_its_statement(spark, sample_dir, query, statement):
     database = duckdb.connect()

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from trisketch.llm import exact_dedup, html_text, language_id, line_dedup, simhash, substring_dedup
 from trisketch.llm.byte_bpe import ByteBPE
+from trisketch.llm.collocations import collocations
 from trisketch.llm.packing import pack
+from trisketch.llm.phrase_counts import frequent_phrases
 from trisketch.llm.texts import in_long_tasks
 from trisketch.llm.tokenization import token_ids
 from trisketch.llm.vector_search import quantize, top_inner_products
@@ -123,3 +125,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two or three words that occur ten times."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations(frequent_phrases(docs, min_count=10, max_words=3), top=2000)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           '[.,;:!?\x0A-\x0D]')) AS piece
+  FROM documents),
+places AS (
+  SELECT lang, w, unnest(range(1, len(w) + 1)) AS i
+  FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces)),
+counts AS MATERIALIZED (
+  SELECT lang, w[i : i + size - 1] AS words, count(*) AS f
+  FROM places, range(1, 4) sizes(size) WHERE i + size - 1 <= len(w) GROUP BY ALL),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+covered AS (
+  SELECT c.lang, c.words
+  FROM candidates c
+  JOIN (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a
+        FROM candidates WHERE len(words) = 3) longer USING (lang, words)
+  WHERE 100 * longer.a >= 50 * c.a),
+scored AS (
+  SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+         (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+  FROM (SELECT *, unnest(range(1, len(words))) AS k
+        FROM candidates ANTI JOIN covered USING (lang, words)) c
+  JOIN counts x ON x.lang = c.lang AND x.words = c.words[1:k]
+  JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
