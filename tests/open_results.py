@@ -12,7 +12,7 @@ import pytest
 from tests import brute
 from tests.compare import connect
 from trisketch import ColorHash, Coloring
-from trisketch.queries import edge_files, neighborhoods, sql
+from trisketch.queries import edge_files, neighborhoods, sql, text_streams
 
 CHECKS = {}
 
@@ -282,3 +282,12 @@ def heavy_item_ranges(result, truth):
     values = [item for (item,) in truth.fetch("SELECT item FROM item_arrivals WHERE item NOTNULL")]
     found = tuples(result, "bits range_left range_right own_rows f1")
     assert sorted(found) == brute.heavy_ranges(values, Fraction(1, 200))
+
+
+@check
+def plain_feed_histograms_job(result, truth):
+    statement = f"SELECT item, freq, freq, total_items FROM ({text_streams.STREAM_JOB_RESTART_SQL})"
+    found = tuples(result, "item freq batch_sum batches total_items")
+    assert sorted(row[:3] + row[4:] for row in found) == sorted(truth.fetch(statement))
+    assert all(1 <= batches <= freq for _, freq, _, batches, _ in found)
+    assert not found or max(row[3] for row in found) > 1

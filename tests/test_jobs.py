@@ -119,6 +119,13 @@ def test_graph_commands(spark, tmp_path, k5_file, capsys, command, figures):
     assert k5_file in capsys.readouterr().out
 
 
+def test_histograms_command_resumes_through_its_spool(spark, tmp_path, capsys):
+    for connection in ("first", "second"):
+        text_file(tmp_path / connection / "items.txt", STREAM)
+        main(f"histograms 5 5 {tmp_path}/{connection} {tmp_path}/state --drain --spool".split())
+    assert "\n5\t6\t6\t2\t24\n" in capsys.readouterr().out
+
+
 def test_frequencies_command(spark, tmp_path, capsys):
     text_file(tmp_path / "feed" / "items.txt", STREAM)
     main(f"frequencies 3 4 -5 6 3 {tmp_path}/feed --drain --output {tmp_path}/out".split())

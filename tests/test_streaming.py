@@ -1,10 +1,10 @@
 """Streaming jobs under different cuts, restarts, crashes and replays."""
 
 import random
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,10 +18,10 @@ from trisketch.jobs.frequencies import FrequencyJob
 from trisketch.jobs.requests import StreamRequestsJob
 from trisketch.operators.frequency.histogram import filter_range, item_frequencies
 from trisketch.sources.item_streams import open_feed, parse_item_lines
-from trisketch.streaming import frequencies, graphs, store, trends, windows
+from trisketch.streaming import frequencies, graphs, trends, windows
 from trisketch.streaming.ingest import ItemIngest, ItemLoader
 from trisketch.streaming.replay import Replay
-from trisketch.streaming.store import Table, TableStore, summed
+from trisketch.streaming.state import ON_DISK
 
 WANTED, SHAPE = ItemRange(1, 6), SketchShape(2, 4)
 BATCHES = [[1, 2, 2, 9], [5, 5, 3, 0], [2, 5, 1, 6]]
@@ -52,6 +52,7 @@ JOBS = {
     graphs.RunningTriangleEstimate: (2, draw_hashes(4, seed=0)),
     graphs.SampledTriangles: (150,),
 }
+VIEWS = ("result", "histogram", "sketch", "quarantine")
 
 
 def mixed_log():
@@ -106,17 +107,19 @@ def outcomes(request, spark, tmp_path_factory):
         def reopen(name="broken"):
             return kind(spark, str(folder / name), *JOBS[kind])
 
-        # Both cuts fall inside a batch.
+        # Both cuts fall inside a batch, and one micro-batch is empty.
         inbox.deliver(log[:75])
         reopen().run(inbox.stream)
         inbox.deliver(log[75:180])
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             crash_after_commit(reopen()).run(inbox.stream)
+        inbox.deliver(log[:0])
+        reopen().run(inbox.stream)
         inbox.deliver(log[180:])
         reopen().run(inbox.stream)
         reopen("unbroken").run(inbox.stream)
         return [
-            rows(job.result()) + [rows(job.store.read(name)) for name in job.TABLES if reads_text]
+            [rows(getattr(job, view)()) for view in VIEWS if hasattr(job, view)]
             for job in (reopen(), reopen("unbroken"))
         ]
 
@@ -129,7 +132,7 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("kind", JOBS)
 def test_cuts_restarts_and_a_crash_change_nothing(outcomes, kind):
     broken, unbroken = outcomes[kind].result()
-    assert broken == unbroken != []
+    assert broken == unbroken and unbroken[0]
 
 
 @pytest.mark.parametrize(("threshold", "batches"), [(4, 1), (5, 2), (100, 3)])
@@ -144,15 +147,16 @@ def test_whole_batches_are_accepted_until_the_threshold(spark, tmp_path, thresho
 
 def test_batch_that_comes_too_late_fails_an_ordered_job(spark, tmp_path):
     job = trends.RunningTopK(spark, str(tmp_path), WANTED, 3)
-    job.commit(frame(spark, [(5, 1)], "batch_id, item"), epoch=0)
+    job.commit(job.prepare(frame(spark, [(5, 99)], "batch_id, item")), epoch=0)
+    job = trends.RunningTopK(spark, str(tmp_path), WANTED, 3)
     with pytest.raises(ValueError, match="batch 4 arrived after batch 5"):
-        job.commit(frame(spark, [(4, 1)], "batch_id, item"), epoch=1)
+        job.commit(job.prepare(frame(spark, [(4, 1)], "batch_id, item")), epoch=1)
 
 
 def test_top_lists_for_very_many_batches_at_once(spark, tmp_path):
     n = 2**15 - 1
     job = trends.RunningTopK(spark, str(tmp_path), ItemRange(-n, 0), 2)
-    job.commit(spark.range(n).selectExpr("id AS batch_id", "-id AS item"), epoch=0)
+    job.commit(job.prepare(spark.range(n).selectExpr("id AS batch_id", "-id AS item")), epoch=0)
     assert rows(job.result().groupBy("rank", "item").count()) == [(1, 0, n), (2, -1, n - 1)]
 
 
@@ -168,7 +172,7 @@ def test_bad_lines_are_quarantined_unchanged(spark, tmp_path):
     lines = frame(spark, [*bad, (0, " +07\t"), (1, "7"), (1, "7")], "batch_id, line string")
     job = Replay(lines, as_text=True).feed_in_stages(lambda: ItemLoader(spark, str(tmp_path)))
     assert rows(job.result()) == [(0, 7), (1, 7), (1, 7)]
-    assert rows(job.store.read("quarantine")) == bad
+    assert rows(job.quarantine()) == bad
 
 
 def test_table_operators_run_on_a_text_stream_as_they_are(spark, tmp_path):
@@ -190,7 +194,7 @@ def test_heavy_hitters_keep_their_bounds_in_fixed_space(spark, tmp_path):
     job = frequencies.HeavyHitters(spark, str(tmp_path), ItemRange(0, 999), error=0.1)
     for epoch, part in enumerate(parts):
         job.commit(frame(spark, [(item,) for item in part], "item"), epoch)
-        assert job.store.read("counters").count() <= 20
+        assert job.previous("counters").count() <= 20
     [(item, estimate, f1)] = rows(job.result())
     assert (item, f1) == (0, 390) and 90 - 0.05 * f1 <= estimate <= 90
 
@@ -223,48 +227,56 @@ def test_replay_limits_the_size_of_a_delivery(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("trisketch.streaming.job.ROWS_AT_ONCE", 4)
     log = Replay(spark.range(10).toDF("batch_id"), min_deliveries=1)
     job = log.feed(frequencies.RunningCount(spark, str(tmp_path)))
-    assert (job.store.epoch, rows(job.result())[-1]) == (2, (9, 1, 10))
-
-
-def test_failed_commit_leaves_every_table_as_it_was(spark, tmp_path):
-    tables = {"a": Table("id BIGINT"), "b": Table("id BIGINT")}
-    TableStore(spark, str(tmp_path), tables).commit(0, {"a": spark.range(1)}, {"n": 1})
-    failing = spark.range(1).where("raise_error('simulated failure') IS NULL")
-    with pytest.raises(Exception, match="simulated failure"):
-        TableStore(spark, str(tmp_path), tables).commit(1, {"a": spark.range(9), "b": failing}, {})
-    after = TableStore(spark, str(tmp_path), tables)
-    assert (after.epoch, after.progress, rows(after.read("a"))) == (0, {"n": 1}, [(0,)])
-
-
-def test_large_table_takes_small_changes_without_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "_CHEAP_REWRITE_BYTES", 0)
-    monkeypatch.setattr(store, "_MAX_UNMERGED_PARTS", 2)
-    counts = TableStore(spark, str(tmp_path), {"counts": summed("id BIGINT, n BIGINT", ["id"])})
-    parts = []
-    for epoch, size in enumerate([50_000, 1, 1, 1]):
-        counts.commit(epoch, {"counts": spark.range(size).selectExpr("id", "1L AS n")}, {})
-        assert rows(counts.read("counts").where("id < 2")) == [(0, epoch + 1), (1, 1)]
-        parts.append(len({Path(name).parent for name in counts.read("counts").inputFiles()}))
-    assert parts == [1, 2, 3, 1]
-
-
-def test_store_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
-    tables = {"state": Table("id BIGINT", replace=True)}
-    TableStore(spark, str(tmp_path), tables).commit(0, {"state": spark.range(1)}, {})
-    # A new application starts without any record of its own.
-    monkeypatch.delitem(store._own_parts, str(tmp_path))
-    resumed = TableStore(spark, str(tmp_path), tables)
-    for epoch in (1, 2, 3):
-        resumed.commit(epoch, {"state": spark.range(1)}, {})
-    kept = sorted(path.parent.name for path in tmp_path.glob("*/table=state"))
-    assert kept == ["epoch=0", "epoch=2", "epoch=3"]
-
-
-def test_a_job_that_is_opened_again_and_again_frees_replaced_state(spark, tmp_path):
-    log = Replay(spark.range(10).selectExpr("id AS batch_id", "1L AS item"), min_deliveries=10)
-    job = log.feed_in_stages(lambda: frequencies.RunningFrequencies(spark, str(tmp_path), WANTED))
-    assert (job.store.epoch, rows(job.result())) == (9, [(1, 10, 9)])
-    assert len(list(tmp_path.glob("tables/*/table=histogram"))) == 2
+    assert (job.epoch, rows(job.result())[-1]) == (2, (9, 1, 10))
+
+
+def test_an_epoch_that_only_some_tables_got_is_hidden_and_then_completed(spark, tmp_path):
+    def fail(*_):
+        raise RuntimeError("simulated failure")
+
+    edges = table(clique(range(4)), "src, dst")
+    inbox, folder = Inbox(spark, tmp_path / "inbox", edges), f"{tmp_path}/job"
+    inbox.deliver(edges[:4])
+    graphs.RunningTriangleCount(spark, folder).run(inbox.stream)
+    inbox.deliver(edges)
+    job = graphs.RunningTriangleCount(spark, folder)
+    job.tables["counts"].write = fail
+    with pytest.raises(StreamingQueryException, match="simulated failure"):
+        job.run(inbox.stream)
+    job = graphs.RunningTriangleCount(spark, folder)
+    assert (job.epoch, job.tables["edges"].last_epoch(), job.read("edges").count()) == (0, 1, 4)
+    job.run(inbox.stream)
+    assert rows(job.result()) == [(0, 4, 1, 1), (1, 2, 3, 4)]
+    assert rows(job.read("edges")) == clique(range(4))
+
+
+def test_the_histogram_is_state_and_only_changed_items_are_written(spark, tmp_path):
+    log = table([(0, item) for item in range(1000)] + [(1, 7), (1, 1000)], "batch_id, item")
+    inbox = Inbox(spark, tmp_path / "inbox", log)
+    for part in (log[:1000], log[1000:]):
+        inbox.deliver(part)
+        job = frequencies.RunningFrequencies(spark, f"{tmp_path}/job", ItemRange(0, 9999))
+        job.run(inbox.stream)
+    plain_table = spark.read.parquet(f"{tmp_path}/job/histogram")
+    assert rows(plain_table.where("epoch = 1")) == [(7, 2, 1, 1), (1000, 1, 1, 1)]
+    assert spark.read.format("statestore").load(job.checkpoint_path()).count() == 1001
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
+    assert ON_DISK.keys().isdisjoint(spark.conf.getAll)
+
+
+def test_total_and_histogram_are_one_write_that_a_replay_leaves_alone(spark, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    # The corrupt line is made up for the test.
+    lines = frame(spark, [("2",), ("2",), ("9",), ("oops",)], "line string")
+    ItemIngest(spark, str(tmp_path), WANTED).commit(lines, 0)
+    written = spark.read.parquet(f"{tmp_path}/counts/epoch=0").select("item", "line", "freq")
+    assert rows(written) == [(None, None, 1), (None, "oops", 1), (2, None, 2)]
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["counts", "settings.txt"]
+    before, resumed = files(), ItemIngest(spark, str(tmp_path), WANTED)
+    resumed.commit(lines, 0)
+    assert (files(), resumed.tally) == (before, (1, 0, 4, False))
 
 
 def test_deliveries_that_are_never_due_are_never_written(spark, tmp_path, monkeypatch):
@@ -283,12 +295,11 @@ def test_closed_windows_keep_no_items(spark, tmp_path):
     for batch, sent in enumerate(batches):
         log = [(batch, start + timedelta(0, second), item) for second, item in sent]
         job.commit(frame(spark, log, "batch_id, sent_at timestamp, item"), batch)
-    assert rows(job.store.read("open").select("item", "freq")) == [(3, 2)]
+    assert rows(job.previous("open").select("item", "freq")) == [(3, 2)]
     assert [row[1:] for row in rows(job.result())] == [(2, 3, 2, 5 / 9), (0, 2, 1, 1.0)]
 
 
-def test_edge_sample_is_appended_to_and_its_passed_bands_are_dropped(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "_CHEAP_REWRITE_BYTES", 0)
+def test_edge_sample_is_appended_to_and_its_passed_bands_are_not_read(spark, tmp_path, capsys):
     job = graphs.SampledTriangles(spark, str(tmp_path), budget=20_000)
 
     def commit(epoch, first, end):
@@ -296,14 +307,16 @@ def test_edge_sample_is_appended_to_and_its_passed_bands_are_dropped(spark, tmp_
         job.commit(job.prepare(edges), epoch)
 
     def stored(epoch):
-        files = tmp_path.glob(f"tables/epoch={epoch}/table=*band*/**/*.parquet")
+        files = tmp_path.glob(f"sample/epoch={epoch}/**/*.parquet")
         return sum(pq.read_metadata(file).num_rows for file in files)
 
     commit(0, 0, 100_000)
     assert 19_000 < stored(0) <= 20_000
     commit(1, 90_000, 150_000)
     commit(2, 150_000, 150_100)
-    assert stored(2) < 4000 and stored(0) < 14_000
+    assert stored(1) < 7000 and stored(2) < 100
+    job.sample().explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(band#\d+ >= 11\)", capsys.readouterr().out)
     assert 19_000 < job.sample().distinct().count() == job.sample().count() <= 20_000
 
 

@@ -16,8 +16,11 @@ from trisketch.plans.scratch import scratch_path
 from trisketch.queries.catalog import all_queries
 from trisketch.sources.edge_files import read_edge_lines, validate_edge_lines
 from trisketch.sources.filesystem import require_unused
-from trisketch.sources.item_streams import open_feed
+from trisketch.sources.item_streams import feed_options, open_feed
 from trisketch.sources.tables import write_table
+from trisketch.streaming.frequencies import FeedHistograms
+from trisketch.streaming.job import StreamJob
+from trisketch.streaming.spool import Spool
 
 _ROWS_SHOWN = 20
 _NOT_ARGUMENTS = ("command", "verbose")
@@ -69,11 +72,25 @@ def _frequencies(spark: SparkSession, args: argparse.Namespace, output: str) ->
         args.k,
         args.threshold,
     )
-    job.run(open_feed(spark, args.feed), every=None if args.drain else "1 second")
+    _follow(job, args)
     top_items = job.write_top_items(f"{output}/top-items").orderBy("rank")
     return [top_items, job.write_report(f"{output}/report")]
 
 
+def _histograms(spark: SparkSession, args: argparse.Namespace, output: str) -> list[DataFrame]:
+    job = FeedHistograms(spark, args.state, ItemRange(args.left, args.right))
+    _follow(job, args)
+    return [write_table(job.result(), output)]
+
+
+def _follow(job: StreamJob, args: argparse.Namespace) -> None:
+    feed, every = open_feed(job.spark, args.feed), None if args.drain else "1 second"
+    if args.spool or feed_options(args.feed)[0] == "socket":
+        Spool(job.spark, f"{job.folder}/spool").serve(feed, job, every)
+    else:
+        job.run(feed, every)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace, output: str) -> list[DataFrame]:
     return [write_table(all_queries()[args.name](spark, args.data_dir), output)]
 
@@ -111,15 +128,25 @@ def _parser() -> argparse.ArgumentParser:
     add = add_command("validate", _validate, "tell whether edge files will load")
     add("path", help=edge_files)
 
+    def add_feed(add) -> None:
+        add("feed", help="tcp://host:port, or a folder in which text files appear")
+        add("--drain", action="store_true", help="stop when the folder has no more files")
+        add("--spool", action="store_true", help="take the folder as a feed that cannot replay")
+
+    add = add_command("histograms", _histograms, "keep a stream's histograms and length")
+    add("left", type=int, help="least item of interest")
+    add("right", type=int, help="greatest item of interest")
+    add_feed(add)
+    add("state", help="a folder for the counts of each second; give it again to resume")
+
     add = add_command("frequencies", _frequencies, "hold a count sketch against a stream")
     add("depth", type=int, help="rows of the sketch")
     add("width", type=int, help="buckets per row")
     add("left", type=int, help="least item of interest")
     add("right", type=int, help="greatest item of interest")
     add("k", type=int, help="most frequent items to report on")
-    add("feed", help="tcp://host:port, or a folder in which text files appear")
+    add_feed(add)
     add("--threshold", type=int, default=STREAM_LENGTH, help="stop after this many lines")
-    add("--drain", action="store_true", help="also stop when the folder has no more files")
     add("--state", help="a folder for the job's progress; give it again to resume")
     add("--seed", type=int, help="hash buckets and signs independently, with this seed")
 

@@ -14,21 +14,19 @@ from trisketch.operators.frequency.accuracy import (
 from trisketch.operators.frequency.sketch import sketch_of, with_estimates
 from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.tables import write_table
-from trisketch.streaming.frequencies import SKETCH
-from trisketch.streaming.ingest import LineIngest
+from trisketch.streaming.ingest import ItemIngest
 
 # By default a stream is reported on once this many items have come.
 STREAM_LENGTH = 10_000_000
 
 
-class FrequencyJob(LineIngest):
+class FrequencyJob(ItemIngest):
     """Follows a text stream of integers up to a threshold, then compares a sketch with the truth.
 
-    Total, histogram and sketch change in one commit, so they always cover the same batches.
+    A sketch is linear, so that of the histogram is that of the stream. Total, histogram and sketch
+    therefore always cover the same batches, and a finished job can be reported on with any shape.
     """
 
-    TABLES = {**LineIngest.TABLES, "sketch": SKETCH}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -39,33 +37,35 @@ class FrequencyJob(LineIngest):
         threshold: int | None = STREAM_LENGTH,
     ) -> None:
         require_top_k_fits(k, wanted)
-        super().__init__(spark, folder, wanted, threshold, shape)
+        super().__init__(spark, folder, wanted, threshold)
         self.shape, self.k = shape, k
 
-    def changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
-        changes = super().changes(accepted)
-        freqs = materialize(changes["histogram"], "histogram").frame
-        return {**changes, "histogram": freqs, "sketch": sketch_of(freqs, self.shape)}
-
     def sketch(self) -> DataFrame:
         """``(row_id, bucket, counter)`` of the accepted items in range."""
-        return self.store.read("sketch")
+        return sketch_of(self.histogram(), self.shape)
 
+    @scratch_scope()
     def write_report(self, path: str) -> DataFrame:
         """Write the one-row ``histogram_report`` of the accepted batches."""
-        state = self.totals(), self.histogram(), self.sketch()
+        state = self.totals(), *self._summaries()
         return write_table(histogram_report(*state, self.shape, self.k), path)
 
+    @scratch_scope()
     def write_top_items(self, path: str) -> DataFrame:
         """Write ``(rank, item, freq, est_freq)`` for the ``k`` most frequent items."""
-        top_items = top_k_estimates(self.histogram(), self.sketch(), self.shape, self.k)
-        return write_table(top_items, path)
+        return write_table(top_k_estimates(*self._summaries(), self.shape, self.k), path)
 
     def item_estimates(self) -> DataFrame:
         """``(item, freq, est_freq, total_items)`` for every item in range."""
-        estimated = with_estimates(self.sketch(), self.histogram(), self.shape)
+        freqs, sketch = self._summaries()
+        estimated = with_estimates(sketch, freqs, self.shape)
         return estimated.selectExpr("*", f"{self.total_items}L AS total_items")
 
+    def _summaries(self) -> tuple[DataFrame, DataFrame]:
+        """The histogram, added up only once, and its sketch."""
+        freqs = materialize(self.histogram(), "histogram").frame
+        return freqs, sketch_of(freqs, self.shape)
+
 
 @scratch_scope()
 def port_report_job(

@@ -4,21 +4,21 @@ A request is ``(request_id, depth, width, range_left, range_right, top_k, port)`
 missing or impossible argument causes no work, and requests with equal arguments are one *task*.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trisketch.functions.sketching import SketchShape
 from trisketch.jobs.frequencies import STREAM_LENGTH
 from trisketch.operators.frequency.accuracy import histogram_report, top_k_estimates
 from trisketch.operators.frequency.histogram import item_frequencies
-from trisketch.operators.frequency.sketch import CELL, sketch_of
-from trisketch.plans.combine import stack
+from trisketch.operators.frequency.sketch import sketch_of
+from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize, scratch_scope
 from trisketch.sources.tables import write_table
-from trisketch.streaming.frequencies import SKETCH
-from trisketch.streaming.job import OrderedJob, Update
-from trisketch.streaming.store import summed
+from trisketch.streaming.job import OrderedJob, Output
+from trisketch.streaming.sink import Layout
+from trisketch.streaming.state import running_totals
 
 # A report lists its top items only if it asks for no more than this many.
 MAX_ITEM_LINES = 20
@@ -29,7 +29,7 @@ _VALID = (
     "AND top_k <= cast(range_right AS DECIMAL(20,0)) - range_left + 1, false)"
 )
 _TASK = ["task", "depth", "width", "top_k"]
-_TASK_TYPES = "task BIGINT, depth INT, width INT, top_k INT"
+_IN_RANGE = "item >= range_left AND item <= range_right"
 _SHAPE = SketchShape("depth", "width")
 
 
@@ -38,7 +38,7 @@ def sketch_requests_job(requests: DataFrame, arrivals: DataFrame, report_path: s
     """Report on every request from the log ``(port, item)``, or mark it as not ``valid``."""
     tasks = _tasks(requests)
     streams = rows_matching(arrivals, tasks, ["port"])
-    freqs = _histograms(streams, tasks)
+    freqs = _histograms(item_frequencies(streams, ["port"]), tasks)
     lengths = streams.groupBy("port").agg(F.expr("count(*) AS total_items"))
     figures = _figures(tasks, lengths, freqs, sketch_of(freqs, _SHAPE, _TASK))
     answered = requests.withColumn("valid", F.expr(_VALID)).join(figures, _ARGUMENTS, "left")
@@ -50,63 +50,63 @@ class StreamRequestsJob(OrderedJob):
     """Serves all requests from one stream ``(port, batch_id, item)``.
 
     A port accepts a batch whole while its lower batches hold fewer than ``threshold`` rows. The job
-    is finished once a batch has come that no requested port has room for. Totals, histograms and
-    sketches change in one commit, so they always cover the same batches.
+    is finished once a batch has come that no requested port has room for. Items are counted once per
+    port; each request's histogram and sketch follow from that, and so cover the same batches.
     """
 
     TABLES = {
-        "lengths": summed("port BIGINT, batch_id BIGINT, n BIGINT", ["port", "batch_id"]),
-        "histograms": summed(f"{_TASK_TYPES}, item BIGINT, freq BIGINT", [*_TASK, "item"]),
-        "sketches": summed(f"{_TASK_TYPES}, {SKETCH.schema}", [*_TASK, *CELL]),
+        "lengths": Layout("batch_id BIGINT, port BIGINT, n BIGINT, total_items BIGINT"),
+        "histograms": Layout("port BIGINT, item BIGINT, freq BIGINT"),
     }
+    CARRIED = "lengths"
 
     def __init__(self, requests: DataFrame, folder: str, threshold: int = STREAM_LENGTH) -> None:
         self._requests, self._tasks, self.threshold = requests, _tasks(requests), threshold
+        self._has_room = f"total_items - n < {threshold}"
         super().__init__(requests.sparkSession, folder, threshold, self._tasks.metrics["mark"])
 
     @property
     def finished(self) -> bool:
-        return self.store.progress.get("full_ports", 0) == self._tasks.metrics["ports"]
+        if emptiest := self.last_row:
+            return emptiest.total_items - emptiest.n >= self.threshold
+        return not self._tasks.rows
+
+    @property
+    def last_row(self) -> Row | None:
+        """That of the port which had the fewest rows before the last batch."""
+        return self.top_row(self.CARRIED, "batch_id", "n - total_items")
 
     @property
     def rows_at_once(self) -> int:
         return min(self.threshold * max(self._tasks.metrics["ports"], 1), super().rows_at_once)
 
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        arrived = rows.groupBy("port", "batch_id").agg(F.expr("count(*) AS arrived"))
-        size = "coalesce(n, arrived)"
-        lower = "PARTITION BY port ORDER BY batch_id"
-        batches = (
-            stack(self.store.read("lengths"), arrived)
-            .selectExpr(
-                "*",
-                f"sum({size}) OVER ({lower}) AS through",
-                f"through - sum({size}) OVER (PARTITION BY port, batch_id) AS before",
-            )
-            .withColumn("latest", arrived.selectExpr("max(batch_id)").scalar())
-            .join(self._tasks.join_side(), "port", "left_semi")
-        )
-        full = f"if(through >= {self.threshold} AND batch_id < latest, port, NULL)"
-        gate = materialize(
-            batches.where(f"before < {self.threshold}"), "gate", full=f"size(collect_set({full}))"
-        )
-        accepted = Sized(gate.frame.where("arrived > 0"), gate.rows)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_id", "port").agg(F.expr("count(*) AS n"))
+
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
+        # Every port gets a row in the last batch, so that all their totals are carried on.
+        latest = condensed.frame.selectExpr("max(batch_id)").scalar().alias("batch_id")
+        ports = self._tasks.frame.select(latest, "port").dropna()
+        gains = stack(lookup(condensed.frame, self._tasks, ["port"], how="left_semi"), ports)
+        totals = running_totals(gains, self.carried(), {"n": "total_items"}, ["port"])
+        lengths = materialize(totals, "lengths")
+        accepted = Sized(lengths.frame.where(self._has_room), lengths.rows)
         kept = lookup(rows, accepted, ["port", "batch_id"], how="left_semi")
-        freqs = _histograms(kept, self._tasks)
-        changes = {
-            "lengths": accepted.select("port", "batch_id", "arrived AS n").frame,
-            "histograms": freqs,
-            "sketches": sketch_of(freqs, _SHAPE, _TASK),
+        freqs, wanted = item_frequencies(kept, ["port"]), F.expr(_IN_RANGE)
+        return {
+            "lengths": lengths.frame,
+            "histograms": lookup(freqs, self._tasks, ["port"], how="left_semi", where=wanted),
         }
-        return Update(changes, {"full_ports": gate.metrics["full"]})
 
     def result(self) -> DataFrame:
         """Each valid request with its ``histogram_report``, once for each of its item lines.
 
         A line is ``(rank, item, freq, est_freq)``; a report without any is one row of rank 0.
         """
-        freqs, sketches = self.store.read("histograms"), self.store.read("sketches")
-        lengths = self.store.read("lengths").groupBy("port").agg(F.expr("sum(n) AS total_items"))
+        freqs = _histograms(add_up(["port", "item"], self.read("histograms")), self._tasks)
+        sketches = materialize(sketch_of(freqs, _SHAPE, _TASK), "sketches").frame
+        accepted = self.read("lengths").where(self._has_room)
+        lengths = accepted.groupBy("port").agg(F.expr("max(total_items) AS total_items"))
         listed = freqs.where(F.col("top_k") <= MAX_ITEM_LINES)
         lines = top_k_estimates(listed, sketches, _SHAPE, MAX_ITEM_LINES, _TASK)
         reports = _figures(self._tasks, lengths, freqs, sketches)
@@ -125,9 +125,8 @@ def _tasks(requests: DataFrame) -> Stored:
     return materialize(tasks, "tasks", ports="size(collect_set(port))", mark=mark)
 
 
-def _histograms(rows: DataFrame, tasks: Sized) -> DataFrame:
-    in_range = F.expr("item >= range_left AND item <= range_right")
-    kept = lookup(item_frequencies(rows, ["port"]), tasks, ["port"], how="inner", where=in_range)
+def _histograms(port_freqs: DataFrame, tasks: Sized) -> DataFrame:
+    kept = lookup(port_freqs, tasks, ["port"], how="inner", where=F.expr(_IN_RANGE))
     return materialize(kept.select(*_TASK, "item", "freq"), "histograms").frame
 
 

@@ -22,12 +22,13 @@ class PairSearch:
     """
 
     def __init__(self, pairs: Sized, graph: Sized, labels: Sequence[str] = ()) -> None:
-        self._pairs, self._graph, self._labels = pairs, graph, labels
-        self._arcs = arcs(graph.frame, labels)
+        self._pairs, self._labels = pairs, labels
+        self._arcs = Sized(arcs(graph.frame, labels), 2 * graph.rows)
         asked = pairs.frame.selectExpr("explode(array(src, dst)) AS vertex", "1L AS asks")
-        if not graph.small:
-            self._arcs = rows_matching(self._arcs, Sized(asked, 2 * pairs.rows), ["vertex"])
-        loads = add_up(["vertex"], asked, self._arcs.selectExpr("vertex", "1L AS degree"))
+        if not graph.small and (few := Sized(asked, 2 * pairs.rows)).small:
+            # One scan of a large graph, without a shuffle, cuts out all that few pairs need.
+            self._arcs = materialize(rows_matching(self._arcs.frame, few, ["vertex"]), "near")
+        loads = add_up(["vertex"], asked, self._arcs.frame.selectExpr("vertex", "1L AS degree"))
         self._ends = materialize(loads.where(f"asks > 0 OR degree > {_NOTABLE_DEGREE}"), "ends")
         self._hubs = HotKeys(self._ends.frame, ["vertex"], load="degree")
         self._much_asked = HotKeys(self._ends.frame, ["vertex"], load="asks")
@@ -66,7 +67,7 @@ class PairSearch:
         )
 
     def _close(self, paths: DataFrame) -> DataFrame:
-        closing = Sized(self._arcs_from("far"), 2 * self._graph.rows)
+        closing = Sized(self._arcs_from("far"), self._arcs.rows)
         if closing.small:
             return paths.join(closing.join_side(), ["far", "neighbor"])
         crowded = f"{self._much_asked.test('far')} AND {self._hubs.test('neighbor')}"
@@ -74,7 +75,7 @@ class PairSearch:
 
     def _arcs_from(self, end: str) -> DataFrame:
         labels = (f"{label} AS {end}_{label}" for label in self._labels)
-        return self._arcs.selectExpr(f"vertex AS {end}", "neighbor", *labels)
+        return self._arcs.frame.selectExpr(f"vertex AS {end}", "neighbor", *labels)
 
 
 def pair_features(pairs: DataFrame, edges: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """The steps' results, in order. Each step keeps the caller's job group and scratch scope."""
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor() as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

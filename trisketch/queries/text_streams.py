@@ -7,8 +7,10 @@ from trisketch.plans.scratch import scratch_path
 from trisketch.queries import sql
 from trisketch.queries.inputs import SHAPE, WANTED
 from trisketch.sources.tables import read_table
+from trisketch.streaming.frequencies import FeedHistograms
 from trisketch.streaming.ingest import ItemLoader
 from trisketch.streaming.replay import Replay
+from trisketch.streaming.spool import Spool
 
 TOP_ITEMS = 20
 
@@ -70,8 +72,36 @@ WITH {_PARSED}, kept AS (FROM parsed WHERE {sql.IN_RANGE}), {sql.sketched()}
 SELECT item, freq, est_freq, (SELECT count(*) FROM item_lines) AS total_items FROM estimates"""
 
 
-def _replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "item_lines"), as_text=True)
+def plain_feed_histograms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow bare lines second by second across a restart, and reconcile the three outputs."""
+    replay = _replay(spark, data_dir, min_deliveries=3, numbered=False)
+    folder = scratch_path(spark, "feed-histograms")
+    job = replay.feed_with_restart(
+        lambda: FeedHistograms(spark, folder, WANTED), after=2, every="1 second"
+    )
+    return job.result()
+
+
+def spooled_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on all lines of a feed that cannot replay, restarting spool and job per connection."""
+    folder = scratch_path(spark, "spooled")
+
+    def open_job() -> FrequencyJob:
+        return FrequencyJob(spark, f"{folder}/job", SHAPE, WANTED, TOP_ITEMS, threshold=None)
+
+    for connection in _replay(spark, data_dir, numbered=False).connections(open_job()):
+        Spool(spark, f"{folder}/spool").serve(connection, open_job())
+    return open_job().write_report(f"{folder}/report")
+
+
+SPOOLED_FREQUENCY_JOB_SQL = f"""
+WITH {_PARSED}, kept AS (FROM parsed WHERE {sql.IN_RANGE}), {sql.sketched()}
+SELECT total_items, {sql.report_figures(TOP_ITEMS)}
+FROM (SELECT count(*) AS total_items FROM item_lines) LEFT JOIN moments m ON true"""
+
+
+def _replay(spark: SparkSession, data_dir: str, **options: int) -> Replay:
+    return Replay(read_table(spark, data_dir, "item_lines"), as_text=True, **options)
 
 
 def _new_job(spark: SparkSession) -> FrequencyJob:

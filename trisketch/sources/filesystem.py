@@ -1,8 +1,8 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
-import json
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +19,9 @@ class OwnFolder:
         publish(self._spark, self.path, path)
         self.path = path
 
-    def remove(self, child: str = "") -> None:
-        """Remove the folder, or one entry of it."""
-        system, target = _resolve(self._spark, f"{self.path}/{child}")
+    def remove(self) -> None:
+        """Remove the folder."""
+        system, target = _resolve(self._spark, self.path)
         system.delete(target, True)
 
     def remove_on_exit(self) -> None:
@@ -31,11 +31,16 @@ class OwnFolder:
         system.deleteOnExit(target)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether something lies at a path."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
+
+
 def require_unused(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileExistsError`` if something lies at one of the paths."""
     for path in paths:
-        system, target = _resolve(spark, path)
-        if system.exists(target):
+        if exists(spark, path):
             raise FileExistsError(f"{path} exists already")
 
 
@@ -64,12 +69,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total length of the files at or below a path."""
-    system, target = _resolve(spark, path)
-    return system.getContentSummary(target).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, target = _resolve(spark, folder)
@@ -84,24 +83,20 @@ def publish(spark: SparkSession, finished: str, path: str) -> None:
         raise OSError(f"could not rename {finished} to {path}")
 
 
-def write_json(spark: SparkSession, path: str, value: dict) -> None:
-    """Write a small new JSON file."""
-    system, target = _resolve(spark, path)
-    stream = system.create(target, False)
-    try:
-        stream.write(json.dumps(value).encode())
-    finally:
-        stream.close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    system, target = _resolve(spark, unfinished)
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+    publish(spark, unfinished, path)
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Read a small JSON file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
     system, target = _resolve(spark, path)
-    stream = system.open(target)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -11,7 +11,7 @@ from trisketch.functions.parsing import parse_item
 def open_feed(spark: SparkSession, feed: str) -> DataFrame:
     """The lines of ``tcp://host:port``, or of the text files that appear in a folder.
 
-    A socket cannot send lines again, so only a folder survives a restart without loss.
+    A socket cannot send lines again, so a job that may restart reads it through a ``Spool``.
     """
     source, options = feed_options(feed)
     return spark.readStream.format(source).options(**options).load().selectExpr("value AS line")
@@ -33,16 +33,21 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.explode(F.array(parse_item())).alias("item"))
 
 
-def spool_text() -> Column:
-    """A ``(batch_id, line)`` row as a line of a spool: the batch, a tab and the line unchanged.
+def with_items(rows: DataFrame) -> DataFrame:
+    """Rows that have an ``item`` as they are, and others with the item of their ``line``."""
+    return rows if "item" in rows.columns else parse_item_lines(rows)
 
-    A spool keeps each line's batch without needing a file for every batch.
+
+def numbered_text() -> Column:
+    """A ``(batch_id, line)`` row as one line: the batch, a tab and the line unchanged.
+
+    That keeps each line's batch without needing a file for every batch.
     """
     return F.expr(r"concat(batch_id, '\t', line) AS value")
 
 
-def open_spool(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream ``(batch_id, line)`` of the spool files that appear in a folder."""
+def open_numbered_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream ``(batch_id, line)`` of the ``numbered_text`` files that appear in a folder."""
     return open_feed(spark, folder).selectExpr(
         r"bigint(substring_index(line, '\t', 1)) AS batch_id",
         r"substr(line, instr(line, '\t') + 1) AS line",

@@ -1,5 +1,6 @@
 """Count sketches as Parquet tables that record their own shape."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ _SHAPE_FILE = "_shape.json"
 def write_sketches(sketches: DataFrame, shape: SketchShape, path: str) -> None:
     """Write one or many sketches of the same shape as a new table."""
     sketches.write.parquet(path)
-    filesystem.write_json(sketches.sparkSession, f"{path}/{_SHAPE_FILE}", vars(shape))
+    filesystem.write_text(sketches.sparkSession, f"{path}/{_SHAPE_FILE}", json.dumps(vars(shape)))
 
 
 def read_sketches(spark: SparkSession, *paths: str) -> tuple[DataFrame, SketchShape]:
     """The cells stored at the paths and their shape. Different shapes raise ``ValueError``."""
-    shapes = {SketchShape(**filesystem.read_json(spark, f"{path}/{_SHAPE_FILE}")) for path in paths}
+    texts = (filesystem.read_text(spark, f"{path}/{_SHAPE_FILE}") for path in paths)
+    shapes = {SketchShape(**json.loads(text)) for text in texts}
     if len(shapes) != 1:
         raise ValueError(f"sketches need one shape to be used together, not {shapes}")
     return spark.read.parquet(*paths), shapes.pop()

@@ -1,4 +1,4 @@
-"""Counts, histograms and sketches of a stream ``(batch_id, item)`` that arrives in any order."""
+"""Counts, histograms and sketches of a stream of items or of text lines, numbered or not."""
 
 import math
 
@@ -8,74 +8,121 @@ from pyspark.sql import functions as F
 from trisketch.arguments import ItemRange
 from trisketch.functions.sketching import SketchShape
 from trisketch.operators.frequency.histogram import item_frequencies
-from trisketch.operators.frequency.sketch import CELL, count_sketch
-from trisketch.plans.combine import add_up
-from trisketch.plans.joins import rows_matching
-from trisketch.plans.scratch import materialize
-from trisketch.streaming.job import RangeJob, StreamJob, Update
-from trisketch.streaming.store import Table, compacted, highest, summed
+from trisketch.operators.frequency.sketch import count_sketch
+from trisketch.plans.combine import add_up, stack
+from trisketch.plans.scratch import Stored
+from trisketch.sources.item_streams import with_items
+from trisketch.streaming.job import OrderedJob, Output, RangeJob, own_batch_id
+from trisketch.streaming.sink import Layout
+from trisketch.streaming.state import beside_totals, running_totals
 
-HISTOGRAM = summed("item BIGINT, freq BIGINT", ["item"])
-SKETCH = summed("row_id INT, bucket INT, counter BIGINT", CELL)
 
+class RunningCount(OrderedJob):
+    """Writes the length of a stream after each batch, whatever it holds. It carries one row."""
 
-class RunningCount(StreamJob):
-    """The length of a stream after each batch, whatever its rows hold."""
+    TABLES = {"lengths": Layout("batch_id BIGINT, batch_items BIGINT, total_items BIGINT")}
+    CARRIED = "lengths"
 
-    TABLES = {"sizes": highest("batch_id BIGINT, batch_items BIGINT", ["batch_id"])}
-    OUTPUT_MODE = "update"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("batch_id").agg(F.expr("count(*) AS batch_items"))
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_id").agg(F.expr("count(*) AS batch_items"))
 
-    def absorb(self, rows: DataFrame) -> Update:
-        return Update({"sizes": rows})
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
+        totals = {"batch_items": "total_items"}
+        return {"lengths": running_totals(condensed.frame, self.carried(), totals)}
 
     def result(self) -> DataFrame:
         """``(batch_id, batch_items, total_items)``."""
-        total = "sum(batch_items) OVER (ORDER BY batch_id) AS total_items"
-        return self.store.read("sizes").selectExpr("*", total)
+        return self.current("lengths", ["batch_id"])
 
 
 class BatchFrequencies(RangeJob):
     """Writes the histogram of every batch to folders ``batch_id=N`` as the stream runs."""
 
-    TABLES = {
-        "histograms": Table("batch_id BIGINT, item BIGINT, freq BIGINT", partition_by=("batch_id",))
-    }
+    TABLES = {"histograms": Layout("batch_id BIGINT, item BIGINT, freq BIGINT", ("batch_id",))}
 
-    def absorb(self, rows: DataFrame) -> Update:
-        return Update({"histograms": item_frequencies(rows, ["batch_id"])})
+    def absorb(self, rows: DataFrame) -> Output:
+        return {"histograms": item_frequencies(rows, ["batch_id"]).hint("rebalance", "batch_id")}
 
     def result(self) -> DataFrame:
         """``(batch_id, item, freq)``, summed where a batch came in several micro-batches."""
-        return add_up(["batch_id", "item"], self.store.read("histograms"))
+        return add_up(["batch_id", "item"], self.read("histograms"))
 
 
-def _merge_sightings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("item").agg(
-        F.expr("sum(freq) AS freq"), F.expr("max(last_batch) AS last_batch")
-    )
+class RunningFrequencies(RangeJob):
+    """Keeps the histogram in Spark's state, and writes the new rows of the items that have changed.
 
+    A micro-batch therefore costs the same however many items came before it.
+    """
 
-class RunningFrequencies(RangeJob):
-    """Upserts into a stored histogram, which may outgrow the executors' memory."""
+    TABLES = {"histogram": Layout("item BIGINT, freq BIGINT, last_batch BIGINT")}
+    OUTPUT_MODE = "update"
 
-    TABLES = {"histogram": Table("item BIGINT, freq BIGINT, last_batch BIGINT", _merge_sightings)}
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in own_batch_id(stream))
+        return super().prepare(stream).groupBy("item").agg(F.expr("count(*) AS freq"), *latest)
 
-    def absorb(self, rows: DataFrame) -> Update:
-        seen = rows.selectExpr("item", "1L AS freq", "batch_id AS last_batch")
-        return Update({"histogram": _merge_sightings(seen)})
+    def absorb(self, rows: DataFrame) -> Output:
+        return {"histogram": rows.withColumnRenamed("batch_id", "last_batch")}
 
     def result(self) -> DataFrame:
         """``(item, freq, last_batch)``."""
-        return self.store.read("histogram")
+        return self.current("histogram", ["item"])
+
+
+class FeedHistograms(RangeJob):
+    """The histogram of each micro-batch, the running count and the histogram so far, all at once.
+
+    The three are views of one table, so they cover the same batches at any moment. It has a row for
+    each item of a batch, and one with a null item that counts all rows. A ``batch_id`` in the
+    stream is ignored.
+    """
+
+    TABLES = {"counts": Layout("batch_id BIGINT, item BIGINT, n BIGINT, total BIGINT")}
+    OUTPUT_MODE = "update"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        keys = F.array_distinct(F.array(self.wanted.or_null(), F.lit(None)))
+        counted = with_items(stream).select(F.explode(keys).alias("item"), F.expr("1L AS n"))
+        return beside_totals(counted, ["item"])
+
+    def absorb(self, rows: DataFrame) -> Output:
+        return {"counts": add_up(["batch_id", "item"], rows)}
+
+    def batch_histograms(self) -> DataFrame:
+        """``(batch_id, item, freq)``."""
+        return self._items().selectExpr("batch_id", "item", "n AS freq")
+
+    def running_count(self) -> DataFrame:
+        """``(batch_id, batch_items, total_items)``."""
+        lengths = self.read("counts").where("item IS NULL")
+        return lengths.selectExpr("batch_id", "n AS batch_items", "total AS total_items")
+
+    def histogram(self) -> DataFrame:
+        """``(item, freq)``."""
+        return self._items().groupBy("item").agg(F.expr("max(total) AS freq"))
+
+    def result(self) -> DataFrame:
+        """``(item, freq, batch_sum, batches, total_items)``: the three, set beside each other."""
+        length = self.running_count().selectExpr("max(total_items)")
+        return (
+            self._items()
+            .groupBy("item")
+            .agg(
+                F.expr("max(total) AS freq"),
+                F.expr("sum(n) AS batch_sum"),
+                F.expr("count(*) AS batches"),
+            )
+            .withColumn("total_items", length.scalar())
+        )
+
+    def _items(self) -> DataFrame:
+        return self.read("counts").where("item IS NOT NULL")
 
 
 class RunningSketch(RangeJob):
     """A count sketch in Spark's state store: at most ``depth * width`` counters, for ever."""
 
-    TABLES = {"sketch": Table(SKETCH.schema, replace=True)}
+    TABLES = {"sketch": Layout("row_id INT, bucket INT, counter BIGINT")}
     OUTPUT_MODE = "complete"
 
     def __init__(
@@ -87,41 +134,36 @@ class RunningSketch(RangeJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_sketch(super().prepare(stream), self.shape)
 
-    def absorb(self, rows: DataFrame) -> Update:
-        return Update({"sketch": rows})
+    def absorb(self, rows: DataFrame) -> Output:
+        return {"sketch": rows}
 
     def result(self) -> DataFrame:
         """``(row_id, bucket, counter)``."""
-        return self.store.read("sketch")
+        return self.previous("sketch")
 
 
 class DeduplicatedFrequencies(RangeJob):
     """Counts each ``(msg_id, item)`` once, however much later it is delivered again.
 
-    With no bound on the delay, nothing can be forgotten. The messages are therefore kept in an
-    append-only table and not in the state store.
+    With no bound on the delay, nothing can be forgotten: the messages stay in Spark's state.
     """
 
-    TABLES = {
-        "messages": compacted("msg_id BIGINT, item BIGINT"),
-        "deliveries": HISTOGRAM,
-    }
+    TABLES = {"gains": Layout("item BIGINT, freq BIGINT, redelivered BIGINT")}
+    OUTPUT_MODE = "update"
 
-    def absorb(self, rows: DataFrame) -> Update:
-        message = ["msg_id", "item"]
-        delivered = materialize(item_frequencies(rows, ["msg_id"]), "delivered")
-        known = rows_matching(self.store.read("messages"), delivered, message)
-        fresh = delivered.frame.join(known, message, "left_anti").select(*message)
-        deliveries = add_up(["item"], delivered.frame.drop("msg_id"))
-        return Update({"messages": fresh, "deliveries": deliveries})
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        deliveries = super().prepare(stream).select("msg_id", "item")
+        return stack(
+            deliveries.dropDuplicates().selectExpr("item", "1L AS freq", "-1L AS redelivered"),
+            deliveries.selectExpr("item", "1L AS redelivered"),
+        )
+
+    def absorb(self, rows: DataFrame) -> Output:
+        return {"gains": add_up(["item"], rows)}
 
     def result(self) -> DataFrame:
         """``(item, freq, redelivered)``."""
-        return add_up(
-            ["item"],
-            self.store.read("messages").selectExpr("item", "1L AS freq", "-1L AS redelivered"),
-            self.store.unmerged("deliveries").selectExpr("item", "freq AS redelivered"),
-        )
+        return add_up(["item"], self.read("gains"))
 
 
 class HeavyHitters(RangeJob):
@@ -131,10 +173,7 @@ class HeavyHitters(RangeJob):
     longer fits (Agarwal et al., 2012). With N rows, none ends more than ``error * N / 2`` too low.
     """
 
-    TABLES = {
-        "counters": Table("item BIGINT, freq BIGINT", replace=True),
-        "length": Table("f1 BIGINT", replace=True),
-    }
+    TABLES = {"counters": Layout("item BIGINT, freq BIGINT"), "length": Layout("f1 BIGINT")}
 
     def __init__(self, spark: SparkSession, folder: str, wanted: ItemRange, error: float) -> None:
         if not 0 < error < 1:
@@ -147,25 +186,25 @@ class HeavyHitters(RangeJob):
         """A micro-batch is counted exactly, so its size must not follow the stream's."""
         return 100_000_000
 
-    def absorb(self, rows: DataFrame) -> Update:
+    def absorb(self, rows: DataFrame) -> Output:
         room = math.ceil(2 / self.error)
         seen = rows.selectExpr("item", "1L AS freq")
         overflow = f"if(count(*) OVER () > {room}, min(freq) OVER (), 0)"
         counters = (
-            add_up(["item"], self.store.read("counters"), seen)
+            add_up(["item"], self.previous("counters"), seen)
             .orderBy("freq", "item", ascending=False)
             .limit(room + 1)
             .selectExpr("item", f"freq - {overflow} AS freq")
             .where("freq > 0")
         )
-        length = add_up((), self.store.read("length"), seen.selectExpr("freq AS f1"))
-        return Update({"counters": counters, "length": length})
+        length = add_up((), self.previous("length"), seen.selectExpr("freq AS f1"))
+        return {"counters": counters, "length": length}
 
     def result(self) -> DataFrame:
         """``(item, est_freq, f1)``: all with a share of ``2 * error``, none below ``error``."""
         return (
-            self.store.read("counters")
+            self.previous("counters")
             .withColumnRenamed("freq", "est_freq")
-            .withColumn("f1", self.store.read("length").selectExpr("max(f1)").scalar())
+            .withColumn("f1", self.previous("length").selectExpr("max(f1)").scalar())
             .where(f"est_freq >= {1.25 * self.error}D * f1")
         )

@@ -1,105 +1,134 @@
 """Graphs that grow by deliveries of edge rows ``(src, dst, batch_id)``."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.coloring import ColorHash, coloring_array, colorings_of
+from trisketch.functions.coloring import ColorHash, colorings_of, share_color_in_any
 from trisketch.operators.graph.edges import ordered_ends
-from trisketch.operators.graph.estimators import color_sample, single_colored
+from trisketch.operators.graph.estimators import single_colored
 from trisketch.operators.graph.pairs import PairSearch
 from trisketch.operators.graph.triangles import triangle_count
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize, scratch_scope
-from trisketch.streaming.job import OrderedJob, StreamJob, Update
-from trisketch.streaming.store import Table, TableStore, compacted, summed
+from trisketch.sources.tables import one_row
+from trisketch.streaming.job import OrderedJob, Output, StreamJob, own_batch_id
+from trisketch.streaming.sink import EpochTable, Layout
+from trisketch.streaming.state import running_totals
 
 _EDGE = ["src", "dst"]
-_ARRIVALS = compacted("src BIGINT, dst BIGINT, batch_id BIGINT")
+_COUNTS = "batch_id BIGINT, new_edges BIGINT, edges BIGINT, new_triangles BIGINT, triangles BIGINT"
+_TOTALS = {"new_edges": "edges", "new_triangles": "triangles"}
 
 # The sampling rate falls in steps, this many to a halving.
 _STEPS_PER_HALVING = 256
 _STEPS_PER_BAND = 64
 
 
-def _merge_edges(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_EDGE).agg(
-        F.expr("sum(copies) AS copies"),
-        F.expr("min(first_batch) AS first_batch"),
-        F.expr("max(last_batch) AS last_batch"),
-    )
-
-
 class StoredGraph:
-    """A simple graph in a folder, into which whole deliveries are merged in any order."""
+    """A simple graph in a folder, into which whole deliveries are merged in any order.
 
-    TABLES = {
-        "edges": Table(
-            "src BIGINT, dst BIGINT, copies BIGINT, first_batch BIGINT, last_batch BIGINT",
-            merge=_merge_edges,
-        ),
-        "deliveries": Table("batch_id BIGINT", merge=lambda rows: rows.distinct()),
-    }
+    A merge is one write, of what it adds to each edge and of the deliveries that it covers. So it
+    costs as much as its own rows, and happens entirely or not at all.
+    """
+
+    LAYOUT = Layout(
+        "src BIGINT, dst BIGINT, copies BIGINT, first_batch BIGINT, last_batch BIGINT, "
+        "batch_id BIGINT, kind STRING",
+        ("kind",),
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._store = TableStore(spark, folder, self.TABLES)
+        self._table = EpochTable(spark, folder, self.LAYOUT)
 
+    @scratch_scope()
     def merge(self, rows: DataFrame) -> None:
         """Insert new edges and update known ones. A ``batch_id`` merged before is skipped."""
-        with scratch_scope():
-            offered = rows.select("batch_id").distinct()
-            new = materialize(
-                offered.join(self._store.unmerged("deliveries"), "batch_id", "left_anti"),
-                "deliveries",
-            )
-            if not new.rows:
-                return
-            fresh = lookup(ordered_ends(rows, ["batch_id"]), new, ["batch_id"], how="left_semi")
-            seen = fresh.selectExpr(
-                *_EDGE, "1L AS copies", "batch_id AS first_batch", "batch_id AS last_batch"
-            )
-            changes = {"edges": _merge_edges(seen), "deliveries": new.frame}
-            self._store.commit(self._store.epoch + 1, changes, {})
+        offered = rows.select("batch_id").distinct()
+        new = materialize(offered.join(self._stored("delivery"), "batch_id", "left_anti"), "new")
+        if not new.rows:
+            return
+        fresh = lookup(ordered_ends(rows, ["batch_id"]), new, ["batch_id"], how="left_semi")
+        seen = fresh.selectExpr(
+            *_EDGE, "1L AS copies", "batch_id AS first_batch", "batch_id AS last_batch"
+        )
+        changes = stack(
+            _per_edge(seen).selectExpr("*", "'edge' AS kind"),
+            new.frame.selectExpr("*", "'delivery' AS kind"),
+        )
+        self._table.write(changes, self._table.last_epoch() + 1)
 
     def edges(self) -> DataFrame:
         """``(src, dst, copies, first_batch, last_batch)`` with ``src < dst``."""
-        return self._store.read("edges")
+        return _per_edge(self._stored("edge"))
 
+    def _stored(self, kind: str) -> DataFrame:
+        return self._table.through(self._table.last_epoch()).where(F.col("kind") == kind)
 
-class RunningTriangleCount(OrderedJob):
-    """The exact triangle count after every batch, from the triangles that new edges close."""
 
-    TABLES = {
-        "edges": _ARRIVALS,
-        "gains": summed("batch_id BIGINT, new_edges BIGINT, new_triangles BIGINT", ["batch_id"]),
-    }
+class _GrowingGraph(OrderedJob):
+    """Counts the triangles that new edges close.
+
+    Spark's state tells which edges are new. The table ``edges`` is only appended to, and is scanned
+    once per micro-batch for the neighbours of their ends.
+    """
+
+    CARRIED = "counts"
+    OUTPUT_MODE = "update"
+
+    def keeps(self) -> Column:
+        """Which rows are edges of the graph."""
+        return F.expr("src <> dst")
+
+    @abstractmethod
+    def count(self, batches: DataFrame, closed: DataFrame) -> DataFrame:
+        """The rows of ``counts``, from ``(batch_id, new_edges)`` and the ``_closed_triangles``."""
 
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        new, graph = _grow(self.store, rows)
-        gains = add_up(
-            ["batch_id"],
-            rows.select("batch_id"),
-            new.frame.selectExpr("batch_id", "1L AS new_edges"),
-            _closed_triangles(new, graph).selectExpr("batch_id", "1L AS new_triangles"),
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        ends = F.expr("struct(bigint(least(src, dst)) AS src, bigint(greatest(src, dst)) AS dst)")
+        # A batch without an edge is reported too, so its rows stay, with null ends.
+        rows = stream.select(*own_batch_id(stream), F.inline(F.array(F.when(self.keeps(), ends))))
+        unseen = rows.select(_EDGE).dropna().dropDuplicates()
+        return stack(rows, unseen.withColumn("unseen", F.lit(True)))
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """``(src, dst, batch_id)`` for each new edge, and with null ends for each batch."""
+        return (
+            rows.groupingSets([_EDGE, ["batch_id"]], *_EDGE, "batch_id")
+            .agg(F.expr("min(batch_id) AS arrival"), F.expr("any(unseen) AS unseen"))
+            .where("nvl2(src, unseen, batch_id IS NOT NULL)")
+            .selectExpr(*_EDGE, "arrival AS batch_id")
         )
-        return Update({"edges": new.frame, "gains": gains}, {"edges": graph.rows})
+
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
+        new = Sized(condensed.frame.where("src IS NOT NULL"), condensed.rows)
+        known = self.last_row.edges if self.last_row else 0
+        graph = Sized(stack(new.frame, self.read("edges")), new.rows + known)
+        batches = condensed.frame.groupBy("batch_id").agg(F.expr("count(src) AS new_edges"))
+        return {"edges": new.frame, "counts": self.count(batches, _closed_triangles(new, graph))}
+
+
+class RunningTriangleCount(_GrowingGraph):
+    """The exact triangle count after every batch."""
+
+    TABLES = {"edges": Layout("src BIGINT, dst BIGINT"), "counts": Layout(_COUNTS)}
+
+    def count(self, batches: DataFrame, closed: DataFrame) -> DataFrame:
+        gains = stack(batches, closed.selectExpr("batch_id", "1L AS new_triangles"))
+        return running_totals(gains, self.carried(), _TOTALS)
 
     def result(self) -> DataFrame:
         """``(batch_id, new_edges, new_triangles, triangles)``."""
-        total = "sum(new_triangles) OVER (ORDER BY batch_id) AS triangles"
-        return self.store.read("gains").selectExpr("*", total)
+        return self.current("counts", ["batch_id"]).drop("edges")
 
 
-class RunningTriangleEstimate(OrderedJob):
+class RunningTriangleEstimate(_GrowingGraph):
     """The median colouring estimate after every batch; it keeps only single-colour edges."""
 
-    TABLES = {
-        "edges": _ARRIVALS,
-        "gains": summed("batch_id BIGINT, run BIGINT, triangles BIGINT", ["batch_id", "run"]),
-    }
+    TABLES = {**RunningTriangleCount.TABLES, "counts": Layout(f"run BIGINT, {_COUNTS}")}
 
     def __init__(
         self, spark: SparkSession, folder: str, colors: int, hashes: Sequence[ColorHash]
@@ -107,26 +136,21 @@ class RunningTriangleEstimate(OrderedJob):
         self.colors, self.colorings = colors, colorings_of([colors], hashes)
         super().__init__(spark, folder, self.colorings)
 
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        new, graph = _grow(self.store, color_sample(rows, self.colorings))
-        closed = single_colored(_closed_triangles(new, graph), self.colorings, *_EDGE, "neighbor")
-        runs = F.inline(coloring_array(self.colorings))
-        gains = add_up(
-            ["batch_id", "run"],
-            rows.select("batch_id").distinct().select("*", runs).select("batch_id", "run"),
-            closed.selectExpr("batch_id", "run", "1L AS triangles"),
+    def keeps(self) -> Column:
+        return super().keeps() & share_color_in_any(self.colorings, *_EDGE)
+
+    def count(self, batches: DataFrame, closed: DataFrame) -> DataFrame:
+        runs = F.explode(F.lit([coloring.hash.run for coloring in self.colorings])).alias("run")
+        found = single_colored(closed, self.colorings, *_EDGE, "neighbor")
+        gains = stack(
+            batches.select("*", runs), found.selectExpr("batch_id", "run", "1L AS new_triangles")
         )
-        return Update({"edges": new.frame, "gains": gains}, {"edges": graph.rows})
+        return running_totals(gains, self.carried(), _TOTALS, ["run"])
 
     def result(self) -> DataFrame:
         """``(batch_id, median_estimate)``."""
-        so_far = "sum(triangles) OVER (PARTITION BY run ORDER BY batch_id) AS triangles"
-        return (
-            self.store.read("gains")
-            .selectExpr("batch_id", so_far)
-            .groupBy("batch_id")
-            .agg(F.expr(f"median(triangles) * {self.colors**2} AS median_estimate"))
-        )
+        median = F.expr(f"median(triangles) * {self.colors**2} AS median_estimate")
+        return self.current("counts", ["batch_id", "run"]).groupBy("batch_id").agg(median)
 
 
 class SampledTriangles(StreamJob):
@@ -137,18 +161,13 @@ class SampledTriangles(StreamJob):
     that a triangle is in the sample, the bar depends on the other edges only, so scaling by the
     rate at the bar is unbiased.
 
-    The sample is stored in bands of luck. A micro-batch appends to them and drops those that the
-    bar has passed; only the lowest band, which the bar runs through, is written anew.
+    A micro-batch writes only the edges that it adds to the sample, in folders by bands of luck.
+    Bands that the bar has passed are never read again.
     """
 
     TABLES = {
-        "sizes": Table("luck INT, edges BIGINT", replace=True),
-        "lowest_band": Table("src BIGINT, dst BIGINT, luck INT", replace=True),
-        "higher_bands": replace(
-            compacted("src BIGINT, dst BIGINT, luck INT, band INT"),
-            partition_by=("band",),
-            kept_from="higher_band",
-        ),
+        "sizes": Layout("luck INT, edges BIGINT"),
+        "sample": Layout("src BIGINT, dst BIGINT, luck INT, band INT", ("band",)),
     }
 
     def __init__(self, spark: SparkSession, folder: str, budget: int, seed: int = 0) -> None:
@@ -157,10 +176,16 @@ class SampledTriangles(StreamJob):
         super().__init__(spark, folder, budget, seed)
         self.budget, self.seed = budget, seed
 
+    @property
+    def bar(self) -> int:
+        """The least luck in the sample. It always has a row in ``sizes``."""
+        lowest = self.top_row("sizes", "-luck")
+        return lowest.luck if lowest else 0
+
     @property
     def rate(self) -> float:
         """The chance that an edge is in the sample."""
-        return 2 ** (-self.store.progress.get("bar", 0) / _STEPS_PER_HALVING)
+        return 2 ** (-self.bar / _STEPS_PER_HALVING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         uniform = f"(shiftrightunsigned(xxhash64({self.seed}L, src, dst), 11) + 1) / {2**53}D"
@@ -168,33 +193,29 @@ class SampledTriangles(StreamJob):
             "*", f"int(-log2({uniform}) * {_STEPS_PER_HALVING}) AS luck"
         )
 
-    def absorb(self, rows: DataFrame) -> Update:
-        bar = self.store.progress.get("bar", 0)
-        offered = rows.where(f"luck >= {bar}")
+    def absorb(self, rows: DataFrame) -> Output:
+        offered = rows.where(f"luck >= {self.bar}")
         known = rows_matching(self.sample(), Sized(offered, offered.count()), _EDGE)
-        fresh = offered.distinct().join(known, _EDGE, "left_anti")
-        added = fresh.selectExpr("luck", "1L AS edges")
-        counted = add_up(["luck"], self.store.read("sizes"), added)
+        fresh = offered.select(*_EDGE, "luck").distinct().join(known, _EDGE, "left_anti")
+        counted = add_up(["luck"], self.previous("sizes"), fresh.selectExpr("luck", "1L AS edges"))
         # There are at most 53 * 256 values of luck.
         sizes = materialize(
             counted.selectExpr("*", "sum(edges) OVER (ORDER BY luck DESC) AS size"),
             "sizes",
-            bar=f"coalesce(max(if(size > {self.budget}, luck + 1, NULL)), {bar})",
+            bar=f"coalesce(max(if(size > {self.budget}, luck + 1, NULL)), {self.bar})",
         )
         bar = sizes.metrics["bar"]
-        band = bar // _STEPS_PER_BAND + 1
-        in_lowest_band = F.col("luck").between(bar, band * _STEPS_PER_BAND - 1)
-        banded = fresh.selectExpr("*", f"int(luck DIV {_STEPS_PER_BAND}) AS band")
-        changes = {
-            "sizes": sizes.frame.where(f"luck >= {bar}").drop("size"),
-            "lowest_band": stack(self.sample(), fresh).where(in_lowest_band),
-            "higher_bands": banded.where(f"band >= {band}"),
+        at_bar = one_row(self.spark).selectExpr(f"{bar} AS luck", "0L AS edges")
+        added = fresh.where(f"luck >= {bar}").selectExpr("*", f"luck DIV {_STEPS_PER_BAND} AS band")
+        return {
+            "sizes": stack(sizes.frame.where(f"luck >= {bar}"), at_bar),
+            "sample": added.hint("rebalance", "band"),
         }
-        return Update(changes, {"bar": bar, "higher_band": band})
 
     def sample(self) -> DataFrame:
         """The sampled edges ``(src, dst, luck)``."""
-        return stack(self.store.read("lowest_band"), self.store.read("higher_bands").drop("band"))
+        above = f"band >= {self.bar // _STEPS_PER_BAND} AND luck >= {self.bar}"
+        return self.read("sample").where(above).drop("band")
 
     def result(self) -> DataFrame:
         """One row ``(budget, estimate)``."""
@@ -203,25 +224,19 @@ class SampledTriangles(StreamJob):
         )
 
 
-def _grow(store: TableStore, rows: DataFrame) -> tuple[Stored, Sized]:
-    """The edges that the rows bring for the first time, and the graph with them added.
-
-    In that graph only the new edges have a ``batch_id``.
-    """
-    offered = ordered_ends(rows, ["batch_id"]).groupBy(*_EDGE)
-    new = materialize(offered.agg(F.expr("min(batch_id) AS batch_id")), "offered")
-    known, n_known = store.read("edges"), store.progress.get("edges", 0)
-    if n_known:
-        repeats = Sized(rows_matching(known, new, _EDGE), n_known).join_side()
-        new = materialize(new.frame.join(repeats, _EDGE, "left_anti"), "new")
-    return new, Sized(stack(known.drop("batch_id"), new.frame), n_known + new.rows)
+def _per_edge(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_EDGE).agg(
+        F.expr("sum(copies) AS copies"),
+        F.expr("min(first_batch) AS first_batch"),
+        F.expr("max(last_batch) AS last_batch"),
+    )
 
 
 def _closed_triangles(new: Sized, graph: Sized) -> DataFrame:
     """``(src, dst, neighbor, batch_id)``: each new triangle once, at the last of its edges.
 
-    Known edges come before all new ones. Among the new edges of one batch, the last is taken to
-    be the one opposite the least corner.
+    In the graph only new edges have a ``batch_id``, and the others come before them all. Among the
+    new edges of one batch, the last is taken to be the one opposite the least corner.
     """
 
     def is_earlier(end: str, opposite: str) -> str:

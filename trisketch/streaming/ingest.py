@@ -1,114 +1,130 @@
 """Take in an item stream: parse it, set bad lines aside, and stop when enough has come."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import ItemRange
 from trisketch.functions.numeric import over_square
-from trisketch.operators.frequency.histogram import filter_range, item_frequencies, moments
-from trisketch.sources.item_streams import parse_item_lines
+from trisketch.operators.frequency.histogram import moments
+from trisketch.plans.combine import add_up
+from trisketch.sources.item_streams import parse_item_lines, with_items
 from trisketch.sources.tables import one_row
-from trisketch.streaming.frequencies import HISTOGRAM
-from trisketch.streaming.job import ROWS_AT_ONCE, StreamJob, Update, require_in_order
-from trisketch.streaming.store import Table
+from trisketch.streaming.job import Output, StreamJob, require_in_order
+from trisketch.streaming.sink import Layout
 
-_QUARANTINE = Table("batch_id BIGINT, line STRING")
+_BAD_LINE = "if(item IS NULL, line, NULL) AS line"
+_BAD_BATCH = "nvl2(line, batch_id, NULL) AS batch_id"
 
 
 class ItemLoader(StreamJob):
-    """Appends the good lines of ``(batch_id, line)`` to a typed table and quarantines the rest."""
+    """Parses lines once, and writes them to the folders ``kind=item`` and ``kind=quarantine``."""
+
+    TABLES = {"lines": Layout("batch_id BIGINT, item BIGINT, line STRING, kind STRING", ("kind",))}
 
-    TABLES = {"items": Table("batch_id BIGINT, item BIGINT"), "quarantine": _QUARANTINE}
+    def absorb(self, rows: DataFrame) -> Output:
+        kind = "if(item IS NULL, 'quarantine', 'item') AS kind"
+        return {"lines": parse_item_lines(rows).selectExpr("batch_id", "item", _BAD_LINE, kind)}
 
-    def absorb(self, rows: DataFrame) -> Update:
-        parsed = parse_item_lines(_with_batch_id(rows, self.store.epoch + 1))
-        items = parsed.where("item IS NOT NULL").select("batch_id", "item")
-        return Update({"items": items, "quarantine": _bad_lines(parsed)})
+    def quarantine(self) -> DataFrame:
+        """``(batch_id, line)`` for every line that is no integer, unchanged."""
+        return self.read("lines").where("kind = 'quarantine'").select("batch_id", "line")
 
     def result(self) -> DataFrame:
         """``(batch_id, item)`` for every good line."""
-        return self.store.read("items")
+        return self.read("lines").where("kind = 'item'").select("batch_id", "item")
+
+
+class Tally(NamedTuple):
+    """What has been accepted so far, and whether that is all."""
+
+    batches: int = 0
+    last_batch: int | None = None
+    total_items: int = 0
+    finished: bool = False
 
 
 class ItemIngest(StreamJob):
     """Accepts whole batches while fewer than ``threshold`` rows have come, and drops the rest.
 
-    Every row counts towards the threshold, and the batch that crosses it is kept whole. A batch is
-    the rows of one ``batch_id``, or one micro-batch if the stream has no such column. Batches must
-    come in rising order. The total and the histogram of the items in range are committed together.
+    Every row counts towards the threshold, and the batch that crosses it is kept whole. Batches
+    must come in rising order. The stream has ``item``, or a text ``line`` that is parsed here.
+
+    A micro-batch is one write: a histogram in which the rows without a wanted item count under a
+    null item, malformed lines with their text. Each row repeats the ``Tally``, which costs Parquet
+    next to nothing, so total, histogram and quarantine cannot get out of step.
     """
 
-    TABLES = {"histogram": HISTOGRAM}
+    TABLES = {
+        "counts": Layout(
+            "item BIGINT, freq BIGINT, batch_id BIGINT, line STRING, "
+            "batches BIGINT, last_batch BIGINT, total_items BIGINT, finished BOOLEAN"
+        )
+    }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        wanted: ItemRange,
-        threshold: int | None = None,
-        *settings: object,
+        self, spark: SparkSession, folder: str, wanted: ItemRange, threshold: int | None = None
     ) -> None:
-        super().__init__(spark, folder, wanted, threshold, *settings)
-        self._spark, self.wanted, self.threshold = spark, wanted, threshold
+        super().__init__(spark, folder, wanted, threshold)
+        self.wanted, self.threshold = wanted, threshold
+
+    @property
+    def tally(self) -> Tally:
+        """The figures of the last write."""
+        row = self.top_row("counts")
+        return Tally(*(row[name] for name in Tally._fields)) if row else Tally()
 
     @property
     def total_items(self) -> int:
         """The rows of the accepted batches."""
-        return self.store.progress.get("total_items", 0)
+        return self.tally.total_items
 
     @property
     def finished(self) -> bool:
-        return self.store.progress.get("finished", False)
+        return self.tally.finished
 
     @property
     def rows_at_once(self) -> int:
-        return min(self.threshold or ROWS_AT_ONCE, ROWS_AT_ONCE)
-
-    def absorb(self, rows: DataFrame) -> Update:
-        if self.finished:
-            return Update({})
-        whole_batch = "batch_id" not in rows.columns
-        rows = _with_batch_id(rows, self.store.epoch + 1)
-        last_batch = self.store.progress.get("last_batch")
-        gate = self._gate(rows, last_batch)
-        if gate.first is None:
-            return Update({})
-        require_in_order(gate.first, last_batch)
-        total = self.total_items + gate.rows
-        # The crossing batch may go on in the next micro-batch, until a later batch shows up.
-        finished = gate.dropped or (
-            whole_batch and self.threshold is not None and total >= self.threshold
+        return min(self.threshold or super().rows_at_once, super().rows_at_once)
+
+    def commit(self, rows: DataFrame, epoch: int) -> None:
+        super().commit(rows.withColumn("complete", F.lit("batch_id" not in rows.columns)), epoch)
+
+    def absorb(self, rows: DataFrame) -> Output:
+        before, gate = self.tally, self._gate(rows)
+        require_in_order(gate.first, before.last_batch)
+        total = before.total_items + gate.rows
+        full = self.threshold is not None and total >= self.threshold
+        tally = Tally(
+            before.batches + gate.batches,
+            gate.last if gate.rows else before.last_batch,
+            total,
+            # A numbered batch may go on in the next micro-batch, until a later batch shows up.
+            finished=bool(gate.dropped or full and gate.complete),
         )
-        if not gate.rows:
-            return Update({}, {"finished": finished})
-        progress = {
-            "total_items": total,
-            "batches": self.store.progress.get("batches", 0) + gate.batches,
-            "last_batch": gate.last,
-            "finished": finished,
-        }
-        return Update(self.changes(rows.where(f"batch_id <= {gate.last}")), progress)
-
-    def changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
-        """What the accepted rows add to the job's tables."""
-        return {"histogram": item_frequencies(filter_range(accepted, self.wanted))}
+        counts = self._count(rows.where(F.col("batch_id") <= gate.last))
+        figures = {name: F.lit(value) for name, value in tally._asdict().items()}
+        return {"counts": counts.withColumns(figures)}
 
     def histogram(self) -> DataFrame:
         """``(item, freq)`` of the accepted items in range."""
-        return self.store.read("histogram")
+        kept = self.read("counts").where("item IS NOT NULL")
+        return add_up(["item"], kept.select("item", "freq"))
+
+    def quarantine(self) -> DataFrame:
+        """``(batch_id, line, freq)`` of the accepted lines that are no integer, unchanged."""
+        bad = self.read("counts").where("line IS NOT NULL")
+        return add_up(["batch_id", "line"], bad.select("batch_id", "line", "freq"))
 
     def totals(self) -> DataFrame:
         """One row with ``total_items``."""
-        return one_row(self._spark).selectExpr(f"{self.total_items}L AS total_items")
+        return one_row(self.spark).selectExpr(f"{self.total_items}L AS total_items")
 
     def result(self) -> DataFrame:
         """One row: the threshold, what was accepted, and the moments of the items in range."""
-        figures = {
-            "threshold": self.threshold,
-            "batches": self.store.progress.get("batches", 0),
-            "last_batch": self.store.progress.get("last_batch"),
-            "total_items": self.total_items,
-        }
+        figures = {"threshold": self.threshold, **self.tally._asdict()}
+        del figures["finished"]
         return moments(self.histogram()).select(
             *(F.lit(value).cast("bigint").alias(name) for name, value in figures.items()),
             "f1",
@@ -116,12 +132,13 @@ class ItemIngest(StreamJob):
             over_square("f2", "f1").alias("f2_norm"),
         )
 
-    def _gate(self, rows: DataFrame, last_batch: int | None) -> Row:
+    def _gate(self, rows: DataFrame) -> Row:
         """Decide from the sizes of a micro-batch's batches how far it is accepted."""
+        last_batch = self.tally.last_batch
         resumed = "false" if last_batch is None else f"batch_id = {last_batch}"
         before = f"{self.total_items}L + sum(n) OVER (ORDER BY batch_id) - n"
         has_room = "true" if self.threshold is None else f"{before} < {self.threshold}"
-        sizes = rows.groupBy("batch_id").agg(F.expr("count(*) AS n"))
+        sizes = rows.groupBy("batch_id", "complete").agg(F.expr("count(*) AS n"))
         return (
             sizes.selectExpr("*", f"{resumed} OR {has_room} AS accepted")
             .selectExpr(
@@ -130,24 +147,15 @@ class ItemIngest(StreamJob):
                 "coalesce(sum(n) FILTER (WHERE accepted), 0) AS rows",
                 f"count_if(accepted AND NOT ({resumed})) AS batches",
                 "any(NOT accepted) AS dropped",
+                "any(complete) AS complete",
             )
             .first()
         )
 
-
-class LineIngest(ItemIngest):
-    """``ItemIngest`` for text. A line that is no integer counts, but is quarantined."""
-
-    TABLES = {**ItemIngest.TABLES, "quarantine": _QUARANTINE}
-
-    def changes(self, accepted: DataFrame) -> dict[str, DataFrame]:
-        parsed = parse_item_lines(accepted)
-        return {**super().changes(parsed), "quarantine": _bad_lines(parsed)}
-
-
-def _with_batch_id(rows: DataFrame, number: int) -> DataFrame:
-    return rows if "batch_id" in rows.columns else rows.selectExpr(f"{number}L AS batch_id", "*")
-
-
-def _bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("item IS NULL").select("batch_id", "line")
+    def _count(self, accepted: DataFrame) -> DataFrame:
+        """``(item, batch_id, line, freq)``, with a row for the null item even if that has none."""
+        text = _BAD_LINE if "item" not in accepted.columns else "string(NULL) AS line"
+        rows = with_items(accepted).select("batch_id", self.wanted.or_null(), F.expr(text))
+        ones = rows.selectExpr("item", "line", _BAD_BATCH, "1L AS freq")
+        anchor = one_row(accepted.sparkSession).selectExpr("0L AS freq")
+        return add_up(["item", "batch_id", "line"], ones, anchor)

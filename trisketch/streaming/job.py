@@ -1,55 +1,65 @@
 """The frame of every streaming job: one query, one folder, exactly-once effects."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.arguments import ItemRange
-from trisketch.plans.scratch import scratch_scope
-from trisketch.streaming.store import Table, TableStore
+from trisketch.plans.concurrency import run_together
+from trisketch.plans.scratch import Stored, materialize, scratch_scope
+from trisketch.sources import filesystem
+from trisketch.sources.item_streams import with_items
+from trisketch.streaming.sink import EpochTable, Layout
+from trisketch.streaming.state import ON_DISK, query_defaults
 
 ROWS_AT_ONCE = 5_000_000_000
 
-_POLL_SECONDS = 0.1
-
+# What one micro-batch writes: rows for each of the job's tables.
+Output = Mapping[str, DataFrame]
 
-@dataclass(frozen=True)
-class Update:
-    """What one micro-batch does: rows for some of the job's tables, and new progress values."""
+_POLL_SECONDS = 0.1
 
-    changes: Mapping[str, DataFrame]
-    progress: Mapping = field(default_factory=dict)
+_log = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
-    """Folds a stream into stored tables.
+    """Folds a stream into the Parquet tables ``<folder>/<name>/epoch=N``.
 
-    All that a job knows is in its ``folder``. A new object on the same folder resumes where the
-    last one stopped, and a micro-batch that Spark delivers again changes nothing. ``settings`` are
-    the arguments that shape the stored tables; resuming with others is refused.
+    A batch is the rows of one ``batch_id``. In a stream without that column it is one micro-batch,
+    numbered by Spark's epoch. A new object on the same folder resumes where the last one stopped,
+    and a micro-batch that Spark delivers again changes nothing. ``settings`` are the arguments that
+    shape the tables; resuming with others is refused.
     """
 
-    TABLES: ClassVar[Mapping[str, Table]]
+    TABLES: ClassVar[Mapping[str, Layout]]
+    # A job that keeps state in Spark has "update", or "complete" if that state is small.
     OUTPUT_MODE: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str, *settings: object) -> None:
-        self.folder = folder
-        self.store = TableStore(spark, f"{folder}/tables", self.TABLES)
-        self._settings = repr(settings)
-        if (earlier := self.store.progress.get("settings", self._settings)) != self._settings:
-            raise ValueError(f"{folder} was started with {earlier}, not {self._settings}")
+        _pin_settings(spark, folder, repr(settings))
+        self.spark, self.folder = spark, folder
+        self.tables = {
+            name: EpochTable(spark, f"{folder}/{name}", layout)
+            for name, layout in self.TABLES.items()
+        }
+        # An epoch counts once every table has it. Until then Spark will deliver it again.
+        self.epoch = min(table.last_epoch() for table in self.tables.values())
+        self._top_rows: dict[tuple, Row | None] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job's plan."""
         return stream
 
     @abstractmethod
-    def absorb(self, rows: DataFrame) -> Update:
-        """Work out what one micro-batch of the prepared stream changes."""
+    def absorb(self, rows: DataFrame) -> Output:
+        """What a micro-batch of the prepared stream writes. Stateful rows are read exactly once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -65,43 +75,79 @@ class StreamJob(ABC):
         """About how many rows of a backlog the job would like to get in one micro-batch."""
         return ROWS_AT_ONCE
 
+    def checkpoint_path(self) -> str:
+        """Where Spark keeps the query's offsets and state."""
+        return f"{self.folder}/checkpoint"
+
+    def read(self, name: str) -> DataFrame:
+        """All rows of a table."""
+        return self.tables[name].through(self.epoch).drop("epoch")
+
+    def current(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """For each key of a table, the row that was written last."""
+        rows = self.tables[name].through(self.epoch)
+        values = rows.drop(*keys, "epoch").columns
+        return rows.groupBy(*keys).agg(*(F.max_by(value, "epoch").alias(value) for value in values))
+
+    def previous(self, name: str) -> DataFrame:
+        """The rows that the last micro-batch wrote to a table."""
+        return self.tables[name].at(self.epoch)
+
+    def top_row(self, name: str, *by: str) -> Row | None:
+        """The ``previous`` row that is greatest by some SQL expressions; it is read only once."""
+        epoch, known = self.epoch, self._top_rows
+        if epoch < 0:
+            return None
+        if (epoch, name, by) not in known:
+            rows = self.tables[name].at(epoch)
+            ordered = rows.orderBy(*(F.expr(sql).desc() for sql in by)) if by else rows
+            known[epoch, name, by] = ordered.first()
+        return known[epoch, name, by]
+
     def commit(self, rows: DataFrame, epoch: int) -> None:
-        """Absorb a micro-batch, unless that epoch is stored already."""
-        if epoch > self.store.epoch:
-            with scratch_scope():
-                update = self.absorb(rows)
-                self.store.commit(
-                    epoch, update.changes, {**update.progress, "settings": self._settings}
-                )
-        elif self.OUTPUT_MODE != "append":
-            # Spark saves an aggregation's state only when its output is consumed.
-            rows.write.format("noop").mode("append").save()
+        """Absorb a micro-batch, unless that epoch is stored already or the job is finished."""
+        if epoch <= self.epoch or self.finished:
+            if self.OUTPUT_MODE != "append":
+                # Spark saves an operator's state only when its output is consumed.
+                rows.write.format("noop").mode("append").save()
+            return
+        if "batch_id" not in rows.columns:
+            rows = rows.selectExpr(f"{epoch}L AS batch_id", "*")
+        with scratch_scope():
+            output = self.absorb(rows)
+            writes = (partial(self.tables[name].write, output[name], epoch) for name in self.tables)
+            run_together(self.spark, *writes)
+        self.epoch, self._top_rows = epoch, {}
+        _log.info("wrote epoch %d of %s", epoch, self.folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query, by the clock (``every="1 second"``) or over what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.OUTPUT_MODE)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint_path())
             .trigger(**trigger)
             .foreachBatch(self.commit)
-            .start()
         )
+        with query_defaults(stream.sparkSession, ON_DISK if self.OUTPUT_MODE == "update" else {}):
+            return writer.start()
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """Start the query and wait until it ends or the job is finished."""
+    def run(
+        self, stream: DataFrame, every: str | None = None, until: Callable[[], bool] = lambda: False
+    ) -> None:
+        """Start the query and wait until it ends, the job is finished, or ``until()`` is true."""
         query = self.start(stream, every)
         try:
             while not query.awaitTermination(_POLL_SECONDS):
-                if self.finished and _has_logged(query, self.store.epoch):
+                if (self.finished or until()) and _has_logged(query, self.epoch):
                     break
         finally:
             query.stop()
 
 
 class RangeJob(StreamJob):
-    """A job over the items of a stream that lie in a range of interest."""
+    """A job over the items in a range of interest, in a stream of ``item`` or of text ``line``."""
 
     def __init__(
         self, spark: SparkSession, folder: str, wanted: ItemRange, *settings: object
@@ -110,36 +156,63 @@ class RangeJob(StreamJob):
         self.wanted = wanted
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(self.wanted.holds())
+        return with_items(stream).where(self.wanted.holds())
 
 
 class OrderedJob(StreamJob):
-    """A job whose result depends on the order of the stream's own ``batch_id`` values.
+    """A job that carries the rows of its last batch in the table ``CARRIED`` on to the next ones.
 
     A micro-batch may hold many batches, and a batch may go on in the next micro-batch, but a batch
     that comes after a higher one fails the job.
     """
 
-    def absorb(self, rows: DataFrame) -> Update:
-        ids = rows.select("batch_id").distinct()
-        first, last, count = ids.selectExpr("min(batch_id)", "max(batch_id)", "count(*)").first()
-        if not count:
-            return Update({})
-        require_in_order(first, self.store.progress.get("last_batch"))
-        update = self.absorb_batches(rows, count)
-        return Update(update.changes, {**update.progress, "last_batch": last})
+    CARRIED: ClassVar[str]
+
+    @abstractmethod
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """An aggregate of a micro-batch in which each of its batches occurs."""
 
     @abstractmethod
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        """As ``absorb``, for rows that are in order and hold ``n_batches`` batches."""
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
+        """As ``absorb``, for rows that are in order. Only a stateless job may read them again."""
 
+    @property
+    def last_row(self) -> Row | None:
+        """One of the rows that are ``carried``."""
+        return self.top_row(self.CARRIED, "batch_id")
 
-def require_in_order(first_batch: int, last_seen: int | None) -> None:
+    def carried(self) -> DataFrame:
+        """The rows of the highest batch so far."""
+        rows, last = self.previous(self.CARRIED), self.last_row
+        return rows.where(F.col("batch_id") == last.batch_id) if last else rows
+
+    def absorb(self, rows: DataFrame) -> Output:
+        stored = materialize(self.condense(rows), "batches", first="min(batch_id)")
+        require_in_order(stored.metrics["first"], self.last_row and self.last_row.batch_id)
+        # A stateful query's own session plans without adaptive execution.
+        frame = self.spark.read.schema(stored.frame.schema).parquet(stored.folder.path)
+        return self.absorb_batches(replace(stored, frame=frame), rows)
+
+
+def own_batch_id(stream: DataFrame) -> list[str]:
+    """The column ``batch_id`` if the stream has one."""
+    return [name for name in stream.columns if name == "batch_id"]
+
+
+def require_in_order(first_batch: int | None, last_seen: int | None) -> None:
     """Raise ``ValueError`` if a micro-batch starts below a batch that was absorbed before."""
-    if last_seen is not None and first_batch < last_seen:
+    if None not in (first_batch, last_seen) and first_batch < last_seen:
         raise ValueError(f"batch {first_batch} arrived after batch {last_seen}")
 
 
+def _pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
+    path = f"{folder}/settings.txt"
+    if not filesystem.exists(spark, path):
+        filesystem.write_text(spark, path, settings)
+    elif (earlier := filesystem.read_text(spark, path)) != settings:
+        raise ValueError(f"{folder} was started with {earlier}, not {settings}")
+
+
 def _has_logged(query: StreamingQuery, epoch: int) -> bool:
     """Whether stopping now would not cut off the bookkeeping of the given epoch."""
     progress = query.lastProgress

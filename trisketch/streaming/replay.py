@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +12,7 @@ from trisketch.arguments import require_positive
 from trisketch.functions.numeric import interval_index
 from trisketch.plans.scratch import materialize, scratch_folder
 from trisketch.sources import filesystem
-from trisketch.sources.item_streams import open_spool, spool_text
+from trisketch.sources.item_streams import numbered_text, open_feed, open_numbered_feed
 from trisketch.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -24,12 +25,17 @@ class Replay:
     ``rows_at_once``. Deliveries are copied from the log only when they are due: first one, and then
     each time as many rows again as have been played. So a job that stops early costs at most about
     twice its input, and a long replay passes over the log a logarithmic number of times.
-    With ``as_text``, ``(batch_id, line)`` rows are delivered as text spools, otherwise as Parquet.
+
+    Rows are delivered as Parquet. With ``as_text``, ``(batch_id, line)`` rows are delivered as text
+    files, and unless they are ``numbered`` the job sees nothing but the lines.
     """
 
-    def __init__(self, log: DataFrame, min_deliveries: int = 2, as_text: bool = False) -> None:
+    def __init__(
+        self, log: DataFrame, min_deliveries: int = 2, as_text: bool = False, numbered: bool = True
+    ) -> None:
         require_positive(min_deliveries=min_deliveries)
-        self._log, self._min_deliveries, self._as_text = log, min_deliveries, as_text
+        self._log, self._min_deliveries = log, min_deliveries
+        self._as_text, self._numbered = as_text, numbered
         self._spark = spark = log.sparkSession
         before = "sum(count) OVER (ORDER BY batch_id) - count AS rows_before"
         sizes = log.groupBy("batch_id").count().selectExpr("*", before)
@@ -38,26 +44,20 @@ class Replay:
         self._folder = scratch_folder(spark, "replay")
         self._inbox = f"{self._folder.path}/inbox"
         filesystem.make_folder(spark, self._inbox)
-        if as_text:
-            self._stream = open_spool(spark, self._inbox)
-        else:
-            reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
-            self._stream = reader.parquet(self._inbox)
 
     def feed(self, job: Job) -> Job:
         """Play the log through one unbroken run of the job, until it finishes or the log ends."""
-        deliveries, query = self._deliveries(job), job.start(self._stream, every="0 seconds")
-        try:
-            epoch = job.store.epoch
-            while not job.finished and next(deliveries, None):
-                # A trigger that listed the folder just before the delivery also reports "no data".
-                while job.store.epoch == epoch:
-                    query.processAllAvailable()
-                    if not query.isActive:
-                        raise RuntimeError("the query was stopped before the end of the log")
-                epoch = job.store.epoch
-        finally:
-            query.stop()
+        self._play(job, self._deliveries(job), every="0 seconds")
+        self._folder.remove()
+        return job
+
+    def feed_with_restart(self, open_job: Callable[[], Job], after: int, every: str) -> Job:
+        """Play the log to a job that runs by the clock, and is opened anew ``after`` deliveries."""
+        job = open_job()
+        deliveries = self._deliveries(job)
+        self._play(job, islice(deliveries, after), every)
+        job = open_job()
+        self._play(job, deliveries, every)
         self._folder.remove()
         return job
 
@@ -66,13 +66,38 @@ class Replay:
         job = open_job()
         deliveries = self._deliveries(job)
         while not job.finished and next(deliveries, None):
-            job.run(self._stream)
+            job.run(self._open(self._inbox))
             job = open_job()
         self._folder.remove()
         return job
 
-    def _deliveries(self, job: StreamJob) -> Iterator[Row]:
-        """Each step puts one more delivery ``(start, end, rows)`` into the watched folder."""
+    def connections(self, job: StreamJob) -> Iterator[DataFrame]:
+        """Each delivery as a stream of its own, as from a sender that never repeats a row."""
+        yield from map(self._open, self._deliveries(job))
+        self._folder.remove()
+
+    def _play(self, job: StreamJob, deliveries: Iterator[str], every: str) -> None:
+        query = job.start(self._open(self._inbox), every)
+        try:
+            epoch = job.epoch
+            while not job.finished and next(deliveries, None):
+                # A trigger that listed the folder just before the delivery also reports "no data".
+                while job.epoch == epoch:
+                    query.processAllAvailable()
+                    if not query.isActive:
+                        raise RuntimeError("the query was stopped before the end of the log")
+                epoch = job.epoch
+        finally:
+            query.stop()
+
+    def _open(self, folder: str) -> DataFrame:
+        if self._as_text:
+            return (open_numbered_feed if self._numbered else open_feed)(self._spark, folder)
+        reader = self._spark.readStream.schema(self._log.schema)
+        return reader.option("recursiveFileLookup", True).parquet(folder)
+
+    def _deliveries(self, job: StreamJob) -> Iterator[str]:
+        """Each step puts one more delivery into the watched folder, and gives its path."""
         size = min(math.ceil(self.rows / self._min_deliveries), job.rows_at_once)
         while self.rows_copied < self.rows:
             due, waiting = self._plan(size), f"{self._folder.path}/from-row-{self.rows_copied}"
@@ -81,7 +106,7 @@ class Replay:
             for number, delivery in enumerate(due):
                 target = f"{self._inbox}/from-batch-{delivery.start}"
                 filesystem.publish(self._spark, f"{waiting}/delivery={number}", target)
-                yield delivery
+                yield target
 
     def _plan(self, size: int) -> list[Row]:
         ahead, wanted = f"(rows_before - {self.rows_copied}L)", max(self.rows_copied, size)
@@ -96,6 +121,7 @@ class Replay:
     def _copy(self, due: list[Row], path: str) -> None:
         rows = self._log.where(F.col("batch_id").between(due[0].start, due[-1].end))
         number = interval_index("batch_id", [delivery.start for delivery in due[1:]])
-        columns, kind = (spool_text(), "text") if self._as_text else ("*", "parquet")
+        text = numbered_text() if self._numbered else "line"
+        columns, kind = (text, "text") if self._as_text else ("*", "parquet")
         numbered = rows.select(columns, number.alias("delivery"))
         numbered.write.save(path, kind, partitionBy="delivery")

@@ -1,4 +1,7 @@
-"""Statistics of an item stream so far, after every batch."""
+"""Statistics of an item stream so far, after every batch.
+
+The counts per item are Spark's state, which hands back the totals of just the items that came.
+"""
 
 from collections.abc import Sequence
 
@@ -9,52 +12,57 @@ from trisketch.arguments import ItemRange, require_positive
 from trisketch.functions.numeric import sum_of_products
 from trisketch.functions.sketching import SketchShape
 from trisketch.operators.frequency.histogram import top_k
-from trisketch.operators.frequency.sketch import sketch_of
-from trisketch.plans.combine import add_up, stack
-from trisketch.plans.joins import Sized, rows_matching
+from trisketch.plans.combine import stack
+from trisketch.plans.joins import Sized
 from trisketch.plans.scratch import Stored, materialize
-from trisketch.streaming.frequencies import HISTOGRAM, SKETCH
-from trisketch.streaming.job import OrderedJob, RangeJob, Update
-from trisketch.streaming.store import Table, TableStore, summed
+from trisketch.sources.item_streams import with_items
+from trisketch.streaming.job import OrderedJob, Output, RangeJob, own_batch_id
+from trisketch.streaming.sink import Layout
+from trisketch.streaming.state import beside_totals, running_totals, totals_by_batch
 
 
 class _TrendJob(OrderedJob, RangeJob):
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    OUTPUT_MODE = "update"
+
+    def _items(self, stream: DataFrame) -> DataFrame:
         # A batch without a wanted item is reported too, so its rows stay, with a null item.
-        return stream.select("batch_id", self.wanted.or_null())
+        return with_items(stream).select(*own_batch_id(stream), self.wanted.or_null())
 
 
 class RunningTopK(_TrendJob):
-    """Publishes the ``k`` most frequent items so far for every batch.
+    """Publishes the ``k`` most frequent items so far for every batch, after a row of rank 0.
 
     Frequencies only grow. So a batch's list comes from the list before it and from the ``k``
     leaders among the items that occur in it, and the whole histogram is never ranked.
     """
 
-    TABLES = {
-        "histogram": HISTOGRAM,
-        "lists": Table("batch_id BIGINT, rank INT, item BIGINT, freq BIGINT"),
-    }
+    TABLES = {"lists": Layout("batch_id BIGINT, rank INT, item BIGINT, freq BIGINT")}
+    CARRIED = "lists"
 
     def __init__(self, spark: SparkSession, folder: str, wanted: ItemRange, k: int) -> None:
         require_positive(k=k)
         super().__init__(spark, folder, wanted, k)
         self.k = k
 
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        counts = _batch_counts(rows)
-        step = "row_number() OVER (ORDER BY batch_id) AS step"
-        numbered = counts.frame.select("batch_id").distinct().selectExpr("*", step)
-        batches = Sized(numbered, n_batches)
-        so_far = _item_totals(counts, self.store).selectExpr("batch_id", "item", "total AS freq")
-        leaders = top_k(so_far, self.k, ["batch_id"]).join(batches.join_side(), "batch_id")
-        entries = stack(leaders, self._last_list().withColumn("step", F.lit(0)))
-        lists = self._best_so_far(entries, batches).select("batch_id", "rank", "item", "freq")
-        return Update({"histogram": _histogram_changes(counts), "lists": lists})
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return beside_totals(self._items(stream).selectExpr("*", "1L AS n"), ["item"])
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        counts = totals_by_batch(rows, ["item"])
+        so_far = counts.selectExpr("batch_id", "item", "nvl2(item, total, 0) AS freq")
+        return top_k(so_far, self.k, ["batch_id"])
+
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
+        leaders = stack(condensed.frame, self.carried())
+        step = "row_number() OVER (ORDER BY batch_id) - 1 AS step"
+        batches = materialize(leaders.select("batch_id").distinct().selectExpr("*", step), "steps")
+        entries = leaders.where("item IS NOT NULL").join(batches.join_side(), "batch_id")
+        headings = batches.frame.selectExpr("batch_id", "0 AS rank")
+        return {"lists": stack(self._best_so_far(entries, batches), headings)}
 
     def result(self) -> DataFrame:
         """``(batch_id, rank, item, freq)``."""
-        return _latest_lists(self.store.read("lists"))
+        return self.current("lists", ["batch_id", "rank"]).where("rank > 0")
 
     def _best_so_far(self, entries: DataFrame, batches: Sized) -> DataFrame:
         """For each batch, the best of the entries at its ``step`` or before.
@@ -75,27 +83,21 @@ class RunningTopK(_TrendJob):
     def _best(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         return top_k(entries.groupBy(*keys, "item").agg(F.expr("max(freq) AS freq")), self.k, keys)
 
-    def _last_list(self) -> DataFrame:
-        last_batch = F.col("batch_id") == self.store.progress.get("last_batch")
-        return self.store.newest("lists").where(last_batch).select("item", "freq")
-
 
 class RunningMoments(_TrendJob):
     """Tracks length, distinct items and the exact and sketched second moment for every batch.
 
-    Each batch stores what it adds: raising a count by n to t adds ``n * (2t - n)`` to the squares.
+    The histogram is kept as one more row of the sketch, row -1, with a cell for each item. Each
+    batch adds to the totals: raising a cell by n to t adds ``n * (2t - n)`` to its row's squares.
     """
 
     TABLES = {
-        "histogram": HISTOGRAM,
-        "sketch": SKETCH,
-        "exact_gains": summed(
-            "batch_id BIGINT, f1 BIGINT, distinct_items BIGINT, f2 DECIMAL(38,0)", ["batch_id"]
-        ),
-        "sketch_gains": summed(
-            "batch_id BIGINT, row_id INT, squares DECIMAL(38,0)", ["batch_id", "row_id"]
-        ),
+        "moments": Layout(
+            "batch_id BIGINT, row_id INT, n BIGINT, f1 BIGINT, new_cells BIGINT, cells BIGINT, "
+            "new_squares DECIMAL(38,0), squares DECIMAL(38,0)"
+        )
     }
+    CARRIED = "moments"
 
     def __init__(
         self, spark: SparkSession, folder: str, wanted: ItemRange, shape: SketchShape
@@ -103,77 +105,44 @@ class RunningMoments(_TrendJob):
         super().__init__(spark, folder, wanted, shape)
         self.shape = shape
 
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        counts = _batch_counts(rows)
-        empty_batches = counts.frame.where("item IS NULL").select("batch_id")
-        exact_gains = (
-            stack(_item_totals(counts, self.store), empty_batches)
-            .groupBy("batch_id")
-            .agg(
-                F.expr("coalesce(sum(freq), 0) AS f1"),
-                F.expr("count_if(freq = total) AS distinct_items"),
-                sum_of_products("freq", "2 * total - freq").alias("f2"),
-            )
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        row_ids = f"explode(sequence(-1, nvl2(item, {self.shape.depth - 1}, -1))) AS row_id"
+        exact = F.col("row_id") < 0
+        cells = (
+            self._items(stream)
+            .selectExpr("*", row_ids)
+            .withColumn("cell", F.when(exact, F.col("item")).otherwise(self.shape.bucket()))
+            .withColumn("n", F.when(exact, F.expr("nvl2(item, 1, 0)")).otherwise(self.shape.sign()))
         )
-        cells = sketch_of(counts.frame, self.shape, ["batch_id"])
-        sketch_gains = (
-            _running_totals(cells, self.store.unmerged("sketch"), ["bucket", "row_id"], "counter")
+        return beside_totals(cells.drop("item"), ["cell", "row_id"])
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return (
+            totals_by_batch(rows, ["cell", "row_id"])
             .groupBy("batch_id", "row_id")
-            .agg(sum_of_products("counter", "2 * total - counter").alias("squares"))
-        )
-        return Update(
-            {
-                "histogram": _histogram_changes(counts),
-                "sketch": sketch_of(counts.frame, self.shape),
-                "exact_gains": exact_gains,
-                "sketch_gains": sketch_gains,
-            }
+            .agg(
+                F.expr("sum(n) AS n"),
+                F.expr("count_if(n = total AND n > 0) AS new_cells"),
+                sum_of_products("n", "2 * total - n").alias("new_squares"),
+            )
         )
 
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
+        every_row = F.explode(self.shape.row_ids()).alias("row_id")
+        untouched = condensed.frame.where("row_id < 0").select("batch_id", every_row)
+        totals = {"n": "f1", "new_cells": "cells", "new_squares": "squares"}
+        gains = stack(condensed.frame, untouched)
+        return {"moments": running_totals(gains, self.carried(), totals, ["row_id"])}
+
     def result(self) -> DataFrame:
         """``(batch_id, f1, distinct_items, f2, f2_est)``."""
-        every_row = F.explode(self.shape.row_ids()).alias("row_id")
-        exact = self.store.read("exact_gains").select("*", every_row)
-        figures = ("f1", "distinct_items", "f2", "squares")
-        so_far = stack(exact, self.store.read("sketch_gains")).selectExpr(
-            "batch_id",
-            "row_id",
-            *(
-                f"coalesce(sum({n}) OVER (PARTITION BY row_id ORDER BY batch_id), 0) AS {n}"
-                for n in figures
-            ),
-        )
         return (
-            so_far.distinct()
-            .groupBy("batch_id", "f1", "distinct_items", "f2")
-            .agg(F.expr("median(squares) AS f2_est"))
+            self.current("moments", ["batch_id", "row_id"])
+            .groupBy("batch_id")
+            .agg(
+                F.expr("min_by(f1, row_id) AS f1"),
+                F.expr("min_by(cells, row_id) AS distinct_items"),
+                F.expr("min_by(squares, row_id) AS f2"),
+                F.expr("median(squares) FILTER (WHERE row_id >= 0) AS f2_est"),
+            )
         )
-
-
-def _batch_counts(rows: DataFrame) -> Stored:
-    return materialize(rows.groupBy("batch_id", "item").agg(F.expr("count(*) AS freq")), "counts")
-
-
-def _histogram_changes(counts: Stored) -> DataFrame:
-    return add_up(["item"], counts.frame.where("item IS NOT NULL").drop("batch_id"))
-
-
-def _item_totals(counts: Stored, store: TableStore) -> DataFrame:
-    """``(batch_id, item, freq, total)``: each item of a batch with its frequency so far."""
-    earlier = rows_matching(store.unmerged("histogram"), counts, ["item"])
-    return _running_totals(counts.frame.where("item IS NOT NULL"), earlier, ["item"], "freq")
-
-
-def _running_totals(
-    changes: DataFrame, earlier: DataFrame, keys: Sequence[str], value: str
-) -> DataFrame:
-    """Add to each batch's change of a value its ``total`` so far, starting from ``earlier``."""
-    total = f"sum({value}) OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_id NULLS FIRST)"
-    totals = stack(changes, earlier).selectExpr("*", f"{total} AS total")
-    return totals.where("batch_id IS NOT NULL")
-
-
-def _latest_lists(lists: DataFrame) -> DataFrame:
-    """A batch that came in several micro-batches has several lists; each place only improves."""
-    places = lists.groupBy("batch_id", "rank").agg(F.expr("max(struct(freq, item)) AS best"))
-    return places.select("batch_id", "rank", "best.item", "best.freq")

@@ -1,7 +1,7 @@
 """Statistics of an item stream in windows of sending time, aligned to the epoch.
 
-Rows are counted per window and item, and the counts are upserted into a stored table. A Spark
-watermark would silently drop late rows, and would depend on how the stream is cut.
+Each micro-batch writes its counts per window and item. A Spark watermark would silently drop late
+rows, and would depend on how the stream is cut.
 """
 
 import math
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from trisketch.arguments import ItemRange, require_positive
 from trisketch.functions.numeric import over_square, sum_of_squares
 from trisketch.operators.frequency.histogram import item_frequencies, top_k
-from trisketch.plans.combine import add_up, side_by_side, stack
+from trisketch.plans.combine import add_up, side_by_side
 from trisketch.plans.joins import lookup
-from trisketch.plans.scratch import materialize
-from trisketch.streaming.job import OrderedJob, RangeJob, Update
-from trisketch.streaming.store import Table, highest, summed
+from trisketch.plans.scratch import Stored, materialize
+from trisketch.streaming.job import OrderedJob, Output, RangeJob, own_batch_id
+from trisketch.streaming.sink import Layout
 
 
 class WindowedTopItems(RangeJob):
@@ -25,7 +25,7 @@ class WindowedTopItems(RangeJob):
     Windows overlap, so each row is stored once, in a pane that the windows are made of.
     """
 
-    TABLES = {"panes": summed("pane TIMESTAMP, item BIGINT, freq BIGINT", ["pane", "item"])}
+    TABLES = {"panes": Layout("pane TIMESTAMP, item BIGINT, freq BIGINT")}
 
     def __init__(
         self,
@@ -45,13 +45,13 @@ class WindowedTopItems(RangeJob):
         timed = super().prepare(stream).where("sent_at IS NOT NULL")
         return timed.select(pane.alias("pane"), "item")
 
-    def absorb(self, rows: DataFrame) -> Update:
-        return Update({"panes": item_frequencies(rows, ["pane"])})
+    def absorb(self, rows: DataFrame) -> Output:
+        return {"panes": item_frequencies(rows, ["pane"])}
 
     def result(self) -> DataFrame:
         """``(window_start, rank, item, freq)``."""
         start = _window_start("pane", self.seconds, self.slide_seconds).alias("window_start")
-        spread = self.store.unmerged("panes").select(start, "item", "freq")
+        spread = self.read("panes").select(start, "item", "freq")
         top = top_k(add_up(["window_start", "item"], spread), self.k, ["window_start"])
         return top.select("window_start", "rank", "item", "freq")
 
@@ -60,18 +60,18 @@ class WindowedMoments(OrderedJob, RangeJob):
     """Frequency moments per window, closed after a grace period, with a count of what came late.
 
     The stream's clock is the greatest ``sent_at`` of lower batches. A row is late if its window
-    ended ``grace_seconds`` or more before that. From then on only the window's moments are kept.
+    ended ``grace_seconds`` or more before that. From then on only the window's moments go on.
     """
 
     TABLES = {
-        "clock": highest("batch_id BIGINT, latest TIMESTAMP", ["batch_id"]),
-        "open": Table("window_start TIMESTAMP, item BIGINT, freq BIGINT", replace=True),
-        "closed": summed(
+        "clock": Layout("batch_id BIGINT, clock TIMESTAMP, latest TIMESTAMP"),
+        "open": Layout("window_start TIMESTAMP, item BIGINT, freq BIGINT"),
+        "closed": Layout(
             "window_start TIMESTAMP, late_items BIGINT, f1 BIGINT, distinct_items BIGINT, "
-            "f2 DECIMAL(38,0)",
-            ["window_start"],
+            "f2 DECIMAL(38,0)"
         ),
     }
+    CARRIED = "clock"
 
     def __init__(
         self, spark: SparkSession, folder: str, wanted: ItemRange, seconds: int, grace_seconds: int
@@ -82,16 +82,16 @@ class WindowedMoments(OrderedJob, RangeJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = super().prepare(stream).where("sent_at IS NOT NULL")
-        return timed.select("batch_id", "sent_at", "item")
+        return timed.select(*own_batch_id(stream), "sent_at", "item")
 
-    def absorb_batches(self, rows: DataFrame, n_batches: int) -> Update:
-        ticks = rows.groupBy("batch_id").agg(F.expr("max(sent_at) AS latest"))
-        ticks = ticks.withColumn("new", F.lit(True))
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_id").agg(F.expr("max(sent_at) AS latest"))
+
+    def absorb_batches(self, condensed: Stored, rows: DataFrame) -> Output:
         before = "ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        ticks = side_by_side(["batch_id"], self.carried(), condensed.frame)
         clocks = materialize(
-            side_by_side(["batch_id"], self.store.unmerged("clock"), ticks)
-            .selectExpr("*", f"max(latest) OVER ({before}) AS clock")
-            .where("new"),
+            ticks.withColumn("clock", F.expr(f"greatest(clock, max(latest) OVER ({before}))")),
             "clocks",
             now="max(unix_micros(clock))",
         )
@@ -103,20 +103,19 @@ class WindowedMoments(OrderedJob, RangeJob):
             .withColumn("item", F.when(closes <= F.col("clock"), None).otherwise(F.col("item")))
             .selectExpr("window_start", "item", "1L AS freq")
         )
-        counts = add_up(["window_start", "item"], self.store.read("open"), arrived)
+        counts = add_up(["window_start", "item"], self.previous("open"), arrived)
         counts = materialize(counts, "windows").frame
         is_closed = (F.unix_micros(closes) <= clocks.metrics["now"]).eqNullSafe(True)
-        return Update(
-            {
-                "clock": clocks.frame.select("batch_id", "latest"),
-                "open": counts.where(~is_closed),
-                "closed": _window_moments(counts.where(is_closed)),
-            }
-        )
+        return {
+            "clock": clocks.frame.withColumn("latest", F.greatest("latest", "clock")),
+            "open": counts.where(~is_closed),
+            "closed": _window_moments(counts.where(is_closed)),
+        }
 
     def result(self) -> DataFrame:
         """``(window_start, late_items, f1, distinct_items, f2_norm)``."""
-        moments = stack(self.store.read("closed"), _window_moments(self.store.read("open")))
+        still_open = _window_moments(self.previous("open"))
+        moments = add_up(["window_start"], self.read("closed"), still_open)
         return moments.withColumn("f2_norm", over_square("f2", "f1")).drop("f2")
 
 
