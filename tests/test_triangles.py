@@ -65,6 +65,14 @@ def test_ids_equal_modulo_the_prime_always_share_a_color(spark):
     assert rows(estimates.groupBy("estimate").count()) == [(16, 300)]
 
 
+@pytest.mark.parametrize("runs", [16, 17])
+def test_every_run_counts_its_own_triangles(either, runs):
+    raw, hashes = odd_graph(), draw_hashes(runs, seed=2)
+    expected = [(h.run, brute.color_estimate(brute.simple(raw), Coloring(3, h))) for h in hashes]
+    found = estimators.approx_triangles_colors(graph(either, raw), 3, hashes)
+    assert rows(found.select("run", "estimate")) == expected
+
+
 def test_run_without_triangles_counts_as_zero_in_the_median(spark):
     hashes = [ColorHash(1, 0, run=0), ColorHash(2, 0, run=1)]
     medians = estimators.median_triangle_estimate(graph(spark, clique([1, 2, 3])), 2, hashes)
@@ -124,7 +132,7 @@ def test_split_ignores_order_direction_and_copies(spark):
     assert split != rows(edges.split_edges(graph(spark, raw), 4, seed=1))
 
 
-@pytest.mark.parametrize("part_counts", [(2, 4), (2, 3)])
+@pytest.mark.parametrize("part_counts", [(2, 4, 8), (2, 3)])
 def test_partition_estimate_counts_inside_the_parts_of_the_split(spark, part_counts):
     dense, expected = graph(spark, clique(range(25))), []
     for parts in part_counts:

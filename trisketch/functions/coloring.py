@@ -17,7 +17,7 @@ from trisketch.arguments import require_positive
 PRIME = 8191
 
 # More colour tests than this would make one generated method too large, so they run as a loop.
-_MAX_COMPILED_TESTS = 16
+MAX_COMPILED_TESTS = 16
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,10 @@ class Coloring:
         """The colour of the named vertex column."""
         return F.expr(f"int({_color(vertex, self.hash.a, self.hash.b, self.colors)})")
 
+    def unites(self, *vertices: str) -> str:
+        """A SQL condition: the named vertex columns have one colour."""
+        return _alike(vertices, self.hash.a, self.hash.b, self.colors)
+
 
 # Every triangle is single-coloured under this colouring, so its "estimate" is the exact count.
 ONE_COLOR = Coloring(1, ColorHash(1, 0))
@@ -86,10 +90,15 @@ def share_color_in_any(colorings: Sequence[Coloring], *vertices: str) -> Column:
     needed = [
         c for c in colorings if not any(n < c.colors and c.colors % n == 0 for n in counts[c.hash])
     ]
-    if len(needed) > _MAX_COMPILED_TESTS:
+    if len(needed) > MAX_COMPILED_TESTS:
         alike = _alike(vertices, "c.a", "c.b", "c.colors")
         return F.expr(f"exists({_array(needed)}, c -> {alike})")
-    return F.expr(" OR ".join(_alike(vertices, c.hash.a, c.hash.b, c.colors) for c in needed))
+    return F.expr(" OR ".join(c.unites(*vertices) for c in needed))
+
+
+def run_mask(colorings: Sequence[Coloring], *vertices: str) -> str:
+    """SQL of a number whose bit i says that the vertices have one colour under colouring i."""
+    return " | ".join(f"if({c.unites(*vertices)}, {1 << i}, 0)" for i, c in enumerate(colorings))
 
 
 def _array(colorings: Iterable[Coloring]) -> str:

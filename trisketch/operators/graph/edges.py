@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
@@ -54,14 +54,14 @@ def edge_count(edges: DataFrame) -> DataFrame:
     )
 
 
-def edge_part(low: str, high: str, parts: int | str, seed: int) -> Column:
-    """The random but repeatable part, from 0 to ``parts - 1``, of the edge ``low < high``."""
-    return F.expr(f"int(pmod(xxhash64({seed}L, {low}, {high}), {parts}))")
+def edge_lot(one: str, other: str, seed: int) -> str:
+    """SQL of an edge's random but repeatable number. Modulo the parts, it is the edge's part."""
+    return f"xxhash64({seed}L, least({one}, {other}), greatest({one}, {other}))"
 
 
 def with_parts(ordered: DataFrame, parts: int, seed: int) -> DataFrame:
     """Rows with ``src < dst``, headed by their ``part``."""
-    return ordered.select(edge_part("src", "dst", parts, seed).alias("part"), "*")
+    return ordered.selectExpr(f"int(pmod({edge_lot('src', 'dst', seed)}, {parts})) AS part", "*")
 
 
 def split_edges(edges: DataFrame, parts: int, seed: int = 0) -> DataFrame:

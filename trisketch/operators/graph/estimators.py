@@ -3,27 +3,32 @@
 Node colouring (Pagh and Tsourakakis, 2012) keeps the edges whose ends share one of C colours; edge
 splitting keeps the triangles inside one of C random parts. Either way a triangle survives with
 probability about ``1/C^2``, so the count is scaled by ``C^2``.
+
+All the samples of one call share a single intersection of neighbour lists. A list entry is marked
+with the samples that it is in, and every triangle adds to one counter per sample.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.functions.coloring import (
+    MAX_COMPILED_TESTS,
     ONE_COLOR,
     ColorHash,
     Coloring,
     coloring_array,
     colorings_of,
+    run_mask,
     share_color,
     share_color_in_any,
 )
 from trisketch.functions.numeric import relative_error
-from trisketch.operators.graph.edges import edge_part, ordered_ends, with_parts
-from trisketch.operators.graph.triangles import OrientedGraph, list_triangles, triangle_count_by
+from trisketch.operators.graph.edges import edge_lot, ordered_ends, with_parts
+from trisketch.operators.graph.triangles import OrientedGraph, triangle_count_by
 from trisketch.plans.combine import add_up, groups_of, stack
 from trisketch.plans.scratch import materialize
 from trisketch.sources.tables import one_row
@@ -60,8 +65,8 @@ def approx_triangles_colors(
     colorings = colorings_of([colors], hashes)
     sample = OrientedGraph(color_sample(edges, colorings))
     kept = single_colored(sample.edges(), colorings, "src", "dst")
-    used = kept.selectExpr("colors", "run", "1L AS sampled_edges")
-    return _estimates(sample, colorings, one_row(edges.sparkSession), used).drop("colors")
+    estimates = _estimates(sample, colorings, one_row(edges.sparkSession)).drop("colors")
+    return add_up(["run"], kept.selectExpr("run", "1L AS sampled_edges"), estimates)
 
 
 def median_color_estimate(
@@ -149,16 +154,15 @@ def approx_triangles_partitions(
     divisor of the counts, so triangles are looked for only once, inside those coarser parts.
     """
     require_positive(parts=min(part_counts, default=0))
-    splits = F.explode(F.lit(sorted(set(part_counts)))).alias("parts")
-    coarse = with_parts(ordered_ends(edges, keys), math.gcd(*part_counts), seed)
-    uv, uw, vw = (edge_part(low, high, "parts", seed) for low, high in ("uv", "uw", "vw"))
-    found = (
-        list_triangles(coarse, [*keys, "part"])
-        .select("*", splits)
-        .where((uv == uw) & (uv == vw))
-        .selectExpr(*keys, "parts", "1L AS sampled_triangles")
-    )
-    counts = add_up([*keys, "parts"], groups_of(edges, keys).select(*keys, splits), found)
+    coarsest = math.gcd(*part_counts)
+    graph = OrientedGraph(with_parts(ordered_ends(edges, keys), coarsest, seed), [*keys, "part"])
+
+    def in_one_part(parts: int) -> str:
+        lots = (edge_lot(end, "w", seed) for end in "uv" if parts > coarsest)
+        return " AND ".join(f"pmod({lot}, {parts}) = pmod(mark, {parts})" for lot in lots) or "true"
+
+    tests = {f"{parts} AS parts": in_one_part(parts) for parts in part_counts}
+    counts = _count_samples(graph, groups_of(edges, keys), edge_lot("u", "v", seed), tests)
     return counts.withColumn("estimate", F.expr("sampled_triangles * parts * parts"))
 
 
@@ -183,15 +187,32 @@ def approx_triangles_as_partitioned(edges: DataFrame) -> DataFrame:
 
 
 def _estimates(
-    sample: OrientedGraph, colorings: Sequence[Coloring], graphs: DataFrame, *more: DataFrame
+    sample: OrientedGraph, colorings: Sequence[Coloring], graphs: DataFrame
 ) -> DataFrame:
-    runs = [*sample.keys, "colors", "run"]
-    every_run = graphs.select(*sample.keys, F.inline(coloring_array(colorings))).select(*runs)
-    found = single_colored(sample.triangles(), colorings, "u", "v", "w")
-    counts = add_up(runs, every_run, *more, found.selectExpr(*runs, "1L AS sampled_triangles"))
+    if len(colorings) <= MAX_COMPILED_TESTS:
+        names = (f"{c.colors} AS colors, {c.hash.run}L AS run" for c in colorings)
+        tests = (f"mark & {1 << i} > 0 AND {c.unites('u', 'w')}" for i, c in enumerate(colorings))
+        mask = run_mask(colorings, "u", "v")
+        counts = _count_samples(sample, graphs, mask, dict(zip(names, tests)))
+    else:
+        runs = [*sample.keys, "colors", "run"]
+        every_run = graphs.select("*", F.inline(coloring_array(colorings))).select(*runs)
+        found = single_colored(sample.triangles(), colorings, "u", "v", "w")
+        counts = add_up(runs, every_run, found.selectExpr(*runs, "1L AS sampled_triangles"))
     return counts.withColumn("estimate", F.expr("sampled_triangles * colors * colors"))
 
 
+def _count_samples(
+    graph: OrientedGraph, groups: DataFrame, mark: str, tests: Mapping[str, str]
+) -> DataFrame:
+    """Each group's ``sampled_triangles`` per sample. A sample's columns, in SQL, name its test."""
+    counters = {f"n{i}": test for i, test in enumerate(tests.values())}
+    tallies = graph.tally(mark, counters).select(*groups.columns, *counters)
+    samples = (f"struct({name}, {n} AS sampled_triangles)" for name, n in zip(tests, counters))
+    totals = add_up(groups.columns, groups, tallies)
+    return totals.selectExpr(*groups.columns, f"inline(array({', '.join(samples)}))")
+
+
 def _spread(estimates: DataFrame) -> DataFrame:
     return estimates.groupBy("colors").agg(
         F.expr("min(estimate) AS min_estimate"),

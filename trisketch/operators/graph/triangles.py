@@ -1,11 +1,11 @@
 """Exact triangle counting and listing by intersecting degree-ordered neighbour lists.
 
 Every edge is kept at its end of lower degree only (Suri and Vassilvitskii, 2011). A hub therefore
-keeps almost none of its edges, and with m input rows no list is longer than ``sqrt(2m)`` or
+keeps almost none of its edges, and with m input rows no list is much longer than ``sqrt(2m)`` or
 ``LIGHT_DEGREE``. A triangle is found exactly once, from its two lowest corners.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from trisketch.plans.combine import add_up, groups_of
 from trisketch.plans.joins import HotKeys, Sized, lookup
 from trisketch.plans.scratch import materialize
 
-# Vertices with no more rows than this are ordered by id alone. They are the great majority, so
-# the table of degrees that is joined to the edges stays small.
+# Vertices with about this many rows or fewer are ordered by id alone. They are the great majority,
+# so the table of degrees that is joined to the edges stays small.
 LIGHT_DEGREE = 32
+# Degrees are estimated from one in so many edges, which spares most vertices their shuffle.
+_DEGREE_SAMPLE = 4
 
 # The third corners of an edge. As a column of its own it would be computed three times, for the
 # filters that Spark derives from exploding it.
@@ -29,13 +31,15 @@ class OrientedGraph:
     """A simple graph, stored as one list of higher-ranked neighbours per vertex.
 
     Building it reads ``edges`` twice and shuffles them once. All methods read the stored lists.
+    In a ``labeled`` graph each list entry keeps its edge's ``label``, on which copies must agree.
     """
 
-    def __init__(self, edges: DataFrame, keys: Sequence[str] = ()) -> None:
-        self.keys = tuple(keys)
-        rows = ordered_ends(edges, keys)
-        # Any total order gives the right answer, so the ranks may count copies and ignore keys.
-        ranks = materialize(degrees(rows).where(f"degree > {LIGHT_DEGREE}"), "ranks")
+    def __init__(self, edges: DataFrame, keys: Sequence[str] = (), labeled: bool = False) -> None:
+        self.keys, label = tuple(keys), ["label"] * labeled
+        rows = ordered_ends(edges, [*keys, *label])
+        # Any total order gives the exact answer, so the ranks may be rough and ignore the keys.
+        sample = degrees(rows.where(f"hash(src, dst) % {_DEGREE_SAMPLE} = 0"))
+        ranks = materialize(sample.where(f"degree > {LIGHT_DEGREE // _DEGREE_SAMPLE}"), "ranks")
         self._hubs = HotKeys(ranks.frame, ["vertex"], load="degree")
         if not ranks.small:
             # Salting cannot part equal rows, so copies go before the first shuffle.
@@ -47,13 +51,15 @@ class OrientedGraph:
         lists = (
             rows.selectExpr(
                 *keys,
+                *label,
                 f"if({upward}, src, dst) AS u",
                 f"if({upward}, dst, src) AS v",
                 "greatest(src_rank, dst_rank, 0) AS v_rank",
             )
             # The vertex comes first because Spark sorts fastest on a selective leading key.
             .groupBy("u", *keys)
-            .agg(F.expr("sort_array(collect_set(struct(v_rank, v))).v AS above"))
+            .agg(F.sort_array(F.collect_set(F.struct("v_rank", "v", *label))).alias("entries"))
+            .selectExpr("u", *keys, "entries.v AS above", *["entries.label AS labels"] * labeled)
         )
         self._lists = materialize(lists, "lists", edges="coalesce(sum(size(above)), 0)")
 
@@ -76,6 +82,35 @@ class OrientedGraph:
         edges = self._lists.frame.selectExpr(*keep, "size(above) AS edges", "0 AS triangles")
         return edges.union(self._met_lists().selectExpr(*keep, "0", f"size({_APEXES})"))
 
+    def tally(self, mark: str, tests: Mapping[str, str]) -> DataFrame:
+        """Rows ``(*keys, *tests)`` that add up to the number of triangles that pass each test.
+
+        ``mark`` is SQL of a list entry ``(u, v)``, worked out once for all the entry's triangles.
+        The tests are SQL of the entry, its ``mark`` and the third corner ``w``.
+        """
+        entries = self._met_lists().selectExpr("*", f"{mark} AS mark")
+        passed = (f"int({test}) AS {name}" for name, test in tests.items())
+        return entries.selectExpr("*", f"explode({_APEXES}) AS w").selectExpr(*self.keys, *passed)
+
+    def side_labels(self) -> DataFrame:
+        """Every triangle of a labeled graph once, as the labels ``(*keys, uv, uw, vw)``."""
+        return (
+            self._met_lists()
+            .selectExpr("*", f"explode({_APEXES}) AS w")
+            .selectExpr(
+                *self.keys,
+                "own_labels[0] AS uv",
+                "own_labels[int(array_position(rest, w))] AS uw",
+                "labels[int(array_position(above, w)) - 1] AS vw",
+            )
+        )
+
+    def neighborhoods(self) -> DataFrame:
+        """``(u, *keys, links)``: the edges among u's higher neighbours, as ``(v, apexes)``."""
+        found = self._met_lists().selectExpr("*", f"explode(array({_APEXES})) AS apexes")
+        links = F.expr("collect_list(struct(v, apexes)) AS links")
+        return found.where("size(apexes) > 0").groupBy("u", *self.keys).agg(links)
+
     def clique_counts(self) -> DataFrame:
         """Rows ``(*keys, cliques)`` that add up to each graph's sets of four adjacent vertices."""
         found = self._met_lists().selectExpr(*self.keys, f"explode(array({_APEXES})) AS rest")
@@ -85,13 +120,15 @@ class OrientedGraph:
     def _met_lists(self) -> DataFrame:
         """Edges ``(u, v)`` with the ``rest`` of u's list and the list ``above`` v."""
         # Only the part of u's list that ranks above v can occur in v's list, so only that travels.
-        probes = self._lists.frame.selectExpr(
-            *self.keys, "u", "above", "posexplode(slice(above, 1, size(above) - 1)) AS (i, v)"
-        ).selectExpr(*self.keys, "u", "v", "slice(above, i + 2, size(above)) AS rest")
-        return self._meet(probes)
+        carried = ["slice(above, i + 2, size(above)) AS rest"]
+        if "labels" in self._lists.frame.columns:
+            carried.append("slice(labels, i + 1, size(labels)) AS own_labels")
+        entries = "posexplode(slice(above, 1, size(above) - 1)) AS (i, v)"
+        probes = self._lists.frame.selectExpr("*", entries)
+        return self._meet(probes.selectExpr(*self.keys, "u", "v", *carried))
 
     def _meet(self, probes: DataFrame) -> DataFrame:
-        lists = self._lists.frame.selectExpr(*self.keys, "u AS v", "above")
+        lists = self._lists.frame.withColumnRenamed("u", "v")
         targets = Sized(lists, self._lists.metrics["edges"])
         return lookup(probes, targets, ["v", *self.keys], self._hubs, how="inner")
 
