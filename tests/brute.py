@@ -92,6 +92,25 @@ def triangle_communities(edges):
     }
 
 
+def maximal_cliques(edges):
+    """Add the vertices one by one: each extends its share of the cliques that it touches."""
+    around, holding = neighbors(edges), defaultdict(set)
+    for vertex in sorted(around, key=lambda vertex: -len(around[vertex])):
+        touched = set().union(*(holding[other] for other in around[vertex]))
+        shares = {frozenset(), *(clique & around[vertex] for clique in touched)}
+        for share in shares:
+            if not any(share < other for other in shares):
+                for member in share | {vertex}:
+                    holding[member] = holding[member] - {share} | {share | {vertex}}
+    return sorted(sorted(clique) for clique in set().union(*holding.values()))
+
+
+def overlap(a, b):
+    in_a, in_b = triangles(a), triangles(b)
+    shares = (a & b, a - b, b - a, in_a & in_b, in_a - in_b, in_b - in_a)
+    return *map(len, shares), len(triangles(a | b) - in_a - in_b)
+
+
 def basket_edges(lines):
     baskets = defaultdict(set)
     for basket, item in lines:
