@@ -22,6 +22,7 @@ SCHEMAS = {
     "lineitem": "l_orderkey, l_partkey",
 }
 
+_LONG = "a name too long for a folder " * 11
 _BATCHES = [LOWEST, -3, 0, 1, 7, 8, 10**12, HIGHEST]
 _NOT_INTEGERS = ["", " ", "\t", "x", "1.0", "1e3", "1_0", "+-1", "-", "４２", "1 2", '"1"', "1L"]
 _NOT_INTEGERS += ["\x0b1", "1\x00", "1\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}1"]
@@ -94,7 +95,7 @@ def _edge_lines(edges):
         for i, (u, v) in enumerate(edges)
         if None not in (u, v)
     ]
-    for name in ("", "a/b=c %20 ü", "broken", "Main", "__HIVE_DEFAULT_PARTITION__", "~"):
+    for name in ("", "a/b=c %20 ü", "broken", "Main", "__HIVE_DEFAULT_PARTITION__", "~", _LONG):
         lines += [(name, f"{u},{v}") for u, v in clique([0, 8191, 16382, 5])]
     for text in _NOT_INTEGERS:
         lines += [("broken", text), ("broken", f"{text},1"), ("broken", f"1,{text}")]

@@ -291,3 +291,9 @@ def plain_feed_histograms_job(result, truth):
     assert sorted(row[:3] + row[4:] for row in found) == sorted(truth.fetch(statement))
     assert all(1 <= batches <= freq for _, freq, _, batches, _ in found)
     assert not found or max(row[3] for row in found) > 1
+
+
+@check
+def maximal_cliques(result, truth):
+    expected = [(each, len(each)) for each in brute.maximal_cliques(truth.edges) if len(each) > 2]
+    assert sorted(tuples(result, "members size")) == expected

@@ -41,24 +41,29 @@ def test_even_a_count_fails_on_a_malformed_line(spark, tmp_path, line):
         read_edges(spark, text_file(tmp_path / "bad.txt", ["1,2", line])).count()
 
 
-def test_loaded_and_quarantined_lines_add_up(spark, tmp_path):
+def test_loaded_and_quarantined_lines_add_up_after_one_scan(spark, tmp_path):
     source = text_file(tmp_path / "mixed.txt", ["src,dst", "1,2", " ", "1,2"])
-    edges = load_edge_files(spark, source, f"{tmp_path}/edges", f"{tmp_path}/bad")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", source)
+    edges, quarantine = load_edge_files(spark, source, f"{tmp_path}/loaded")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(source)) == 1
     assert rows(edges) == [(source, 1, 2)] * 2
-    assert rows(spark.read.parquet(f"{tmp_path}/bad")) == [(source, " "), (source, "src,dst")]
+    assert rows(quarantine) == [(source, " "), (source, "src,dst")]
 
 
 def test_archive_gives_back_every_name_and_line(spark, tmp_path):
     mark = "\N{BYTE ORDER MARK}"
     names = ["", "~", "~~", "a~", "_a", ".", " ", "%41"]
-    names += ["__HIVE_DEFAULT_PARTITION__", "a._COPYING_"]
+    names += ["__HIVE_DEFAULT_PARTITION__", "a._COPYING_", "%" * 64, "%" * 65]
+    names += ["x" * 300, "x" * 301, "ü/" * 200]
     bad = [(name, line) for name in names for line in (f"{mark}1,2", f"\\{mark}", "\\1,2", "")]
     lines = frame(spark, bad + [(name, "1,2") for name in names], "dataset string, line string")
     write_edge_archive(lines.coalesce(1), f"{tmp_path}/archive")
     assert rows(read_edge_lines(spark, f"{tmp_path}/archive")) == rows(lines)
-    edges = load_edge_files(spark, f"{tmp_path}/archive", f"{tmp_path}/edges", f"{tmp_path}/bad")
+    edges, quarantine = load_edge_files(spark, f"{tmp_path}/archive", f"{tmp_path}/loaded")
+    assert len(list(tmp_path.glob("loaded/kind=edge/dataset=*"))) == len(names)
     assert rows(edges) == [(name, 1, 2) for name in sorted(names)]
-    assert rows(spark.read.parquet(f"{tmp_path}/bad")) == sorted(bad)
+    assert rows(quarantine) == sorted(bad)
 
 
 def test_existing_report_is_never_replaced(spark, tmp_path, k5_file):
@@ -119,6 +124,15 @@ def test_graph_commands(spark, tmp_path, k5_file, capsys, command, figures):
     assert k5_file in capsys.readouterr().out
 
 
+def test_load_and_overlap_commands(spark, tmp_path, capsys):
+    text_file(tmp_path / "dataset=a" / "edges.txt", ["1,2", "2,3", "src,dst"])
+    text_file(tmp_path / "dataset=b" / "edges.txt", ["2,1", "3,1"])
+    main(["load", str(tmp_path)])
+    assert {"b\t3\t1", "a\tsrc,dst"} < set(capsys.readouterr().out.splitlines())
+    main(["overlap", str(tmp_path)])
+    assert "\na\tb\t1\t1\t1\t0\t0\t0\t1\n" in capsys.readouterr().out
+
+
 def test_histograms_command_resumes_through_its_spool(spark, tmp_path, capsys):
     for connection in ("first", "second"):
         text_file(tmp_path / connection / "items.txt", STREAM)

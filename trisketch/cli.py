@@ -11,7 +11,14 @@ from trisketch.arguments import ItemRange
 from trisketch.functions.coloring import draw_hashes
 from trisketch.functions.sketching import SketchShape
 from trisketch.jobs.frequencies import STREAM_LENGTH, FrequencyJob
-from trisketch.jobs.triangles import ESTIMATE, EXACT, compare_estimators_job, triangle_job
+from trisketch.jobs.triangles import (
+    ESTIMATE,
+    EXACT,
+    compare_estimators_job,
+    edge_file_overlap_job,
+    load_edge_files,
+    triangle_job,
+)
 from trisketch.plans.scratch import scratch_path
 from trisketch.queries.catalog import all_queries
 from trisketch.sources.edge_files import read_edge_lines, validate_edge_lines
@@ -63,6 +70,14 @@ def _validate(spark: SparkSession, args: argparse.Namespace, output: str) -> lis
     return [write_table(validate_edge_lines(read_edge_lines(spark, args.path)), output)]
 
 
+def _load(spark: SparkSession, args: argparse.Namespace, output: str) -> list[DataFrame]:
+    return list(load_edge_files(spark, args.path, output))
+
+
+def _overlap(spark: SparkSession, args: argparse.Namespace, output: str) -> list[DataFrame]:
+    return [edge_file_overlap_job(spark, args.path, output)]
+
+
 def _frequencies(spark: SparkSession, args: argparse.Namespace, output: str) -> list[DataFrame]:
     job = FrequencyJob(
         spark,
@@ -125,8 +140,12 @@ def _parser() -> argparse.ArgumentParser:
         add("path", help=edge_files)
         add("--seed", type=int, default=0, help="picks the random samples")
 
-    add = add_command("validate", _validate, "tell whether edge files will load")
-    add("path", help=edge_files)
+    for name, command, summary in (
+        ("validate", _validate, "tell whether edge files will load"),
+        ("load", _load, "write edge files as a typed table and a quarantine"),
+        ("overlap", _overlap, "tell what edge files share, and what merging them would close"),
+    ):
+        add_command(name, command, summary)("path", help=edge_files)
 
     def add_feed(add) -> None:
         add("feed", help="tcp://host:port, or a folder in which text files appear")

@@ -20,6 +20,7 @@ from trisketch.functions.coloring import (
 )
 from trisketch.operators.graph.census import four_vertex_census
 from trisketch.operators.graph.estimators import median_color_estimate
+from trisketch.operators.graph.overlap import graph_overlap
 from trisketch.operators.graph.reports import compare_estimators
 from trisketch.operators.graph.triangles import graph_profile, list_triangles, triangle_count_by
 from trisketch.plans.combine import add_up, side_by_side
@@ -27,8 +28,10 @@ from trisketch.plans.joins import Sized, lookup
 from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.edge_files import (
     GOOD_LINE,
+    LoadedEdges,
     parse_edge_lines,
     read_edge_lines,
+    read_edge_table,
     write_edge_table,
 )
 from trisketch.sources.filesystem import require_unused
@@ -40,13 +43,10 @@ ESTIMATE, EXACT = 0, 1
 _DATASET = ["dataset"]
 
 
-def load_edge_files(
-    spark: SparkSession, input_path: str, edges_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write the good lines as a typed table divided by dataset, and the bad ones unchanged."""
-    parsed = parse_edge_lines(_open(spark, input_path, edges_path, quarantine_path))
-    write_table(parsed.where(f"NOT ({GOOD_LINE})").select("dataset", "line"), quarantine_path)
-    return write_edge_table(parsed.where(GOOD_LINE).drop("line"), edges_path)
+def load_edge_files(spark: SparkSession, input_path: str, output_path: str) -> LoadedEdges:
+    """Read the text once, and write the good lines as typed edges and the bad ones unchanged."""
+    write_edge_table(_open(spark, input_path, output_path), output_path)
+    return read_edge_table(spark, output_path)
 
 
 def profile_edge_lines(lines: DataFrame) -> DataFrame:
@@ -61,6 +61,13 @@ def census_of_edge_lines(lines: DataFrame) -> DataFrame:
     return side_by_side(_DATASET, skipped, four_vertex_census(typed, _DATASET))
 
 
+@scratch_scope()
+def edge_file_overlap_job(spark: SparkSession, input_path: str, report_path: str) -> DataFrame:
+    """Report the ``graph_overlap`` of every two datasets of an archive; bad lines are skipped."""
+    typed = _typed(_open(spark, input_path, report_path))
+    return write_table(graph_overlap(typed, "dataset"), report_path)
+
+
 @scratch_scope()
 def compare_estimators_job(
     spark: SparkSession,

@@ -51,7 +51,7 @@ def materialize(
     figures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
     frame.observe(observation, *figures).write.parquet(folder.path, partitionBy=list(partition_by))
     written = spark.read.schema(frame.schema).parquet(folder.path)
-    measured = _observed(observation) or written.agg(*figures).first().asDict()
+    measured = observed(observation) or written.agg(*figures).first().asDict()
     _log.info("wrote %s: %s", label, measured)
     return Stored(written, measured["rows"], folder, measured)
 
@@ -99,7 +99,7 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _observed(observation: Observation) -> dict[str, Any] | None:
+def observed(observation: Observation) -> dict[str, Any] | None:
     """The figures, unless they fail to come: a busy cluster may drop the event that brings them."""
     answer = queue.SimpleQueue()
     threading.Thread(target=lambda: answer.put(observation.get), daemon=True).start()

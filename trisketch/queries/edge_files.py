@@ -26,9 +26,8 @@ edges AS (
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the edge files into a typed table, with malformed lines set aside."""
-    output = scratch_path(spark, "loaded")
     archive = inputs.edge_archive(spark, data_dir)
-    return jobs.load_edge_files(spark, archive, f"{output}/edges", f"{output}/quarantine")
+    return jobs.load_edge_files(spark, archive, scratch_path(spark, "loaded")).edges
 
 
 READ_EDGES_SQL = f"WITH {_PARSED} SELECT dataset, src, dst FROM parsed WHERE ok"
@@ -168,3 +167,34 @@ FROM per_run WHERE flag = 0 OR place = 1"""
 def four_vertex_census_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edge file, count the connected shapes on four vertices, from stars to cliques."""
     return jobs.census_of_edge_lines(read_table(spark, data_dir, "edge_lines"))
+
+
+def edge_file_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two edge files: what they share, what each has alone, what merging would close."""
+    archive = inputs.edge_archive(spark, data_dir)
+    return jobs.edge_file_overlap_job(spark, archive, scratch_path(spark, "report"))
+
+
+EDGE_FILE_OVERLAP_JOB_SQL = f"""
+WITH {_PARSED},
+names AS (SELECT DISTINCT dataset FROM edge_lines),
+pairs AS (SELECT [a.dataset, b.dataset] AS pair FROM names a, names b WHERE a.dataset < b.dataset),
+edges AS (
+    SELECT pair, least(src, dst) AS src, greatest(src, dst) AS dst,
+        bool_or(dataset = pair[1]) AS in_a, bool_or(dataset = pair[2]) AS in_b
+    FROM pairs JOIN parsed ON list_contains(pair, dataset) WHERE src <> dst GROUP BY 1, 2, 3),
+shapes AS (
+    SELECT pair, 'edge' AS shape, in_a, in_b FROM edges
+    UNION ALL
+    SELECT x.pair, 'triangle', x.in_a AND y.in_a AND z.in_a, x.in_b AND y.in_b AND z.in_b
+    FROM edges x, edges y, edges z
+    WHERE x.dst = y.src AND z.src = x.src AND z.dst = y.dst AND x.pair = y.pair AND x.pair = z.pair)
+SELECT pair[1] AS dataset_a, pair[2] AS dataset_b,
+    count(*) FILTER (shape = 'edge' AND in_a AND in_b) AS shared_edges,
+    count(*) FILTER (shape = 'edge' AND NOT in_b) AS a_only_edges,
+    count(*) FILTER (shape = 'edge' AND NOT in_a) AS b_only_edges,
+    count(*) FILTER (shape = 'triangle' AND in_a AND in_b) AS shared_triangles,
+    count(*) FILTER (shape = 'triangle' AND in_a AND NOT in_b) AS a_only_triangles,
+    count(*) FILTER (shape = 'triangle' AND in_b AND NOT in_a) AS b_only_triangles,
+    count(*) FILTER (shape = 'triangle' AND NOT in_a AND NOT in_b) AS new_triangles
+FROM pairs LEFT JOIN shapes USING (pair) GROUP BY pair"""

@@ -1,8 +1,8 @@
-"""Queries that find a graph's dense and connected parts. They iterate to a fixed point."""
+"""Queries that find a graph's dense and connected parts. Most iterate to a fixed point."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.operators.graph import cohesion, components
+from trisketch.operators.graph import cliques, cohesion, components
 from trisketch.queries import inputs
 
 
@@ -29,3 +29,8 @@ def component_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping communities: groups of triangles chained together by shared edges."""
     return components.triangle_communities(inputs.edges(spark, data_dir))
+
+
+def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of three or more mutually adjacent vertices that no further vertex can join."""
+    return cliques.maximal_cliques(inputs.edges(spark, data_dir))

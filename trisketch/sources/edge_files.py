@@ -1,40 +1,83 @@
 """Edge lists as headerless text, one ``u,v`` per line.
 
 A path names either one graph (a file, a folder of files or a glob) or an archive of several: a
-folder with one sub-folder ``dataset=NAME`` for each.
+folder with one sub-folder ``dataset=NAME`` for each. A name too long for a folder is shortened there
+to its beginning and its digest, and kept in full beside the data.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions import parsing
+from trisketch.plans.joins import Sized, lookup
+from trisketch.plans.scratch import observed
 from trisketch.sources import filesystem
-from trisketch.sources.tables import write_table
 
 GOOD_LINE = "src IS NOT NULL AND dst IS NOT NULL"
+# Escaping may triple a name's length, and most file systems allow 255 bytes.
+MAX_FOLDER_NAME_BYTES = 64
+
+_IS_LONG = f"octet_length(dataset) > {MAX_FOLDER_NAME_BYTES}"
+_LONG_NAME = f"if({_IS_LONG}, dataset, NULL) AS long_name"
+_LONG_NAMES = "_names/long"
+_LOADED = "src BIGINT, dst BIGINT, line STRING, long_name STRING, kind STRING, dataset STRING"
 
 # Spark takes some folder names for null or for unfinished files, and drops a byte order mark that
 # opens a file. An archive gives such names one more tilde, and such lines one more backslash.
 _AWKWARD_NAME = r"(\A|\A__HIVE_DEFAULT_PARTITION__|\._COPYING_)"
-_DATASET_TO_FOLDER = rf"regexp_replace(dataset, r'{_AWKWARD_NAME}(~*)\z', '$1$2~') AS dataset"
-_DATASET_FROM_FOLDER = (
-    rf"regexp_replace(coalesce(dataset, ''), r'{_AWKWARD_NAME}(~*)~\z', '$1$2') AS dataset"
-)
+_MAYBE_AWKWARD = "right(dataset, 1) IN ('', '_', '~')"
+_DATASET_TO_FOLDER = rf"""CASE
+    WHEN {_IS_LONG} THEN regexp_replace(left(dataset, 32), r'\W', '-') || '-' || sha2(dataset, 256)
+    WHEN {_MAYBE_AWKWARD} THEN regexp_replace(dataset, r'{_AWKWARD_NAME}(~*)\z', '$1$2~')
+    ELSE dataset END AS dataset"""
+_DATASET_FROM_FOLDER = rf"""coalesce(long_name, if({_MAYBE_AWKWARD},
+    regexp_replace(dataset, r'{_AWKWARD_NAME}(~*)~\z', '$1$2'), dataset), '') AS dataset"""
 _MARK = "\N{BYTE ORDER MARK}"
 _MARKED = rf"contains(line, '{_MARK}') AND line RLIKE r'\A\\*{_MARK}'"
 _LINE_TO_FILE = rf"if({_MARKED}, concat('\\', line), line) AS line"
 _LINE_FROM_FILE = rf"if(startswith(line, '\\') AND {_MARKED}, substr(line, 2), line) AS line"
 
 
-def write_edge_archive(lines: DataFrame, path: str) -> None:
-    """Write ``(dataset, line)`` rows as a new archive that reads back the same."""
-    lines.selectExpr(_DATASET_TO_FOLDER, _LINE_TO_FILE).write.partitionBy("dataset").text(path)
+class LoadedEdges(NamedTuple):
+    """The good lines as ``(dataset, src, dst)``, and the bad ones as ``(dataset, line)``."""
+
+    edges: DataFrame
+    quarantine: DataFrame
 
 
-def write_edge_table(edges: DataFrame, path: str) -> DataFrame:
-    """Write ``(dataset, src, dst)`` as a new Parquet table divided by dataset, and return it."""
-    written = write_table(edges.selectExpr(_DATASET_TO_FOLDER, "src", "dst"), path, "dataset")
-    return written.selectExpr(_DATASET_FROM_FOLDER, "src", "dst")
+def write_edge_archive(lines: DataFrame, path: str) -> None:
+    """Write ``(dataset, line)`` rows as a new archive that reads back the same."""
+    observation = Observation()
+    watched = lines.observe(observation, F.expr(f"count_if({_IS_LONG}) AS long"))
+    watched.selectExpr(_DATASET_TO_FOLDER, _LINE_TO_FILE).write.partitionBy("dataset").text(path)
+    if observed(observation) != {"long": 0}:
+        names = lines.select("dataset").where(_IS_LONG).distinct()
+        names.selectExpr(_DATASET_TO_FOLDER, _LONG_NAME).write.parquet(f"{path}/{_LONG_NAMES}")
+
+
+def write_edge_table(lines: DataFrame, path: str) -> None:
+    """Parse ``(dataset, line)`` rows and write them as Parquet, all in one pass without a shuffle.
+
+    The new folder gets ``kind=edge`` and ``kind=quarantine``, each divided by dataset.
+    """
+    parse_edge_lines(lines).selectExpr(
+        *(f"if({GOOD_LINE}, {end}, NULL) AS {end}" for end in ("src", "dst")),
+        f"if({GOOD_LINE}, NULL, line) AS line",
+        _LONG_NAME,
+        f"if({GOOD_LINE}, 'edge', 'quarantine') AS kind",
+        _DATASET_TO_FOLDER,
+    ).write.parquet(path, partitionBy=["kind", "dataset"])
+
+
+def read_edge_table(spark: SparkSession, path: str) -> LoadedEdges:
+    """What ``write_edge_table`` wrote, with the datasets' full names."""
+    rows = spark.read.schema(_LOADED).parquet(path)
+    return LoadedEdges(
+        rows.where("kind = 'edge'").selectExpr(_DATASET_FROM_FOLDER, "src", "dst"),
+        rows.where("kind = 'quarantine'").selectExpr(_DATASET_FROM_FOLDER, "line"),
+    )
 
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +85,7 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     if not filesystem.matches(spark, path):
         raise FileNotFoundError(f"no edge files at {path}")
     if filesystem.matches(spark, f"{path}/dataset=*"):
-        archive = spark.read.schema("value STRING, dataset STRING").text(path)
-        return archive.toDF("line", "dataset").selectExpr(_DATASET_FROM_FOLDER, _LINE_FROM_FILE)
+        return _read_archive(spark, path)
     return spark.read.text(path).select(F.lit(path).alias("dataset"), F.expr("value AS line"))
 
 
@@ -72,3 +114,13 @@ def validate_edge_lines(lines: DataFrame) -> DataFrame:
         F.expr("count_if(class = 'good' AND extra) AS extra_fields"),
         F.expr("every(class = 'good') AS loadable"),
     )
+
+
+def _read_archive(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.schema("value STRING, dataset STRING").text(path).toDF("line", "dataset")
+    if filesystem.matches(spark, f"{path}/{_LONG_NAMES}"):
+        names = spark.read.parquet(f"{path}/{_LONG_NAMES}")
+        named = lookup(lines, Sized(names, names.count()), ["dataset"])
+    else:
+        named = lines.selectExpr("*", "NULL AS long_name")
+    return named.selectExpr(_DATASET_FROM_FOLDER, _LINE_FROM_FILE)
