@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag
 from trisketch.llm.ball_tree import NO_SCORE, BallTree
+from trisketch.llm.queries import nearest_embeddings
 from trisketch.llm.vector_search import quantize, top_inner_products
 
 SCHEMA = "vec_id long, vector array<long>, score string"
@@ -40,7 +41,22 @@ def test_ties_copies_and_odd_rows(spark, sizes):
 
 def test_scores_beyond_double_precision_are_exact(spark):
     rows = [(i, [2**30 + 1, i % 7 + 1]) for i in range(30)]
-    assert search(spark, [*rows, (35, [2**40, 0])], 3) == all_pairs(rows, 3)
+    assert search(spark, rows, 3) == all_pairs(rows, 3)
+
+
+def test_huge_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    rows = [(0, [3, -3]), (1, [2**62 + 1, 2**62]), (2, [-(2**62), 2**62]), (3, [2**40, 0])]
+    assert search(spark, rows, 2) == all_pairs(rows, 2)
+    with pytest.raises(OverflowError):
+        search(spark, rows, 3)
+
+
+def test_every_finite_embedding_is_a_candidate(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 3e38]), (3, None), (50, [1.0, np.inf])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(0, 1, 1, 655_360_000_000), (0, 2, 2, 32_768)]
+    assert bag(nearest_embeddings(spark, str(tmp_path))) == Counter(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(1, [1]), (2, [1])], [(0, [1]), (1, [-4])]])

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
+# A score of this size or more is reported as this, with its sign.
+SCORE_LIMIT = np.iinfo(np.int64).max
 
 _LEAF_ROWS = 256
 # Bounds are computed in floating point, and widened by this share so that rounding never prunes.
@@ -75,7 +77,8 @@ class Search:
 
     def bounds(self, ball: Ball, asking: np.ndarray) -> np.ndarray:
         """The most that any row in the ball can score for each of these queries."""
-        return self._floats[asking] @ ball.center + self._norms[asking] * ball.radius
+        most = self._floats[asking] @ ball.center + self._norms[asking] * ball.radius
+        return np.where(np.isfinite(most), np.maximum(most, -SCORE_LIMIT), np.inf)
 
     def visit(self, ball: Ball, asking: np.ndarray, bounds: np.ndarray) -> None:
         """Search a ball for the queries that it can still help, each in its better child first."""
@@ -96,10 +99,15 @@ class Search:
         held = slice(leaf.first, leaf.end)
         rows, vectors = self._tree.rows[held], self._tree.vectors[held]
         # Floating point is much faster, and exact while every partial sum stays below 2^53.
+        floats = vectors.astype(np.float64)
+        scores = self._floats[asking] @ floats.T
         if self._norms[asking].max() * (np.linalg.norm(leaf.center) + leaf.radius) < 2**53:
-            scores = (self._floats[asking] @ vectors.astype(np.float64).T).astype(np.int64)
+            scores = scores.astype(np.int64)
         else:
-            scores = self._queries[asking] @ vectors.T
+            exact = np.abs(self._floats[asking]) @ np.abs(floats).T < 2**53
+            scores = np.where(exact, scores, 0).astype(np.int64)
+            for query, place in np.argwhere(~exact):
+                scores[query, place] = _wide_product(self._queries[asking[query]], vectors[place])
         self.scored += scores.size
         entering = (scores >= self._needed[asking, None]) & (rows != self._excluded[asking, None])
         query, place = np.nonzero(entering)
@@ -114,3 +122,8 @@ class Search:
         best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
         self.rows[touched], self.scores[touched] = rows[best], scores[best]
         self._needed[touched] = np.maximum(self._needed[touched], self.scores[touched, -1])
+
+
+def _wide_product(one: np.ndarray, other: np.ndarray) -> int:
+    score = sum(int(x) * int(y) for x, y in zip(one.tolist(), other.tolist()))
+    return max(-SCORE_LIMIT, min(score, SCORE_LIMIT))

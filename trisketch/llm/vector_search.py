@@ -3,7 +3,7 @@
 The vectors are dealt into shards and the queries into blocks, both of bounded size. A task builds a
 shard's ball tree and takes a block through it. Shards are searched in waves that double in size.
 After each wave a query's k-th best score so far is shared with the next shards, which then skip
-every ball that cannot reach it.
+every ball that cannot reach it. A wave opens only the one or two folders that hold its shards.
 """
 
 import math
@@ -17,22 +17,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.ball_tree import NO_SCORE, BallTree
+from trisketch.llm.ball_tree import NO_SCORE, SCORE_LIMIT, BallTree
 from trisketch.plans.scratch import Stored, materialize
 
 # Each query is sent to every shard of a wave, so this bounds the shuffle of one wave.
 _MAX_WAVE = 64
-# The inner product of two vectors below this squared length fits a long.
-_MAX_SQUARED_NORM = 2.0**62
 _MATCH = "query long, query_id long, row long, vec_id long, score long"
 
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null if that is null, not finite or beyond 2^31."""
+    """``floor(scale * x)`` for each component, as a double; null if that is null or not finite."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**31, F.floor(scaled))
+        # From 2^52 on, every double is a whole number already.
+        rounded = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double"))
+        return rounded.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(embedding, component)
 
@@ -46,25 +46,22 @@ def top_inner_products(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best other rows for each query row.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of integers. Ties go to the smaller id. A
-    shorter vector is padded with zeros. Rows that share an id are separate queries and candidates.
-    A row takes no part if its id, its vector or a component is null, or if its length is 2^31 or
-    more, where scores would overflow.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers of any size. Ties go to the
+    smaller id. A shorter vector is padded with zeros. Rows that share an id are separate queries
+    and candidates. A row takes no part if its id, its vector or a component is null. Scores are
+    exact, and ``OverflowError`` is raised if one that belongs in the result does not fit a long.
     """
     require_positive(k=k, shard_rows=shard_rows, block_rows=block_rows)
-    usable = vectors.select(
-        F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("asks")
-    ).where(
-        "vec_id IS NOT NULL AND "
-        f"aggregate(vector, 0D, (total, x) -> total + pow(x, 2)) < {_MAX_SQUARED_NORM}D"
+    usable = vectors.select(F.col("vec_id").cast("long"), "vector", is_query.alias("asks")).where(
+        "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     )
     numbered = usable.withColumn("row", F.monotonically_increasing_id())
     stored = materialize(numbered, "vectors", asking="count_if(asks)")
     shards = max(1, math.ceil(stored.rows / shard_rows))
     blocks = max(1, math.ceil(stored.metrics["asking"] / block_rows))
-    candidates = stored.frame.selectExpr(
-        "row", "vec_id", "vector", f"pmod(xxhash64(row), {shards}) AS shard"
-    )
+    dealt = stored.frame.drop("asks").selectExpr("*", f"pmod(xxhash64(row), {shards}) AS shard")
+    by_folder = dealt.withColumn("folder", F.expr(f"shard DIV {_MAX_WAVE}"))
+    candidates = materialize(by_folder.hint("rebalance", "folder"), "shards", ["folder"])
     queries = stored.frame.where("asks").selectExpr(
         "row AS query",
         "vec_id AS query_id",
@@ -75,15 +72,19 @@ def top_inner_products(
     searched = 0
     while searched < shards:
         wave = range(searched, min(shards, searched + min(searched + 1, _MAX_WAVE)))
-        found = _search_wave(candidates, _with_floors(queries, best, k), wave, blocks, k)
+        found = _search_wave(candidates.frame, _with_floors(queries, best, k), wave, blocks, k)
         earlier, searched = best, wave.stop
         found = found.unionByName(earlier.frame.drop("rank")) if earlier else found
         order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
         ranked = found.withColumn("rank", F.row_number().over(order))
-        best = materialize(ranked.where(F.col("rank") <= k), "best")
+        too_large = f"count_if(abs(score) = {SCORE_LIMIT})"
+        best = materialize(ranked.where(F.col("rank") <= k), "best", too_large=too_large)
         if earlier:
             earlier.discard()
     stored.discard()
+    candidates.discard()
+    if best.metrics["too_large"]:
+        raise OverflowError(f"{best.metrics['too_large']} of the best scores exceed 64 bits")
     return best.frame.select("query_id", "rank", "vec_id", "score")
 
 
@@ -97,7 +98,8 @@ def _with_floors(queries: DataFrame, best: Stored | None, k: int) -> DataFrame:
 def _search_wave(
     candidates: DataFrame, queries: DataFrame, wave: range, blocks: int, k: int
 ) -> DataFrame:
-    held = candidates.where(F.col("shard").between(wave[0], wave[-1]))
+    in_folders = F.col("folder").between(wave[0] // _MAX_WAVE, wave[-1] // _MAX_WAVE)
+    held = candidates.where(in_folders & F.col("shard").between(wave[0], wave[-1]))
     held = held.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
     asking = queries.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS shard")
     meetings = held.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
