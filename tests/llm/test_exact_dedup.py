@@ -84,6 +84,14 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, mon
     assert bag(job.groups()) == expected_groups(LATER + LATER)
 
 
+def test_a_table_may_be_divided_into_folders(spark, tmp_path):
+    rows = [(*row, lang) for row in LATER for lang in ("en", "a b/c", None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"), partitionBy="lang")
+    job = ExactDedupStream(spark, str(tmp_path / "docs"), str(tmp_path / "job"))
+    job.run()
+    assert bag(job.groups()) == expected_groups(LATER * 3)
+
+
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     job = deliver(spark, tmp_path, [])
     job.run()

@@ -16,16 +16,8 @@ from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.filesystem import OwnFolder, glob_escaped, list_names
 from trisketch.sources.tables import no_rows
+from trisketch.streaming.state import ON_DISK
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    # Otherwise every partition's store reserves megabytes of disk before it holds anything.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 _UNREGISTERED_SETTINGS = ("spark.trisketch.", "spark.sql.streaming.stateStore.rocksdb.")
 _LOCATOR = ["file", "row"]
 _DECISION = "doc_id long, file string, row long, digest string, first_id long, variant string"
@@ -61,7 +53,8 @@ class ExactDedupStream:
     def run(self) -> None:
         """Take in the files that have arrived, and stop."""
         parent, _, name = self._source.rstrip("/").rpartition("/")
-        files = _with_disk_state(self._spark).readStream.schema(self._schema)
+        reader = _with_disk_state(self._spark).readStream.schema(self._schema)
+        files = reader.option("recursiveFileLookup", True)
         # A file stream accepts a single file only through a glob pattern.
         stream = files.option("maxBytesPerTrigger", self._bytes_per_batch).parquet(
             f"{parent or '.'}/{{{name}}}"
@@ -186,7 +179,7 @@ class ExactDedupStream:
 def _with_disk_state(spark: SparkSession) -> SparkSession:
     """A session like the caller's, which stays as it is, but with its streams' state in RocksDB."""
     session = spark.newSession()
-    for key, value in (_STATE_SETTINGS | spark.conf.getAll).items():
+    for key, value in (ON_DISK | spark.conf.getAll).items():
         if session.conf.isModifiable(key) or key.startswith(_UNREGISTERED_SETTINGS):
             session.conf.set(key, value)
     return session
