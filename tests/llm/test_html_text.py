@@ -45,6 +45,11 @@ VISIBILITY = {
     "<svg><title/><desc>a</desc><text>b</text></svg>": "b",
     "<input type=hidden value=a><input type=submit value=Go><img alt=b>": "Go",
     "<span aria-hidden=true data-hidden>a</span></body></html>b": "ab",
+    "<a style='display:none'><div>x</a>a<p>b</p></div>c": "a\n\nb\n\nc",
+    "<b hidden>x<div>x<i hidden>x<p>x</b>x</i>a</div>b": "a\n\nb",
+    "<svg><defs><p>a": "a",
+    "<svg><desc><p>x</p></desc></svg>a": "a",
+    "<table style='display:none'>a<b>b<tr><td>x</table>c": "abc",
 }
 LISTS = {
     "<ul><li>a<li>b<ul><li>c<br>d</ul><li>e</ul>f": "- a\n- b\n  - c\n    d\n- e\n\nf",
@@ -62,7 +67,8 @@ TABLES = {
     "<table><tr><td>a<br>bbb<td>c<br>d<br>e": "a    c\nbbb  d\n     e",
     "<table><tr><td>日本<td>a<tr><td>e\u0301<td>b": "日本  a\ne\u0301     b",
     "<table><tfoot><tr><td>f<tbody><tr><td>b<thead><tr><td>h": "h\nb\nf",
-    "<table><caption>c</caption><tr>stray<td>a</table>": "c\nstray\na",
+    "<table><caption>c</caption><tr>stray<td>a</table>": "stray\n\nc\na",
+    f"<table><td>{'x' * 100}<td>a<tr><td>y<td>b": f"{'x' * 100}\n{'a':>83}\ny{'b':>82}",
     "<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>d</table><td>e": "a  b  c  e\n   d",
     "<table><tr hidden><td>long<tr><td hidden>x<td>a<td>b": "a  b",
     "<td>a<td>b": "a b",
@@ -82,12 +88,22 @@ def test_the_rules_hold_at_any_depth(unclosed, depth):
 
 
 def test_deeply_nested_lists_and_tables_keep_their_layout():
-    assert render_html("<ol><li>a" * 400).split("\n") == ["   " * n + "1. a" for n in range(400)]
-    assert render_html("<table><tr><td>a<td>" * 400) == "  ".join("a" * 400)
+    items = render_html("<ol><li>a" * 400, max_levels=400).split("\n")
+    assert items == ["   " * n + "1. a" for n in range(400)]
+    assert render_html("<table><tr><td>a<td>" * 400, max_levels=400) == "  ".join("a" * 400)
+    assert render_html("<ol><li>a" * 4, max_levels=2) == "1. a\n   1. a\n      1. a\n      1. a"
+
+
+@pytest.mark.parametrize("unit", ["<blockquote>word", "<ul><li>word", "<table><tr><td>word<td>"])
+def test_the_text_of_a_deep_page_stays_in_proportion(unit):
+    page = unit * (1_000_000 // len(unit)) + "<p hidden>secret"
+    text = render_html(page)
+    assert text.count("word") == page.count("word") and "secret" not in text
+    assert len(text) < 10 * len(page)
 
 
 TAGS = "p div b a span ul ol li dl dd table tr td th tbody caption h1 pre br button option".split()
-MARKS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+MARKS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["<a href=x>", "<b id=x>", "<svg>"]
 
 
 @settings(max_examples=500, deadline=None)

@@ -5,6 +5,7 @@ import unicodedata
 from collections.abc import Generator, Iterable
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,10 +27,12 @@ _BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
 _VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
 _LABELLED_INPUTS = tags("button email number reset search submit tel text url")
 
+MAX_LEVELS = 32
+
 _INDENT = "  "
 _COLUMN_GAP = 2
-# A longer cell is written whole, but does not widen its column for all the other rows.
-_WIDEST_ALIGNED_CELL = 80
+_WIDEST_COLUMN = 80
+# The limit that HTML sets for colspan.
 _WIDEST_SPAN = 1000
 _SPACES = re.compile(r"[ \t\n\f]+")
 
@@ -37,25 +40,33 @@ _SPACES = re.compile(r"[ \t\n\f]+")
 type _Steps[Result] = Generator[_Steps[None], None, Result]
 
 
-def visible_text(html: Column | str) -> Column:
-    """What a reader sees of each whole page; see ``render_html``. Null gives the empty text."""
+def visible_text(html: Column | str, max_levels: int = MAX_LEVELS) -> Column:
+    """What a reader sees of each whole page; see ``render_html``.
+
+    Null gives the empty text. Each row is rendered on its own, so repeated rows get equal texts,
+    other columns play no part, and an empty table stays empty.
+    """
 
     def render(pages: pa.Array) -> pa.Array:
-        raw = pages.cast(pa.binary()).to_pylist()
-        return pa.array([render_html(page.decode(errors="replace")) for page in raw], pa.string())
+        texts = (page.decode(errors="replace") for page in pages.cast(pa.binary()).to_pylist())
+        return pa.array([render_html(page, max_levels) for page in texts], pa.string())
 
     return map_texts(html, lambda: render, "string")
 
 
-def render_html(page: str) -> str:
+def render_html(page: str, max_levels: int = MAX_LEVELS) -> str:
     """The visible text of a page, navigation and footers included.
 
     Blocks begin a new line, and those with margins, like paragraphs, are set off by a blank one.
     List items get a dash or their number and a hanging indent. Table cells are padded to aligned
     columns. White space collapses outside preformatted text. Scripts, styles, the title, and
     whatever is hidden by an attribute or an inline style are left out; style sheets are not read.
+
+    Two rules keep the padding in proportion, and neither loses text. A column is at most 80 wide;
+    after a longer cell, the row goes on in the next line. Lists, quotes and tables nested deeper
+    than ``max_levels`` get no further indent or columns.
     """
-    layout = _Layout()
+    layout = _Layout(max_levels)
     _run(layout.add([parse_html(page)], _Style(visible=True, preformatted=False)))
     return "\n".join(layout.finish())
 
@@ -88,7 +99,8 @@ def _run(steps: _Steps[None]) -> None:
 class _Layout:
     """Collects lines. Breaks are only owed until text follows, so adjoining margins collapse."""
 
-    def __init__(self) -> None:
+    def __init__(self, levels_left: int) -> None:
+        self._levels_left = levels_left
         self._lines: list[str] = []
         self._parts: list[str] = []
         self._breaks, self._space = 0, False
@@ -121,7 +133,7 @@ class _Layout:
         nested_list = tag in _LISTS and self._numbering
         breaks = 2 if tag in _WITH_MARGINS and not nested_list else 1
         self._breaks = max(self._breaks, breaks)
-        if tag == "table":
+        if tag == "table" and self._levels_left > 0:
             yield from self._table(element, style)
         elif tag in _LISTS:
             self._numbering.append(_numbering(element))
@@ -143,8 +155,11 @@ class _Layout:
 
     def _indented(self, element: Element, style: _Style, marker: str) -> _Steps[None]:
         outer = len(self._indent)
-        self._indent, self._next_indent = " " * (outer + len(marker)), self._next_indent + marker
+        self._indent += " " * len(marker) * (self._levels_left > 0)
+        self._next_indent = self._next_indent[:outer] + marker
+        self._levels_left -= 1
         yield from self.add(element.children, style)
+        self._levels_left += 1
         self._indent, self._next_indent = " " * outer, self._next_indent[:outer]
 
     def _table(self, table: Element, style: _Style) -> _Steps[None]:
@@ -156,16 +171,16 @@ class _Layout:
             group_rows = yield from self._parts_of(group, {"tr"}, shown)
             for number, (row, row_style) in enumerate(group_rows):
                 cells = yield from self._parts_of(row, CELLS, row_style)
-                rows.append((yield from _place(cells, number, taken_until)))
+                rows.append((yield from _place(cells, number, taken_until, self._levels_left - 1)))
         self._write_lines(_aligned(rows))
 
     def _parts_of(
         self, parent: Element, wanted: Iterable[str], style: _Style
     ) -> _Steps[list[tuple[Element, _Style]]]:
-        """The shown parts of a table. Its caption and stray content are set ahead of the rows."""
+        """The shown parts of a table. Its caption is set ahead of the rows."""
         parts = []
         for child in parent.children:
-            if isinstance(child, str) or child.tag not in wanted:
+            if child.tag not in wanted:
                 yield from self.add([child], style)
             elif (appearance := _appearance(child, style))[0] != "none":
                 parts.append((child, appearance[1]))
@@ -268,7 +283,7 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 
 def _place(
-    cells: list[tuple[Element, _Style]], row: int, taken_until: dict[int, int]
+    cells: list[tuple[Element, _Style]], row: int, taken_until: dict[int, int], levels_left: int
 ) -> _Steps[list[_Cell]]:
     """Give each cell of a row the first column that no cell from above reaches down into."""
     placed, column = [], 0
@@ -278,7 +293,7 @@ def _place(
         span = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
         if (height := _number(cell, "rowspan", 1)) > 1:
             taken_until.update(dict.fromkeys(range(column, column + span), row + height))
-        layout = _Layout()
+        layout = _Layout(levels_left)
         yield from layout.add(cell.children, style)
         placed.append(_Cell(column, span, layout.finish()))
         column += span
@@ -291,7 +306,7 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
         return [line.rstrip(" ") for row in rows for cell in row for line in cell.lines]
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for cell in cells:
-        needed = min(max(map(_width, cell.lines)), _WIDEST_ALIGNED_CELL) + _COLUMN_GAP
+        needed = min(max(map(_width, cell.lines)), _WIDEST_COLUMN) + _COLUMN_GAP
         end = cell.column + cell.span
         widths[end - 1] += max(0, needed - sum(widths[cell.column : end]))
     starts, lines = list(accumulate(widths, initial=0)), []
@@ -299,11 +314,13 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
         height = max((len(cell.lines) for cell in row), default=0)
         parts, reached = [[] for _ in range(height)], [0] * height
         for cell in row:
-            for number, line in enumerate(cell.lines):
-                gap = max(starts[cell.column] - reached[number], _COLUMN_GAP * bool(parts[number]))
-                parts[number] += [" " * gap, line]
-                reached[number] += gap + _width(line)
-        lines += ("".join(line).rstrip(" ") for line in parts)
+            start = starts[cell.column]
+            for number, line in filter(itemgetter(1), enumerate(cell.lines)):
+                overrun = parts[number] and reached[number] + _COLUMN_GAP > start
+                padding = "\n" + " " * start if overrun else " " * (start - reached[number])
+                parts[number] += [padding, line]
+                reached[number] = start + _width(line)
+        lines += (part.rstrip(" ") for line in parts for part in "".join(line).split("\n"))
     return lines
 
 

@@ -4,6 +4,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Set
+from itertools import islice
 
 
 def tags(names: str) -> frozenset[str]:
@@ -25,6 +26,11 @@ _RAW_TEXT = tags("iframe noembed noframes noscript script style xmp")
 _ESCAPABLE_TEXT = tags("textarea title")
 _FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _FOREIGN = tags("math svg")
+_HOLDS_HTML = tags("desc foreignobject mi mn mo ms mtext title")
+_ENDS_FOREIGN = HEADINGS | tags(
+    """b big blockquote br center code dd div dl dt em embed hr i img li listing menu meta nobr ol p
+    pre ruby s small span strike strong sub sup table tt u ul var"""
+)
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption tr")
 _SCOPE = CELLS | tags("applet button caption marquee object table template")
@@ -34,6 +40,8 @@ _STRUCTURE = BLOCKS | _SCOPE | _TABLE_PARTS
 _ITEM_SCOPE = _STRUCTURE - tags("address div p")
 # These only wrap or describe other elements, so the tree does without them.
 _IMPLIED = tags("colgroup head html body")
+# Browsers take so many open blocks out of formatting that ends too early, and no more.
+_ADOPTED_BLOCKS = 8
 
 # A start tag ends these open elements, unless one of the second set lies in between.
 _ENDS = {
@@ -137,8 +145,7 @@ class _TreeBuilder:
             self._prepare_table_for(tag)
         else:
             self._end_what_precedes(tag)
-        in_foreign = tag in _FOREIGN or self._open["svg"] or self._open["math"]
-        if tag in _VOID or is_empty and in_foreign:
+        if tag in _VOID or is_empty and (tag in _FOREIGN or self._in_foreign()):
             self._append(Element(tag, attributes))
             return False
         self._push(tag, attributes)
@@ -165,7 +172,12 @@ class _TreeBuilder:
         elif not self._close({tag}, _STRUCTURE) and tag in _FORMATTING:
             self._release(tag)
 
+    def _in_foreign(self) -> bool:
+        return bool(self._open["svg"] or self._open["math"])
+
     def _end_what_precedes(self, tag: str) -> None:
+        while tag in _ENDS_FOREIGN and self._in_foreign() and self._close(_FOREIGN, _HOLDS_HTML):
+            pass
         if tag in _ENDS:
             self._interrupted.pop(tag, None)
             self._close(*_ENDS[tag])
@@ -213,10 +225,20 @@ class _TreeBuilder:
         return True
 
     def _release(self, tag: str) -> None:
-        """End formatting that was opened outside the current block, and leave the block open."""
-        if depth := self._depth_of({tag}, _SCOPE):
-            self._stack[depth] = None
-            self._open[tag].pop()
+        """End formatting that was opened outside the current block, and leave the block open.
+
+        Its attributes pass to copies around the content so far, so they do not reach what follows.
+        """
+        if not (depth := self._depth_of({tag}, _SCOPE)):
+            return
+        attributes, self._stack[depth].attributes = self._stack[depth].attributes, {}
+        still_open = filter(None, islice(self._stack, depth, None)) if attributes else ()
+        for number, element in enumerate(islice(still_open, _ADOPTED_BLOCKS + 1)):
+            goes_on = element is not self._stack[-1] and number < _ADOPTED_BLOCKS
+            finished, copy = slice(-1 if goes_on else None), Element(tag, attributes)
+            copy.children, element.children[finished] = element.children[finished], [copy]
+        self._stack[depth] = None
+        self._open[tag].pop()
 
     def _resume_formatting(self) -> None:
         while self._interrupted:
@@ -236,4 +258,9 @@ class _TreeBuilder:
         return element
 
     def _append(self, node: Element | str) -> None:
-        self._stack[-1].children.append(node)
+        """Add to the current element, or ahead of the table if the node has no place in that."""
+        parent = self._stack[-1]
+        if parent.tag in _TABLE_FRAME and (isinstance(node, str) or node.tag not in _TABLE_PARTS):
+            self._stack[self._open["table"][-1] - 1].children.insert(-1, node)
+        else:
+            parent.children.append(node)
