@@ -3,11 +3,13 @@
 import hashlib
 import zlib
 from collections import Counter
+from html.parser import HTMLParser
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -69,10 +71,31 @@ def test_a_repeated_line_between_differing_lines_is_deleted(spark, tmp_path):
     assert bag(queries.deduplicated_lines(spark, str(tmp_path))) == Counter(expected)
 
 
-def test_page_texts_have_no_markup_left(spark, sample_dir):
-    texts = [row.text for row in queries.page_texts(spark, sample_dir).collect()]
-    assert len(texts) == pq.read_metadata(f"{sample_dir}/pages.parquet").num_rows
-    assert any(texts) and not any("</p>" in text or "margin:0" in text for text in texts)
+class PlainText(HTMLParser):
+    """The characters of a well-formed page outside its title, scripts and styles, and bullets."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.text, self._shown = "", True
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.text += "-" * (tag == "li")
+        self._shown = self._shown and tag not in ("noscript", "script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self._shown = self._shown or tag in ("noscript", "script", "style", "title")
+
+    def handle_data(self, data):
+        self.text += "".join(data.split()) * self._shown
+
+
+def test_page_texts_have_all_the_text_and_no_markup(spark, sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    expected = {page["page_id"]: PlainText(page["html"]).text for page in pages}
+    found = queries.page_texts(spark, sample_dir).collect()
+    assert {row.page_id: "".join(row.text.split()) for row in found} == expected
 
 
 def test_packed_pieces(spark, sample_dir, rows, packing_ids):
@@ -93,10 +116,15 @@ def test_bpe_round_trip(spark, sample_dir, rows):
     assert bag(queries.bpe_round_trip(spark, sample_dir)) == Counter(expected)
 
 
-def test_held_out_documents_get_their_language(spark, sample_dir):
-    truth = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    held_out = queries.document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")
-    assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.95
+def test_held_out_documents_get_their_language_whatever_their_label(spark, sample_dir, tmp_path):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    truth = {i: lang for i, lang in bag(docs, "doc_id", "lang") if zlib.crc32(b"%d" % i) % 5 == 0}
+    label = F.when(F.col("doc_id").isin(*truth), "scrambled").otherwise(F.col("lang"))
+    docs.withColumn("lang", label).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_languages(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in found if row.held_out} == set(truth)
+    assert all(row.lang_pred != "scrambled" and 0 <= row.score <= 1 for row in found)
+    assert sum(truth.get(row.doc_id) == row.lang_pred for row in found) >= 0.95 * len(truth)
 
 
 def test_simhash_components(spark, sample_dir, rows):
@@ -140,6 +168,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, packing_ids):
     assert packed == {doc_id: binary(packing_ids(text)) for doc_id, text in left.items()}
 
 
+def test_an_unlabelled_corpus_passes_the_language_stage_with_a_warning(spark):
+    docs = documents(spark, [(1, prose(1, 30)), (2, "日本語"), (3, "12345"), (4, None)])
+    with pytest.warns(UserWarning, match="no language was learned"):
+        kept = corpus_pipeline.filter_by_language(spark, docs, "")
+    assert bag(kept) == bag(docs.where("doc_id < 3"))
+
+
+def test_a_column_n_chars_that_holds_no_number_is_left_alone(spark):
+    docs = documents(spark, [(1, "a\nb"), (2, "a\nc")]).withColumn("n_chars", F.array("doc_id"))
+    changed = corpus_pipeline.dedup_lines(spark, docs, "").where("doc_id = 2").first()
+    assert (changed.text, changed.n_chars) == ("c", [2])
+
+
+@pytest.mark.filterwarnings("ignore:no language was learned")
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2], ids=["empty", "odd"])
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, texts):
     docs = documents(spark, [(n % 5 or None, text, "en") for n, text in enumerate(texts)])

@@ -7,6 +7,7 @@ that agree in both are one document and share its result.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 KEY = ["id", "tag"]
 
@@ -25,12 +26,12 @@ def keyed(docs: DataFrame) -> DataFrame:
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """The documents inside ``row``, with a new text wherever ``text`` is not null.
 
-    A column ``n_chars`` follows the change. A changed document with only white space left goes.
+    An int or long ``n_chars`` follows the change. A changed text with only white space left goes.
     """
     rows = rows.select("row", text.alias("new")).where(r"new IS NULL OR new RLIKE '\\S'")
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
     fields = rows.schema["row"].dataType
-    if "n_chars" in fields.names:
+    if "n_chars" in fields.names and fields["n_chars"].dataType in (IntegerType(), LongType()):
         length = F.length("new").cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
     return rows.select(row.alias("row")).select("row.*")

@@ -6,6 +6,7 @@ next word, so the sum is a product over words, and a task scores each distinct w
 have any length, as in scripts without spaces. Training is expectation maximisation.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +25,7 @@ from trisketch.plans.scratch import materialize
 
 UNDETERMINED = "und"
 
-# A model travels to every task and takes 0.4 MB per language for a vocabulary of 50,000 pieces.
-MAX_LANGUAGES = 1000
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class LanguageModel:
             by_language = known.flatten().to_numpy().reshape(-1, len(names)).T
             totals = np.array([np.add.reduceat(row[places], first_words) for row in by_language])
             posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-            has_letter = pc.match_substring_regex(texts, r"\p{L}")
+            has_letter = pc.match_substring_regex(texts, _LETTER)
             lang = pc.if_else(has_letter, names.take(totals.argmax(axis=0)), UNDETERMINED)
             score = pc.if_else(has_letter, posterior, 0.0)
             return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
@@ -70,24 +70,30 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, ranks_path: str, docs_per_language: int | None = 5000, steps: int = 4
+    labelled: DataFrame,
+    ranks_path: str,
+    docs_per_language: int | None = 5000,
+    steps: int = 4,
+    max_languages: int = 1000,
 ) -> LanguageModel:
     """Fit a model to the rows ``(text, lang)`` over the pieces of a byte-level rank file.
 
     Rows without a language or without a letter teach nothing. Of a language with more than
     ``docs_per_language`` rows, a sample of that expected size is taken; ``None`` takes them all.
+    A model travels to every task and takes 0.4 MB per language for 50,000 pieces, so more than
+    ``max_languages`` are refused.
     """
     require_positive(steps=steps)
     pieces = sorted({*read_ranks(ranks_path), *(bytes([byte]) for byte in range(256))})
     examples = labelled.where(F.col("lang") != UNDETERMINED).select("lang", "text")
-    sizes = dict(examples.groupBy("lang").count().head(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(examples.groupBy("lang").count().head(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     if docs_per_language is not None and sizes:
         shares = {lang: min(1.0, docs_per_language / size) for lang, size in sizes.items()}
         examples = examples.sampleBy("lang", shares, seed=0)
     counted = (
-        examples.where(F.col("text").rlike(r"\p{L}"))
+        examples.where(F.col("text").rlike(_LETTER))
         .mapInArrow(_count_words, "lang string, word binary, count long")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
@@ -104,7 +110,14 @@ def train_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose text gets a language with at least the given score."""
+    """The rows, unchanged, whose text gets a language with at least the given score.
+
+    A model that has learned nothing has no ground to reject a text. Then every row with a letter
+    stays, and a warning says so.
+    """
+    if not model.languages:
+        warnings.warn("no language was learned; only texts without a letter go", stacklevel=2)
+        return docs.where(F.col("text").rlike(_LETTER))
     guess = model.identify("text")
     return docs.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
 
