@@ -22,7 +22,10 @@ from trisketch.sources.tables import read_table, write_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and keep those that clearly have one."""
+    """Learn the languages from the labelled documents, and keep those that clearly have one.
+
+    If no document has a label, all that have a letter stay, with a warning.
+    """
     model = train_language_model(docs, vocabulary_path(MULTILINGUAL_RANKS))
     return keep_identified(in_long_tasks(docs), model)
 
