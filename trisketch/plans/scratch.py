@@ -22,6 +22,7 @@ from trisketch.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OBSERVATION_WAIT_SECONDS = 5
 
 _log = logging.getLogger(__name__)
@@ -57,17 +58,21 @@ def materialize(
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Save a frame in the shared folder, and free the shuffle files behind it at once.
+    """``materialize`` a frame, and free the shuffle files behind it at once.
 
     Spark would keep those until a garbage collection, so the shuffles of a job with several heavy
     steps would all lie on the executors' disks together.
     """
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_root(spark).path)
-    saved = frame.checkpoint()
-    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return saved
+    settings = frame.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES, None)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        return materialize(frame, "checkpoint").frame
+    finally:
+        if before is None:
+            settings.unset(_FREE_SHUFFLES)
+        else:
+            settings.set(_FREE_SHUFFLES, before)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
