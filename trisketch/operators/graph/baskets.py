@@ -1,8 +1,9 @@
 """The graph of items that share a basket, such as parts that were ordered together.
 
-A basket of n items is a clique of about n^2/2 edges, so as few of them as possible are listed.
-Items of one colour that lie in exactly the same baskets are interchangeable, and become one vertex
-with a ``weight``. The edges inside the largest basket are counted by formula.
+A basket of n items is a clique of about n^2/2 edges, so as few of them as possible are listed. An
+item's *home* is its largest basket. The items of one home are a clique, which is counted by formula,
+and only the edges between different homes are listed. Items of one colour that lie in exactly the
+same baskets are interchangeable, and first become one vertex with a ``weight``.
 """
 
 from pyspark.sql import DataFrame
@@ -14,110 +15,113 @@ from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.scratch import materialize
 
-# The whole graph and each colour class are counted together, as values of a ``scope`` column.
-_WHOLE_GRAPH = -1
-
 
 def copurchase_triangles(lines: DataFrame, coloring: Coloring) -> DataFrame:
     """One row ``(vertices, edges, triangles, estimate)`` for rows ``(basket, item)``.
 
     The three counts are exact, and the estimate is that of the colouring.
     """
-    rows = lines.selectExpr("basket", "bigint(item) AS item").dropna()
-    members = materialize(rows.distinct(), "members").frame
-    sizes = materialize(
-        members.groupBy("basket").count(), "sizes", largest="max(struct(count, basket))"
-    )
-    largest_size, largest = sizes.metrics["largest"] or (0, None)
-    in_largest = F.col("basket").eqNullSafe(largest)
+    members, crowded = _in_ranked_baskets(lines)
     vertices = materialize(
-        _merge_twins(members.withColumn("inside", in_largest), coloring),
-        "vertices",
-        merged="count_if(weight > 1)",
+        _merge_twins(members, coloring), "vertices", merged="count_if(weight > 1)"
     )
     popular = HotKeys(vertices.frame, ["item"], load="baskets")
-    seated = lookup(members.where(~in_largest), vertices, ["item"], popular, "inner")
-    crowded = HotKeys(sizes.frame.where(~in_largest), ["basket"], load="pow(count, 2)")
-    edges = materialize(_pairs(seated, crowded), "edges").frame
+    seated = lookup(members, vertices, ["item"], popular, "inner")
+    edges = materialize(_edges_between_homes(seated, crowded), "edges").frame
     weights = Sized(vertices.frame.where("weight > 1"), vertices.metrics["merged"])
-    in_cliques = vertices.frame.where(f"weight > 1 OR inside AND {largest_size > 1}")
     counts = add_up(
-        ["scope"],
-        _vertices_with_neighbors(in_cliques, edges),
-        _within_cliques(vertices.frame, coloring),
-        _between_two_cliques(edges, coloring),
-        _among_three_vertices(edges, weights, popular, coloring),
+        (),
+        _within_homes(vertices.frame, coloring),
+        _between_two_homes(edges, coloring),
+        _among_three_homes(edges, weights, popular, coloring),
     )
-    whole = f"scope = {_WHOLE_GRAPH}"
-    figures = counts.selectExpr(
-        *(f"if({whole}, {n}, 0) AS {n}" for n in ("vertices", "edges", "triangles")),
-        f"if({whole}, 0, triangles * {coloring.colors**2}) AS estimate",
-    )
-    return add_up((), figures)
+    estimate = f"sampled * {coloring.colors**2} AS estimate"
+    return counts.selectExpr("vertices", "edges", "triangles", estimate)
+
+
+def _in_ranked_baskets(lines: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """``(basket, count, item)`` with the baskets renumbered by rising size, and the crowded ones."""
+    rows = lines.selectExpr("basket AS name", "bigint(item) AS item").dropna()
+    members = materialize(rows.distinct(), "members").frame
+    by_size = members.groupBy("name").count().orderBy("count", "name")
+    baskets = materialize(by_size.withColumn("basket", F.monotonically_increasing_id()), "baskets")
+    ranked = lookup(members, baskets, ["name"], HotKeys(baskets.frame, ["name"], "count"), "inner")
+    crowded = HotKeys(baskets.frame, ["basket"], load="pow(count, 2)")
+    return materialize(ranked.drop("name"), "ranked").frame, crowded
 
 
 def _merge_twins(members: DataFrame, coloring: Coloring) -> DataFrame:
-    """``(item, weight, baskets, inside)``; a set of baskets is known by its size and 128 bits."""
-    marks = [F.expr(f"bit_xor(xxhash64({half}, basket)) AS mark_{half}") for half in (0, 1)]
-    items = members.groupBy("item").agg(
-        F.expr("count(*) AS baskets"), F.expr("any(inside) AS inside"), *marks
-    )
-    twins = items.groupBy("mark_0", "mark_1", "baskets", "inside", coloring.of("item"))
+    """``(item, weight, baskets, home, linked)``; a set of baskets is known by size and 128 bits."""
+    figures = {
+        "baskets": "count(*)",
+        "home": "max(basket)",
+        "linked": "max(count) > 1",
+        **{f"mark_{half}": f"bit_xor(xxhash64({half}, basket))" for half in (0, 1)},
+    }
+    items = members.groupBy("item").agg(*(F.expr(sql).alias(n) for n, sql in figures.items()))
+    twins = items.groupBy(*figures, coloring.of("item"))
     merged = twins.agg(F.expr("min(item) AS item"), F.expr("count(*) AS weight"))
-    return merged.select("item", "weight", "baskets", "inside")
+    return merged.select("item", "weight", "baskets", "home", "linked")
 
 
-def _pairs(seated: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The distinct edges whose ``src`` is outside the largest basket; ``dst`` may be ``inside``."""
-    outer = seated.where("NOT inside").selectExpr("basket", "item AS src", "weight AS src_weight")
-    other = seated.selectExpr("basket", "item AS dst", "weight AS dst_weight", "inside")
-    pairs = salted_join(outer, other, ["basket"], hot_left=crowded.test("basket"))
-    return pairs.where("inside OR src < dst").drop("basket").distinct()
+def _edges_between_homes(seated: DataFrame, crowded: HotKeys) -> DataFrame:
+    """The distinct edges with ``src_home < dst_home``. Items of one home never meet in the joins."""
 
+    def as_end(rows: DataFrame, end: str) -> DataFrame:
+        named = (f"{column} AS {end}_{column}" for column in ("weight", "home"))
+        return rows.selectExpr("basket", f"item AS {end}", *named)
 
-def _scoped(rows: DataFrame, coloring: Coloring, first: str, *others: str) -> DataFrame:
-    """Each row in the whole graph, and again in a colour class if its vertices are all in one."""
-    one_color = share_color_in_any([coloring], first, *others) if others else F.lit(True)
-    whole = F.lit(_WHOLE_GRAPH)
-    scopes = F.when(one_color, F.array(whole, coloring.of(first))).otherwise(F.array(whole))
-    return rows.withColumn("scope", F.explode(scopes))
+    guests, is_crowded = as_end(seated.where("basket < home"), "dst"), crowded.test("basket")
+    their_homes = guests.select("basket", "dst_home").distinct()
+    visits = salted_join(as_end(seated, "src"), their_homes, ["basket"], hot_left=is_crowded)
+    upward = visits.where("src_home < dst_home")
+    pairs = salted_join(upward, guests, ["basket", "dst_home"], hot_left=is_crowded)
+    return pairs.drop("basket").distinct()
 
 
-def _vertices_with_neighbors(in_cliques: DataFrame, edges: DataFrame) -> DataFrame:
-    ends = edges.selectExpr("stack(2, src, src_weight, dst, dst_weight) AS (item, weight)")
-    linked = stack(in_cliques.select("item", "weight"), ends).distinct()
-    return linked.selectExpr(f"{_WHOLE_GRAPH} AS scope", "weight AS vertices")
+def _within_homes(vertices: DataFrame, coloring: Coloring) -> DataFrame:
+    """The vertices, and what lies inside one home; ``sampled`` triangles have a single colour."""
 
+    def sizes(*keys) -> DataFrame:
+        return vertices.where("linked").groupBy(*keys).agg(F.expr("sum(weight) AS n"))
 
-def _within_cliques(vertices: DataFrame, coloring: Coloring) -> DataFrame:
-    """What lies inside the largest basket, or inside one weighted vertex outside of it."""
-    cliques = _scoped(vertices, coloring, "item").groupBy("scope", F.expr("if(inside, NULL, item)"))
-    return cliques.agg(F.expr("sum(weight) AS n")).selectExpr(
-        "scope",
-        "n * (n - 1) DIV 2 AS edges",
-        "cast(edges AS DECIMAL(19,0)) * (n - 2) DIV 3 AS triangles",
-    )
+    triples = f"cast({_pairs('n')} AS DECIMAL(19,0)) * (n - 2) DIV 3"
+    whole = ("n AS vertices", f"{_pairs('n')} AS edges", f"{triples} AS triangles")
+    by_color = sizes("home", coloring.of("item")).selectExpr(f"{triples} AS sampled")
+    return stack(sizes("home").selectExpr(*whole), by_color)
 
 
-def _between_two_cliques(edges: DataFrame, coloring: Coloring) -> DataFrame:
-    """The listed edges, and the triangles that have two corners in one of those cliques."""
-    reached = _scoped(edges, coloring, "src", "dst").groupBy(
-        "scope", "src", "src_weight", F.expr("if(inside, NULL, dst)")
-    )
-    return reached.agg(F.expr("sum(dst_weight) AS n")).selectExpr(
-        "scope", "src_weight * n AS edges", "edges * (src_weight + n - 2) DIV 2 AS triangles"
+def _between_two_homes(edges: DataFrame, coloring: Coloring) -> DataFrame:
+    """The listed edges, and the triangles of a vertex with two of its neighbours in another home."""
+    both_ends = """stack(2, src, src_weight, dst_home, dst_weight,
+        dst, dst_weight, src_home, src_weight) AS (vertex, weight, home, reached)"""
+    alike = F.expr(f"if({coloring.unites('src', 'dst')}, reached, 0)")
+    fans = (
+        edges.selectExpr("src", "dst", both_ends)
+        .groupBy("vertex", "weight", "home")
+        .agg(F.sum("reached").alias("n"), F.sum(alike).alias("alike"))
+        .selectExpr(
+            f"weight * {_pairs('n')} AS triangles", f"weight * {_pairs('alike')} AS sampled"
+        )
     )
+    return stack(edges.selectExpr("src_weight * dst_weight AS edges"), fans)
 
 
-def _among_three_vertices(
+def _among_three_homes(
     edges: DataFrame, weights: Sized, popular: HotKeys, coloring: Coloring
 ) -> DataFrame:
-    graph = OrientedGraph(_scoped(edges, coloring, "src", "dst"), ["scope"])
+    graph = OrientedGraph(edges)
     if not weights.rows:
-        # With all weights 1, the common neighbours need only be counted and not listed.
-        return graph.counts().drop("edges")
+        # With all weights 1, the common neighbours need only be counted.
+        tests = {"triangles": "true", "sampled": f"mark AND {coloring.unites('u', 'w')}"}
+        return graph.tally(coloring.unites("u", "v"), tests)
     found = graph.triangles().withColumn("triangles", F.lit(1).cast("long"))
     for corner in "uvw":
         weighed = lookup(found, weights.select(f"item AS {corner}", "weight"), [corner], popular)
         found = weighed.withColumn("triangles", F.expr("triangles * nvl(weight, 1)")).drop("weight")
-    return found.select("scope", "triangles")
+    sampled = F.when(share_color_in_any([coloring], "u", "v", "w"), F.col("triangles"))
+    return found.select("triangles", sampled.alias("sampled"))
+
+
+def _pairs(n: str) -> str:
+    return f"({n} * ({n} - 1) DIV 2)"
