@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, documents, id_order, python_steps
+from trisketch.llm.lcp_intervals import longest_earlier_matches
 from trisketch.llm.line_dedup import drop_repeated_lines, line_dedup_report, repeated_line_runs
 from trisketch.llm.suffix_array import suffix_array
 
@@ -41,6 +42,25 @@ def test_suffix_and_lcp_arrays_match_a_plain_sort(spark):
     assert [row.lcp for row in found] == shared
 
 
+@pytest.mark.parametrize(("min_length", "fan_in"), [(1, 3), (2, 32)])
+def test_longest_earlier_matches_equal_a_comparison_of_all_pairs(spark, min_length, fan_in):
+    rng = random.Random(fan_in)
+    suffixes = ["".join(rng.choices("ab", k=rng.randint(1, 9))) for _ in range(200)]
+    suffixes += ["c" * n for n in range(1, 50)] + ["d" * n for n in range(50, 0, -1)] + ["ee"] * 70
+    order = sorted(range(len(suffixes)), key=lambda origin: (suffixes[origin], rng.random()))
+
+    def shared(one, other):
+        return len(os.path.commonprefix([suffixes[one], suffixes[other]]))
+
+    rows = [(place, place and shared(order[place - 1], i), i) for place, i in enumerate(order)]
+    table = spark.createDataFrame(rows, "place long, lcp long, origin long")
+    found = longest_earlier_matches(table, min_length, fan_in).collect()
+    longest = [max((shared(i, j) for j in range(i)), default=0) for i in range(len(suffixes))]
+    expected = [(i, length) for i, length in enumerate(longest) if length >= min_length]
+    assert sorted((row.origin, row.matched) for row in found) == expected
+    assert all(source < i and shared(i, source) == length for i, length, source in found)
+
+
 @pytest.mark.parametrize(("session", "min_lines"), [("spark", 1), ("shuffling", 2), ("spark", 3)])
 def test_later_copies_go_and_nothing_else(request, session, min_lines):
     rng, lines = random.Random(min_lines), ["a", "b", "c", "é", "", " \t", "a "]
@@ -56,17 +76,24 @@ def test_later_copies_go_and_nothing_else(request, session, min_lines):
 
 
 ROWS = [(1, "intro\na\nb\nc"), (2, "a\n\nb\nc\nown"), (3, "a\nb\nc\n"), (4, "c\nb"), (5, None)]
+RUN = ("id", "line", "end_line", "run_lines", "source_id", "source_line")
+
+
+def test_runs_are_maximal_and_name_an_earlier_copy(spark):
+    first, second = sorted(bag(repeated_line_runs(documents(spark, ROWS), min_lines=2), *RUN))
+    assert first == (2, 0, 4, 3, 1, 1)
+    assert second in [(3, 0, 4, 3, 1, 1), (3, 0, 4, 3, 2, 0)]
 
 
-def test_runs_are_maximal_and_name_their_first_copy(spark):
-    runs = repeated_line_runs(documents(spark, ROWS)).where("line = 0")
-    columns = ("id", "end_line", "run_lines", "copies", "first_id")
-    assert sorted(bag(runs, *columns)) == [(2, 4, 3, 3, 1), (3, 4, 3, 3, 1)]
+def test_a_run_stays_whole_although_its_lines_occur_elsewhere_too(spark):
+    rows = [(1, "a\nx\nb\ny"), (2, "a\nb\nc"), (3, "c\nd"), (4, "own\na\nb\nc\nd")]
+    runs = repeated_line_runs(documents(spark, rows)).where("id = 4")
+    assert sorted(bag(runs, *RUN)) == [(4, 1, 4, 3, 2, 0), (4, 3, 5, 2, 3, 0)]
 
 
 def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     docs = documents(spark, ROWS)
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, min_lines=2)
     assert kept.dtypes == docs.dtypes
     expected = [(*ROWS[0], None, 11), (2, "own", None, 3), (*ROWS[3], None, 3), (5, *[None] * 3)]
     assert bag(kept) == Counter((*row, *CLASHING) for row in expected)

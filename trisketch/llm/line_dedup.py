@@ -1,9 +1,9 @@
 """Delete later copies of repeated runs of lines, in built-in functions only.
 
 Each distinct line gets an id, and the documents become sequences of ids. A line that occurs once
-can be in no repeat, so only the stretches of repeated lines enter the suffix array. There, an
-interval of suffixes whose neighbours share ``min_lines`` or more is one repeated run, which is as
-long as the interval's least LCP. Its first copy stays and the others are deleted.
+can be in no repeat, so only the stretches of repeated lines enter the suffix array. Its nested LCP
+intervals give each line the longest run from there that also begins at an earlier place. The runs
+that lie inside no other are the maximal later copies, and they are deleted.
 
 So a line goes exactly if it lies in ``min_lines`` consecutive lines that also begin at an earlier
 place: in a document with a smaller id, or higher up in the same one. A null id counts as the
@@ -16,43 +16,42 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.llm.documents import KEY, keyed, with_text
-from trisketch.llm.prefix_sums import with_prefix_sum
+from trisketch.llm.lcp_intervals import longest_earlier_matches
 from trisketch.llm.suffix_array import suffix_array
 from trisketch.plans.joins import HotKeys, Sized, lookup
 from trisketch.plans.scratch import materialize
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """``(id, tag, line, end_line, run_lines, copies, first_id)`` for each later copy of a run.
+def repeated_line_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+    """``(id, tag, line, end_line, run_lines, source_id, source_line)`` per maximal later copy.
 
     The copy covers the lines from ``line`` up to but not including ``end_line``, counted from 0.
-    It has ``run_lines`` lines that are not blank, the most that all ``copies`` have in common.
+    Its ``run_lines`` lines that are not blank also begin at the source, an earlier place. With one
+    more line at either end they would begin at none. Copies from different sources may overlap.
     """
     require_positive(min_lines=min_lines)
     lines = materialize(_repeated_stretches(docs, min_lines), "lines").frame
-    suffixes = suffix_array(lines.select("sequence", "position", "length", "symbol"))
-    suffixes = materialize(suffixes.join(lines, ["sequence", "position"]), "sorted").frame
-    opens = (F.col("lcp") < min_lines).cast("long")
-    members = with_prefix_sum(suffixes, ["place"], opens, "opened")
-    members = members.withColumn("interval", F.col("opened") + opens)
-    origin = F.struct(*KEY, "line")
-    summary = members.groupBy("interval").agg(
-        F.min(origin).alias("first"),
-        F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("run_lines"),
-        F.count("*").alias("copies"),
-    )
-    runs = materialize(summary.where("copies > 1"), "runs")
-    crowded = HotKeys(runs.frame, ["interval"], "copies")
-    later = lookup(members, runs, ["interval"], crowded, "inner").where(origin != F.col("first"))
+    at = ["sequence", "position"]
+    suffixes = suffix_array(lines.select(*at, "length", "symbol")).join(lines, at)
+    suffixes = suffixes.select("place", "lcp", F.struct(*KEY, "line", *at).alias("origin"))
+    matches = longest_earlier_matches(materialize(suffixes, "sorted").frame, min_lines)
+    # A match never ends before the one above it, so it lies inside another only if they end alike.
     return (
-        later.withColumn("position", F.expr("position + run_lines - 1"))
-        .drop("end_line")
-        .join(lines.select("sequence", "position", "end_line"), ["sequence", "position"])
-        .selectExpr(*KEY, "line", "end_line", "run_lines", "copies", "first.id AS first_id")
+        matches.groupBy("origin.sequence", F.expr("origin.position + matched - 1 AS position"))
+        .agg(F.min(F.struct("origin.line", "matched", "source")).alias("run"))
+        .join(lines.select(*at, *KEY, "end_line"), at)
+        .selectExpr(
+            *KEY,
+            "run.line",
+            "end_line",
+            "run.matched AS run_lines",
+            "run.source.id AS source_id",
+            "run.source.line AS source_line",
+        )
     )
 
 
-def line_dedup_report(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def line_dedup_report(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` for every row: what is left, and the line counts.
 
     A null text stays null and has no lines. Repeated rows each get the result of their document.
@@ -65,7 +64,7 @@ def line_dedup_report(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """The documents with all their columns and without the later copies; emptied ones go."""
     return with_text(_cut(docs, min_lines), F.array_join("kept", "\n"))
 
