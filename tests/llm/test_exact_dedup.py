@@ -84,6 +84,24 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, mon
     assert bag(job.groups()) == expected_groups(LATER + LATER)
 
 
+def test_only_the_first_hit_of_a_digest_reads_its_source_file(spark, tmp_path):
+    deliveries = [[(1, "often"), (2, "once")], [(3, "often")], [(4, "often"), (5, "new")]]
+    files_read = []
+    for rows in deliveries:
+        job = deliver(spark, tmp_path, rows)
+        files_read.append(set())
+
+        def noting(files, fetch=job._fetch):
+            files_read[-1].update(file for (file,) in files.collect())
+            return fetch(files)
+
+        job._fetch = noting
+        job.run()
+    source = job.decisions().where("doc_id = 1").first().file
+    assert [source in files for files in files_read] == [False, True, False]
+    assert bag(job.groups()) == expected_groups(sum(deliveries, []))
+
+
 def test_a_table_may_be_divided_into_folders(spark, tmp_path):
     rows = [(*row, lang) for row in LATER for lang in ("en", "a b/c", None)]
     documents(spark, rows).write.parquet(str(tmp_path / "docs"), partitionBy="lang")

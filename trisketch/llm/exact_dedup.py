@@ -3,7 +3,10 @@
 The state lives in RocksDB and never expires. For each digest it retains the id and the locator
 (file and row) of the first document that had it, but no text. Rows are combined by digest before
 they reach the state, so a group of copies costs one row per task. When a digest is hit again, both
-texts are fetched and compared in full, so even a digest collision merges nothing.
+texts are compared in full, so even a digest collision merges nothing.
+
+Only a digest's first hit follows the locator to the source. It saves the text in a table that is
+divided by digest, of which later hits open just their own buckets.
 """
 
 from collections.abc import Callable
@@ -12,15 +15,17 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
+from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching, salted_join
 from trisketch.plans.scratch import materialize, scratch_scope
-from trisketch.sources.filesystem import OwnFolder, glob_escaped, list_names
-from trisketch.sources.tables import no_rows
+from trisketch.sources.filesystem import glob_escaped
+from trisketch.streaming.sink import EpochTable, Layout
 from trisketch.streaming.state import ON_DISK
 
 _UNREGISTERED_SETTINGS = ("spark.trisketch.", "spark.sql.streaming.stateStore.rocksdb.")
 _LOCATOR = ["file", "row"]
 _DECISION = "doc_id long, file string, row long, digest string, first_id long, variant string"
+_SAVED_TEXT = "digest string, first_id long, first_text string, bucket int"
+_BUCKET = "int(pmod(xxhash64(digest), 64))"
 
 
 def normalized(text: Column | str) -> Column:
@@ -33,9 +38,9 @@ def normalized(text: Column | str) -> Column:
 class ExactDedupStream:
     """Groups the documents at ``source`` by their normalized text, as their files arrive.
 
-    ``folder`` keeps the state and the decisions; running again with the same folder takes up only
-    the new files. Files must stay as they are, because hits read them again. Other columns than
-    ``doc_id`` and ``text`` are ignored.
+    ``folder`` keeps the state, the decisions and the saved texts; running again with the same
+    folder takes up only the new files. Files must stay as they are, because first hits read them
+    again. Other columns than ``doc_id`` and ``text`` are ignored.
     """
 
     def __init__(
@@ -49,6 +54,8 @@ class ExactDedupStream:
         self._spark, self._source, self._folder = spark, source, folder
         self._digest, self._bytes_per_batch = digest, bytes_per_batch
         self._schema = spark.read.parquet(source).select("doc_id", "text").schema
+        self._decisions = EpochTable(spark, f"{folder}/decisions", Layout(_DECISION))
+        self._texts = EpochTable(spark, f"{folder}/texts", Layout(_SAVED_TEXT, ("bucket",)))
 
     def run(self) -> None:
         """Take in the files that have arrived, and stop."""
@@ -90,11 +97,7 @@ class ExactDedupStream:
         ``first_id`` is the first document that came with this digest. ``variant`` is null if the
         row has that document's text, and is the row's own text after a collision.
         """
-        names = list_names(self._spark, f"{self._folder}/decisions")
-        paths = [f"{self._folder}/decisions/{name}" for name in names if name.isdigit()]
-        if not paths:
-            return no_rows(self._spark, _DECISION)
-        return self._spark.read.schema(_DECISION).parquet(*paths)
+        return self._decisions.through(self._decisions.last_epoch()).drop("epoch")
 
     def groups(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, text_sha256)`` for each row taken in so far.
@@ -136,9 +139,11 @@ class ExactDedupStream:
 
     @scratch_scope()
     def _record(self, changes: DataFrame, batch_id: int) -> None:
+        is_hit = "digest IS NOT NULL AND seen > 1"
+        buckets = f"collect_set(if({is_hit}, {_BUCKET}, NULL))"
         # The changes are read even for a batch that is replayed, because that commits the state.
-        stored = materialize(changes, "changes", hits="count_if(digest IS NOT NULL AND seen > 1)")
-        if str(batch_id) in list_names(self._spark, f"{self._folder}/decisions"):
+        stored = materialize(changes, "changes", hits=f"count_if({is_hit})", buckets=buckets)
+        if batch_id <= self._decisions.last_epoch():
             return
         changes = self._spark.read.schema(changes.schema).parquet(stored.folder.path)
         decided = changes.where("digest IS NOT NULL AND seen = 1").selectExpr(
@@ -150,22 +155,34 @@ class ExactDedupStream:
             "string(NULL) AS variant",
         )
         if stored.metrics["hits"]:
-            hits = Sized(changes.where("digest IS NOT NULL AND seen > 1"), stored.metrics["hits"])
+            hits = Sized(changes.where(is_hit), stored.metrics["hits"])
+            self._save_first_texts(hits, stored.metrics["buckets"], batch_id)
+            firsts = rows_matching(self._saved_texts(stored.metrics["buckets"]), hits, ["digest"])
             arrived = self._fetch(changes.where("digest IS NULL").select("file"))
-            decided = decided.unionByName(self._verify(arrived, hits))
-        unfinished = OwnFolder(self._spark, f"{self._folder}/decisions", "unfinished")
-        decided.write.parquet(unfinished.path)
-        unfinished.publish(f"{self._folder}/decisions/{batch_id}")
-
-    def _verify(self, arrived: DataFrame, hits: Sized) -> DataFrame:
-        """Compare the rows that hit a digest with the text that its locator points to."""
-        locators = hits.select("first.file AS file", "first.row AS row", "digest")
-        firsts = (
+            decided = decided.unionByName(self._verify(arrived, hits, firsts))
+        self._decisions.write(decided, batch_id)
+
+    def _saved_texts(self, buckets: list[int]) -> DataFrame:
+        saved = self._texts.through(self._texts.last_epoch())
+        return saved.where(F.col("bucket").isin(buckets)).drop("bucket", "epoch")
+
+    def _save_first_texts(self, hits: Sized, buckets: list[int], batch_id: int) -> None:
+        """Follow the locators of the digests that are hit for the first time."""
+        unsaved = hits.frame.join(self._saved_texts(buckets), "digest", "left_anti")
+        locators = materialize(unsaved.select("first.file", "first.row", "digest"), "locators")
+        if not locators.rows:
+            return
+        texts = (
             self._fetch(locators.frame.select("file"))
             .drop("digest")
             .join(locators.join_side(), _LOCATOR)
             .selectExpr("digest", "doc_id AS first_id", "plain AS first_text")
+            .withColumn("bucket", F.expr(_BUCKET))
         )
+        self._texts.write(texts.hint("rebalance", "bucket"), batch_id)
+
+    def _verify(self, arrived: DataFrame, hits: Sized, firsts: DataFrame) -> DataFrame:
+        """Compare the rows that hit a digest with the first text that had it."""
         crowded = HotKeys(hits.frame, ["digest"], "seen")
         suspects = lookup(arrived, hits.select("digest"), ["digest"], crowded, "left_semi")
         # Whole texts have no size bound, so they are never broadcast.
