@@ -59,6 +59,26 @@ def test_every_finite_embedding_is_a_candidate(spark, tmp_path):
     assert bag(nearest_embeddings(spark, str(tmp_path))) == Counter(expected)
 
 
+def test_components_beyond_64_bits_keep_their_sign_and_value(spark):
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [2.0**70, -(2.0**70), 7.0]), (2, [1.0, 2.0, 3.0])]
+    vectors = spark.createDataFrame([*rows, (3, [2.0**70])], "vec_id long, vector array<double>")
+    asks = F.col("vec_id") == 0
+    assert bag(top_inner_products(vectors.where("vec_id < 3"), asks, 1)) == {(0, 1, 1, 7): 1}
+    with pytest.raises(OverflowError):
+        top_inner_products(vectors, asks, 1)
+
+
+def test_clustered_vectors_are_searched_in_few_of_the_shards(spark, caplog):
+    rng = np.random.default_rng(4)
+    centers = rng.choice([-300, 300], (12, 16))
+    vectors = rng.permutation(np.repeat(centers, 100, 0) + rng.integers(-20, 20, (1200, 16)))
+    rows = list(enumerate(vectors.tolist()))
+    with caplog.at_level("INFO", "trisketch.llm.vector_search"):
+        assert search(spark, rows, 5, shard_rows=70) == all_pairs(rows, 5)
+    scored, pairs = next(r.args for r in caplog.records if r.msg.startswith("scored"))
+    assert 0 < scored < pairs / 3
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(1, [1]), (2, [1])], [(0, [1]), (1, [-4])]])
 def test_fewer_candidates_than_asked_for(spark, rows):
     assert search(spark, rows, 5) == all_pairs(rows, 5)

@@ -1,6 +1,8 @@
 """Exact largest inner products in one shard of integer vectors, by ball-tree branch and bound."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,14 +26,30 @@ class Ball:
     children: tuple["Ball", ...]
 
 
+class Shape(NamedTuple):
+    """All that building a tree finds out: the order of the rows, and the balls, parents first."""
+
+    rows: np.ndarray
+    centers: np.ndarray
+    radii: np.ndarray
+
+
 class BallTree:
-    """A tree over the rows of a matrix. Of rows with equal scores, the earlier one is better."""
+    """A tree over the rows of a matrix. Of rows with equal scores, the earlier one is better.
 
-    def __init__(self, vectors: np.ndarray, leaf_rows: int = _LEAF_ROWS) -> None:
+    Given the ``shape`` of an earlier tree over the same rows, nothing is built again.
+    """
+
+    def __init__(
+        self, vectors: np.ndarray, leaf_rows: int = _LEAF_ROWS, shape: Shape | None = None
+    ) -> None:
         self._leaf_rows = leaf_rows
-        self.rows = np.arange(len(vectors))
-        self.root = self._build(vectors.astype(np.float64), 0, len(vectors))
-        self.vectors = vectors[self.rows]
+        if shape is None:
+            rows = np.arange(len(vectors))
+            centers, radii = zip(*self._build(vectors.astype(np.float64), rows))
+            shape = Shape(rows, np.array(centers), np.array(radii))
+        self.shape, self.rows, self.vectors = shape, shape.rows, vectors[shape.rows]
+        self.root = self._link(zip(shape.centers, shape.radii), 0, len(vectors))
 
     def search(
         self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: np.ndarray
@@ -42,19 +60,23 @@ class BallTree:
         search.visit(self.root, everyone, search.bounds(self.root, everyone))
         return search
 
-    def _build(self, vectors: np.ndarray, first: int, end: int) -> Ball:
-        points = vectors[self.rows[first:end]]
+    def _build(self, vectors: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """The centre and radius of each ball over these rows, which are put in order in place."""
+        points = vectors[rows]
         center = points.mean(axis=0)
         distances = np.linalg.norm(points - center, axis=1)
-        radius = distances.max() + _SLACK * (distances.max() + np.linalg.norm(center))
-        if end - first <= self._leaf_rows:
-            return Ball(first, end, center, radius, ())
-        pole = points[distances.argmax()]
-        axis = points[np.linalg.norm(points - pole, axis=1).argmax()] - pole
-        self.rows[first:end] = self.rows[first:end][np.argsort(points @ axis, kind="stable")]
-        middle = (first + end) // 2
-        halves = (self._build(vectors, first, middle), self._build(vectors, middle, end))
-        return Ball(first, end, center, radius, halves)
+        yield center, distances.max() + _SLACK * (distances.max() + np.linalg.norm(center))
+        if len(rows) > self._leaf_rows:
+            pole = points[distances.argmax()]
+            axis = points[np.linalg.norm(points - pole, axis=1).argmax()] - pole
+            rows[:] = rows[np.argsort(points @ axis, kind="stable")]
+            yield from self._build(vectors, rows[: len(rows) // 2])
+            yield from self._build(vectors, rows[len(rows) // 2 :])
+
+    def _link(self, balls: Iterator[tuple[np.ndarray, float]], first: int, end: int) -> Ball:
+        (center, radius), middle = next(balls), (first + end) // 2
+        halves = ((first, middle), (middle, end)) if end - first > self._leaf_rows else ()
+        return Ball(first, end, center, radius, tuple(self._link(balls, *half) for half in halves))
 
 
 class Search:

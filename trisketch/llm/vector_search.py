@@ -1,28 +1,37 @@
 """Exact top-k inner-product search of many queries against all vectors.
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. A task builds a
-shard's ball tree and takes a block through it. Shards are searched in waves that double in size.
-After each wave a query's k-th best score so far is shared with the next shards, which then skip
-every ball that cannot reach it. A wave opens only the one or two folders that hold its shards.
+The vectors are cut into shards of similar length and direction, and each shard's ball tree is built
+once and stored with it. A query first searches its own shard, and then the others in waves that
+double in size. Its k-th best score so far is shared with each wave: it is sent only to the shards
+whose root ball can reach that score, and skips every ball there that cannot. A wave opens only the
+one or two folders that hold its shards, and takes the queries through them in bounded blocks.
 """
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.ball_tree import NO_SCORE, SCORE_LIMIT, BallTree
+from trisketch.llm.ball_tree import NO_SCORE, SCORE_LIMIT, BallTree, Shape
+from trisketch.llm.prefix_sums import with_prefix_sum
+from trisketch.plans.joins import Sized
 from trisketch.plans.scratch import Stored, materialize
 
-# Each query is sent to every shard of a wave, so this bounds the shuffle of one wave.
+# A query may be sent to every shard of a wave, so this bounds the shuffle of one wave.
 _MAX_WAVE = 64
 _MATCH = "query long, query_id long, row long, vec_id long, score long"
+_MEETING = ["shard", "block"]
+_NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+
+_log = logging.getLogger(__name__)
 
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
@@ -50,6 +59,7 @@ def top_inner_products(
     smaller id. A shorter vector is padded with zeros. Rows that share an id are separate queries
     and candidates. A row takes no part if its id, its vector or a component is null. Scores are
     exact, and ``OverflowError`` is raised if one that belongs in the result does not fit a long.
+    The share of all pairs that had to be scored is logged.
     """
     require_positive(k=k, shard_rows=shard_rows, block_rows=block_rows)
     usable = vectors.select(F.col("vec_id").cast("long"), "vector", is_query.alias("asks")).where(
@@ -57,64 +67,118 @@ def top_inner_products(
     )
     numbered = usable.withColumn("row", F.monotonically_increasing_id())
     stored = materialize(numbered, "vectors", asking="count_if(asks)")
-    shards = max(1, math.ceil(stored.rows / shard_rows))
-    blocks = max(1, math.ceil(stored.metrics["asking"] / block_rows))
-    dealt = stored.frame.drop("asks").selectExpr("*", f"pmod(xxhash64(row), {shards}) AS shard")
-    by_folder = dealt.withColumn("folder", F.expr(f"shard DIV {_MAX_WAVE}"))
-    candidates = materialize(by_folder.hint("rebalance", "folder"), "shards", ["folder"])
-    queries = stored.frame.where("asks").selectExpr(
-        "row AS query",
-        "vec_id AS query_id",
-        "vector AS wanted",
-        f"pmod(xxhash64(row), {blocks}) AS block",
-    )
-    best: Stored | None = None
-    searched = 0
-    while searched < shards:
-        wave = range(searched, min(shards, searched + min(searched + 1, _MAX_WAVE)))
-        found = _search_wave(candidates.frame, _with_floors(queries, best, k), wave, blocks, k)
-        earlier, searched = best, wave.stop
-        found = found.unionByName(earlier.frame.drop("rank")) if earlier else found
-        order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
-        ranked = found.withColumn("rank", F.row_number().over(order))
-        too_large = f"count_if(abs(score) = {SCORE_LIMIT})"
-        best = materialize(ranked.where(F.col("rank") <= k), "best", too_large=too_large)
-        if earlier:
-            earlier.discard()
+    trees = _store_trees(stored.frame, shard_rows)
     stored.discard()
-    candidates.discard()
+    blocks = max(1, math.ceil(stored.metrics["asking"] / block_rows))
+    asking = trees.frame.where("asks").withColumn("norm", F.expr(_NORM))
+    asking = asking.select("row", "vec_id", "vector", "norm", "shard")
+    queries = materialize(asking.toDF("query", "query_id", "wanted", "norm", "home"), "queries")
+    roots = materialize(trees.frame.where("slot = 0").select("shard", "center", "radius"), "roots")
+    scored = vectors.sparkSession.sparkContext.accumulator(0)
+    search = _searcher(k, scored)
+    at_home = queries.frame.selectExpr("*", "bigint(NULL) AS floor").groupBy("home")
+    best = _keep_best(trees.frame.groupBy("shard").cogroup(at_home).applyInArrow(search, _MATCH), k)
+    for wave in _waves(roots.rows):
+        floors = best.frame.where(F.col("rank") == k).selectExpr("query", "score AS floor")
+        visits = _visits(queries.frame.join(floors, "query", "left"), roots.frame, wave, blocks)
+        found = _search_wave(trees.frame, visits, wave, search)
+        earlier, best = best, _keep_best(found.unionByName(best.frame.drop("rank")), k)
+        earlier.discard()
+    for table in (trees, roots, queries):
+        table.discard()
+    _log.info("scored %d of %d pairs", scored.value, stored.rows * stored.metrics["asking"])
     if best.metrics["too_large"]:
         raise OverflowError(f"{best.metrics['too_large']} of the best scores exceed 64 bits")
     return best.frame.select("query_id", "rank", "vec_id", "score")
 
 
-def _with_floors(queries: DataFrame, best: Stored | None, k: int) -> DataFrame:
-    if best is None:
-        return queries.withColumn("floor", F.lit(None).cast("long"))
-    floors = best.frame.where(F.col("rank") == k).selectExpr("query", "score AS floor")
-    return queries.join(floors, "query", "left")
+def _store_trees(vectors: DataFrame, shard_rows: int) -> Stored:
+    """The vectors by ``shard``: long ones first, and those with the same signs together."""
+    keys = vectors.selectExpr(
+        "row",
+        f"-rint(log2({_NORM})) AS shortness",
+        "aggregate(slice(vector, 1, 62), 0L, (bits, x) -> 2 * bits + int(x > 0)) AS signs",
+    )
+    placed = with_prefix_sum(keys, ["shortness", "signs", "row"], F.lit(1), "place")
+    dealt = vectors.join(placed.selectExpr("row", f"place DIV {shard_rows} AS shard"), "row")
+    given = (f"{name} {kind}" for name, kind in dealt.dtypes)
+    schema = ", ".join([*given, "slot long, member long, center array<double>, radius double"])
+    trees = dealt.groupBy("shard").applyInArrow(_with_shape, schema)
+    by_folder = trees.withColumn("folder", F.expr(f"shard DIV {_MAX_WAVE}"))
+    return materialize(by_folder.hint("rebalance", "folder"), "trees", ["folder"])
+
+
+def _with_shape(shard: pa.Table) -> pa.Table:
+    """A shard with its tree's ``Shape`` as further columns, so that the root lies in ``slot`` 0."""
+    shard = shard.sort_by([("vec_id", "ascending"), ("row", "ascending")])
+    shape = BallTree(_matrix(shard["vector"])).shape
+    no_ball = [None] * (len(shard) - len(shape.radii))
+    return pa.table(
+        dict(zip(shard.column_names, shard.columns))
+        | {
+            "slot": np.arange(len(shard)),
+            "member": shape.rows,
+            "center": pa.array([*shape.centers, *no_ball], pa.list_(pa.float64())),
+            "radius": pa.array([*shape.radii, *no_ball], pa.float64()),
+        }
+    )
+
+
+def _stored_tree(shard: pa.Table) -> BallTree:
+    centers, radii = _matrix(shard["center"].drop_null()), shard["radius"].drop_null().to_numpy()
+    shape = Shape(shard["member"].to_numpy(), centers, radii)
+    return BallTree(_matrix(shard["vector"]), shape=shape)
 
 
-def _search_wave(
-    candidates: DataFrame, queries: DataFrame, wave: range, blocks: int, k: int
-) -> DataFrame:
-    in_folders = F.col("folder").between(wave[0] // _MAX_WAVE, wave[-1] // _MAX_WAVE)
-    held = candidates.where(in_folders & F.col("shard").between(wave[0], wave[-1]))
-    held = held.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-    asking = queries.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS shard")
-    meetings = held.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-    return meetings.applyInArrow(_searcher(k), _MATCH)
+def _waves(shards: int) -> Iterator[range]:
+    searched = 0
+    while shards > 1 and searched < shards:
+        wave = range(searched, min(shards, searched + min(searched + 4, _MAX_WAVE)))
+        yield wave
+        searched = wave.stop
+
+
+def _keep_best(found: DataFrame, k: int) -> Stored:
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return materialize(ranked, "best", too_large=f"count_if(abs(score) = {SCORE_LIMIT})")
+
+
+def _visits(queries: DataFrame, roots: DataFrame, wave: range, blocks: int) -> DataFrame:
+    """Each query, in its ``block``, for every other ``shard`` of a wave that can reach its floor."""
+    balls = Sized(roots.where(F.col("shard").between(wave[0], wave[-1])), len(wave))
+    products = "zip_with(wanted, center, (x, y) -> coalesce(x * y, 0D))"
+    may_reach = f"isnan(bound - bound) OR greatest(bound, -{SCORE_LIMIT}D) >= floor"
+    return (
+        queries.selectExpr("*", f"explode(sequence({wave[0]}L, {wave[-1]}L)) AS shard")
+        .where("shard <> home")
+        .join(balls.join_side(), "shard")
+        .selectExpr("*", f"aggregate({products}, norm * radius, (sum, x) -> sum + x) AS sum")
+        # A generator runs once per row, whereas a projection is repeated inside the filter.
+        .selectExpr("*", "explode(array(sum)) AS bound")
+        .where(f"floor IS NULL OR {may_reach}")
+        .withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
+        .select(*_MEETING, "query", "query_id", "wanted", "floor")
+    )
+
+
+def _search_wave(trees: DataFrame, visits: DataFrame, wave: range, search: Callable) -> DataFrame:
+    held = trees.where(F.col("folder").between(wave[0] // _MAX_WAVE, wave[-1] // _MAX_WAVE))
+    meetings = materialize(visits.select(_MEETING).distinct(), "meetings")
+    copies = held.join(meetings.join_side(), "shard")
+    return copies.groupBy(_MEETING).cogroup(visits.groupBy(_MEETING)).applyInArrow(search, _MATCH)
 
 
-def _searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _searcher(k: int, scored: Accumulator) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         asker = place = scores = np.zeros(0, np.int64)
-        shard = shard.sort_by([("vec_id", "ascending"), ("row", "ascending")])
+        shard = shard.sort_by("slot")
         if len(shard) and len(block):
-            both = _matrix(pa.chunked_array(shard["vector"].chunks + block["wanted"].chunks))
+            tree = _stored_tree(shard)
+            wanted = _matrix(block["wanted"], width=tree.vectors.shape[1])
             own_rows = pd.Index(shard["row"].to_numpy()).get_indexer(block["query"].to_numpy())
-            floors = block["floor"].fill_null(NO_SCORE).to_numpy()
-            found = BallTree(both[: len(shard)]).search(both[len(shard) :], k, floors, own_rows)
+            found = tree.search(wanted, k, block["floor"].fill_null(NO_SCORE).to_numpy(), own_rows)
+            scored.add(found.scored)
             asker, rank = np.nonzero(found.scores != NO_SCORE)
             place, scores = found.rows[asker, rank], found.scores[asker, rank]
         return pa.table(
@@ -126,8 +190,9 @@ def _searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return search
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """One row per vector, padded with zeros or cut to ``width``, by default that of the longest."""
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=width or 0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix[:, :width]
