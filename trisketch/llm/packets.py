@@ -1,6 +1,7 @@
 """Shuffle many small records as few rows: one row of arrays for each destination."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -13,6 +14,11 @@ def packet_schema(records: str) -> str:
     return ", ".join(["destination long", *(f"{name} array<{kind}>" for name, kind in fields)])
 
 
+def home(keys: np.ndarray, destinations: int) -> np.ndarray:
+    """The destination at which equal keys meet."""
+    return (pd.util.hash_array(keys) % destinations).astype(np.int64)
+
+
 def pack(records: pa.Table, destinations: np.ndarray) -> pa.Table:
     """The packets that take each record to its destination."""
     narrowest = np.min_scalar_type(destinations.max(initial=0))

@@ -7,6 +7,7 @@ text is empty and a null id counts as the largest; documents with equal ids neve
 The texts are dealt into shards of a few megabytes, long ones in overlapping segments. Then:
 
 1. Each shard reports the hashes of its windows' anchors, and learns which ones other shards have.
+   The reports are combined in a tree, so no task hears from all shards.
 2. Each shard sorts the suffixes at its own repeated anchors, which settles the copies inside it.
    A window that is still open is sent on only if another shard has its anchor.
 3. The suffixes that were sent meet by anchor and are sorted again.
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
+from trisketch.llm.anchor_census import AnchorCensus
 from trisketch.llm.anchored_windows import Windows
 from trisketch.llm.arrays import bounded_slices, changes, flat_bytes
 from trisketch.llm.documents import KEY, keyed, with_text
-from trisketch.llm.packets import pack, packet_schema, unpack
+from trisketch.llm.packets import home, pack, packet_schema, unpack
 from trisketch.llm.texts import BATCH_BYTES
 from trisketch.plans.joins import HotKeys, lookup, salted_join
 from trisketch.plans.scratch import checkpoint, materialize
@@ -74,14 +76,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
 
 def _find_spans(texts: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
     segments, shards = _deal(texts, windows.length, shard_bytes)
-    crowd = max(2, shard_bytes >> 9)
-    anchors = segments.groupBy("shard").applyInArrow(
-        lambda shard: _report_anchors(shard, windows, shards),
-        packet_schema("key long, runs int") + ", origin long",
-    )
-    shared = anchors.groupBy("destination").applyInArrow(
-        lambda reports: _find_shared(reports, crowd), packet_schema("key long, crowded boolean")
-    )
+    census = AnchorCensus(shards, crowd=max(2, shard_bytes >> 9))
+    shared = census.shared(segments, lambda shard: windows.runs(shard)["key"].to_numpy())
     informed = segments.groupBy("shard").cogroup(checkpoint(shared).groupBy("destination"))
     runs = informed.applyInArrow(
         lambda shard, answers: _sort_shard(shard, answers, windows, shards), packet_schema(_RUN)
@@ -134,22 +130,6 @@ def _deal(texts: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, i
     return segments.select(*KEY, "start", "text", shard), shards
 
 
-def _report_anchors(segments: pa.Table, windows: Windows, shards: int) -> pa.Table:
-    keys, runs = np.unique(windows.runs(segments)["key"].to_numpy(), return_counts=True)
-    packets = pack(pa.table({"key": keys, "runs": runs.astype(np.int32)}), _home(keys, shards))
-    return packets.append_column("origin", pa.repeat(segments["shard"][0], len(packets)))
-
-
-def _find_shared(packets: pa.Table, crowd: int) -> pa.Table:
-    """Tell each shard which of its anchors others have, and which have more than ``crowd`` runs."""
-    reports = unpack(packets)
-    anchor = pd.factorize(reports["key"].to_numpy())[0]
-    crowded = np.bincount(anchor, reports["runs"].to_numpy())[anchor] > crowd
-    shared = np.bincount(anchor)[anchor] > 1
-    answers = pa.table({"key": reports["key"], "crowded": crowded}).filter(shared)
-    return pack(answers, reports["origin"].to_numpy()[shared])
-
-
 def _sort_shard(segments: pa.Table, packets: pa.Table, windows: Windows, shards: int) -> pa.Table:
     """Runs to be compared across shards, and runs without text for what is removed already."""
     answers, runs = unpack(packets), windows.runs(segments)
@@ -168,7 +148,7 @@ def _sort_shard(segments: pa.Table, packets: pa.Table, windows: Windows, shards:
     onward = pa.concat_tables([sent, settled], promote_options="default")
     scattered = onward["tag"].to_numpy() + onward["anchor"].to_numpy()
     routes = pc.if_else(onward["crowded"].fill_null(True), scattered, onward["key"])
-    return pack(onward, _home(routes.to_numpy(), shards))
+    return pack(onward, home(routes.to_numpy(), shards))
 
 
 def _sort_across(packets: pa.Table, windows: Windows) -> pa.Table:
@@ -181,10 +161,6 @@ def _sort_across(packets: pa.Table, windows: Windows) -> pa.Table:
     return pa.concat_tables([spans, still_open], promote_options="default")
 
 
-def _home(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (pd.util.hash_array(keys) % shards).astype(np.int64)
-
-
 def _spans(runs: pa.Table) -> pa.Table:
     """The byte ranges ``(id, tag, start, end)`` that runs cover, joined where they touch."""
     ids, tags, anchors = (runs[name].to_numpy() for name in ("id", "tag", "anchor"))
