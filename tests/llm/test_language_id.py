@@ -107,7 +107,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         if any(map(str.isalpha, text or "")):
             assert guess.lang in ALPHABETS and 1 / 3 <= guess.score <= 1
         else:
-            assert tuple(guess) == ("und", 0)
+            assert tuple(guess) == ("und", 0, None)
 
 
 def test_the_filter_keeps_whole_rows(spark, model):
@@ -116,7 +116,32 @@ def test_the_filter_keeps_whole_rows(spark, model):
     assert bag(keep_identified(docs, model)) == bag(docs.where("doc_id = 1"))
 
 
+def test_a_guess_equals_a_plain_forward_algorithm_over_the_words(spark, model):
+    text = f"{prose(7, 2, ALPHABETS['one'])}\n {prose(8, 2, ALPHABETS['two']).upper()}"
+    words = [b" " + word.encode() for word in text.lower().split()]
+    used = [i for i, piece in enumerate(model.pieces) if any(piece in word for word in words)]
+    pieces = [model.pieces[i] for i in used]
+    totals = np.array(
+        [
+            sum(forward_backward(word, pieces, column)[0] for word in words)
+            for column in model.probabilities[used].T
+        ]
+    )
+    guess = documents(spark, [(1, text)]).select(model.identify("text")).first()[0]
+    assert guess.lang == model.languages[totals.argmax()]
+    assert guess.score == pytest.approx(1 / np.exp(totals - totals.max()).sum())
+    assert guess.bits_per_byte == pytest.approx(-totals.max() / math.log(2) / len(b"".join(words)))
+
+
+def test_noise_is_rejected_although_one_language_is_far_likelier(spark, model):
+    # Made-up noise: a few real words ahead of random hexadecimal digits.
+    noise = f"{prose(5, 10, ALPHABETS['три'])} {np.random.default_rng(0).bytes(400).hex()}"
+    docs = documents(spark, [(1, noise)])
+    assert keep_identified(docs, model, max_bits_per_byte=math.inf).count() == 1
+    assert keep_identified(docs, model).count() == 0
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     blank = train_language_model(documents(spark, []), vocabulary_path(RANKS))
     docs = documents(spark, [(1, "some text")])
-    assert tuple(docs.select(blank.identify("text")).first()[0]) == ("und", 0)
+    assert tuple(docs.select(blank.identify("text")).first()[0]) == ("und", 0, None)

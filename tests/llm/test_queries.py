@@ -19,6 +19,7 @@ from tests.llm.test_line_dedup import expected_report
 from tests.llm.test_simhash import expected_classes
 from tests.llm.test_substring_dedup import expected_spans
 from trisketch.llm import queries
+from trisketch.llm.language_id import LanguageModel, train_language_model
 from trisketch.llm.vocabularies import vocabulary_path
 
 
@@ -175,6 +176,18 @@ def test_an_unlabelled_corpus_passes_the_language_stage_with_a_warning(spark):
     assert bag(kept) == bag(docs.where("doc_id < 3"))
 
 
+def test_a_saved_model_filters_an_unlabelled_corpus(spark, sample_dir, tmp_path):
+    labelled = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    model = train_language_model(labelled, vocabulary_path(queries.MULTILINGUAL_RANKS))
+    model.save(spark, str(tmp_path / "language_model.parquet"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "language_model.parquet"))
+    assert (loaded.pieces, loaded.languages) == (model.pieces, model.languages)
+    assert np.array_equal(loaded.probabilities, model.probabilities)
+    # The second text is made-up noise.
+    docs = documents(spark, [(1, labelled.first().text), (2, sha256(b"") * 9)])
+    assert bag(corpus_pipeline.filter_by_language(spark, docs, str(tmp_path)), "doc_id") == {(1,): 1}
+
+
 def test_a_column_n_chars_that_holds_no_number_is_left_alone(spark):
     docs = documents(spark, [(1, "a\nb"), (2, "a\nc")]).withColumn("n_chars", F.array("doc_id"))
     changed = corpus_pipeline.dedup_lines(spark, docs, "").where("doc_id = 2").first()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
@@ -26,6 +26,7 @@ from trisketch.plans.scratch import materialize
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_GUESS = "struct<lang: string, score: double, bits_per_byte: double>"
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,33 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
-        """``struct(lang, score)``: the likeliest language of a whole text, and its posterior.
+        """``struct(lang, score, bits_per_byte)`` for the likeliest language of a whole text.
 
-        All languages have the same prior, and a tie goes to the first in the alphabet. The result
-        is ``und`` with score 0 if the text is null or has no letter, or nothing was learned.
+        The score is its posterior. All languages have the same prior, and a tie goes to the first
+        in the alphabet. ``bits_per_byte`` is what the text costs to encode in that language, which
+        is high for a text in none of them. The result is ``und`` with score 0 and null bits if the
+        text is null or has no letter, or nothing was learned.
         """
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        return map_texts(text, self._kernel, "struct<lang: string, score: double>")
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_GUESS)
+        return map_texts(text, self._kernel, _GUESS)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table ``(lang, piece, probability)``."""
+        cells = {
+            "lang": pa.array(self.languages * len(self.pieces), pa.string()),
+            "piece": pa.array([p for p in self.pieces for _ in self.languages], pa.binary()),
+            "probability": self.probabilities.ravel(),
+        }
+        spark.createDataFrame(pa.table(cells)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that was saved at a path."""
+        cells = spark.read.parquet(path).orderBy("piece", "lang").toArrow()
+        pieces, languages = (cells[name].unique().to_pylist() for name in ("piece", "lang"))
+        probabilities = cells["probability"].to_numpy().reshape(len(pieces), len(languages))
+        return cls(pieces, languages, probabilities)
 
     def _kernel(self) -> Kernel:
         lattice, names = PieceLattice(self.pieces), pa.array(self.languages)
@@ -64,7 +84,10 @@ class LanguageModel:
             has_letter = pc.match_substring_regex(texts, _LETTER)
             lang = pc.if_else(has_letter, names.take(totals.argmax(axis=0)), UNDETERMINED)
             score = pc.if_else(has_letter, posterior, 0.0)
-            return pa.StructArray.from_arrays([lang, score], ["lang", "score"])
+            n_bytes = np.add.reduceat(pc.binary_length(words).to_numpy(), first_words)
+            bits = pc.if_else(has_letter, -totals.max(axis=0) / np.log(2) / n_bytes, None)
+            fields = ["lang", "score", "bits_per_byte"]
+            return pa.StructArray.from_arrays([lang, score, bits], fields)
 
         return identify
 
@@ -109,8 +132,13 @@ def train_language_model(
     return model
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose text gets a language with at least the given score.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, max_bits_per_byte: float = 8.0
+) -> DataFrame:
+    """The rows, unchanged, whose text gets a language with at least the given score, and fits it.
+
+    The score only compares the languages with each other, so noise can be surely in one of them.
+    By default a text fits if its language explains it at least as well as random bytes would.
 
     A model that has learned nothing has no ground to reject a text. Then every row with a letter
     stays, and a warning says so.
@@ -119,7 +147,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         warnings.warn("no language was learned; only texts without a letter go", stacklevel=2)
         return docs.where(F.col("text").rlike(_LETTER))
     guess = model.identify("text")
-    return docs.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
+    return docs.where((guess["score"] >= min_score) & (guess["bits_per_byte"] <= max_bits_per_byte))
 
 
 def _improve(model: LanguageModel, words: DataFrame) -> LanguageModel:
