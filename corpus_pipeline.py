@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.llm.language_id import keep_identified, train_language_model
+from trisketch.llm.language_id import LanguageModel, keep_identified, train_language_model
 from trisketch.llm.line_dedup import drop_repeated_lines
 from trisketch.llm.queries import MULTILINGUAL_RANKS, pack_documents
 from trisketch.llm.simhash import drop_near_duplicates
@@ -17,16 +17,21 @@ from trisketch.llm.substring_dedup import drop_repeated_passages
 from trisketch.llm.texts import in_long_tasks
 from trisketch.llm.vocabularies import vocabulary_path
 from trisketch.plans.scratch import scratch_folder, scratch_scope
-from trisketch.sources.filesystem import require_unused
+from trisketch.sources.filesystem import exists, require_unused
 from trisketch.sources.tables import read_table, write_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and keep those that clearly have one.
+    """Keep the documents that clearly have one of the known languages, and read like it.
 
-    If no document has a label, all that have a letter stay, with a warning.
+    The model is the table ``language_model`` of the data folder, or else is learned from the
+    labelled documents. With neither, all documents that have a letter stay, with a warning.
     """
-    model = train_language_model(docs, vocabulary_path(MULTILINGUAL_RANKS))
+    saved = f"{sf_dir}/language_model.parquet"
+    if exists(spark, saved):
+        model = LanguageModel.load(spark, saved)
+    else:
+        model = train_language_model(docs, vocabulary_path(MULTILINGUAL_RANKS))
     return keep_identified(in_long_tasks(docs), model)
 
 
