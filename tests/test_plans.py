@@ -14,7 +14,7 @@ from trisketch.functions.numeric import interval_index
 from trisketch.operators.graph.triangles import list_triangles
 from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import materialize, scratch_path, scratch_scope
+from trisketch.plans.scratch import checkpoint, materialize, scratch_path, scratch_scope
 from trisketch.queries import frequencies, sketch_accuracy, sketches
 
 
@@ -77,6 +77,15 @@ def test_intermediates_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     assert outside.frame.count() == 3
 
 
+def test_a_checkpoint_ends_with_its_scope_and_leaves_the_settings_alone(spark):
+    shared, settings = Path(spark.conf.get("spark.checkpoint.dir")), spark.conf.getAll
+    before = set(shared.rglob("part-*"))
+    with scratch_scope():
+        assert checkpoint(spark.range(10).selectExpr("id % 3 AS id").distinct()).count() == 3
+        assert set(shared.rglob("part-*")) - before
+    assert set(shared.rglob("part-*")) <= before and spark.conf.getAll == settings
+
+
 def test_figures_are_read_back_if_their_event_is_lost(spark, monkeypatch):
     monkeypatch.setattr(Observation, "get", property(lambda self: time.sleep(5)))
     monkeypatch.setattr("trisketch.plans.scratch._OBSERVATION_WAIT_SECONDS", 0.01)

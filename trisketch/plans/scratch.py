@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.plans.joins import Sized
+from trisketch.plans.settings import defaults
 from trisketch.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _OBSERVATION_WAIT_SECONDS = 5
 
 _log = logging.getLogger(__name__)
@@ -63,16 +64,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     Spark would keep those until a garbage collection, so the shuffles of a job with several heavy
     steps would all lie on the executors' disks together.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES, None)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
+    with defaults(frame.sparkSession, _FREE_SHUFFLES):
         return materialize(frame, "checkpoint").frame
-    finally:
-        if before is None:
-            settings.unset(_FREE_SHUFFLES)
-        else:
-            settings.set(_FREE_SHUFFLES, before)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.plans.combine import add_up, stack
+from trisketch.plans.settings import defaults
 
 # State in RocksDB may outgrow the executors' memory, and only its changes are uploaded per batch.
 ON_DISK = {
@@ -29,15 +30,8 @@ _starting = threading.Lock()
 @contextmanager
 def query_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give a query that starts in this block the settings that the session has not chosen."""
-    with _starting:
-        missing = settings.keys() - spark.conf.getAll.keys() if settings else ()
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+    with _starting, defaults(spark, settings):
+        yield
 
 
 def beside_totals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
