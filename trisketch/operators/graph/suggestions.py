@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from trisketch.arguments import require_positive
 from trisketch.operators.graph.edges import arcs, canonical_edges, degrees, ordered_ends
 from trisketch.plans.combine import stack
-from trisketch.plans.joins import HotKeys, Sized, lookup
+from trisketch.plans.joins import HotKeys, Sized, lookup, shuffle_partitions
 from trisketch.plans.ranking import top_rows
 from trisketch.plans.scratch import materialize
 
+# A list is paired in blocks of so many neighbours, each of which may go to another task.
+BLOCK_SIZE = 64
+
 _CLASS = ["hub", "greater"]
 
 
@@ -63,7 +66,11 @@ def _through_ordinary_vertices(around: DataFrame) -> DataFrame:
     entry = "struct(neighbor, coalesce(hubs, array()) AS hubs)"
     lists = around.groupBy("vertex").agg(F.expr(f"sort_array(collect_list({entry})) AS ends"))
     return (
-        lists.selectExpr("ends", "posexplode(ends) AS (i, low)")
+        lists.where("size(ends) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(ends) - 1, {BLOCK_SIZE})) AS start")
+        .selectExpr("vertex", "start", "slice(ends, start, size(ends)) AS ends")
+        .repartition(shuffle_partitions(around.sparkSession), "vertex", "start")
+        .selectExpr("ends", f"posexplode(slice(ends, 1, {BLOCK_SIZE})) AS (i, low)")
         .selectExpr("low", "explode(slice(ends, i + 2, size(ends))) AS high")
         .selectExpr(
             "low.neighbor AS src",

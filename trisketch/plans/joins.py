@@ -44,7 +44,7 @@ class Sized:
         spark = self.frame.sparkSession
         if self.small:
             return F.broadcast(self.frame)
-        if self.rows <= 2 * _broadcast_limit(spark) * _shuffle_partitions(spark):
+        if self.rows <= 2 * _broadcast_limit(spark) * shuffle_partitions(spark):
             return self.frame.hint("shuffle_hash")
         return self.frame
 
@@ -78,9 +78,14 @@ class HotKeys:
         return sorted(row.fingerprint for row in hot.collect())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_count(spark: SparkSession) -> int:
     """Over how many tasks the rows of one hot key are spread."""
-    return min(2 * _shuffle_partitions(spark), MAX_SALTS)
+    return min(2 * shuffle_partitions(spark), MAX_SALTS)
 
 
 def lookup(
@@ -142,10 +147,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salted(frame: DataFrame, salts: int, split: str, copy: str) -> DataFrame:
     # The salt depends on the row's content alone, so a retried task sends it to the same place.
     own = f"if({split}, int(pmod(xxhash64(*), {salts})), 0)"
