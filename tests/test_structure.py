@@ -1,4 +1,4 @@
-"""Cores, trusses, components and baskets on the shapes that are hardest for them."""
+"""Cores, trusses, components, suggestions and baskets on the shapes that are hardest for them."""
 
 import random
 import re
@@ -9,7 +9,7 @@ import pytest
 from tests import brute
 from tests.frames import clique, frame, graph, odd_graph, path, rows
 from trisketch import ColorHash, Coloring
-from trisketch.operators.graph import baskets, cohesion, components, levels
+from trisketch.operators.graph import baskets, cohesion, components, levels, suggestions
 
 
 def strip(n):
@@ -66,12 +66,29 @@ def test_late_sweeps_of_a_grid_open_only_the_folders_of_the_frontier(spark, monk
         return stored
 
     monkeypatch.setattr(levels, "SEATS_PER_FOLDER", 10)
+    monkeypatch.setattr(levels, "OPENING_STEPS", 1)
+    monkeypatch.setattr(levels, "NARROW_PER_CORE", 0)
     monkeypatch.setattr(levels, "materialize", note_folders)
     cores = dict(rows(cohesion.core_numbers(graph(spark, raw))))
     assert cores == brute.core_numbers(brute.simple(raw))
     assert opened[1:] == frontiers[:-1] and len(opened[-1]) < 56
 
 
+def test_a_narrow_frontier_takes_several_steps_in_a_sweep(spark, monkeypatch):
+    raw, sweeps, sweep = clique(range(-3, 1)) + path(range(19)), [], levels._Floors.sweep
+
+    def counted(floors, number):
+        sweeps.append(sweep(floors, number))
+        return sweeps[-1]
+
+    monkeypatch.setattr(levels._Floors, "sweep", counted)
+    # The far cycle makes every member light.
+    raw += path([*range(100, 300), 100])
+    cores = dict(rows(cohesion.core_numbers(graph(spark, raw))))
+    assert cores == brute.core_numbers(brute.simple(raw))
+    assert sweeps == [1, 3, 1, 3, 1, 3, 0]
+
+
 def test_long_tube_does_not_take_a_sweep_per_ring(spark, early_chain_search):
     raw = graph(spark, tube(500) + clique(range(-4, 0)))
     assert rows(cohesion.k_truss(raw, 4)) == [(*edge, 2) for edge in clique(range(-4, 0))]
@@ -106,6 +123,18 @@ def test_k_truss_for_other_k(spark, k):
     assert rows(cohesion.k_truss(graph(spark, raw), k)) == sorted(expected)
 
 
+def test_suggestions_pair_all_blocks_of_a_neighbour_list(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "BLOCK_SIZE", 2)
+    rng = random.Random(0)
+    raw = [(rng.randrange(150), rng.randrange(150)) for _ in range(600)]
+    around, expected = brute.neighbors(brute.simple(raw)), []
+    for vertex, own in around.items():
+        shared = ((len(own & around[other]), other) for other in around.keys() - own - {vertex})
+        best = enumerate(sorted(shared, reverse=True)[:3], 1)
+        expected += [(vertex, rank, other, n) for rank, (n, other) in best if n]
+    assert rows(suggestions.suggest_closing_edges(graph(spark, raw), k=3)) == sorted(expected)
+
+
 @pytest.mark.parametrize("n_large", [4, 80])
 def test_overlapping_giant_baskets_are_counted_exactly(either, n_large):
     rng, coloring = random.Random(n_large), Coloring(2, ColorHash(1234, 567))
@@ -142,3 +171,12 @@ def test_giant_basket_is_not_expanded_even_if_no_two_items_are_twins(spark):
     lines = spark.range(n).selectExpr("stack(3, -1L, id, id, id, id, ~id) AS (basket, item)")
     found = baskets.copurchase_triangles(lines, Coloring(1, ColorHash(1, 0)))
     assert rows(found) == [(2 * n, comb(n, 2) + n, comb(n, 3), comb(n, 3))]
+
+
+@pytest.mark.parametrize("shared", [0, 1])
+def test_two_giant_baskets_without_twins_are_not_expanded(spark, shared):
+    n = 200_000
+    items = spark.range(2 * n).selectExpr(f"id DIV {n} AS giant", f"id - giant * {shared} AS item")
+    lines = items.selectExpr("explode(array(~giant, item)) AS basket", "item")
+    found = baskets.copurchase_triangles(lines, Coloring(1, ColorHash(1, 0)))
+    assert rows(found) == [(2 * n - shared, 2 * comb(n, 2), 2 * comb(n, 3), 2 * comb(n, 3))]

@@ -7,9 +7,11 @@ takes each member's h-index of its floors and lowers to it those that are higher
 (after Sariyuce, Seshadhri and Pinar, 2018). A floor is never below the truth, so the order of the
 updates does not matter.
 
-The groups are stored once per member, in folders by the member's hash. A sweep opens only the
-folders of its *frontier*, the members of the groups that have just been lowered. A collapse that
-would creep along a chain is finished at once, as a connected component.
+The first steps change most floors, and run as one plan over all groups. Then the groups are stored
+once per member, in folders by the member's hash. A sweep opens only the folders of its *frontier*,
+the members of the groups that have just been lowered. Once that is too narrow to occupy the cores,
+its neighbourhood is cut out and takes several steps in one sweep. A collapse that would creep along
+a chain is finished at once, as a connected component.
 """
 
 import itertools
@@ -19,15 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.components import connected_components
+from trisketch.operators.graph.relaxation import SETTINGS, relax
 from trisketch.operators.graph.seating import Seating
 from trisketch.plans.combine import stack
 from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize
+from trisketch.plans.settings import defaults
 
 SEATS_PER_FOLDER = 1_000_000
 MAX_FOLDERS = 2**14
 CHANGES_PER_TASK = 50_000
 
+OPENING_STEPS = 6
+# A frontier of at most so many members per core is widened by some hops and takes several steps.
+NARROW_PER_CORE = 4000
+CUT_OUT_HOPS, CUT_OUT_STEPS = 2, 8
+CUT_OUT_SEATS_PER_TASK = 50_000
+
 # Looking for chains reads all groups, so it is done only this often.
 SWEEPS_PER_CHAIN_SEARCH = 32
 
@@ -37,10 +47,11 @@ def settle_floors(groups: DataFrame, seating: Seating, needed: int | None = None
 
     With ``needed``, only the groups that reach this floor are kept, and none is graded higher.
     """
-    floors = _Floors(groups, seating, needed)
-    for sweep in itertools.count(1):
-        if not floors.sweep(with_chains=sweep % SWEEPS_PER_CHAIN_SEARCH == 0):
-            return floors.current()
+    with defaults(groups.sparkSession, SETTINGS):
+        floors = _Floors(groups, seating, needed)
+        for number in itertools.count(1):
+            if not floors.sweep(number):
+                return floors.current()
 
 
 class _Floors:
@@ -53,9 +64,7 @@ class _Floors:
         self._hot, self._n_members = HotKeys(members.frame, self._member, "count"), members.rows
         self._n_groups = listed.rows
         self._folders = _folder_count(groups.sparkSession, listed.rows * len(seating.seats))
-        seated = seating.attach(listed.frame, members, self._hot, load="count")
-        floor = self._told_apart(_least(seating.each("load_{i}")))
-        self._stored = self._store(seated.withColumn("floor", F.expr(floor)))
+        self._stored = self._store(self._opening(listed.frame))
         self._changes: Stored | None = None
         self._pending: list[DataFrame] = []
         self._changes_read = 0
@@ -67,15 +76,10 @@ class _Floors:
         floors = rows.groupBy(self._seating.group).agg(F.expr("min(floor) AS floor"))
         return floors.where("floor > 0")
 
-    def sweep(self, with_chains: bool) -> int:
+    def sweep(self, number: int) -> int:
         """Lower what the frontier can no longer hold up, and tell how many groups that were."""
-        seats, n_members = self._seats(of_all=with_chains or self._changes is None)
-        falling = self._overrated(seats)
-        if with_chains:
-            falling = stack(falling, self._chained(seats))
         lowered = (
-            lookup(seats, Sized(falling, n_members), self._member, self._hot, "inner")
-            .where("coalesce(before, floor) > level")
+            self._verdicts(number)
             .groupBy(self._seating.group)
             .agg(*map(F.expr, ("min(floor) AS before", "min(level) AS floor", "true AS fresh")))
             .where("floor < before")
@@ -100,6 +104,62 @@ class _Floors:
             outdated.discard()
         return changes.metrics["fresh"]
 
+    def _opening(self, groups: DataFrame) -> DataFrame:
+        """First floors, from the members that are not hot."""
+        seats = enumerate(self._seating.seats)
+        active = " + ".join(f"if({self._hot.test(*seat)}, 0, {1 << i})" for i, seat in seats)
+        floor = self._told_apart(f"{self._n_groups}L")
+        unbounded = groups.selectExpr("*", f"{active} AS active", f"{floor} AS floor")
+        relaxed = relax(unbounded, self._seating, OPENING_STEPS, self._told_apart)
+        return stack(relaxed, unbounded.where("active = 0"))
+
+    def _verdicts(self, sweep: int) -> DataFrame:
+        """``(*group, floor, level)``: the levels to which groups must fall from their floors."""
+        with_chains = sweep % SWEEPS_PER_CHAIN_SEARCH == 0
+        if with_chains or self._changes is None:
+            return self._one_step(self._open(range(self._folders)), self._n_members, with_chains)
+        figures = self._changes.metrics
+        folders = {folder for name in self._seating.each("folders_{i}") for folder in figures[name]}
+        frontier = Sized(
+            self._seating.rows(self._changes.frame.where("fresh")),
+            figures["fresh"] * len(self._seating.seats),
+        )
+        seats = rows_matching(self._open(folders), frontier, self._member)
+        if not frontier.small:
+            return self._one_step(seats, self._n_members)
+        narrow = NARROW_PER_CORE * seats.sparkSession.sparkContext.defaultParallelism
+        # A cut-out leaves its inside at rest, so a single step first finds out what still moves.
+        if frontier.rows > narrow or sweep % 2:
+            return self._one_step(seats, frontier.rows)
+        hot_seats = seats.where(self._hot.test(*self._member))
+        return stack(self._one_step(hot_seats, frontier.rows), self._several_steps(seats))
+
+    def _one_step(self, seats: DataFrame, n_members: int, with_chains: bool = False) -> DataFrame:
+        """Verdicts from tallies, which are summed ahead of the shuffle and so suit hot members."""
+        falling = self._overrated(seats)
+        if with_chains:
+            falling = stack(falling, self._chained(seats))
+        judged = lookup(seats, Sized(falling, n_members), self._member, self._hot, "inner")
+        too_high = judged.where("coalesce(before, floor) > level")
+        return too_high.select(*self._seating.group, "floor", "level")
+
+    def _several_steps(self, seats: DataFrame) -> DataFrame:
+        """Verdicts from the neighbourhood of the seats' members, which hot members do not join."""
+        is_light = f"NOT ({self._hot.test(*self._member)})"
+        for _ in range(CUT_OUT_HOPS):
+            beside = self._seating.rows(seats.where(is_light)).distinct()
+            near = materialize(beside, "near", folders=f"collect_set({self._folder(self._member)})")
+            if near.rows and near.small:
+                seats = rows_matching(self._open(near.metrics["folders"]), near, self._member)
+        figures = ("bit_or(shiftleft(1, seat)) AS active", "min(floor) AS floor")
+        groups = seats.where(is_light).groupBy(self._seating.group).agg(*map(F.expr, figures))
+        cut_out = materialize(groups, "cut-out", seats="coalesce(sum(bit_count(active)), 0)")
+        tasks = cut_out.metrics["seats"] // CUT_OUT_SEATS_PER_TASK + 1
+        noted = cut_out.frame.coalesce(tasks).withColumn("before", F.col("floor"))
+        relaxed = relax(noted, self._seating, CUT_OUT_STEPS, self._told_apart)
+        fallen = relaxed.where("floor < before")
+        return fallen.selectExpr(*self._seating.group, "before AS floor", "floor AS level")
+
     def _store(self, groups: DataFrame) -> Stored:
         folder = self._folder(self._seating.member_in("seat"))
         seats = self._seats_of(groups.select(*self._seating.group, "floor").where("floor > 0"))
@@ -112,23 +172,11 @@ class _Floors:
 
     def _with_member(self, seats: DataFrame, before: str) -> DataFrame:
         member = map("{} AS {}".format, self._seating.member_in("seat"), self._member)
-        return seats.selectExpr(*member, *self._seating.group, "floor", f"{before} AS before")
-
-    def _seats(self, of_all: bool) -> tuple[DataFrame, int]:
-        """The stored and changed seats of all members or the frontier, and a bound on those."""
-        if of_all:
-            return self._open(range(self._folders)), self._n_members
-        figures = self._changes.metrics
-        folders = {folder for name in self._seating.each("folders_{i}") for folder in figures[name]}
-        frontier = Sized(
-            self._seating.rows(self._changes.frame.where("fresh")),
-            figures["fresh"] * len(self._seating.seats),
-        )
-        n_members = frontier.rows if frontier.small else self._n_members
-        return rows_matching(self._open(folders), frontier, self._member), n_members
+        own = (*self._seating.group, "seat", "floor", f"{before} AS before")
+        return seats.selectExpr(*member, *own)
 
     def _open(self, folders: Iterable[int]) -> DataFrame:
-        """``(*member, *group, floor, before)``: the stored and changed seats in some folders."""
+        """``(*member, *group, seat, floor, before)``: some folders' stored and changed seats."""
         wanted = f"IN ({', '.join(map(str, sorted(folders)))})"
         seats = self._with_member(self._stored.frame.where(f"folder {wanted}"), "bigint(NULL)")
         for changes in self._pending:
