@@ -50,8 +50,8 @@ class StreamRequestsJob(OrderedJob):
     """Serves all requests from one stream ``(port, batch_id, item)``.
 
     A port accepts a batch whole while its lower batches hold fewer than ``threshold`` rows. The job
-    is finished once a batch has come that no requested port has room for. Items are counted once per
-    port; each request's histogram and sketch follow from that, and so cover the same batches.
+    is finished once a batch has come that no requested port has room for. Items are counted once
+    per port; each request's histogram and sketch follow from that, and so cover the same batches.
     """
 
     TABLES = {

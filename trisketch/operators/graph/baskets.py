@@ -1,9 +1,9 @@
 """The graph of items that share a basket, such as parts that were ordered together.
 
 A basket of n items is a clique of about n^2/2 edges, so as few of them as possible are listed. An
-item's *home* is its largest basket. The items of one home are a clique, which is counted by formula,
-and only the edges between different homes are listed. Items of one colour that lie in exactly the
-same baskets are interchangeable, and first become one vertex with a ``weight``.
+item's *home* is its largest basket. The items of one home are a clique, which is counted by
+formula, and only the edges between different homes are listed. Items of one colour that lie in
+exactly the same baskets are interchangeable, and first become one vertex with a ``weight``.
 """
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,7 @@ def copurchase_triangles(lines: DataFrame, coloring: Coloring) -> DataFrame:
 
 
 def _in_ranked_baskets(lines: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """``(basket, count, item)`` with the baskets renumbered by rising size, and the crowded ones."""
+    """``(basket, count, item)`` with baskets renumbered by rising size, and the crowded ones."""
     rows = lines.selectExpr("basket AS name", "bigint(item) AS item").dropna()
     members = materialize(rows.distinct(), "members").frame
     by_size = members.groupBy("name").count().orderBy("count", "name")
@@ -65,7 +65,7 @@ def _merge_twins(members: DataFrame, coloring: Coloring) -> DataFrame:
 
 
 def _edges_between_homes(seated: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The distinct edges with ``src_home < dst_home``. Items of one home never meet in the joins."""
+    """The distinct edges with ``src_home < dst_home``. Items of one home never meet in a join."""
 
     def as_end(rows: DataFrame, end: str) -> DataFrame:
         named = (f"{column} AS {end}_{column}" for column in ("weight", "home"))
@@ -92,7 +92,7 @@ def _within_homes(vertices: DataFrame, coloring: Coloring) -> DataFrame:
 
 
 def _between_two_homes(edges: DataFrame, coloring: Coloring) -> DataFrame:
-    """The listed edges, and the triangles of a vertex with two of its neighbours in another home."""
+    """The listed edges, and the triangles of a vertex with two neighbours in another home."""
     both_ends = """stack(2, src, src_weight, dst_home, dst_weight,
         dst, dst_weight, src_home, src_weight) AS (vertex, weight, home, reached)"""
     alike = F.expr(f"if({coloring.unites('src', 'dst')}, reached, 0)")

@@ -1,8 +1,8 @@
 """Edge lists as headerless text, one ``u,v`` per line.
 
 A path names either one graph (a file, a folder of files or a glob) or an archive of several: a
-folder with one sub-folder ``dataset=NAME`` for each. A name too long for a folder is shortened there
-to its beginning and its digest, and kept in full beside the data.
+folder with one sub-folder ``dataset=NAME`` for each. A name too long for a folder is shortened
+there to its beginning and its digest, and kept in full beside the data.
 """
 
 from typing import NamedTuple
