@@ -185,7 +185,8 @@ def test_a_saved_model_filters_an_unlabelled_corpus(spark, sample_dir, tmp_path)
     assert np.array_equal(loaded.probabilities, model.probabilities)
     # The second text is made-up noise.
     docs = documents(spark, [(1, labelled.first().text), (2, sha256(b"") * 9)])
-    assert bag(corpus_pipeline.filter_by_language(spark, docs, str(tmp_path)), "doc_id") == {(1,): 1}
+    kept = corpus_pipeline.filter_by_language(spark, docs, str(tmp_path))
+    assert bag(kept) == bag(docs.where("doc_id = 1"))
 
 
 def test_a_column_n_chars_that_holds_no_number_is_left_alone(spark):

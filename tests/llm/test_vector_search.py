@@ -59,6 +59,13 @@ def test_every_finite_embedding_is_a_candidate(spark, tmp_path):
     assert bag(nearest_embeddings(spark, str(tmp_path))) == Counter(expected)
 
 
+@pytest.mark.parametrize("rows", [[], [(0, None), (50, [None])]])
+def test_a_table_without_a_usable_embedding_has_no_matches(spark, tmp_path, rows):
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert not bag(nearest_embeddings(spark, str(tmp_path)))
+
+
 def test_components_beyond_64_bits_keep_their_sign_and_value(spark):
     rows = [(0, [1.0, 1.0, 1.0]), (1, [2.0**70, -(2.0**70), 7.0]), (2, [1.0, 2.0, 3.0])]
     vectors = spark.createDataFrame([*rows, (3, [2.0**70])], "vec_id long, vector array<double>")

@@ -21,7 +21,7 @@ _ANSWERS = packet_schema("key long, crowded boolean")
 
 @dataclass(frozen=True)
 class AnchorCensus:
-    """A census of the shards numbered below ``shards``; more than ``crowd`` runs crowd an anchor."""
+    """A census of the shards numbered below ``shards``. Over ``crowd`` runs crowd an anchor."""
 
     shards: int
     crowd: int

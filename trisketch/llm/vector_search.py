@@ -145,7 +145,7 @@ def _keep_best(found: DataFrame, k: int) -> Stored:
 
 
 def _visits(queries: DataFrame, roots: DataFrame, wave: range, blocks: int) -> DataFrame:
-    """Each query, in its ``block``, for every other ``shard`` of a wave that can reach its floor."""
+    """Each query, in its ``block``, for each other ``shard`` of a wave that may reach its floor."""
     balls = Sized(roots.where(F.col("shard").between(wave[0], wave[-1])), len(wave))
     products = "zip_with(wanted, center, (x, y) -> coalesce(x * y, 0D))"
     may_reach = f"isnan(bound - bound) OR greatest(bound, -{SCORE_LIMIT}D) >= floor"
