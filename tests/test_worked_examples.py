@@ -17,6 +17,7 @@ from trisketch.operators.frequency.sketch import sketch_of
 from trisketch.operators.graph import census, clustering, pairs, suggestions
 from trisketch.sources.edge_files import write_edge_archive
 from trisketch.streaming.graphs import RunningTriangleCount
+from trisketch.streaming.replay import Replay
 
 # In a sketch of one row and two buckets, all odd items collide, and so do all even ones.
 PARITY = SketchShape(depth=1, width=2)
@@ -135,8 +136,8 @@ def test_pair_common_neighbors(spark):
 def test_running_triangle_count(spark, tmp_path):
     job = RunningTriangleCount(spark, str(tmp_path))
     deliveries = [[(1, 2, 0), (2, 3, 0), (3, 1, 1), (2, 1, 1)], [(4, 1, 5), (4, 2, 5), (4, 3, 5)]]
-    for epoch, edges in enumerate(deliveries):
-        job.commit(frame(spark, edges, "src, dst, batch_id"), epoch)
+    Replay(frame(spark, sum(deliveries, []), "src, dst, batch_id")).feed(job)
+    assert job.epoch == len(deliveries) - 1
     assert rows(job.result()) == [(0, 2, 0, 0), (1, 1, 1, 1), (5, 3, 3, 4)]
 
 
