@@ -1,9 +1,7 @@
 """For every vertex, the missing edges that would close the most triangles.
 
-The neighbours of an ordinary vertex are paired and counted. Those of a hub are not. Hubs are put in
-order of falling degree, and at each hub the neighbours are sorted into classes by the *greater*
-hubs that they also touch. A class has one ranking of candidates, which is exact for every pair
-whose least common hub this is, and each member takes only the head of it.
+The neighbours of an ordinary vertex are paired and counted. Those of a hub are not: of the vertices
+with which it shares only hubs, a vertex takes just the few best, which ``shared_hubs`` finds.
 """
 
 import math
@@ -13,16 +11,15 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.operators.graph.edges import arcs, canonical_edges, degrees, ordered_ends
+from trisketch.operators.graph.shared_hubs import sharing_most_hubs
 from trisketch.plans.combine import stack
 from trisketch.plans.joins import HotKeys, Sized, lookup, shuffle_partitions
 from trisketch.plans.ranking import top_rows
-from trisketch.plans.scratch import materialize
+from trisketch.plans.scratch import Stored, materialize
 
 # A list is paired in blocks of so many neighbours, each of which may go to another task.
 BLOCK_SIZE = 64
 
-_CLASS = ["hub", "greater"]
-
 
 def suggest_closing_edges(edges: DataFrame, k: int) -> DataFrame:
     """``(vertex, rank, candidate, closes)``: the ``k`` non-neighbours that share most neighbours.
@@ -38,11 +35,11 @@ def suggest_closing_edges(edges: DataFrame, k: int) -> DataFrame:
     hubs = Sized(degree.frame.where(f"degree >= {hub_degree}"), 2 * graph.rows // hub_degree)
     around = lookup(arcs(graph.frame), hubs, ["vertex"], hot)
     touched = _hubs_touched(around.where("degree IS NOT NULL"))
-    ordinary = lookup(around.where("degree IS NULL"), touched, ["neighbor"], hot)
+    beyond = lookup(around, Sized(touched.frame, touched.metrics["entries"]), ["neighbor"], hot)
     pairs = (
         stack(
-            _through_ordinary_vertices(ordinary),
-            ordered_ends(_through_hubs(touched, degree, k), ["common_hubs"]),
+            _through_ordinary_vertices(beyond.where("degree IS NULL")),
+            ordered_ends(sharing_most_hubs(_with_needs(touched, beyond, k)), ["common_hubs"]),
             graph.frame.withColumn("edge", F.lit(True)),
         )
         .groupBy("src", "dst")
@@ -53,12 +50,22 @@ def suggest_closing_edges(edges: DataFrame, k: int) -> DataFrame:
     return best.selectExpr("vertex", "rank", "neighbor AS candidate", "closes")
 
 
-def _hubs_touched(around_hubs: DataFrame) -> Sized:
+def _hubs_touched(around_hubs: DataFrame) -> Stored:
     """``(neighbor, hubs)``: the hubs next to each vertex, greatest first."""
     in_order = F.expr("sort_array(collect_list(struct(degree, vertex)), false).vertex AS hubs")
     lists = around_hubs.groupBy("neighbor").agg(in_order)
-    stored = materialize(lists, "hubs", entries="coalesce(sum(size(hubs)), 0)")
-    return Sized(stored.frame, stored.metrics["entries"])
+    return materialize(lists, "hubs", entries="coalesce(sum(size(hubs)), 0)")
+
+
+def _with_needs(touched: Sized, beyond: DataFrame, k: int) -> Sized:
+    """``(vertex, hubs, needs)``: how many vertices that share its hubs yield ``k`` candidates.
+
+    The vertex itself is none, and nor is any of its neighbours that touch a hub.
+    """
+    adjacent = beyond.where("hubs IS NOT NULL").groupBy("vertex").count()
+    vertices = touched.frame.toDF("vertex", "hubs").join(adjacent, "vertex", "left")
+    needs = f"coalesce(count, 0) + {k + 1} AS needs"
+    return Sized(vertices.selectExpr("vertex", "hubs", needs), touched.rows)
 
 
 def _through_ordinary_vertices(around: DataFrame) -> DataFrame:
@@ -79,34 +86,3 @@ def _through_ordinary_vertices(around: DataFrame) -> DataFrame:
             "true AS path",
         )
     )
-
-
-def _through_hubs(touched: Sized, degree: Sized, k: int) -> DataFrame:
-    """``(src, dst, common_hubs)`` for the best candidates of each vertex at each of its hubs.
-
-    A vertex ``needs`` more than ``k`` of them, as some may be itself or its neighbours.
-    """
-    seats = materialize(
-        touched.frame.join(degree.select("vertex AS neighbor", "degree").join_side(), "neighbor")
-        .selectExpr("*", f"degree + {k + 1} AS needs", "posexplode(hubs) AS (i, hub)")
-        .selectExpr("neighbor", "hub", "slice(hubs, 1, i) AS greater", "needs"),
-        "seats",
-    )
-    classes = materialize(seats.frame.groupBy(_CLASS).agg(F.max("needs").alias("needs")), "classes")
-    members = top_rows(seats.frame.drop("needs"), max(seats.rows, 1), ["neighbor"], _CLASS)
-    members = members.selectExpr("rank", "hub", "neighbor AS dst", "greater AS theirs")
-    scored = _leading(members, classes, ["hub"]).selectExpr(
-        *_CLASS, "needs", "dst", "size(array_intersect(greater, theirs)) + 1 AS common_hubs"
-    )
-    offered = materialize(scored, "offered").frame
-    rankings = top_rows(offered, "needs", ["common_hubs", "dst"], _CLASS).drop("needs")
-    return _leading(rankings, seats, _CLASS).withColumnRenamed("neighbor", "src")
-
-
-def _leading(ranked: DataFrame, takers: Sized, keys: list[str]) -> DataFrame:
-    """Give each taker the ranked rows that it ``needs``; they meet on the rank's bit length."""
-    wanted = takers.frame.selectExpr("*", "explode(sequence(1, length(bin(needs)))) AS bits")
-    offers = ranked.selectExpr("*", "length(bin(rank)) AS bits")
-    on = [*keys, "bits"]
-    asked_for = offers.join(wanted.select(on).distinct(), on, "left_semi")
-    return lookup(wanted, materialize(asked_for, "ranked"), on, how="inner").where("rank <= needs")
