@@ -35,7 +35,7 @@ def with_group_sums(
     """
     if not spread:
         return frame.withColumns(_sums(keys, order, weight))
-    ranged = frame.withColumn("_range", F.monotonically_increasing_id())
+    ranged = with_tie_breaker(frame, [*keys, *order], "_range")
     ranged = ranged.repartitionByRange(*keys, *order, "_range")
     rows = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges").frame
     piece = [*keys, "_range"]
@@ -57,6 +57,15 @@ def with_group_sums(
     return joined.withColumns(sums).drop("_range", "_piece", "_outer")
 
 
+def with_tie_breaker(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a unique number ``name`` that a retried task gives to the same rows of the ``order``.
+
+    After a shuffle, the rows of a task come in no fixed order. Numbered as they come, some would go
+    to another range when an executor is lost, and so be dropped or counted twice.
+    """
+    return frame.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def _sums(keys: Sequence[str], order: Sequence[str], weight: Column) -> dict[str, Column]:
     group, first = Window.partitionBy(*keys).orderBy(*order), Window.unboundedPreceding
     return {
