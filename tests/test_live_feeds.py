@@ -125,3 +125,23 @@ def test_a_broken_feed_stops_the_job_behind_the_spool(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="simulated hang-up"):
         Spool(spark, f"{tmp_path}/spool").serve(broken, job, every="1 second")
     assert spark.streams.active == []
+
+
+@pytest.mark.parametrize("kind", [frequencies.RunningFrequencies, frequencies.FeedHistograms])
+def test_a_snapshot_reads_one_epoch_and_is_whole_after_a_crash(spark, tmp_path, kind):
+    def reopen():
+        return kind(spark, f"{tmp_path}/job", WANTED)
+
+    feed = Feed(spark, tmp_path / "feed", SECONDS[0])
+    assert rows(reopen().snapshot()) == []
+    reopen().run(feed.lines)
+    assert rows(reopen().snapshot()) == [(1, 1), (2, 2)]
+    feed.send(SECONDS[2])
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        crash_after_commit(reopen()).run(feed.lines)
+    job = reopen()
+    assert rows(job.snapshot()) == [(1, 1), (2, 3), (5, 1)] == rows(job.result()["item", "freq"])
+    assert {path.split("/")[-2] for path in job.snapshot().inputFiles()} == {"epoch=1"}
+    feed.send(SECONDS[1])
+    job.run(feed.lines)
+    assert (job.epoch, rows(job.snapshot())) == (2, [(1, 1), (2, 3), (5, 1)])

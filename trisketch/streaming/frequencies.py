@@ -68,6 +68,11 @@ class RunningFrequencies(RangeJob):
         """``(item, freq, last_batch)``."""
         return self.current("histogram", ["item"])
 
+    def snapshot(self) -> DataFrame:
+        """``(item, freq)`` from Spark's state and the last epoch, however many came before it."""
+        earlier = self.state_before(item="key.item", freq="value.count")
+        return _latest(stack(earlier, self.previous("histogram")), "freq")
+
 
 class FeedHistograms(RangeJob):
     """The histogram of each micro-batch, the running count and the histogram so far, all at once.
@@ -99,7 +104,12 @@ class FeedHistograms(RangeJob):
 
     def histogram(self) -> DataFrame:
         """``(item, freq)``."""
-        return self._items().groupBy("item").agg(F.expr("max(total) AS freq"))
+        return _latest(self.read("counts"), "total")
+
+    def snapshot(self) -> DataFrame:
+        """The ``histogram`` from Spark's state and the last epoch, however many came before it."""
+        earlier = self.state_before(item="key.item", total="value.sum")
+        return _latest(stack(earlier, self.previous("counts")), "total")
 
     def result(self) -> DataFrame:
         """``(item, freq, batch_sum, batches, total_items)``: the three, set beside each other."""
@@ -208,3 +218,8 @@ class HeavyHitters(RangeJob):
             .withColumn("f1", self.previous("length").selectExpr("max(f1)").scalar())
             .where(f"est_freq >= {1.25 * self.error}D * f1")
         )
+
+
+def _latest(rows: DataFrame, total: str) -> DataFrame:
+    """``(item, freq)`` from running totals. They only rise, so the highest is the latest."""
+    return rows.where("item IS NOT NULL").groupBy("item").agg(F.max(total).alias("freq"))

@@ -16,6 +16,7 @@ from trisketch.plans.concurrency import run_together
 from trisketch.plans.scratch import Stored, materialize, scratch_scope
 from trisketch.sources import filesystem
 from trisketch.sources.item_streams import with_items
+from trisketch.sources.tables import no_rows
 from trisketch.streaming.sink import EpochTable, Layout
 from trisketch.streaming.state import ON_DISK, query_defaults
 
@@ -93,6 +94,18 @@ class StreamJob(ABC):
         """The rows that the last micro-batch wrote to a table."""
         return self.tables[name].at(self.epoch)
 
+    def state_before(self, **columns: str) -> DataFrame:
+        """Whole numbers from each ``key`` and ``value`` of Spark's state before the last epoch.
+
+        The state after it cannot be read until Spark has logged that epoch, which a crash may
+        prevent. By default Spark keeps a hundred versions, so use the frame before they are past.
+        """
+        if self.epoch < 1:
+            return no_rows(self.spark, ", ".join(f"{name} BIGINT" for name in columns))
+        reader = self.spark.read.format("statestore").option("batchId", self.epoch - 1)
+        wanted = (f"bigint({sql}) AS {name}" for name, sql in columns.items())
+        return reader.load(self.checkpoint_path()).selectExpr(*wanted)
+
     def top_row(self, name: str, *by: str) -> Row | None:
         """The ``previous`` row that is greatest by some SQL expressions; it is read only once."""
         epoch, known = self.epoch, self._top_rows
