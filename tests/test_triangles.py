@@ -12,6 +12,7 @@ from tests.frames import HIGHEST, LOWEST, clique, frame, graph, odd_graph, path,
 from trisketch import ColorHash, Coloring, draw_hashes
 from trisketch.operators.graph import colors, edges, estimators, reports, triangles
 from trisketch.plans.combine import stack
+from trisketch.sources.tables import load_hashes
 
 PARITY = Coloring(2, ColorHash(a=1, b=0))
 FOUR_COLORS = Coloring(4, ColorHash(a=1234, b=567))
@@ -40,6 +41,18 @@ def test_hub_is_not_expanded(either):
     assert rows(triangles.triangle_count(graph(either, wheel(200_000)))) == [(200_000,)]
 
 
+def test_a_dense_graph_gets_tasks_by_its_work_and_a_sparse_one_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "PAIRS_PER_TASK", 10_000)
+
+    def tasks_and_triangles(raw):
+        found = triangles.list_triangles(graph(spark, raw)).selectExpr("spark_partition_id() AS id")
+        return tuple(found.selectExpr("count(DISTINCT id)", "count(*)").first())
+
+    dense, sparse = tasks_and_triangles(clique(range(120))), tasks_and_triangles(wheel(3570))
+    assert (dense[1], sparse[1]) == (280_840, 3570)
+    assert sparse[0] <= 8 and dense[0] >= 24
+
+
 def test_k5_by_parity(spark):
     k5 = graph(spark, K5)
     assert colors.monochromatic_edges(k5, PARITY).count() == 4
@@ -163,6 +176,12 @@ def test_hub_neighbors_are_cut_into_consecutive_blocks(spark):
     assert rows(edges.adjacency_lists(graph(spark, raw), block_size=7)) == sorted(expected)
 
 
+def test_hashes_are_loaded_by_rising_run(spark):
+    table = frame(spark, [(7, 1, 2), (-1, 3, 4), (2, 5, 6)], "run, a, b")
+    assert [each.run for each in load_hashes(table)] == [-1, 2, 7]
+    assert load_hashes(table, runs=2) == [ColorHash(3, 4, -1), ColorHash(5, 6, 2)]
+
+
 def test_seeded_hashes_repeat():
     assert draw_hashes(5, seed=3) == draw_hashes(5, seed=3) != draw_hashes(5, seed=4)
 

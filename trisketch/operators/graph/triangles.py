@@ -5,6 +5,7 @@ keeps almost none of its edges, and with m input rows no list is much longer tha
 ``LIGHT_DEGREE``. A triangle is found exactly once, from its two lowest corners.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.numeric import sorted_triple
 from trisketch.operators.graph.edges import degrees, ordered_ends
 from trisketch.plans.combine import add_up, groups_of
-from trisketch.plans.joins import HotKeys, Sized, lookup
+from trisketch.plans.joins import HotKeys, Sized, lookup, shuffle_partitions
 from trisketch.plans.scratch import materialize
 
 # Vertices with about this many rows or fewer are ordered by id alone. They are the great majority,
@@ -21,6 +22,9 @@ from trisketch.plans.scratch import materialize
 LIGHT_DEGREE = 32
 # Degrees are estimated from one in so many edges, which spares most vertices their shuffle.
 _DEGREE_SAMPLE = 4
+# The most pairs of list entries that one task of a dense graph is to compare.
+PAIRS_PER_TASK = 50_000_000
+_MAX_TASKS = 2**17
 
 # The third corners of an edge. As a column of its own it would be computed three times, for the
 # filters that Spark derives from exploding it.
@@ -61,7 +65,12 @@ class OrientedGraph:
             .agg(F.sort_array(F.collect_set(F.struct("v_rank", "v", *label))).alias("entries"))
             .selectExpr("u", *keys, "entries.v AS above", *["entries.label AS labels"] * labeled)
         )
-        self._lists = materialize(lists, "lists", edges="coalesce(sum(size(above)), 0)")
+        self._lists = materialize(
+            lists,
+            "lists",
+            edges="coalesce(sum(size(above)), 0)",
+            pairs="coalesce(sum(size(above) * (size(above) - 1D) / 2), 0)",
+        )
 
     def edges(self) -> DataFrame:
         """Every edge once, as ``(*keys, src, dst)`` with ``src < dst``."""
@@ -124,9 +133,17 @@ class OrientedGraph:
         if "labels" in self._lists.frame.columns:
             carried.append("slice(labels, i + 1, size(labels)) AS own_labels")
         entries = "posexplode(slice(above, 1, size(above) - 1)) AS (i, v)"
-        probes = self._lists.frame.selectExpr("*", entries)
+        probes = self._lists_by_work().selectExpr("*", entries)
         return self._meet(probes.selectExpr(*self.keys, "u", "v", *carried))
 
+    def _lists_by_work(self) -> DataFrame:
+        """The lists, dealt out anew if they are long: their work is the square of their bytes."""
+        pairs, lists = self._lists.metrics["pairs"], self._lists.frame
+        if 2 * pairs <= LIGHT_DEGREE * self._lists.metrics["edges"]:
+            return lists
+        tasks = max(shuffle_partitions(lists.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
+        return lists.repartition(min(tasks, _MAX_TASKS), "u", *self.keys)
+
     def _meet(self, probes: DataFrame) -> DataFrame:
         lists = self._lists.frame.withColumnRenamed("u", "v")
         targets = Sized(lists, self._lists.metrics["edges"])

@@ -23,7 +23,8 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashes(spark: SparkSession, data_dir: str, runs: int | None = None) -> list[ColorHash]:
     """The colour hashes of the lowest ``runs`` runs, or of all."""
-    return load_hashes(read_table(spark, data_dir, "color_hashes"), runs)
+    table = read_table(spark, data_dir, "color_hashes", "run BIGINT, a BIGINT, b BIGINT")
+    return load_hashes(table, runs)
 
 
 def edge_archive(spark: SparkSession, data_dir: str) -> str:

@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trisketch.functions.coloring import ColorHash
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name.parquet`` of a data folder; it may be one file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str = "") -> DataFrame:
+    """The table ``name.parquet`` of a data folder; it may be one file or a folder of files.
+
+    A known ``schema`` spares Spark the job that reads it from the files.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
@@ -41,6 +45,5 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def load_hashes(table: DataFrame, runs: int | None = None) -> list[ColorHash]:
     """The lowest ``runs`` colour hashes of a table ``(run, a, b)``, or all of them."""
-    ordered = table.orderBy("run")
-    rows = ordered.collect() if runs is None else ordered.head(runs)
-    return [ColorHash(row.a, row.b, row.run) for row in rows]
+    rows = table.collect() if runs is None else table.orderBy("run").head(runs)
+    return [ColorHash(row.a, row.b, row.run) for row in sorted(rows, key=lambda row: row.run)]
