@@ -124,6 +124,16 @@ def test_graph_commands(spark, tmp_path, k5_file, capsys, command, figures):
     assert k5_file in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "figures"),
+    [("triangles 3 2 1", (0,)), ("triangles 3 2 0", (0.0,)), ("compare 3 2", (0.0, 0))],
+)
+def test_an_empty_file_is_a_graph_without_edges(spark, tmp_path, command, figures):
+    empty = text_file(tmp_path / "empty.txt", [])
+    main([*command.split(), empty, "--output", f"{tmp_path}/out"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(empty, 0, 0, 3, 2, *figures)]
+
+
 def test_load_and_overlap_commands(spark, tmp_path, capsys):
     text_file(tmp_path / "dataset=a" / "edges.txt", ["1,2", "2,3", "src,dst"])
     text_file(tmp_path / "dataset=b" / "edges.txt", ["2,1", "3,1"])

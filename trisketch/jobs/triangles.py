@@ -29,13 +29,14 @@ from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.edge_files import (
     GOOD_LINE,
     LoadedEdges,
+    is_archive,
     parse_edge_lines,
     read_edge_lines,
     read_edge_table,
     write_edge_table,
 )
 from trisketch.sources.filesystem import require_unused
-from trisketch.sources.tables import write_table
+from trisketch.sources.tables import one_row, write_table
 
 # The values of a request's flag.
 ESTIMATE, EXACT = 0, 1
@@ -79,7 +80,7 @@ def compare_estimators_job(
 ) -> DataFrame:
     """Report each graph's median colouring estimate beside its edge-splitting estimate."""
     require_positive(colors=colors, runs=len(hashes))
-    status, edges = _sound_graphs(_open(spark, input_path, report_path))
+    status, edges = _graphs_at(spark, input_path, report_path)
     figures = compare_estimators(edges, colors, hashes, seed, _DATASET)
     estimates = figures.select("dataset", "color_estimate", "partition_estimate")
     status = _with_arguments(status, colors=colors, runs=len(hashes))
@@ -92,7 +93,7 @@ def approx_triangle_job(
 ) -> DataFrame:
     """Report each graph's median colouring estimate."""
     require_positive(colors=colors, runs=len(hashes))
-    status, edges = _sound_graphs(_open(spark, input_path, report_path))
+    status, edges = _graphs_at(spark, input_path, report_path)
     estimates = median_color_estimate(edges, colors, hashes, _DATASET)
     status = _with_arguments(status, colors=colors, runs=len(hashes))
     return write_table(side_by_side(_DATASET, status, estimates), report_path)
@@ -103,7 +104,7 @@ def exact_triangle_job(
     spark: SparkSession, input_path: str, report_path: str, **arguments: int
 ) -> DataFrame:
     """Report each graph's exact number of triangles, beside any arguments to be put on record."""
-    status, edges = _sound_graphs(_open(spark, input_path, report_path))
+    status, edges = _graphs_at(spark, input_path, report_path)
     counts = triangle_count_by(edges, _DATASET).drop("edges")
     report = side_by_side(_DATASET, _with_arguments(status, **arguments), counts)
     return write_table(report, report_path)
@@ -232,6 +233,20 @@ def _typed(lines: DataFrame) -> DataFrame:
     return materialize(parse_edge_lines(lines).drop("line"), "typed-lines").frame
 
 
+def _graphs_at(
+    spark: SparkSession, input_path: str, report_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``_sound_graphs`` of a path. A single graph whose files are empty counts as zeros."""
+    lines = _open(spark, input_path, report_path)
+    if is_archive(spark, input_path) or not (lines.isEmpty() and lines.inputFiles()):
+        return _sound_graphs(lines)
+    named = one_row(spark).withColumn("dataset", F.lit(input_path))
+    return (
+        named.selectExpr("*", "0L AS n_edges", "0L AS bad_lines"),
+        named.selectExpr("*", "bigint(NULL) AS src", "bigint(NULL) AS dst"),
+    )
+
+
 def _sound_graphs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(dataset, n_edges, bad_lines)`` for all datasets, and the edges of the faultless ones."""
     typed = _typed(lines)

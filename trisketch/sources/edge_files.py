@@ -80,11 +80,16 @@ def read_edge_table(spark: SparkSession, path: str) -> LoadedEdges:
     )
 
 
+def is_archive(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds several named graphs rather than a single one."""
+    return filesystem.matches(spark, f"{path}/dataset=*")
+
+
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines at a path as ``(dataset, line)``; a single graph is named by the path itself."""
     if not filesystem.matches(spark, path):
         raise FileNotFoundError(f"no edge files at {path}")
-    if filesystem.matches(spark, f"{path}/dataset=*"):
+    if is_archive(spark, path):
         return _read_archive(spark, path)
     return spark.read.text(path).select(F.lit(path).alias("dataset"), F.expr("value AS line"))
 
