@@ -3,10 +3,13 @@
 import math
 import random
 import re
+import subprocess
+import sys
 from functools import cache
 from itertools import product
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.corpus import ODD_TEXTS, conversations, in_order
 from trisketch.llm.conversation_repair import FAULTS, repair, repair_report, repaired_turns
@@ -163,6 +166,16 @@ def test_extreme_turn_numbers_and_an_empty_table(spark):
     assert repair_report(repair(conversations(spark, []))).collect() == []
 
 
+def test_the_parser_runs_where_the_library_is_not_installed():
+    task = cloudpickle.dumps((cheapest_edits, ("uu", START, EditCosts())))
+    worker = (
+        "import pickle, sys; sys.modules['trisketch'] = None; "
+        "parse, arguments = pickle.load(sys.stdin.buffer); "
+        f"print(parse(*arguments)[{ACCEPTED}].audit)"
+    )
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task).strip() == b"KR"
+
+
 def test_free_insertions_are_refused():
     with pytest.raises(ValueError, match="insert"):
         EditCosts(insert=0)

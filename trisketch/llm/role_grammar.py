@@ -16,8 +16,6 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from trisketch.arguments import require_positive
-
 MUST_GO = "-"
 # The roles that an edit may give, by their initials.
 NEW_ROLES = {"u": "user", "a": "assistant"}
@@ -43,7 +41,9 @@ class EditCosts:
     truncated: int = 5
 
     def __post_init__(self) -> None:
-        require_positive(insert=self.insert)
+        # This class travels to the executors, so it may use nothing from outside this subpackage.
+        if not isinstance(self.insert, int) or self.insert < 1:
+            raise ValueError(f"insert must be a positive integer, not {self.insert!r}")
         if min(asdict(self).values()) < 0:
             raise ValueError(f"costs cannot be negative: {self}")
 
