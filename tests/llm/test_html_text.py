@@ -1,10 +1,13 @@
 """Pages are laid out as a reader sees them. All pages here are made up, many broken on purpose."""
 
 import re
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from trisketch.llm.html_text import render_html, visible_text
 
@@ -124,3 +127,12 @@ def test_the_column_function_takes_nulls_and_repeated_rows(spark):
     texts = [row[0] for row in pages.select(visible_text("html")).collect()]
     assert texts == ["", "", "a", "a", "\n\n".join(["long"] * 100_000)]
     assert pages.limit(0).select(visible_text("html")).collect() == []
+
+
+def test_pages_are_rendered_where_the_library_is_not_installed():
+    worker = (
+        "import pickle, sys; sys.modules['trisketch'] = None; "
+        "print(pickle.load(sys.stdin.buffer)('<p>Seen<p hidden>Unseen'))"
+    )
+    task = cloudpickle.dumps(render_html)
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task).strip() == b"Seen"

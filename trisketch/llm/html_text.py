@@ -1,5 +1,8 @@
 """All the visible text of web pages, with their blocks, lists and tables laid out in plain text."""
 
+# Evaluated annotations would travel to the executors with a reference to this module's type alias.
+from __future__ import annotations
+
 import re
 import unicodedata
 from collections.abc import Generator, Iterable
