@@ -118,6 +118,51 @@ def test_a_live_job_behind_a_spool_stops_both_at_its_threshold(spark, tmp_path):
     assert (job.tally, spark.streams.active) == ((2, 1, 7, True), [])
 
 
+def recorded(spark, folder, seconds):
+    """A spool that has recorded one batch for each of the seconds, while no job was running."""
+    spool = Spool(spark, f"{folder}/spool")
+    for lines in seconds:
+        spool.run(Feed(spark, folder / f"connection-{spool.epoch + 1}", lines).lines)
+    return spool
+
+
+def test_a_job_that_is_behind_stops_after_the_batch_that_crossed_the_threshold(spark, tmp_path):
+    spool = recorded(spark, tmp_path, SECONDS)
+    outcomes = {
+        5: ((1, 0, 5, True), [(1, 1), (2, 2)]),
+        6: ((2, 1, 7, True), [(1, 1), (2, 2)]),
+        9: ((3, 2, 9, True), [(1, 1), (2, 3), (5, 1)]),
+        10: ((3, 2, 9, False), [(1, 1), (2, 3), (5, 1)]),
+    }
+    for threshold, outcome in outcomes.items():
+        job = ItemIngest(spark, f"{tmp_path}/job-{threshold}", WANTED, threshold)
+        job.run(spool.stream())
+        assert (job.epoch, job.tally, rows(job.histogram())) == (0, *outcome)
+
+
+def test_jobs_that_are_behind_report_on_every_recorded_batch(spark, tmp_path):
+    def catch_up(spool):
+        jobs = [
+            frequencies.FeedHistograms(spark, f"{tmp_path}/all", WANTED),
+            frequencies.BatchFrequencies(spark, f"{tmp_path}/batches", WANTED),
+            frequencies.RunningCount(spark, f"{tmp_path}/count"),
+            frequencies.RunningFrequencies(spark, f"{tmp_path}/histogram", WANTED),
+        ]
+        for job in jobs:
+            job.run(spool.stream())
+        return jobs
+
+    catch_up(recorded(spark, tmp_path, SECONDS))
+    together, *apart = catch_up(recorded(spark, tmp_path, [["2"], ["2", "5"]]))
+    batches, lengths, histogram = (rows(job.result()) for job in apart)
+    assert batches == [(0, 1, 1), (0, 2, 2), (2, 2, 1), (2, 5, 1), (3, 2, 1), (4, 2, 1), (4, 5, 1)]
+    assert lengths == [(0, 5, 5), (1, 2, 7), (2, 2, 9), (3, 1, 10), (4, 2, 12)]
+    assert histogram == [(1, 1, 0), (2, 5, 4), (5, 2, 4)]
+    assert (rows(together.batch_histograms()), rows(together.running_count())) == (batches, lengths)
+    assert rows(together.histogram()) == [(1, 1), (2, 5), (5, 2)] == rows(together.snapshot())
+    assert together.epoch == 1
+
+
 def test_a_broken_feed_stops_the_job_behind_the_spool(spark, tmp_path):
     lines = Feed(spark, tmp_path / "feed", SECONDS[0]).lines
     broken = lines.where("raise_error('simulated hang-up') IS NULL")

@@ -12,9 +12,9 @@ from trisketch.operators.frequency.sketch import count_sketch
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.scratch import Stored
 from trisketch.sources.item_streams import with_items
-from trisketch.streaming.job import OrderedJob, Output, RangeJob, own_batch_id
+from trisketch.streaming.job import WHOLE, OrderedJob, Output, RangeJob, own_batch_id
 from trisketch.streaming.sink import Layout
-from trisketch.streaming.state import beside_totals, running_totals
+from trisketch.streaming.state import beside_totals, running_totals, totals_by_batch
 
 
 class RunningCount(OrderedJob):
@@ -75,11 +75,11 @@ class RunningFrequencies(RangeJob):
 
 
 class FeedHistograms(RangeJob):
-    """The histogram of each micro-batch, the running count and the histogram so far, all at once.
+    """The histogram of each batch, the running count and the histogram so far, all at once.
 
     The three are views of one table, so they cover the same batches at any moment. It has a row for
-    each item of a batch, and one with a null item that counts all rows. A ``batch_id`` in the
-    stream is ignored.
+    each item of a batch, and one with a null item that counts all rows. The batches are those of a
+    ``Spool``, or else the micro-batches; any other ``batch_id`` in the stream is ignored.
     """
 
     TABLES = {"counts": Layout("batch_id BIGINT, item BIGINT, n BIGINT, total BIGINT")}
@@ -87,10 +87,13 @@ class FeedHistograms(RangeJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         keys = F.array_distinct(F.array(self.wanted.or_null(), F.lit(None)))
-        counted = with_items(stream).select(F.explode(keys).alias("item"), F.expr("1L AS n"))
-        return beside_totals(counted, ["item"])
+        batch = ["batch_id", WHOLE] if WHOLE in stream.columns else []
+        counted = with_items(stream).select(*batch, F.explode(keys).alias("item"))
+        return beside_totals(counted.selectExpr("*", "1L AS n"), ["item"])
 
     def absorb(self, rows: DataFrame) -> Output:
+        if WHOLE in rows.columns:
+            return {"counts": totals_by_batch(rows.drop(WHOLE), ["item"])}
         return {"counts": add_up(["batch_id", "item"], rows)}
 
     def batch_histograms(self) -> DataFrame:

@@ -11,7 +11,7 @@ from trisketch.operators.frequency.histogram import moments
 from trisketch.plans.combine import add_up
 from trisketch.sources.item_streams import parse_item_lines, with_items
 from trisketch.sources.tables import one_row
-from trisketch.streaming.job import Output, StreamJob, require_in_order
+from trisketch.streaming.job import WHOLE, Output, StreamJob, require_in_order
 from trisketch.streaming.sink import Layout
 
 _BAD_LINE = "if(item IS NULL, line, NULL) AS line"
@@ -49,7 +49,7 @@ class ItemIngest(StreamJob):
     """Accepts whole batches while fewer than ``threshold`` rows have come, and drops the rest.
 
     Every row counts towards the threshold, and the batch that crosses it is kept whole. Batches
-    must come in rising order. The stream has ``item``, or a text ``line`` that is parsed here.
+    that may be cut must come in rising order. The stream has ``item``, or a text ``line``.
 
     A micro-batch is one write: a histogram in which the rows without a wanted item count under a
     null item, malformed lines with their text. Each row repeats the ``Tally``, which costs Parquet
@@ -89,11 +89,13 @@ class ItemIngest(StreamJob):
         return min(self.threshold or super().rows_at_once, super().rows_at_once)
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
-        super().commit(rows.withColumn("complete", F.lit("batch_id" not in rows.columns)), epoch)
+        complete = WHOLE in rows.columns or "batch_id" not in rows.columns
+        super().commit(rows.withColumn("complete", F.lit(complete)), epoch)
 
     def absorb(self, rows: DataFrame) -> Output:
         before, gate = self.tally, self._gate(rows)
-        require_in_order(gate.first, before.last_batch)
+        if not gate.complete:
+            require_in_order(gate.first, before.last_batch)
         total = before.total_items + gate.rows
         full = self.threshold is not None and total >= self.threshold
         tally = Tally(

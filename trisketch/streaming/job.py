@@ -22,6 +22,9 @@ from trisketch.streaming.state import ON_DISK, query_defaults
 
 ROWS_AT_ONCE = 5_000_000_000
 
+# A numbered stream that has this column promises that no batch goes on in another micro-batch.
+WHOLE = "whole_batch"
+
 # What one micro-batch writes: rows for each of the job's tables.
 Output = Mapping[str, DataFrame]
 

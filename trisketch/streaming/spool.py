@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from trisketch.plans.scratch import scratch_path
 from trisketch.sources import filesystem
-from trisketch.streaming.job import Output, StreamJob
+from trisketch.streaming.job import WHOLE, Output, StreamJob
 from trisketch.streaming.sink import Layout
 
 
@@ -14,9 +14,12 @@ class Spool(StreamJob):
     Recording is a query of its own, so it goes on while a job is slow. A line that has reached the
     spool is counted exactly once, whatever stops afterwards. Only lines that were received but not
     yet written can be lost, as nobody else has them.
+
+    Each line keeps the number of the batch in which it was recorded. A job that falls behind takes
+    many batches at once, and still reports on each and stops after the same one.
     """
 
-    TABLES = {"lines": Layout("line STRING")}
+    TABLES = {"lines": Layout("batch_id BIGINT, line STRING")}
 
     def checkpoint_path(self) -> str:
         """A new place each time: the offsets of an old connection mean nothing on a new one."""
@@ -24,21 +27,23 @@ class Spool(StreamJob):
 
     def commit(self, rows: DataFrame, epoch: int) -> None:
         """Spark counts from 0 on every connection, so the spool numbers its folders itself."""
-        super().commit(rows, self.epoch + 1)
+        super().commit(rows.select("line"), self.epoch + 1)
 
     def absorb(self, rows: DataFrame) -> Output:
         return {"lines": rows}
 
     def result(self) -> DataFrame:
         """Every ``line`` recorded so far."""
-        return self.read("lines")
+        return self.read("lines").select("line")
 
     def stream(self) -> DataFrame:
-        """The recorded lines and those yet to come, as a stream that can be replayed."""
+        """The recorded batches and those yet to come, as a stream that can be replayed."""
         path = self.tables["lines"].path
         filesystem.make_folder(self.spark, path)
         reader = self.spark.readStream.schema(self.TABLES["lines"].schema)
-        return reader.option("recursiveFileLookup", True).parquet(path)
+        lines = reader.option("recursiveFileLookup", True).parquet(path)
+        # A batch's folder appears at once, and a micro-batch takes all the files that are new.
+        return lines.selectExpr("*", f"true AS {WHOLE}")
 
     def serve(self, feed: DataFrame, job: StreamJob, every: str | None = None) -> None:
         """As ``job.run(feed, every)``, but through the spool, starting with what it has left over.
