@@ -64,9 +64,8 @@ def approx_triangles_colors(
     """``(run, sampled_edges, sampled_triangles, estimate)``: one colouring estimate per hash."""
     colorings = colorings_of([colors], hashes)
     sample = OrientedGraph(color_sample(edges, colorings))
-    kept = single_colored(sample.edges(), colorings, "src", "dst")
-    estimates = _estimates(sample, colorings, one_row(edges.sparkSession)).drop("colors")
-    return add_up(["run"], kept.selectExpr("run", "1L AS sampled_edges"), estimates)
+    estimates = _estimates(sample, colorings, one_row(edges.sparkSession), with_edges=True)
+    return estimates.select("run", "sampled_edges", "sampled_triangles", "estimate")
 
 
 def median_color_estimate(
@@ -187,30 +186,49 @@ def approx_triangles_as_partitioned(edges: DataFrame) -> DataFrame:
 
 
 def _estimates(
-    sample: OrientedGraph, colorings: Sequence[Coloring], graphs: DataFrame
+    sample: OrientedGraph,
+    colorings: Sequence[Coloring],
+    graphs: DataFrame,
+    with_edges: bool = False,
 ) -> DataFrame:
     if len(colorings) <= MAX_COMPILED_TESTS:
         names = (f"{c.colors} AS colors, {c.hash.run}L AS run" for c in colorings)
         tests = (f"mark & {1 << i} > 0 AND {c.unites('u', 'w')}" for i, c in enumerate(colorings))
+        edge_tests = [c.unites("src", "dst") for c in colorings] if with_edges else []
         mask = run_mask(colorings, "u", "v")
-        counts = _count_samples(sample, graphs, mask, dict(zip(names, tests)))
+        counts = _count_samples(sample, graphs, mask, dict(zip(names, tests)), edge_tests)
     else:
         runs = [*sample.keys, "colors", "run"]
         every_run = graphs.select("*", F.inline(coloring_array(colorings))).select(*runs)
         found = single_colored(sample.triangles(), colorings, "u", "v", "w")
-        counts = add_up(runs, every_run, found.selectExpr(*runs, "1L AS sampled_triangles"))
+        ones = [found.selectExpr(*runs, "1L AS sampled_triangles")]
+        if with_edges:
+            kept = single_colored(sample.edges(), colorings, "src", "dst")
+            ones.append(kept.selectExpr(*runs, "1L AS sampled_edges"))
+        counts = add_up(runs, every_run, *ones)
     return counts.withColumn("estimate", F.expr("sampled_triangles * colors * colors"))
 
 
 def _count_samples(
-    graph: OrientedGraph, groups: DataFrame, mark: str, tests: Mapping[str, str]
+    graph: OrientedGraph,
+    groups: DataFrame,
+    mark: str,
+    tests: Mapping[str, str],
+    edge_tests: Sequence[str] = (),
 ) -> DataFrame:
-    """Each group's ``sampled_triangles`` per sample. A sample's columns, in SQL, name its test."""
-    counters = {f"n{i}": test for i, test in enumerate(tests.values())}
-    tallies = graph.tally(mark, counters).select(*groups.columns, *counters)
-    samples = (f"struct({name}, {n} AS sampled_triangles)" for name, n in zip(tests, counters))
-    totals = add_up(groups.columns, groups, tallies)
-    return totals.selectExpr(*groups.columns, f"inline(array({', '.join(samples)}))")
+    """Each group's ``sampled_triangles`` per sample. A sample's columns, in SQL, name its test.
+
+    With one of ``edge_tests`` per sample, the same aggregation counts the ``sampled_edges``.
+    """
+    keys, counters = groups.columns, {f"n{i}": test for i, test in enumerate(tests.values())}
+    tallies = [graph.tally(mark, counters).select(*keys, *counters)]
+    samples = [f"{name}, {n} AS sampled_triangles" for name, n in zip(tests, counters)]
+    if edge_tests:
+        kept = (f"int({test}) AS m{i}" for i, test in enumerate(edge_tests))
+        tallies.append(graph.edges().selectExpr(*keys, *kept))
+        samples = [f"{sample}, m{i} AS sampled_edges" for i, sample in enumerate(samples)]
+    rows = ", ".join(f"struct({sample})" for sample in samples)
+    return add_up(keys, groups, *tallies).selectExpr(*keys, f"inline(array({rows}))")
 
 
 def _spread(estimates: DataFrame) -> DataFrame:
