@@ -129,6 +129,17 @@ def test_one_row_repeated_through_the_table_is_spread_and_kept_whole(shuffling):
     assert tuple(windows.selectExpr(*figures).first()) == (30_000, 90, 0)
 
 
+@pytest.mark.parametrize("task_load", [4096, 2], ids=["whole", "spread"])
+def test_a_long_system_turn_is_copied_once_per_window(spark, task_load):
+    # The texts cover 15,625 sections; a copy of the system turn in each would be 31 GB.
+    said = {"system": "s" * 2_000_000, "user": "u" * 2_000_000, "assistant": "Yes."}
+    turns = [(i, *turn) for i, turn in enumerate(said.items())]
+    table = conversations(spark, [(None, *turn) for turn in turns])
+    found = sorted(row[1:] for row in chat.chat_windows(table, 8, 2, F.length, task_load).collect())
+    assert len(found) == 3
+    assert found == list(expected_windows(turns, 8, 2))
+
+
 def test_short_conversations_take_one_shuffle_and_no_python(spark, tmp_path):
     conversations(spark, chats(4, [5, 6])).write.parquet(str(tmp_path / "turns"))
     windows = chat.chat_windows(spark.read.parquet(str(tmp_path / "turns")))

@@ -70,7 +70,7 @@ def chat_windows(
         tokens = MARKUP_TOKENS + count_tokens(F.url_encode("role")) + count_tokens(F.col("text"))
         counted = rows.withColumn("text", escape(F.col("text"))).withColumn("tokens", tokens)
         placed = with_group_sums(counted, ["conv_id"], ORDER, F.col("tokens"), spread)
-        sections = _sections(placed, section_tokens, history_tokens)
+        sections = _sections(_dealt(placed, section_tokens, history_tokens, spread))
         return _render(_spans(sections, max_tokens, history_tokens))
 
     return by_length(turns, process, task_load)
@@ -96,7 +96,25 @@ def text_under_mask(text: Column | str, loss_spans: Column | str) -> Column:
     return F.array_join(F.transform(loss_spans, cut), "")
 
 
-def _sections(placed: DataFrame, section_tokens: int, history_tokens: int) -> DataFrame:
+def _dealt(placed: DataFrame, section_tokens: int, history_tokens: int, spread: bool) -> DataFrame:
+    """Each turn once for every section that may need it, with the token where that will ``begin``.
+
+    The system turn is ``pinned``, and goes only to the sections in which a turn starts. A long text
+    covers many others, which get no window.
+    """
+    own = f"before - before % {section_tokens}"
+    near = f"sequence({own}, before + {history_tokens}, {section_tokens})"
+    turns = placed.withColumn("pinned", F.expr("before = 0 AND role = 'system'"))
+    if not spread:
+        opened = F.expr(f"collect_set({own}) OVER (PARTITION BY conv_id)")
+        begins = F.explode(F.expr(f"if(pinned, opened, {near})"))
+        return turns.withColumn("opened", opened).withColumn("begin", begins)
+    opened = placed.selectExpr("conversation", f"{own} AS begin").distinct()
+    others = turns.where("NOT pinned").withColumn("begin", F.explode(F.expr(near)))
+    return others.unionByName(turns.where("pinned").join(opened, "conversation"))
+
+
+def _sections(dealt: DataFrame) -> DataFrame:
     """``(conv_id, begin, turns)``: the turns that start in a section, after those it may repeat."""
     turn = F.struct(
         "before",
@@ -106,15 +124,7 @@ def _sections(placed: DataFrame, section_tokens: int, history_tokens: int) -> Da
         F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head"),
         "text",
     )
-    needed_until = f"if(pinned, total - 1, before + {history_tokens})"
-    numbers = f"sequence(before DIV {section_tokens}, {needed_until} DIV {section_tokens})"
-    return (
-        placed.withColumn("pinned", F.expr("before = 0 AND role = 'system'"))
-        .select("conv_id", turn.alias("turn"), F.explode(F.expr(numbers)).alias("section"))
-        .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .selectExpr("conv_id", f"section * {section_tokens} AS begin", "turns")
-    )
+    return dealt.groupBy("conv_id", "begin").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
 def _spans(sections: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame:
