@@ -12,6 +12,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests.llm.corpus import ODD_TEXTS, conversations, in_order
+from trisketch.llm import conversation_repair
 from trisketch.llm.conversation_repair import FAULTS, repair, repair_report, repaired_turns
 from trisketch.llm.role_grammar import ACCEPTED, START, EditCosts, cheapest_edits
 
@@ -111,9 +112,13 @@ def test_the_parser_finds_the_least_of_all_repairs(costs):
 
 
 @pytest.mark.parametrize(
-    ("costs", "task_load"), [(COSTS[0], 4096), (COSTS[1], 4096), *product(COSTS, [3])]
+    ("costs", "task_load", "fan_in"),
+    [*product(COSTS[:2], [4096], [1024]), *product(COSTS, [3], [1024, 4])],
 )
-def test_report_and_turns_do_not_depend_on_the_sections(spark, costs, task_load):
+def test_report_and_turns_do_not_depend_on_the_sections(
+    spark, monkeypatch, costs, task_load, fan_in
+):
+    monkeypatch.setattr(conversation_repair, "FAN_IN", fan_in)
     rows = broken_chats(1, [7, 120, 40, *range(1, 10), *range(1, 10)])
     rows += [*rows[:12], (3, 1, "user", "long " * 9000 + "!")]
     sections = repair(conversations(spark, rows), costs, task_load)

@@ -7,10 +7,12 @@ system turn; a role counts by its initial. The edits are Keep, Rerole, Delete an
 Spark orders the turns, finds their faults and applies the edits. Only one letter per turn goes to
 the parser in ``role_grammar``. A long conversation is parsed in sections, each from every stack
 that it might begin on; a few numbers per section then tell on which ones the best whole parse runs.
+Those numbers are combined in a tree, so that no task gets them for more than ``FAN_IN`` sections.
 """
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,7 @@ from trisketch.llm.role_grammar import (
 from trisketch.plans.scratch import materialize
 
 FAULTS = ("blank", "duplicate", "truncated")
+FAN_IN = 1024
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SENTENCE_ENDS = (".", "!", "?")
@@ -38,6 +41,10 @@ _SHAPES_REMEMBERED = 4096
 
 # The best way through a section between two stacks; ``rank`` orders the audits of one entry.
 _PASSAGE = pa.struct(dict.fromkeys(("entry", "exit", "cost", "rank", "turns"), pa.int64()))
+_WAYS = from_arrow_type(
+    pa.struct({"conversation": pa.string(), "section": pa.int64(), "passages": pa.list_(_PASSAGE)})
+)
+_ROUTES = "conversation string, section long, entry long, exit long, first_turn long"
 _EDITS = pa.struct({"cost": pa.int64(), "audit": pa.string(), "roles": pa.string()})
 
 
@@ -57,10 +64,8 @@ def repair(
 
     def process(rows: DataFrame, spread: bool) -> DataFrame:
         sections = _sections(_with_faults(rows, spread), task_load)
-        if spread:
-            return _apply(_with_routes(sections, costs), costs)
-        whole = {"entry": F.lit(START), "exit": F.lit(ACCEPTED), "first_turn": F.expr("0L")}
-        return _apply(sections.withColumns(whole), costs)
+        routed = _with_routes(sections, costs) if spread else _from_start_to_end(sections)
+        return _apply(routed, costs)
 
     return by_length(turns, process, task_load)
 
@@ -147,35 +152,81 @@ def _with_routes(sections: DataFrame, costs: EditCosts) -> DataFrame:
     stored = materialize(sections, "sections").frame
     keyed = stored.selectExpr("*", JOIN_KEY)
     ways = _per_shape(passages, pa.list_(_PASSAGE))("shape")
-    routes = (
-        keyed.select("conversation", "section", ways.alias("passages"))
-        .groupBy("conversation")
-        .applyInArrow(
-            _best_route, "conversation string, section long, entry long, exit long, first_turn long"
-        )
-    )
-    return keyed.join(materialize(routes, "routes").join_side(), ["conversation", "section"])
+    routes = _routes(keyed.select("conversation", "section", ways.alias("passages")))
+    return keyed.join(routes, ["conversation", "section"])
+
+
+def _routes(ways: DataFrame) -> DataFrame:
+    """``(conversation, section, entry, exit, first_turn)`` from each section's ``passages``.
+
+    A chapter of ``FAN_IN`` sections has passages too. So the route through the chapters is found
+    in the same way, and tells between which stacks each one's own route must run.
+    """
+    grouped = ways.selectExpr("*", f"section DIV {FAN_IN} AS chapter")
+    stored = materialize(grouped, "passages", last="max(chapter)")
+    chapter = ["conversation", "chapter"]
+    if stored.metrics["last"]:
+        chapters = stored.frame.groupBy(chapter).applyInArrow(_as_one_section, _WAYS)
+        ends = _routes(chapters).withColumnRenamed("section", "chapter")
+        bounded = stored.frame.join(ends, chapter)
+    else:
+        bounded = _from_start_to_end(stored.frame)
+    routes = bounded.groupBy(chapter).applyInArrow(_best_route, _ROUTES)
+    return materialize(routes, "routes").join_side()
+
+
+def _from_start_to_end(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{START}L AS entry", f"{ACCEPTED}L AS exit", "0L AS first_turn")
+
+
+class _Way(NamedTuple):
+    """A parse of some sections that ends on ``stack``. The least is the best."""
+
+    cost: int
+    rank: int
+    turns: int
+    stack: int
+    before: "_Way | None"
 
 
-def _best_route(sections: pa.Table) -> pa.Table:
-    """Chain one conversation's passages: the costs to come backwards, the choices forwards."""
-    sections = sections.sort_by("section")
-    to_come, choices = {ACCEPTED: 0}, []
-    for passages in sections["passages"][::-1]:
+def _best_ways(sections: list[list[dict]], entry: int) -> dict[int, _Way]:
+    """From one stack through the passages of consecutive sections, the best way to each stack."""
+    ways = {entry: _Way(0, 0, 0, entry, None)}
+    for passages in sections:
         best = {}
-        for entry, stack, cost, rank, turns in map(dict.values, passages.as_py()):
-            if stack in to_come:
-                way = (cost + to_come[stack], rank, stack, turns)
-                best[entry] = min(way, best.get(entry, way))
-        to_come = {entry: way[0] for entry, way in best.items()}
-        choices.append(best)
-    stacks, first_turns = [START], [0]
-    for best in reversed(choices):
-        _, _, stack, turns = best[stacks[-1]]
-        stacks.append(stack)
-        first_turns.append(first_turns[-1] + turns)
+        for start, stack, cost, rank, turns in map(dict.values, passages):
+            if way := ways.get(start):
+                place = way.rank * (ACCEPTED + 1) + rank
+                longer = _Way(way.cost + cost, place, way.turns + turns, stack, way)
+                best[stack] = min(longer, best.get(stack, longer))
+        by_audit = sorted(best.values(), key=lambda way: way.rank)
+        ways = {way.stack: way._replace(rank=rank) for rank, way in enumerate(by_audit)}
+    return ways
+
+
+def _as_one_section(chapter: pa.Table) -> pa.Table:
+    """The passages through a whole chapter."""
+    sections = chapter.sort_by("section")["passages"].to_pylist()
+    passages = [
+        (entry, way.stack, way.cost, way.rank, way.turns)
+        for entry in range(len(STACKS))
+        for way in _best_ways(sections, entry).values()
+    ]
+    names = {"conversation": chapter["conversation"][:1], "section": chapter["chapter"][:1]}
+    return pa.table(names | {"passages": pa.array([passages], pa.list_(_PASSAGE))})
+
+
+def _best_route(chapter: pa.Table) -> pa.Table:
+    """The stacks between a chapter's sections, on the best way from its entry to its exit."""
+    chapter = chapter.sort_by("section")
+    entry, end, first_turn = (chapter[name][0].as_py() for name in ("entry", "exit", "first_turn"))
+    trail = [_best_ways(chapter["passages"].to_pylist(), entry)[end]]
+    while trail[-1].before:
+        trail.append(trail[-1].before)
+    stacks = [way.stack for way in reversed(trail)]
+    first_turns = [first_turn + way.turns for way in reversed(trail)]
     route = {"entry": stacks[:-1], "exit": stacks[1:], "first_turn": first_turns[:-1]}
-    return pa.table({name: sections[name] for name in ("conversation", "section")} | route)
+    return pa.table({name: chapter[name] for name in ("conversation", "section")} | route)
 
 
 def _apply(sections: DataFrame, costs: EditCosts) -> DataFrame:
