@@ -1,7 +1,7 @@
 """Maximal cliques and the overlap of graphs, against plain Python."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -26,6 +26,13 @@ def test_a_large_clique_is_one_row(spark):
     assert found == [([*range(-60, 60)], 120), ([0, 100, 101], 3)]
 
 
+def test_a_large_group_that_lacks_three_edges_has_eight_cliques(spark):
+    lacking = [(0, 299), (7, 8), (150, 151)]
+    raw = [edge for edge in clique(range(300)) if edge not in lacking]
+    expected = [(sorted({*range(300)} - {*left_out}), 297) for left_out in product(*lacking)]
+    assert rows(maximal_cliques(graph(spark, raw))) == sorted(expected)
+
+
 def test_the_graph_with_the_most_cliques_for_its_size(spark):
     raw = [(u, v) for u, v in clique(range(30)) if u // 3 != v // 3]
     assert rows(maximal_cliques(graph(spark, raw)).groupBy("size").count()) == [(10, 3**10)]

@@ -6,10 +6,12 @@ finds the same clique plus itself, so one anti-join removes all that are not max
 ever sees a vertex's lower neighbours.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, count
+from functools import reduce
+from itertools import batched, pairwise
+from operator import and_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,23 +37,45 @@ def maximal_cliques(edges: DataFrame, min_size: int = 3) -> DataFrame:
 
 def _search(batches: Iterator[pa.RecordBatch], min_size: int) -> Iterator[pa.RecordBatch]:
     """The cliques that are maximal above their root, with the root first."""
-    rows = (row for batch in batches for row in zip(batch["u"].to_pylist(), batch["links"]))
     cliques = (
-        [root, *others] for root, links in rows for others in _maximal(links.as_py(), min_size - 1)
+        [root, *others]
+        for batch in batches
+        for root, ends in _neighborhoods(batch)
+        for others in _maximal(*_adjacency(ends), min_size - 1)
     )
     for some in batched(cliques, _CLIQUES_AT_ONCE):
         yield pa.record_batch({"clique": pa.array(some, pa.list_(pa.int64()))})
 
 
-def _maximal(links: list[dict], min_size: int) -> Iterator[list[int]]:
-    """Bron and Kerbosch's search with the pivot of Tomita et al. (2006), on sets of bits."""
-    places, adjacent = defaultdict(count().__next__), defaultdict(int)
-    for link in links:
-        one = places[link["v"]]
-        for other in map(places.__getitem__, link["apexes"]):
-            adjacent[one] |= 1 << other
-            adjacent[other] |= 1 << one
-    vertices = list(places)
+def _neighborhoods(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each root with the edges above it: all their lower ends, and then all their upper ends."""
+    links = batch["links"].flatten()
+    lower, upper = links.field("v").to_numpy(), links.field("apexes").flatten().to_numpy()
+    sizes = links.field("apexes").value_lengths().to_numpy()
+    first_edge = np.append(0, sizes.cumsum())
+    first_link = np.append(0, batch["links"].value_lengths().to_numpy().cumsum())
+    for root, (i, j) in zip(batch["u"].to_pylist(), pairwise(first_link.tolist())):
+        ends = lower[i:j].repeat(sizes[i:j]), upper[first_edge[i] : first_edge[j]]
+        yield root, np.concatenate(ends)
+
+
+def _adjacency(ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """The vertices, and for each one the places of its neighbours as a set of bits."""
+    vertices = np.unique(ends)
+    one = vertices.searchsorted(ends)
+    other, width = one.reshape(2, -1)[::-1].ravel(), (len(vertices) + 7) // 8
+    bits = np.zeros((len(vertices), width), np.uint8)
+    # Every edge comes once, so adding its bit sets it.
+    np.add.at(bits.ravel(), one * width + (other >> 3), (1 << (other & 7)).astype(np.uint8))
+    return vertices.tolist(), [int.from_bytes(row, "little") for row in bits]
+
+
+def _maximal(vertices: list[int], adjacent: list[int], min_size: int) -> Iterator[list[int]]:
+    """Bron and Kerbosch's search with the pivot of Tomita et al. (2006), on sets of bits.
+
+    Candidates that are adjacent to all the others are in every clique of their branch. They are
+    taken at once, so a large clique costs one step and not one for each of its members.
+    """
     branches = [(0, (1 << len(vertices)) - 1, 0)]
     while branches:
         chosen, untried, tried = branches.pop()
@@ -60,8 +84,13 @@ def _maximal(links: list[dict], min_size: int) -> Iterator[list[int]]:
         if not untried | tried:
             yield [vertices[place] for place in _bits(chosen)]
             continue
-        spared = max((adjacent[p] & untried for p in _bits(untried | tried)), key=int.bit_count)
-        for place in _bits(untried & ~spared):
+        reached = {place: adjacent[place] & untried for place in _bits(untried | tried)}
+        if certain := [place for place, some in reached.items() if some | 1 << place == untried]:
+            taken = sum(1 << place for place in certain)
+            tried = reduce(and_, (adjacent[place] for place in certain), tried)
+            branches.append((chosen | taken, untried ^ taken, tried))
+            continue
+        for place in _bits(untried & ~max(reached.values(), key=int.bit_count)):
             bit = 1 << place
             branches.append((chosen | bit, untried & adjacent[place], tried & adjacent[place]))
             untried, tried = untried ^ bit, tried | bit
