@@ -1,5 +1,7 @@
 """Jobs on feeds of bare text lines, run by the clock. The corrupt lines here are made up."""
 
+import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -86,6 +88,26 @@ def test_the_three_outputs_cover_the_same_batches_after_a_crash(spark, tmp_path)
     ]
 
 
+def test_a_backlog_of_files_is_read_only_up_to_the_threshold(spark, tmp_path):
+    Feed(spark, tmp_path / "feed", *[[item] * 5 for item in range(1, 7)])
+    for number in range(1, 7):
+        os.utime(tmp_path / "feed" / f"{number}.txt", (number, number))
+    job = ItemIngest(spark, f"{tmp_path}/job", WANTED, threshold=11)
+    job.run(open_feed(spark, f"{tmp_path}/feed", batch_bytes=20))
+    assert job.tally == (2, 1, 20, True)
+    assert rows(job.histogram()) == [(item, 5) for item in range(1, 5)]
+
+
+def test_tables_without_their_checkpoint_can_be_read_but_not_resumed(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", SECONDS[0])
+    frequencies.RunningCount(spark, f"{tmp_path}/job").run(feed.lines)
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=lambda *_: ["checkpoint"])
+    copy = frequencies.RunningCount(spark, f"{tmp_path}/copy")
+    assert rows(copy.result()) == [(0, 5, 5)]
+    with pytest.raises(ValueError, match="lacks epoch 0"):
+        copy.run(feed.lines)
+
+
 def test_a_restart_loses_no_spooled_line_and_counts_none_twice(spark, tmp_path):
     def connect(second):
         """Like a socket, a new connection has none of the lines that were sent before."""

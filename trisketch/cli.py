@@ -30,6 +30,7 @@ from trisketch.streaming.job import StreamJob
 from trisketch.streaming.spool import Spool
 
 _ROWS_SHOWN = 20
+_BATCH_BYTES = 256 << 20
 _NOT_ARGUMENTS = ("command", "verbose")
 
 
@@ -99,7 +100,8 @@ def _histograms(spark: SparkSession, args: argparse.Namespace, output: str) -> l
 
 
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
-    feed, every = open_feed(job.spark, args.feed), None if args.drain else "1 second"
+    feed = open_feed(job.spark, args.feed, args.batch_bytes)
+    every = None if args.drain else "1 second"
     if args.spool or feed_options(args.feed)[0] == "socket":
         Spool(job.spark, f"{job.folder}/spool").serve(feed, job, every)
     else:
@@ -150,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_feed(add) -> None:
         add("feed", help="tcp://host:port, or a folder in which text files appear")
         add("--drain", action="store_true", help="stop when the folder has no more files")
+        add("--batch-bytes", type=int, default=_BATCH_BYTES, help="of a folder's files per batch")
         add("--spool", action="store_true", help="take the folder as a feed that cannot replay")
 
     add = add_command("histograms", _histograms, "keep a stream's histograms and length")

@@ -5,15 +5,22 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.arguments import require_positive
 from trisketch.functions.parsing import parse_item
 
 
-def open_feed(spark: SparkSession, feed: str) -> DataFrame:
+def open_feed(spark: SparkSession, feed: str, batch_bytes: int | None = None) -> DataFrame:
     """The lines of ``tcp://host:port``, or of the text files that appear in a folder.
 
     A socket cannot send lines again, so a job that may restart reads it through a ``Spool``.
+
+    All files that wait in a folder make one batch, unless ``batch_bytes`` limits it: then they come
+    oldest first, whole, and at least one at a time. A job with a threshold leaves the rest unread.
     """
     source, options = feed_options(feed)
+    if batch_bytes is not None and source == "text":
+        require_positive(batch_bytes=batch_bytes)
+        options["maxBytesPerTrigger"] = str(batch_bytes)
     return spark.readStream.format(source).options(**options).load().selectExpr("value AS line")
 
 

@@ -80,8 +80,15 @@ class StreamJob(ABC):
         return ROWS_AT_ONCE
 
     def checkpoint_path(self) -> str:
-        """Where Spark keeps the query's offsets and state."""
-        return f"{self.folder}/checkpoint"
+        """Where Spark keeps the query's offsets and state, which must reach as far as the tables.
+
+        Otherwise Spark would number new rows with old epochs, and they would pass for replays.
+        """
+        path = f"{self.folder}/checkpoint"
+        logged = filter(str.isdigit, filesystem.list_names(self.spark, f"{path}/offsets"))
+        if max(map(int, logged), default=-1) < self.epoch:
+            raise ValueError(f"{path} lacks epoch {self.epoch}, which the job's tables have")
+        return path
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
