@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trisketch.operators.graph.clustering import edge_support
 from trisketch.operators.graph.edges import canonical_edges
-from trisketch.operators.graph.levels import settle_floors
+from trisketch.operators.graph.levels import settle_floors, settle_members
 from trisketch.operators.graph.seating import EDGE_ENDS, TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import stack
@@ -34,5 +34,5 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be 2 or more, not {k}")
     if k == 2:
         return edge_support(edges)
-    settled = settle_floors(list_triangles(edges), TRIANGLE_SIDES, needed=k - 2)
-    return TRIANGLE_SIDES.rows(settled).groupBy("src", "dst").agg(F.expr("count(*) AS support"))
+    settled = settle_members(list_triangles(edges), TRIANGLE_SIDES, needed=k - 2)
+    return settled.selectExpr("src", "dst", "groups AS support")

@@ -7,6 +7,10 @@ takes each member's h-index of its floors and lowers to it those that are higher
 (after Sariyuce, Seshadhri and Pinar, 2018). A floor is never below the truth, so the order of the
 updates does not matter.
 
+A large input is settled in ``blocks``, where a change costs a few bytes but advances only one step
+per sweep. The rest of this module works on rows. It takes small inputs, and finishes large ones
+that still move after ``BLOCK_SWEEPS``.
+
 The first steps change most floors, and run as one plan over all groups. Then the groups are stored
 once per member, in folders by the member's hash. A sweep opens only the folders of its *frontier*,
 the members of the groups that have just been lowered. Once that is too narrow to occupy the cores,
@@ -16,10 +20,12 @@ a chain is finished at once, as a connected component.
 
 import itertools
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.operators.graph.blocks import Blocks
 from trisketch.operators.graph.components import connected_components
 from trisketch.operators.graph.relaxation import SETTINGS, relax
 from trisketch.operators.graph.seating import Seating
@@ -28,6 +34,10 @@ from trisketch.plans.joins import HotKeys, Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize
 from trisketch.plans.settings import defaults
 
+# An input with more seats than this is large.
+FEW_SEATS = 200_000
+BLOCK_SWEEPS = 400
+
 SEATS_PER_FOLDER = 1_000_000
 MAX_FOLDERS = 2**14
 CHANGES_PER_TASK = 50_000
@@ -42,10 +52,31 @@ CUT_OUT_SEATS_PER_TASK = 50_000
 SWEEPS_PER_CHAIN_SEARCH = 32
 
 
+def settle_members(groups: DataFrame, seating: Seating, needed: int | None = None) -> DataFrame:
+    """``(*member, level, groups)``: each member's highest final floor, and its number of groups.
+
+    With ``needed``, only the groups that reach this floor count, and none is graded higher.
+    """
+    listed = materialize(groups.withColumn("id", F.monotonically_increasing_id()), "numbered")
+    groups = listed.frame.drop("id")
+    try:
+        if listed.rows * len(seating.seats) > FEW_SEATS:
+            with closing(Blocks(listed, seating, needed)) as blocks:
+                if blocks.settle(BLOCK_SWEEPS):
+                    return blocks.members()
+                groups = blocks.floors()
+        seats = seating.rows(settle_floors(groups, seating, needed), keep=["floor"])
+    finally:
+        listed.discard()
+    figures = map(F.expr, ("max(floor) AS level", "count(*) AS groups"))
+    return seats.groupBy(*seating.member).agg(*figures)
+
+
 def settle_floors(groups: DataFrame, seating: Seating, needed: int | None = None) -> DataFrame:
     """The distinct ``groups``, each with its final ``floor``.
 
     With ``needed``, only the groups that reach this floor are kept, and none is graded higher.
+    Groups that come with a ``floor``, which must not be below the final one, go on from there.
     """
     with defaults(groups.sparkSession, SETTINGS):
         floors = _Floors(groups, seating, needed)
@@ -64,7 +95,8 @@ class _Floors:
         self._hot, self._n_members = HotKeys(members.frame, self._member, "count"), members.rows
         self._n_groups = listed.rows
         self._folders = _folder_count(groups.sparkSession, listed.rows * len(seating.seats))
-        self._stored = self._store(self._opening(listed.frame))
+        begun = "floor" in groups.columns
+        self._stored = self._store(listed.frame if begun else self._opening(listed.frame))
         self._changes: Stored | None = None
         self._pending: list[DataFrame] = []
         self._changes_read = 0
