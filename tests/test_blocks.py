@@ -40,3 +40,12 @@ def test_k_truss_does_not_shuffle_its_triangles_at_every_step(spark):
         found = rows(cohesion.k_truss(graph(spark, raw), 7))
     assert found == sorted((*edge, n) for edge, n in brute.k_truss(edges, 7).items())
     assert cost.bytes < 200 * len(brute.triangles(edges))
+
+
+def test_truss_numbers_do_not_shuffle_their_triangles_at_every_step(spark):
+    raw = knit_groups()
+    edges = brute.simple(raw)
+    with shuffled(spark) as cost:
+        found = rows(cohesion.truss_numbers(graph(spark, raw)))
+    assert {(u, v): k for u, v, k in found} == brute.truss_numbers(edges)
+    assert cost.bytes < 200 * len(brute.triangles(edges))

@@ -20,11 +20,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the greatest k for which an edge lies in the ``k_truss``."""
     graph = OrientedGraph(edges)
-    settled = settle_floors(graph.triangles(), TRIANGLE_SIDES)
+    settled = settle_members(graph.triangles(), TRIANGLE_SIDES)
     return (
-        stack(graph.edges(), TRIANGLE_SIDES.rows(settled, keep=["floor"]))
+        stack(graph.edges(), settled)
         .groupBy("src", "dst")
-        .agg(F.expr("int(coalesce(max(floor), 0) + 2) AS truss"))
+        .agg(F.expr("int(coalesce(max(level), 0) + 2) AS truss"))
     )
 
 
