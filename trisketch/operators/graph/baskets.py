@@ -4,6 +4,9 @@ A basket of n items is a clique of about n^2/2 edges, so as few of them as possi
 item's *home* is its largest basket. The items of one home are a clique, which is counted by
 formula, and only the edges between different homes are listed. Items of one colour that lie in
 exactly the same baskets are interchangeable, and first become one vertex with a ``weight``.
+
+That pays only for the items of large baskets. The others have no home and a weight of 1, and a
+small basket is simply paired within its row.
 """
 
 from pyspark.sql import DataFrame
@@ -15,33 +18,44 @@ from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import HotKeys, Sized, lookup, salted_join
 from trisketch.plans.scratch import materialize
 
+# A basket of at most so many lines is small.
+SMALL_BASKET = 32
+
 
 def copurchase_triangles(lines: DataFrame, coloring: Coloring) -> DataFrame:
     """One row ``(vertices, edges, triangles, estimate)`` for rows ``(basket, item)``.
 
     The three counts are exact, and the estimate is that of the colouring.
     """
-    members, crowded = _in_ranked_baskets(lines)
+    rows = lines.selectExpr("basket AS name", "bigint(item) AS item").dropna()
+    popular = HotKeys(rows, ["item"])
+    large = materialize(rows.groupBy("name").count().where(f"count > {SMALL_BASKET}"), "large")
+    largest = HotKeys(large.frame, ["name"], "count")
+    rows = lookup(rows, large.select("name", "true AS large"), ["name"], largest)
+    housed = materialize(rows.where("large").select("item").distinct(), "housed")
+    members, crowded = _in_ranked_baskets(lookup(rows, housed, ["item"], popular, "inner"))
     vertices = materialize(
         _merge_twins(members, coloring), "vertices", merged="count_if(weight > 1)"
     )
-    popular = HotKeys(vertices.frame, ["item"], load="baskets")
-    seated = lookup(members, vertices, ["item"], popular, "inner")
-    edges = materialize(_edges_between_homes(seated, crowded), "edges").frame
+    seated = lookup(members.where("large"), vertices, ["item"], popular, "inner")
+    in_large = materialize(_edges_between_homes(seated, crowded), "edges").frame
+    small = _small_baskets(rows.where("large IS NULL"), housed, vertices, popular)
+    graph = OrientedGraph(stack(in_large, _edges_in_small_baskets(small)))
     weights = Sized(vertices.frame.where("weight > 1"), vertices.metrics["merged"])
+    without_home = small.selectExpr("inline(items)").where("home IS NULL")
     counts = add_up(
         (),
+        without_home.selectExpr("count(DISTINCT item) AS vertices"),
         _within_homes(vertices.frame, coloring),
-        _between_two_homes(edges, coloring),
-        _among_three_homes(edges, weights, popular, coloring),
+        _between_two_homes(graph.edges(), vertices, popular, coloring),
+        _among_three_homes(graph, weights, popular, coloring),
     )
     estimate = f"sampled * {coloring.colors**2} AS estimate"
     return counts.selectExpr("vertices", "edges", "triangles", estimate)
 
 
-def _in_ranked_baskets(lines: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """``(basket, count, item)`` with baskets renumbered by rising size, and the crowded ones."""
-    rows = lines.selectExpr("basket AS name", "bigint(item) AS item").dropna()
+def _in_ranked_baskets(rows: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """``(basket, count, large, item)`` with baskets renumbered by size, and the crowded ones."""
     members = materialize(rows.distinct(), "members").frame
     by_size = members.groupBy("name").count().orderBy("count", "name")
     baskets = materialize(by_size.withColumn("basket", F.monotonically_increasing_id()), "baskets")
@@ -64,19 +78,39 @@ def _merge_twins(members: DataFrame, coloring: Coloring) -> DataFrame:
     return merged.select("item", "weight", "baskets", "home", "linked")
 
 
+def _small_baskets(rows: DataFrame, housed: Sized, vertices: Sized, popular: HotKeys) -> DataFrame:
+    """The ``items``, each as ``(item, home)``, of the baskets that hold two vertices or more."""
+    homes = Sized(housed.frame.join(vertices.join_side(), "item", "left"), housed.rows).select(
+        "item", "if(linked, home, NULL) AS home", "weight IS NULL AS merged"
+    )
+    kept = lookup(rows, homes, ["item"], popular).where("merged IS NOT TRUE")
+    items = F.expr("collect_set(struct(item, home)) AS items")
+    baskets = kept.select("name", "item", "home").repartition("name").groupBy("name").agg(items)
+    return materialize(baskets.select("items").where("size(items) > 1"), "small").frame
+
+
+def _edges_in_small_baskets(small: DataFrame) -> DataFrame:
+    """The edges that lie within no home, once for each small basket that holds them."""
+    return (
+        small.selectExpr("items", "inline(items) AS (src, src_home)")
+        .selectExpr("src", "src_home", "inline(items) AS (dst, dst_home)")
+        .where("src < dst AND (src_home = dst_home) IS NOT TRUE")
+        .select("src", "dst")
+    )
+
+
 def _edges_between_homes(seated: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The distinct edges with ``src_home < dst_home``. Items of one home never meet in a join."""
+    """The distinct edges to a higher home. Items of one home never meet in a join."""
 
     def as_end(rows: DataFrame, end: str) -> DataFrame:
-        named = (f"{column} AS {end}_{column}" for column in ("weight", "home"))
-        return rows.selectExpr("basket", f"item AS {end}", *named)
+        return rows.selectExpr("basket", f"item AS {end}", f"home AS {end}_home")
 
     guests, is_crowded = as_end(seated.where("basket < home"), "dst"), crowded.test("basket")
     their_homes = guests.select("basket", "dst_home").distinct()
     visits = salted_join(as_end(seated, "src"), their_homes, ["basket"], hot_left=is_crowded)
     upward = visits.where("src_home < dst_home")
     pairs = salted_join(upward, guests, ["basket", "dst_home"], hot_left=is_crowded)
-    return pairs.drop("basket").distinct()
+    return pairs.select("src", "dst").distinct()
 
 
 def _within_homes(vertices: DataFrame, coloring: Coloring) -> DataFrame:
@@ -91,13 +125,20 @@ def _within_homes(vertices: DataFrame, coloring: Coloring) -> DataFrame:
     return stack(sizes("home").selectExpr(*whole), by_color)
 
 
-def _between_two_homes(edges: DataFrame, coloring: Coloring) -> DataFrame:
+def _between_two_homes(
+    edges: DataFrame, vertices: Sized, popular: HotKeys, coloring: Coloring
+) -> DataFrame:
     """The listed edges, and the triangles of a vertex with two neighbours in another home."""
+    for end in ("src", "dst"):
+        named = (f"{column} AS {end}_{column}" for column in ("weight", "home"))
+        edges = lookup(edges, vertices.select(f"item AS {end}", *named), [end], popular)
+    edges = edges.fillna(1, ["src_weight", "dst_weight"])
     both_ends = """stack(2, src, src_weight, dst_home, dst_weight,
         dst, dst_weight, src_home, src_weight) AS (vertex, weight, home, reached)"""
     alike = F.expr(f"if({coloring.unites('src', 'dst')}, reached, 0)")
     fans = (
         edges.selectExpr("src", "dst", both_ends)
+        .where("home IS NOT NULL")
         .groupBy("vertex", "weight", "home")
         .agg(F.sum("reached").alias("n"), F.sum(alike).alias("alike"))
         .selectExpr(
@@ -108,9 +149,8 @@ def _between_two_homes(edges: DataFrame, coloring: Coloring) -> DataFrame:
 
 
 def _among_three_homes(
-    edges: DataFrame, weights: Sized, popular: HotKeys, coloring: Coloring
+    graph: OrientedGraph, weights: Sized, popular: HotKeys, coloring: Coloring
 ) -> DataFrame:
-    graph = OrientedGraph(edges)
     if not weights.rows:
         # With all weights 1, the common neighbours need only be counted.
         tests = {"triangles": "true", "sampled": f"mark AND {coloring.unites('u', 'w')}"}

@@ -2,7 +2,7 @@
 
 Every edge is kept at its end of lower degree only (Suri and Vassilvitskii, 2011). A hub therefore
 keeps almost none of its edges, and with m input rows no list is much longer than ``sqrt(2m)`` or
-``LIGHT_DEGREE``. A triangle is found exactly once, from its two lowest corners.
+``MODERATE_DEGREE``. A triangle is found exactly once, from its two lowest corners.
 """
 
 import math
@@ -20,11 +20,15 @@ from trisketch.plans.scratch import materialize
 # Vertices with about this many rows or fewer are ordered by id alone. They are the great majority,
 # so the table of degrees that is joined to the edges stays small.
 LIGHT_DEGREE = 32
+# So are those up to this degree, if that is what it takes to broadcast the table.
+MODERATE_DEGREE = 256
 # Degrees are estimated from one in so many edges, which spares most vertices their shuffle.
 _DEGREE_SAMPLE = 4
 # The most pairs of list entries that one task of a dense graph is to compare.
 PAIRS_PER_TASK = 50_000_000
 _MAX_TASKS = 2**17
+# The most list entries that the task of one tile is to hold in memory.
+ENTRIES_PER_TILE = 12_000_000
 
 # The third corners of an edge. As a column of its own it would be computed three times, for the
 # filters that Spark derives from exploding it.
@@ -43,8 +47,16 @@ class OrientedGraph:
         rows = ordered_ends(edges, [*keys, *label])
         # Any total order gives the exact answer, so the ranks may be rough and ignore the keys.
         sample = degrees(rows.where(f"hash(src, dst) % {_DEGREE_SAMPLE} = 0"))
-        ranks = materialize(sample.where(f"degree > {LIGHT_DEGREE // _DEGREE_SAMPLE}"), "ranks")
+        is_heavy = f"degree > {MODERATE_DEGREE // _DEGREE_SAMPLE}"
+        ranks = materialize(
+            sample.where(f"degree > {LIGHT_DEGREE // _DEGREE_SAMPLE}"),
+            "ranks",
+            heavy=f"count_if({is_heavy})",
+        )
         self._hubs = HotKeys(ranks.frame, ["vertex"], load="degree")
+        heavy = Sized(ranks.frame.where(is_heavy), ranks.metrics["heavy"])
+        if heavy.small and not ranks.small:
+            ranks = heavy
         if not ranks.small:
             # Salting cannot part equal rows, so copies go before the first shuffle.
             rows = rows.distinct()
@@ -79,7 +91,7 @@ class OrientedGraph:
 
     def triangles(self) -> DataFrame:
         """Every triangle once, as ``(*keys, u, v, w)`` with ``u < v < w``."""
-        corners = self._met_lists().selectExpr(*self.keys, "u", "v", f"explode({_APEXES}) AS w")
+        corners = self._met_parts().selectExpr(*self.keys, "u", "v", f"explode({_APEXES}) AS w")
         return corners.select(*self.keys, *sorted_triple("uvw", "uvw"))
 
     def counts(self, *of_corner: str) -> DataFrame:
@@ -89,15 +101,15 @@ class OrientedGraph:
         """
         keep = (*self.keys, *of_corner)
         edges = self._lists.frame.selectExpr(*keep, "size(above) AS edges", "0 AS triangles")
-        return edges.union(self._met_lists().selectExpr(*keep, "0", f"size({_APEXES})"))
+        return edges.union(self._met_parts().selectExpr(*keep, "0", f"size({_APEXES})"))
 
     def tally(self, mark: str, tests: Mapping[str, str]) -> DataFrame:
         """Rows ``(*keys, *tests)`` that add up to the number of triangles that pass each test.
 
-        ``mark`` is SQL of a list entry ``(u, v)``, worked out once for all the entry's triangles.
+        ``mark`` is SQL of a list entry ``(u, v)``, worked out ahead of the entry's triangles.
         The tests are SQL of the entry, its ``mark`` and the third corner ``w``.
         """
-        entries = self._met_lists().selectExpr("*", f"{mark} AS mark")
+        entries = self._met_parts().selectExpr("*", f"{mark} AS mark")
         passed = (f"int({test}) AS {name}" for name, test in tests.items())
         return entries.selectExpr("*", f"explode({_APEXES}) AS w").selectExpr(*self.keys, *passed)
 
@@ -136,6 +148,47 @@ class OrientedGraph:
         probes = self._lists_by_work().selectExpr("*", entries)
         return self._meet(probes.selectExpr(*self.keys, "u", "v", *carried))
 
+    def _met_parts(self) -> DataFrame:
+        """As ``_met_lists``, but an edge's third corners may be divided among several rows."""
+        edges, spark = self._lists.metrics["edges"], self._lists.frame.sparkSession
+        for_the_cores = 3 * spark.sparkContext.defaultParallelism
+        colors = math.ceil(math.sqrt(max(for_the_cores, 2 * edges / ENTRIES_PER_TILE)))
+        tiles_pay = self._lists.metrics["pairs"] > 2 * colors * edges
+        if tiles_pay and not Sized(self._lists.frame, edges).small:
+            return self._met_in_tiles(colors)
+        return self._met_lists()
+
+    def _met_in_tiles(self, colors: int) -> DataFrame:
+        """Lists meet in one task per pair of colours, which holds the edges between those two.
+
+        Long lists would otherwise travel once per entry. Here an entry travels once per colour.
+        """
+
+        def tile(one: str, other: str) -> str:
+            high, low = f"greatest({one}, {other})", f"least({one}, {other})"
+            return f"int({high} * ({high} + 1) DIV 2 + {low}) AS tile"
+
+        color, tiles = f"pmod(hash({{}}), {colors})".format, colors * (colors + 1) // 2
+        parts = f"transform(sequence(0, {colors - 1}), c -> filter(above, x -> {color('x')} = c))"
+        split = (
+            self._lists.frame.selectExpr(*self.keys, "u", f"explode(array({parts})) AS parts")
+            .selectExpr("*", "posexplode(parts) AS (i, one)")
+            .where("size(one) > 0")
+        )
+        targets = split.selectExpr(*self.keys, "u AS v", "one AS above", tile(color("u"), "i"))
+        both_ways = "stack(2, one, nvl(other, one), other, one) AS (own, rest)"
+        probes = (
+            split.selectExpr("*", f"explode(sequence(i, {colors - 1})) AS j")
+            .where("size(parts[j]) > int(i = j)")
+            .selectExpr("*", "if(i < j, parts[j], NULL) AS other")
+            .selectExpr(*self.keys, "u", "one", "other", tile("i", "j"))
+            .repartitionById(tiles, "tile")
+            .selectExpr(*self.keys, "u", "tile", both_ways)
+            .selectExpr(*self.keys, "u", "tile", "rest", "explode(own) AS v")
+        )
+        held = targets.repartitionById(tiles, "tile").hint("shuffle_hash")
+        return probes.join(held, ["v", "tile", *self.keys]).drop("tile")
+
     def _lists_by_work(self) -> DataFrame:
         """The lists, dealt out anew if they are long: their work is the square of their bytes."""
         pairs, lists = self._lists.metrics["pairs"], self._lists.frame
