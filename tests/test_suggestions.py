@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests import brute
+from tests.costs import shuffled
 from tests.frames import HIGHEST, LOWEST, clique, graph, rows
 from trisketch.operators.graph import shared_hubs, suggestions
 from trisketch.plans.joins import Sized
@@ -61,3 +62,15 @@ def test_vertices_with_few_hubs_each_are_not_paired(spark, caplog):
         return pairs + sum(record.args[1]["rows"] for record in caplog.records)
 
     assert rows_written(4000) < 5 * rows_written(1000)
+
+
+def test_a_path_of_two_edges_costs_a_few_bytes_however_many_loads_there_are(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "OFFERS_PER_LOAD", 50_000)
+    rng = random.Random(0)
+    ids = rng.sample(range(2**33), 1200)
+    raw = [tuple(rng.sample(ids, 2)) for _ in range(20_000)]
+    paths = sum(len(around) ** 2 for around in brute.neighbors(brute.simple(raw)).values())
+    with shuffled(spark) as cost:
+        found = rows(suggestions.suggest_closing_edges(graph(spark, raw), k=3))
+    assert found == best_candidates(raw, 3)
+    assert cost.bytes < 6 * paths
