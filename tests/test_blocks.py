@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute
 from tests.costs import shuffled
-from tests.frames import HIGHEST, LOWEST, clique, graph, odd_graph, rows
+from tests.frames import HIGHEST, LOWEST, clique, graph, odd_graph, path, rows
 from trisketch.operators.graph import blocks, cohesion, levels
 from trisketch.plans import packets
 
@@ -49,3 +49,20 @@ def test_truss_numbers_do_not_shuffle_their_triangles_at_every_step(spark):
         found = rows(cohesion.truss_numbers(graph(spark, raw)))
     assert {(u, v): k for u, v, k in found} == brute.truss_numbers(edges)
     assert cost.bytes < 200 * len(brute.triangles(edges))
+
+
+def test_core_numbers_do_not_shuffle_their_edges_at_every_step(spark):
+    raw = knit_groups()
+    edges = brute.simple(raw)
+    with shuffled(spark) as cost:
+        found = rows(cohesion.core_numbers(graph(spark, raw)))
+    assert dict(found) == brute.core_numbers(edges)
+    assert cost.bytes < 100 * len(edges)
+
+
+def test_a_chain_that_outlasts_the_block_sweeps_is_finished_on_rows(spark, monkeypatch):
+    monkeypatch.setattr(levels, "BLOCK_SWEEPS", 2)
+    monkeypatch.setattr(levels, "SWEEPS_PER_CHAIN_SEARCH", 1)
+    raw = clique(range(-3, 1)) + path(range(60))
+    cores = dict(rows(cohesion.core_numbers(graph(spark, raw))))
+    assert cores == brute.core_numbers(brute.simple(raw))

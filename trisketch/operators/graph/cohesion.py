@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trisketch.operators.graph.clustering import edge_support
 from trisketch.operators.graph.edges import canonical_edges
-from trisketch.operators.graph.levels import settle_floors, settle_members
+from trisketch.operators.graph.levels import settle_members
 from trisketch.operators.graph.seating import EDGE_ENDS, TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import stack
@@ -13,8 +13,8 @@ from trisketch.plans.combine import stack
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the greatest k of a set that gives each of its vertices k neighbours."""
-    ends = EDGE_ENDS.rows(settle_floors(canonical_edges(edges), EDGE_ENDS), keep=["floor"])
-    return ends.groupBy("vertex").agg(F.expr("int(max(floor)) AS core"))
+    settled = settle_members(canonical_edges(edges), EDGE_ENDS)
+    return settled.selectExpr("vertex", "int(level) AS core")
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
