@@ -1,15 +1,22 @@
 """Connected components, and the communities that triangles form by sharing edges."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph.edges import arcs, canonical_edges
-from trisketch.operators.graph.seating import TRIANGLE_SIDES
 from trisketch.operators.graph.triangles import OrientedGraph, list_triangles
 from trisketch.plans.combine import add_up
 from trisketch.plans.joins import HotKeys, Sized, lookup
+from trisketch.plans.packets import chunks, runs
 from trisketch.plans.scratch import Stored, materialize
 
+# About how many triangles a task chains together at a time.
+TRIANGLES_AT_ONCE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)``, where a component is named by its smallest vertex."""
@@ -40,25 +47,52 @@ def component_triangles(edges: DataFrame) -> DataFrame:
 def triangle_communities(edges: DataFrame) -> DataFrame:
     """``(src, dst, vertices, edges, triangles)`` per group of triangles chained by shared edges.
 
-    A community is named by its least edge. Every triangle is tied only to the first triangle on
-    each of its sides, so an edge in n triangles makes n ties and not n^2.
+    A community is named by its least edge. The task that finds triangles first chains them into
+    *patches*, so that only those have to be connected across the cluster. Every patch is tied only
+    to the first patch on each of its sides, so an edge in n patches makes n ties and not n^2.
     """
     numbered = list_triangles(edges).withColumn("triangle", F.monotonically_increasing_id())
-    sides = TRIANGLE_SIDES.rows(materialize(numbered, "triangles").frame, keep=["triangle"])
-    shared = materialize(
-        sides.groupBy("src", "dst").agg(
-            F.expr("min(triangle) AS anchor"), F.expr("count(*) AS support")
-        ),
-        "sides",
+    patched = numbered.mapInArrow(_patches, "src long, dst long, support long, patch long")
+    sides = materialize(patched, "patches")
+    # An edge has one row per load of triangles at most, so none is hot.
+    by_edge = sides.frame.repartition("src", "dst").groupBy("src", "dst")
+    figures = ("sum(support) AS support", "sort_array(collect_list(patch)) AS patches")
+    shared = materialize(by_edge.agg(*map(F.expr, figures)), "sides").select(
+        "src", "dst", "support", "patches", "patches[0] AS anchor"
     )
-    crowded = HotKeys(shared.frame, ["src", "dst"], load="support")
-    ties = lookup(sides, shared.select("src", "dst", "anchor"), ["src", "dst"], crowded)
-    ties = ties.where("anchor < triangle").selectExpr("anchor AS src", "triangle AS dst")
-    labels = _label_components(materialize(ties, "ties").frame).select("vertex AS anchor", "label")
+    sides.discard()
+    ties = shared.frame.selectExpr("anchor AS src", "explode(patches) AS dst")
+    ties = materialize(canonical_edges(ties), "ties").frame
+    labels = _label_components(ties).select("vertex AS anchor", "label")
     members = shared.frame.join(labels.join_side(), "anchor", "left")
     return _describe_communities(members.withColumn("community", F.coalesce("label", "anchor")))
 
 
+def _patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(src, dst, support, patch)`` per edge of a load; a patch is named by a triangle in it."""
+    for u, v, w, names in chunks(batches, TRIANGLES_AT_ONCE):
+        src, dst = np.concatenate([u, u, v]), np.concatenate([v, w, w])
+        order = np.lexsort((dst, src))
+        src, dst, triangle = src[order], dst[order], order % len(names)
+        starts, support = runs(src, dst)
+        first = triangle[starts]
+        patch = names[_least_linked(len(names), np.repeat(first, support), triangle)[first]]
+        columns = [src[starts], dst[starts], support, patch]
+        yield pa.record_batch(columns, ["src", "dst", "support", "patch"])
+
+
+def _least_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the least that it reaches over the links."""
+    least = np.arange(count)
+    while (apart := one != other).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+        while ((onward := least[least]) != least).any():
+            least = onward
+        one, other = least[one], least[other]
+    return least
+
+
 def _describe_communities(members: DataFrame) -> DataFrame:
     at_vertex = (
         arcs(members, ["community", "support"])
