@@ -113,8 +113,11 @@ class OrientedGraph:
         passed = (f"int({test}) AS {name}" for name, test in tests.items())
         return entries.selectExpr("*", f"explode({_APEXES}) AS w").selectExpr(*self.keys, *passed)
 
-    def side_labels(self) -> DataFrame:
-        """Every triangle of a labeled graph once, as the labels ``(*keys, uv, uw, vw)``."""
+    def side_labels(self, *of_corners: str) -> DataFrame:
+        """Every triangle of a labeled graph once, as the labels ``(*keys, uv, uw, vw)``.
+
+        ``of_corners`` adds SQL expressions of the corners ``u``, ``v`` and ``w``.
+        """
         return (
             self._met_lists()
             .selectExpr("*", f"explode({_APEXES}) AS w")
@@ -123,6 +126,7 @@ class OrientedGraph:
                 "own_labels[0] AS uv",
                 "own_labels[int(array_position(rest, w))] AS uw",
                 "labels[int(array_position(above, w)) - 1] AS vw",
+                *of_corners,
             )
         )
 

@@ -10,7 +10,7 @@ from trisketch.functions.coloring import ColorHash, colorings_of, share_color_in
 from trisketch.operators.graph.edges import ordered_ends
 from trisketch.operators.graph.estimators import single_colored
 from trisketch.operators.graph.pairs import PairSearch
-from trisketch.operators.graph.triangles import triangle_count
+from trisketch.operators.graph.triangles import OrientedGraph, triangle_count
 from trisketch.plans.combine import add_up, stack
 from trisketch.plans.joins import Sized, lookup, rows_matching
 from trisketch.plans.scratch import Stored, materialize, scratch_scope
@@ -23,6 +23,9 @@ _EDGE = ["src", "dst"]
 _COUNTS = "batch_id BIGINT, new_edges BIGINT, edges BIGINT, new_triangles BIGINT, triangles BIGINT"
 _TOTALS = {"new_edges": "edges", "new_triangles": "triangles"}
 
+# From this share of new edges on, a pass over all triangles costs less than a search from each.
+BULK_SHARE = 0.25
+
 # The sampling rate falls in steps, this many to a halving.
 _STEPS_PER_HALVING = 256
 _STEPS_PER_BAND = 64
@@ -233,11 +236,17 @@ def _per_edge(rows: DataFrame) -> DataFrame:
 
 
 def _closed_triangles(new: Sized, graph: Sized) -> DataFrame:
-    """``(src, dst, neighbor, batch_id)``: each new triangle once, at the last of its edges.
+    """``(src, dst, neighbor, batch_id)``: each new triangle once, with the batch of its last edge.
 
-    In the graph only new edges have a ``batch_id``, and the others come before them all. Among the
-    new edges of one batch, the last is taken to be the one opposite the least corner.
+    In the graph only new edges have a ``batch_id``, and the others come before them all. A search
+    from a few new edges finds a triangle at the last of them. Among those of one batch, that is
+    taken to be the one opposite the least corner.
     """
+    if new.rows >= BULK_SHARE * graph.rows:
+        labeled = OrientedGraph(graph.frame.withColumnRenamed("batch_id", "label"), labeled=True)
+        found = labeled.side_labels("u AS src", "v AS dst", "w AS neighbor")
+        dated = found.selectExpr(*_EDGE, "neighbor", "greatest(uv, uw, vw) AS batch_id")
+        return dated.where("batch_id IS NOT NULL")
 
     def is_earlier(end: str, opposite: str) -> str:
         other = f"{end}_batch_id"
