@@ -56,6 +56,7 @@ class Blocks:
         self._slot = f"get(array({', '.join(f'{key}L' for _, key in keys.collect())}), block)"
         sample = seating.rows(groups.frame.where(f"hash(id) % {HOT_SAMPLE} = 0"))
         self._hot = HotKeys(sample, seating.member)
+        self._crowded = HotKeys(sample, seating.member[:1])
         seats = self._addressed().mapInArrow(lambda batches: _deal_seats(batches, rules), PACKETS)
         built = seats.groupBy("block").applyInArrow(lambda table: _lay_out(table, rules), _PARTS)
         self._built = materialize(built, "blocks", filled="collect_set(block)")
@@ -97,14 +98,19 @@ class Blocks:
             self._release(kind)
 
     def _addressed(self) -> DataFrame:
-        """``(id, *hot_i, *block_i, *group)`` for the seats i of every group."""
+        """``(id, *hot_i, *block_i, *group)`` for the seats i of every group.
+
+        Members with the same first column share a block, unless they are too many. So two sides of
+        a triangle need no mail between them.
+        """
 
         def block(columns: Iterable[str]) -> str:
             return f"int(pmod(xxhash64({', '.join(columns)}), {self._count}))"
 
         seats, group = self._seating.seats, self._seating.group
         hot = [self._hot.test(*seat) for seat in seats]
-        own = [f"if({is_hot}, NULL, {block(seat)})" for is_hot, seat in zip(hot, seats)]
+        homes = (f"if({self._crowded.test(*s)}, {block(s)}, {block(s[:1])})" for s in seats)
+        own = [f"if({is_hot}, NULL, {home})" for is_hot, home in zip(hot, homes)]
         others = ", ".join([*own, block(group)])
         return self._groups.frame.selectExpr(
             "id",
@@ -266,9 +272,10 @@ class _Block:
         while changed.any():
             changed = self._step(changed)
         lowered = np.flatnonzero(floors < known)
-        blocks = np.column_stack([column[lowered] for column in self._blocks]).ravel()
+        blocks = np.column_stack([column[lowered] for column in self._blocks])
         away = blocks != self._number
-        groups = np.repeat(lowered, len(self._blocks))[away]
+        away[:, 1:] &= blocks[:, 1:] != blocks[:, :-1]
+        groups = np.repeat(lowered, len(self._blocks))[away.ravel()]
         mail = pa.table(pack(blocks[away], self._ids[groups], floors[groups]))
         mail = mail.append_column("kind", pa.array(["mail"] * len(mail), pa.string()))
         state = {"base": encode(floors)} if renew else {"shift": encode(floors - self._base)}
